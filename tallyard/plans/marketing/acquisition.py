@@ -12,6 +12,7 @@ from tallyard.operators import attribution, marketing
 from tallyard.operators.cohorts import first_touch, traffic_quality
 from tallyard.operators.joins import enrich, join_null_safe
 from tallyard.operators.quantiles import quantiles
+from tallyard.operators.significance import chi_square
 from tallyard.plans.defaults import AS_OF
 from tallyard.session import materialize
 from tallyard.sources.warehouse import Warehouse
@@ -74,6 +75,14 @@ def visit_activity_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_null_safe(totals, quantiles(credited, "length_s", {"median_length_s": 0.5}, by), by, "left")
 
 
+def channel_device_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test in each country whether channels bring users on different devices, going by first visits."""
+    warehouse = Warehouse(spark, data_dir)
+    profiles = first_touch(warehouse.table("visits"), ["channel", "device"]).dropna(subset=["channel", "device"])
+    located = profiles.join(warehouse.table("app_users"), "user_id", "left")
+    return chi_square(located, "channel", "device", ["country"]).withColumnRenamed("n", "users")
+
+
 def channel_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit first purchases to channels by how much conversion would fall without each of them.
 

@@ -17,4 +17,8 @@ def result_statements(folder: Path = _PLANS) -> dict[str, str]:
     def expand(text: str) -> str:
         return re.sub(r"^-- include (\w+)\n", lambda line: expand(parts[line[1]]), text, flags=re.MULTILINE)
 
-    return {path.stem: expand(path.read_text("utf-8")) for path in sorted(folder.glob("*/[!_]*.sql"))}
+    def complete(path: Path) -> str:
+        # Every part ends in a comma, which the last one before the main query must not have.
+        return expand(path.read_text("utf-8")).replace("),\nSELECT", ")\nSELECT")
+
+    return {path.stem: complete(path) for path in sorted(folder.glob("*/[!_]*.sql"))}
