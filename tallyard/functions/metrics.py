@@ -1,7 +1,6 @@
 """What counts as a view, a like and a paid order, so that every job agrees on it."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import NamedTuple
 
 IS_VIEW = "action_type = 'view'"
 IS_LIKE = "action_type = 'like'"
@@ -9,34 +8,15 @@ HAS_USER = "user_id IS NOT NULL"
 IS_PAID = "revenue > 0"
 
 
-def count_where(condition: str) -> Column:
-    """Aggregate: the rows that meet an SQL condition."""
-    return F.count_if(F.expr(condition))
+class Distinct(NamedTuple):
+    """A metric that counts the distinct non-null ids of a column, in the rows that meet an SQL condition."""
 
+    column: str
+    where: str = "true"
 
-def distinct_where(column: str, condition: str) -> Column:
-    """Aggregate: the distinct values of a column in the rows that meet an SQL condition.
 
-    Counting a log's ids this way ignores repeated rows without a shuffle to remove them first, and any
-    number of conditions on one column share a single copy of the rows.
-    """
-    return F.expr(f"count(DISTINCT {column}) FILTER (WHERE {condition})")
-
-
-def views_and_likes() -> dict[str, Column]:
-    """Aggregates over feed actions from which repeats have been removed."""
-    return {"views": count_where(IS_VIEW), "likes": count_where(IS_LIKE)}
-
-
-def feed_counts() -> dict[str, Column]:
-    """Aggregates over the feed log as stored."""
-    return {
-        "users": F.count_distinct("user_id"),
-        "views": distinct_where("event_id", IS_VIEW),
-        "likes": distinct_where("event_id", IS_LIKE),
-    }
-
-
-def message_counts() -> dict[str, Column]:
-    """Aggregates over the messenger log as stored."""
-    return {"senders": F.count_distinct("user_id"), "messages": F.count_distinct("message_id")}
+USERS = Distinct("user_id")
+VIEWS = Distinct("event_id", IS_VIEW)
+LIKES = Distinct("event_id", IS_LIKE)
+FEED_COUNTS = {"users": USERS, "views": VIEWS, "likes": LIKES}
+MESSENGER_COUNTS = {"messages": Distinct("message_id"), "senders": USERS}

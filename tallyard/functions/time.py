@@ -41,6 +41,9 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the period ends at {self.end}, before it starts at {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start.isoformat()}/{self.end.isoformat()}"
+
     @classmethod
     def parse(cls, text: str) -> Period:
         """Read the ISO 8601 form ``start/end``."""

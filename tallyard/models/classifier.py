@@ -27,8 +27,11 @@ def train_classifier(
     prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
         F.col("id").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight"), *[F.lit(0.0).alias(name) for name in numeric]
     )
-    observed = examples.select(F.col(label).cast("bigint").alias("label"), F.lit(1.0).alias("weight"), *numeric, *categorical)
-    hashing = [FeatureHasher(inputCols=list(categorical), outputCol="categories", numFeatures=_CATEGORY_SLOTS)] if categorical else []
+    observed = examples.select(
+        F.col(label).cast("bigint").alias("label"), F.lit(1.0).alias("weight"), *numeric, *categorical
+    )
+    hasher = FeatureHasher(inputCols=list(categorical), outputCol="categories", numFeatures=_CATEGORY_SLOTS)
+    hashing = [hasher] if categorical else []
     stages = [
         *hashing,
         VectorAssembler(inputCols=[*numeric, *(stage.getOutputCol() for stage in hashing)], outputCol="features"),

@@ -65,12 +65,14 @@ def _settle(df: DataFrame, point: Sequence[Column], centres: np.ndarray) -> np.n
 
 
 def _nearest(point: Sequence[Column], centres: np.ndarray) -> Column:
-    distances = F.array(
-        *[reduce(add, [F.pow(value - float(at), 2) for value, at in zip(point, centre, strict=True)]) for centre in centres]
-    )
+    distances = F.array(*[_squared_distance(point, centre) for centre in centres])
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _squared_distance(point: Sequence[Column], centre: np.ndarray) -> Column:
+    return reduce(add, [F.pow(value - float(at), 2) for value, at in zip(point, centre, strict=True)])
+
+
 def _group_means(df: DataFrame, point: Sequence[Column], keys: Sequence[Column]) -> tuple[np.ndarray, ...]:
     """The keys, sizes and mean points of the groups, of which the callers' keys allow only a bounded number."""
     groups = df.groupBy(F.array(*keys).alias("key")).agg(F.count("*"), F.array(*map(F.avg, point)))
@@ -78,4 +80,5 @@ def _group_means(df: DataFrame, point: Sequence[Column], keys: Sequence[Column])
 
 
 def _pooled(labels: np.ndarray, sizes: np.ndarray, means: np.ndarray) -> np.ndarray:
-    return np.array([np.average(means[labels == label], axis=0, weights=sizes[labels == label]) for label in np.unique(labels)])
+    members = [labels == label for label in np.unique(labels)]
+    return np.array([np.average(means[chosen], axis=0, weights=sizes[chosen]) for chosen in members])

@@ -27,7 +27,8 @@ def with_seasonal_forecast(
     whole = Window.partitionBy(*by)
 
     def factor(season: Column) -> Column:
-        return F.coalesce(ratio(F.avg(known).over(Window.partitionBy(*by, season)), F.avg(known).over(whole)), F.lit(1.0))
+        in_season = F.avg(known).over(Window.partitionBy(*by, season))
+        return F.coalesce(ratio(in_season, F.avg(known).over(whole)), F.lit(1.0))
 
     shape, weight = F.col("_shape"), F.when(is_training, F.pow(_MEMORY, weeks_ago))
     week = Window.partitionBy(*by, weeks_ago)

@@ -39,7 +39,8 @@ def spending_examples(visits: DataFrame, purchases: DataFrame, early_days: int,
             F.sum(F.when(~is_early, F.col("revenue"))).alias("later_revenue"),
         )
     )
-    examples = profiles.join(paid, "user_id", "left").withColumns({name: money(name) for name in ("early_revenue", "later_revenue")})
+    amounts = {name: money(name) for name in ("early_revenue", "later_revenue")}
+    examples = profiles.join(paid, "user_id", "left").withColumns(amounts)
     return examples.withColumn("log_early_revenue", F.log1p("early_revenue"))
 
 
@@ -53,4 +54,5 @@ def forecast_spending(training: DataFrame, examples: DataFrame) -> DataFrame:
     model = train_classifier(training.withColumn("buys", F.col("later_revenue") > 0), "buys", _NUMERIC, _CATEGORICAL)
     order_rate = -F.log1p(-F.least("chance", F.lit(_MAX_PROBABILITY)))
     price = scalar(with_probability(model, training, "chance"), ratio(F.sum("later_revenue"), F.sum(order_rate)))
-    return with_probability(model, examples, "chance").withColumn("forecast", order_rate * or_zero(price)).drop("chance")
+    scored = with_probability(model, examples, "chance")
+    return scored.withColumn("forecast", order_rate * or_zero(price)).drop("chance")

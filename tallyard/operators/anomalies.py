@@ -14,6 +14,8 @@ from tallyard.functions.time import DAY, interval
 
 LOOKBACK = 24
 FENCE_FACTOR = 3.0
+# Telling whether a bucket opens a run or continues one takes the verdict on the bucket before it too.
+INCIDENT_HISTORY = LOOKBACK + 1
 
 
 def with_iqr_fences(

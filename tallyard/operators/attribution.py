@@ -23,7 +23,7 @@ def journey_moves(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     ``moves`` and of ``converting_moves``, those in journeys that end in a purchase.
     """
     first_orders = purchases.where(IS_PAID).groupBy("user_id").agg(F.min("ts").alias("bought_at"))
-    touches = visits.where(HAS_USER).select("user_id", *VISIT_ORDER, F.coalesce("channel", F.lit(UNKNOWN)).alias("channel"))
+    touches = visits.where(HAS_USER).select("user_id", *VISIT_ORDER, "channel").fillna(UNKNOWN, "channel")
     journeys = (
         enrich(touches, first_orders, ["user_id"])
         .where(F.col("bought_at").isNull() | (F.col("ts") <= F.col("bought_at")))

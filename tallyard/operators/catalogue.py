@@ -15,7 +15,9 @@ from tallyard.operators.significance import both_have, moments, with_t_test
 
 def sales_trend(sales: DataFrame, by: Sequence[str], year: str = "sales_year") -> DataFrame:
     """Selling ``titles``, ``amount`` and ``growth`` for every year from a group's first to its last."""
-    yearly = sales.groupBy(*by, year).agg(F.count_distinct("title_id").alias("titles"), money_sum("amount").alias("amount"))
+    yearly = sales.groupBy(*by, year).agg(
+        F.count_distinct("title_id").alias("titles"), money_sum("amount").alias("amount")
+    )
     previous = F.lag("amount").over(Window.partitionBy(*by).orderBy(year))
     return fill_gaps(yearly, by, year, F.lit(1)).withColumn("growth", relative_change("amount", positive(previous)))
 
@@ -84,12 +86,14 @@ def success_factors(items: DataFrame, outcome: str, factors: Sequence[str]) -> D
 
     n, centre = F.col("n"), F.col("centre")
     squares = or_zero("var") * (n - 1) + n * F.pow(F.col("mean") - centre, 2)
+    others_least = F.least(*each_side(F.min, F.col("least")))
+    others_greatest = F.greatest(*each_side(F.max, F.col("greatest")))
     pooled = levels.withColumn("centre", F.max_by("mean", F.struct("n", "level")).over(factor)).withColumns(
         {
             "n_others": sum_of_others(n),
             "mean_others": ratio(sum_of_others(F.col("total")), sum_of_others(n)),
             "squares": sum_of_others(squares),
-            "others_vary": F.least(*each_side(F.min, F.col("least"))) < F.greatest(*each_side(F.max, F.col("greatest"))),
+            "others_vary": others_least < others_greatest,
         }
     )
     spread = F.col("squares") - F.col("n_others") * F.pow(F.col("mean_others") - centre, 2)

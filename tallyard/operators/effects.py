@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, as_column, named, record, rows
 from tallyard.functions.hashing import ticket
+from tallyard.functions.metrics import Distinct
 from tallyard.functions.numbers import NOISE, exact, money, or_zero, ratio, relative_change, sample_variance, varies
 from tallyard.functions.time import DAY, MICROSECOND, day_of, interval, within
+from tallyard.operators.counting import count_ids
 from tallyard.operators.grids import fill_gaps
 from tallyard.operators.joins import attach, enrich
 from tallyard.operators.reshape import union_all
@@ -45,8 +47,16 @@ def unit_metrics(members: DataFrame, events: DataFrame, metrics: Mapping[str, Co
 
     Events that are equal in every column count once, so pass the log's id along with what the metrics need.
     """
-    totals = exposed_events(members, events).distinct().groupBy("experiment", "user_id").agg(*named(metrics))
-    return members.join(totals, ["experiment", "user_id"], "left").withColumns({name: or_zero(name) for name in metrics})
+    unit = ["experiment", "user_id"]
+    totals = exposed_events(members, events).drop("ts").distinct().groupBy(*unit).agg(*named(metrics))
+    return members.join(totals, unit, "left").withColumns({name: or_zero(name) for name in metrics})
+
+
+def unit_counts(members: DataFrame, events: DataFrame, counts: Mapping[str, Distinct]) -> DataFrame:
+    """Like :func:`unit_metrics` for counts of ids, which need no separate removal of repeats."""
+    unit = ["experiment", "user_id"]
+    totals = count_ids(exposed_events(members, events), unit, counts)
+    return members.join(totals, unit, "left").withColumns({name: or_zero(name) for name in counts})
 
 
 def linearize(

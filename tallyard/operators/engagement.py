@@ -1,4 +1,4 @@
-"""Daily figures of the feed and the messenger. The logs are taken as stored: repeated rows count once."""
+"""Figures of the feed and the messenger. The logs are taken as stored: repeated rows count once."""
 
 from collections.abc import Sequence
 
@@ -6,57 +6,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import named, record, rows
-from tallyard.functions.metrics import HAS_USER, IS_VIEW, distinct_where, feed_counts, message_counts, views_and_likes
+from tallyard.functions.metrics import FEED_COUNTS, HAS_USER, IS_LIKE, IS_VIEW, LIKES, USERS, VIEWS, Distinct
 from tallyard.functions.numbers import or_zero, ratio
 from tallyard.functions.time import Grain, day_of, period_start
-from tallyard.operators.joins import enrich
+from tallyard.operators.counting import count_bits, count_ids, merge_words, pack_ids
+from tallyard.operators.joins import attach, enrich
 from tallyard.operators.reshape import filter_cube, top_k, union_all
+from tallyard.session import materialize
 
 USER_DAY_COUNTERS = ("views", "likes", "messages_sent", "messages_received", "users_sent", "users_received")
 
+# Counts over the rows of :func:`both_logs`.
+JOINT_LOG_COUNTS = {
+    "views": Distinct("row_id", IS_VIEW),
+    "likes": Distinct("row_id", IS_LIKE),
+    "messages": Distinct("row_id", "is_message"),
+}
+
 
 def with_user_attributes(log: DataFrame, users: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """A log with attributes of its ``user_id``; they are null if the user is missing or unknown."""
     return enrich(log, users.select("user_id", *attributes), ["user_id"])
 
 
+def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The two logs as one. Rows that are equal in ``is_message`` and ``row_id`` are repeats."""
+    return union_all(
+        [
+            feed.withColumnRenamed("event_id", "row_id").withColumn("is_message", F.lit(False)),
+            messages.withColumnRenamed("message_id", "row_id").withColumn("is_message", F.lit(True)),
+        ]
+    )
+
+
 def feed_metrics(feed: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
     """Per period: actions, views, likes, likes per view (``ctr``), posts seen, users and actions per user."""
-    counts = feed_counts()
-    return feed.groupBy(period_start("ts", grain).alias("period_start"), *by).agg(
-        F.count_distinct("event_id").alias("actions"),
-        counts["views"].alias("views"),
-        counts["likes"].alias("likes"),
-        ratio(counts["likes"], counts["views"]).alias("ctr"),
-        distinct_where("post_id", IS_VIEW).alias("posts_seen"),
-        counts["users"].alias("users"),
-        ratio(distinct_where("event_id", HAS_USER), counts["users"]).alias("actions_per_user"),
+    counts = {
+        **FEED_COUNTS,
+        "actions": Distinct("event_id"),
+        "user_actions": Distinct("event_id", HAS_USER),
+        "posts_seen": Distinct("post_id", IS_VIEW),
+    }
+    return count_ids(feed.withColumn("period_start", period_start("ts", grain)), ["period_start", *by], counts).select(
+        "period_start",
+        *by,
+        "actions",
+        "views",
+        "likes",
+        ratio("likes", "views").alias("ctr"),
+        "posts_seen",
+        "users",
+        ratio("user_actions", "users").alias("actions_per_user"),
     )
 
 
 def messenger_metrics(messages: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
     """Per period: messages, senders, receivers, conversations between two users and messages per sender."""
-    counts = message_counts()
     pair = F.struct(F.least("user_id", "receiver_id"), F.greatest("user_id", "receiver_id"))
+    with_sender = F.expr(f"count(DISTINCT message_id) FILTER (WHERE {HAS_USER})")
     return messages.groupBy(period_start("ts", grain).alias("period_start"), *by).agg(
-        counts["messages"].alias("messages"),
-        counts["senders"].alias("senders"),
+        F.count_distinct("message_id").alias("messages"),
+        F.count_distinct("user_id").alias("senders"),
         F.count_distinct("receiver_id").alias("receivers"),
         F.count_distinct(F.when(F.col("user_id") != F.col("receiver_id"), pair)).alias("conversations"),
-        ratio(distinct_where("message_id", HAS_USER), counts["senders"]).alias("messages_per_sender"),
+        ratio(with_sender, F.count_distinct("user_id")).alias("messages_per_sender"),
     )
 
 
 def top_posts(feed: DataFrame, grain: Grain, k: int) -> DataFrame:
-    """Each period's ``k`` most viewed posts, with their likes and ``reach``, the distinct viewers."""
-    counts = feed_counts()
-    posts = (
-        feed.where(F.col("post_id").isNotNull())
-        .groupBy(period_start("ts", grain).alias("period_start"), "post_id")
-        .agg(counts["views"].alias("views"), counts["likes"].alias("likes"), distinct_where("user_id", IS_VIEW).alias("reach"))
+    """Each period's ``k`` most viewed posts, with their likes and ``reach``, the distinct viewers.
+
+    Stored rows are cheap to count, and no post has more views than rows. So the ``k`` posts with the most rows
+    set a bar, and a post with fewer rows than that cannot win. Only the others are counted exactly.
+    """
+    post = ["period_start", "post_id"]
+    actions = feed.dropna(subset="post_id").withColumn("period_start", period_start("ts", grain))
+    actions = actions.select(*post, "event_id", "user_id", "action_type")
+    stored = materialize(actions.where(IS_VIEW).groupBy(*post).count())
+
+    def exactly(candidates: DataFrame) -> DataFrame:
+        theirs = enrich(actions, materialize(candidates.select(*post)), post, "semi")
+        return count_ids(theirs, post, {"views": VIEWS, "likes": LIKES, "reach": Distinct("user_id", IS_VIEW)})
+
+    favourites = exactly(top_k(stored, k, [F.desc("count"), "post_id"], ["period_start"]))
+    bar = favourites.groupBy("period_start").agg(F.min("views").alias("bar"))
+    contenders = exactly(attach(stored, bar, ["period_start"]).where(F.col("count") >= F.col("bar")))
+    return top_k(contenders, k, [F.desc("views"), "post_id"], ["period_start"]).select(
+        "period_start", "position", "post_id", "views", "likes", "reach", ratio("likes", "views").alias("ctr")
     )
-    best = top_k(posts.where(F.col("views") > 0), k, [F.desc("views"), "post_id"], ["period_start"])
-    return best.select("period_start", "position", "post_id", "views", "likes", "reach", ratio("likes", "views").alias("ctr"))
 
 
 def user_day_facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -66,71 +103,53 @@ def user_day_facts(feed: DataFrame, messages: DataFrame) -> DataFrame:
     need both a sender and a receiver; a message to oneself counts both ways.
     """
     day = day_of("ts").alias("event_date")
-    actions = feed.where(HAS_USER).select("event_id", "user_id", day, "action_type").distinct().drop("event_id")
+    actions = feed.where(HAS_USER).select("event_id", "user_id", day, "action_type")
+    in_feed = count_ids(actions, ["user_id", "event_date"], {"views": VIEWS, "likes": LIKES})
     delivered = messages.dropna(subset=["user_id", "receiver_id"]).select("message_id", "user_id", "receiver_id", day)
     roles = rows(
         record(user_id="user_id", partner="receiver_id", sends=F.lit(True)),
         record(user_id="receiver_id", partner="user_id", sends=F.lit(False)),
     )
-    partners = (
+    in_messenger = (
         delivered.distinct()
         .select("event_date", roles)
         .groupBy("user_id", "event_date", "partner")
         .agg(F.count_if("sends").alias("sent"), F.count_if(~F.col("sends")).alias("received"))
-    )
-    return (
-        union_all([actions, partners])
         .groupBy("user_id", "event_date")
         .agg(
-            *named(views_and_likes()),
-            or_zero(F.sum("sent")).alias("messages_sent"),
-            or_zero(F.sum("received")).alias("messages_received"),
+            F.sum("sent").alias("messages_sent"),
+            F.sum("received").alias("messages_received"),
             F.count_if(F.col("sent") > 0).alias("users_sent"),
             F.count_if(F.col("received") > 0).alias("users_received"),
-            F.count("partner").alias("contacts"),
+            F.count("*").alias("contacts"),
         )
     )
-
-
-def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The two logs as one. Rows that are equal in ``is_message`` and ``row_id`` are repeats."""
-    return union_all(
-        [
-            feed.withColumnRenamed("event_id", "row_id").withColumn("is_message", F.lit(False)),
-            messages.withColumnRenamed("message_id", "row_id").withColumn("is_message", F.lit(True)),
-        ]
-    )
+    facts = in_feed.join(in_messenger, ["user_id", "event_date"], "full")
+    return facts.withColumns({name: or_zero(name) for name in (*USER_DAY_COUNTERS, "contacts")})
 
 
 def dashboard_table(feed: DataFrame, messages: DataFrame, users: DataFrame, filters: Sequence[str]) -> DataFrame:
     """The daily metrics of both products for every combination of user filters, all distinct counts exact.
 
-    A user belongs to one finest cell, so user counts add up to the coarser levels and the cube is taken
-    over cells, not events. Only posts are seen from many cells, and are recounted at each level.
+    A user and their events belong to one finest cell, so their counts add up to the coarser levels and the
+    cube is taken over cells, not events. Only posts are seen from many cells, and are merged at each level.
     """
-    day = day_of("ts").alias("event_date")
-    is_message = F.col("is_message")
-    user_days = (
-        both_logs(feed, messages)
-        .select("is_message", "row_id", "user_id", day, "action_type")
-        .distinct()
-        .groupBy("event_date", "user_id")
-        .agg(*named(views_and_likes()), F.count_if(is_message).alias("messages"), F.bool_or(~is_message).alias("in_feed"))
-    )
-    additive = {
-        "active_users": F.count("user_id"),
-        "feed_users": F.count(F.when(F.col("in_feed"), F.col("user_id"))),
-        "messenger_users": F.count(F.when(F.col("messages") > 0, F.col("user_id"))),
-        **{name: F.sum(name) for name in ("views", "likes", "messages")},
+    events = both_logs(feed, messages).withColumn("event_date", day_of("ts"))
+    needed = events.select("event_date", "is_message", "row_id", "user_id", "post_id", "action_type")
+    audiences = {
+        "active_users": USERS,
+        "feed_users": Distinct("user_id", "NOT is_message"),
+        "messenger_users": Distinct("user_id", "is_message"),
     }
-    described = user_days.join(users.select("user_id", *filters), "user_id", "left")
-    cells = described.groupBy("event_date", *filters).agg(*named(additive))
-
-    views = feed.where(IS_VIEW).where(F.col("post_id").isNotNull()).select(day, "user_id", "post_id")
-    seen = with_user_attributes(views, users, filters).drop("user_id").distinct()
-
-    keys = ["event_date", "rolled_up", *filters]
-    levels = union_all([filter_cube(cells, filters), filter_cube(seen, filters).distinct()])
-    totals = levels.groupBy(*keys).agg(*named({name: F.sum(name) for name in additive}), F.count("post_id").alias("posts"))
-    audience = ["active_users", "feed_users", "messenger_users"]
-    return totals.select(*keys, *audience, "views", "likes", ratio("likes", "views").alias("ctr"), "posts", "messages")
+    additive = audiences | JOINT_LOG_COUNTS
+    cell, level = ["event_date", *filters], ["event_date", "rolled_up", *filters]
+    cells = count_ids(with_user_attributes(needed.drop("post_id"), users, filters), cell, additive)
+    views = with_user_attributes(needed.where(IS_VIEW).select("event_date", "user_id", "post_id"), users, filters)
+    seen = merge_words(filter_cube(pack_ids(views, cell, {"posts": Distinct("post_id")}), filters), level, ["posts"])
+    totals = (
+        union_all([filter_cube(cells, filters), count_bits(seen, level, ["posts"])])
+        .groupBy(*level)
+        .agg(*named({name: or_zero(F.sum(name)) for name in (*additive, "posts")}))
+    )
+    ctr = ratio("likes", "views").alias("ctr")
+    return totals.select(*level, *audiences, "views", "likes", ctr, "posts", "messages")

@@ -89,7 +89,8 @@ def members(enrolled: DataFrame) -> DataFrame:
 
 def exclusion_reason(*further_flags: str) -> Column:
     """``reason``: the first flag that keeps an enrolled user out of an analysis; null if there is none."""
-    return first_reason({flag: F.col(flag) for flag in ("several_arms", "out_of_period", *further_flags)}).alias("reason")
+    flags = ("several_arms", "out_of_period", *further_flags)
+    return first_reason({flag: F.col(flag) for flag in flags}).alias("reason")
 
 
 def sample_ratio_check(units: DataFrame, experiments: DataFrame, alpha: float = 0.001) -> DataFrame:

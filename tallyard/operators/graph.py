@@ -31,7 +31,8 @@ def contact_groups(messages: DataFrame) -> DataFrame:
         .where("mutual")
         .select("a", "b")
     )
-    degrees = edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("contacts"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("contacts"))
     linked = materialize(connected_components(edges).join(degrees, "node"))
     groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     grouped = enrich(linked, groups, ["component"], "inner").withColumnRenamed("node", "user_id")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from tallyard.session import materialize, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. The sample steers the layout, never the result.
 _SAMPLED_SHARE = 0.01
-_MAX_HOT_KEYS = 1000
+# Pieces land on partitions at random, so it takes many small ones to load them evenly.
+_PIECES_PER_PARTITION = 64
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,31 +36,41 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The join keys that are too frequent for one task, as hashes, and the number of ways to split each."""
+    """The join keys that are too frequent for one task. ``pieces`` says, by hash, how finely to split each."""
 
     on: tuple[str, ...]
-    hashes: tuple[int, ...]
-    ways: int
+    pieces: Mapping[int, int]
 
     @classmethod
     def find(cls, facts: DataFrame, on: Sequence[str]) -> HotKeys:
-        """Look, in one pass over the key columns, for keys that would fill a quarter of a partition."""
-        ways = 4 * shuffle_partitions(facts.sparkSession)
-        sampled = facts.select(F.xxhash64(*on).alias("key")).sample(_SAMPLED_SHARE, seed=0)
-        (hashes,) = sampled.freqItems(["key"], support=1 / min(ways, _MAX_HOT_KEYS)).first()
-        return cls(tuple(on), tuple(hashes), ways)
+        """Find the keys that would fill a quarter of a partition, from one pass over the key columns.
+
+        Both their number and that of their pieces are bounded by a multiple of the shuffle partitions.
+        """
+        partitions = shuffle_partitions(facts.sparkSession)
+        counts = facts.select(F.xxhash64(*on).alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+        filled = F.col("count") / scalar(counts, F.sum("count")) * partitions
+        hot = counts.select(filled.alias("filled"), "key").where(F.col("filled") >= 0.25).collect()
+        return cls(tuple(on), {key: ceil(size * _PIECES_PER_PARTITION) for size, key in sorted(hot, reverse=True)})
+
+    def matches(self) -> Column:
+        """Whether a row has one of the keys."""
+        return F.xxhash64(*self.on).isin(list(self.pieces))
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str, null_safe: bool = False) -> DataFrame:
-        """Join with the facts of hot keys spread over all salts, and their dimension rows copied to each.
+        """Join with the facts of each hot key spread over its pieces, and its dimension rows copied to all.
 
-        A join that keeps unmatched dimension rows returns a hot key once per unmatched salt, so it must
+        A join that keeps unmatched dimension rows returns a hot key once per unmatched piece, so it must
         be followed by an aggregate that repeats cannot change.
         """
-        is_hot = F.xxhash64(*self.on).isin(list(self.hashes))
+        if not self.pieces:
+            return _join(facts, dimension, self.on, how, null_safe)
+        lookup = F.map_from_arrays(F.lit(list(self.pieces)).cast("array<bigint>"), F.lit(list(self.pieces.values())))
+        pieces = lookup[F.xxhash64(*self.on)]
         # The partition number also separates rows that are exact copies of each other.
-        salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(self.ways)).cast("int")
-        spread = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        last_salt = F.when(is_hot, self.ways - 1).otherwise(0)
+        salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), pieces).cast("int")
+        spread = facts.withColumn("_salt", F.when(self.matches(), salt).otherwise(0))
+        last_salt = F.when(self.matches(), pieces - 1).otherwise(0)
         copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return _join(spread, copied, [*self.on, "_salt"], how, null_safe).drop("_salt")
 

@@ -91,7 +91,8 @@ def payback_curve(profiles: DataFrame, purchases: DataFrame, costs: DataFrame, g
         .groupBy("channel")
         .agg(F.count("user_id").alias("users"), money_sum("spend").alias("spend"))
     )
-    curve = _with_revenue(_with_ages(channels, horizon), revenue_by_age(profiles, purchases, grain, horizon), ["channel"])
+    paid = revenue_by_age(profiles, purchases, grain, horizon)
+    curve = _with_revenue(_with_ages(channels, horizon), paid, ["channel"])
     return curve.withColumns(
         {"ltv": ratio("cumulative_revenue", "users"), "roi": ratio("cumulative_revenue", positive("spend"))}
     )

@@ -19,7 +19,7 @@ _ALERT = (
     "Alert: {metric} is unusually {side} from {time} UTC: {value} "
     "({deviation} against the recent median; usual range {lower} to {upper}). {link}"
 )
-_SUMMARY_LINE = "{metric}: {value} ({day_change} on the day, {week_change} on the week, {mean_change} on the 7-day mean)"
+_SUMMARY_LINE = "{metric}: {value} (day {day_change}, week {week_change}, 7-day mean {mean_change})"
 
 
 def as_messages(df: DataFrame, chat: Column, text: Column, kind: str, about: Sequence[ColumnOrName]) -> DataFrame:
@@ -58,6 +58,7 @@ def summary_message(summary: DataFrame, day: date, chat: str) -> DataFrame:
     """One report with a line per metric of :func:`tallyard.operators.series.metric_summary`."""
     changes = {name: signed_percent(name) for name in ("day_change", "week_change", "mean_change")}
     line = render(_SUMMARY_LINE, value=plain_number("value"), **changes)
-    report = summary.agg(F.lit(day).alias("report_date"), F.array_join(F.sort_array(F.collect_list(line)), "\n").alias("lines"))
+    lines = F.array_join(F.sort_array(F.collect_list(line)), "\n")
+    report = summary.agg(F.lit(day).alias("report_date"), lines.alias("lines"))
     text = render("Key metrics for {report_date}\n{lines}")
     return as_messages(report, F.lit(chat), text, "summary", ["report_date"]).drop("lines")

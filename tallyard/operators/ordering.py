@@ -99,5 +99,7 @@ class SortedBlocks:
         parts = self.blocks.groupBy("_block", *self.by).agg(part.alias("_part"))
         spans_blocks = F.count("*").over(self._group) > 1
         carried = parts.select("_block", *self.by, *named(from_parts), spans_blocks.alias("_spans"))
-        borders = F.broadcast(carried.where("_spans").drop("_spans"))
-        return join_null_safe(self.blocks, borders, ["_block", *self.by], "left")
+        # In a single block nothing is carried over, and saying so lets Spark drop the join.
+        several_blocks = len(self.blocks.inputFiles()) > 1
+        borders = carried.where(F.col("_spans") & several_blocks).drop("_spans")
+        return join_null_safe(self.blocks, F.broadcast(borders), ["_block", *self.by], "left")

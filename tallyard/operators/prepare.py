@@ -40,14 +40,16 @@ def profile_columns(df: DataFrame) -> DataFrame:
         by_type[kind].append(name)
 
     def count_values(names: list[str]) -> DataFrame:
-        values = df.select(F.posexplode(F.array(*names)).alias("position", "value")).groupBy("position", "value").count()
+        long = df.select(F.posexplode(F.array(*names)).alias("position", "value"))
+        values = long.groupBy("position", "value").count()
         counts = values.groupBy("position").agg(
             F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("nulls"), F.count("value").alias("values")
         )
         return counts.withColumn("column_name", F.get(F.lit(names), "position"))
 
     copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    totals = copies.agg(or_zero(F.sum("_copies")).alias("row_count"), or_zero(F.sum(F.col("_copies") - 1)).alias("repeated_rows"))
+    row_count = or_zero(F.sum("_copies"))
+    totals = copies.agg(row_count.alias("row_count"), (row_count - F.count("*")).alias("repeated_rows"))
     columns = totals.withColumn("column_name", F.explode(F.lit(df.columns)))
     return columns.join(union_all(map(count_values, by_type.values())), "column_name", "left").select(
         "column_name",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, as_column, named
-from tallyard.functions.numbers import NOISE, or_zero, ratio
+from tallyard.functions.numbers import NOISE, or_zero, positive, ratio
 from tallyard.operators.significance import against_control, both_have, with_t_test
 from tallyard.session import ship_with_tasks
 
@@ -37,13 +37,18 @@ def random_splits(units: DataFrame, value: ColumnOrName, splits: int, salt: str,
     figures = {
         "n": F.col("n").cast("bigint"),
         "mean": ratio("total", "n"),
-        "var": ratio(F.when(spread > NOISE * F.col("squares"), spread).otherwise(0.0), F.greatest(F.col("n") - 1, F.lit(0))),
+        "var": ratio(F.when(spread > NOISE * F.col("squares"), spread).otherwise(0.0), positive(F.col("n") - 1)),
     }
     in_side = {"a": F.col("replicate") < splits, "b": F.col("replicate") >= splits}
     sides = sums.groupBy((F.col("replicate") % splits + 1).alias("split_no")).agg(
-        *[F.max(F.when(in_side[side], figure)).alias(f"{name}_{side}") for name, figure in figures.items() for side in "ab"]
+        *[
+            F.max(F.when(in_side[side], figure)).alias(f"{name}_{side}")
+            for name, figure in figures.items()
+            for side in "ab"
+        ]
     )
-    every_split = units.sparkSession.range(1, splits + 1, numPartitions=1).select(F.col("id").cast("int").alias("split_no"))
+    numbers = units.sparkSession.range(1, splits + 1, numPartitions=1)
+    every_split = numbers.select(F.col("id").cast("int").alias("split_no"))
     sides = every_split.join(sides, "split_no", "left").withColumns({"n_a": or_zero("n_a"), "n_b": or_zero("n_b")})
     return with_t_test(sides, "a", "b")
 

@@ -3,21 +3,22 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import named
-from tallyard.functions.metrics import feed_counts, message_counts
+from tallyard.functions.metrics import FEED_COUNTS, MESSENGER_COUNTS, Distinct
 from tallyard.functions.numbers import ratio, relative_change
 from tallyard.functions.time import Period, bucket_start, day_of, interval, time_literal
+from tallyard.operators.counting import count_ids
 from tallyard.operators.grids import bucket_grid, fill_gaps, onto_grid, whole_buckets
 from tallyard.operators.reshape import stack_metrics
+from tallyard.session import shuffle_partitions
 
 KEY_METRICS = ("feed_users", "messenger_users", "views", "likes", "ctr", "messages")
 
 
 def metric_series(
-    events: DataFrame, counts: Mapping[str, Column], period: Period, width: timedelta, by: Sequence[str] = ()
+    events: DataFrame, counts: Mapping[str, Distinct], period: Period, width: timedelta, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and ``bucket_start``, with a column per count; empty buckets have zeros.
 
@@ -25,11 +26,13 @@ def metric_series(
     """
     whole = whole_buckets(period, width)
     bucketed = events.where(whole.contains("ts")).withColumn("bucket_start", bucket_start("ts", width))
-    counted = bucketed.groupBy(*by, "bucket_start").agg(*named(counts))
+    counted = count_ids(bucketed, [*by, "bucket_start"], counts)
     if not by:
         return onto_grid(bucket_grid(events.sparkSession, whole, width, "bucket_start"), counted)
+    # Sparse series grow many times over when filled, so their partitions must not be merged by present size.
+    spread = counted.repartition(shuffle_partitions(events.sparkSession), *by)
     return fill_gaps(
-        counted, by, "bucket_start", interval(width), time_literal(whole.start), time_literal(whole.end - width)
+        spread, by, "bucket_start", interval(width), time_literal(whole.start), time_literal(whole.end - width)
     )
 
 
@@ -37,8 +40,8 @@ def key_metric_series(
     feed: DataFrame, messages: DataFrame, period: Period, width: timedelta, metrics: Sequence[str] = KEY_METRICS
 ) -> DataFrame:
     """The product's key metrics as rows of ``bucket_start``, ``metric`` and ``value``."""
-    of_feed = metric_series(feed, feed_counts(), period, width)
-    of_messenger = metric_series(messages, message_counts(), period, width)
+    of_feed = metric_series(feed, FEED_COUNTS, period, width)
+    of_messenger = metric_series(messages, MESSENGER_COUNTS, period, width)
     wide = of_feed.join(of_messenger, "bucket_start").withColumns(
         {"feed_users": F.col("users"), "messenger_users": F.col("senders"), "ctr": ratio("likes", "views")}
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
 from importlib.resources import files
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ class Question:
     """An SQL statement, the names of the tables that it reads, and the values of its ``:parameters``."""
 
     name: str
-    sql: str
+    sql: str = field(repr=False)
     tables: Sequence[str]
     parameters: Mapping[str, Any] = field(default_factory=dict)
 
@@ -36,6 +38,11 @@ class Question:
         """One of the questions that come with the library."""
         return cls(name, files(__package__).joinpath("questions", f"{name}.sql").read_text("utf-8"), tables, parameters)
 
+    @classmethod
+    def parse(cls, path: str) -> Question:
+        """Read a TOML file with ``sql``, ``tables`` and optionally ``[parameters]``; it is named after the file."""
+        return cls(Path(path).stem, **tomllib.loads(Path(path).read_text("utf-8")))
+
     def ask(self, warehouse: Warehouse, answers: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The answer. A table's name stands for an earlier answer if there is one, otherwise for a raw table."""
         answers = answers or {}
@@ -46,7 +53,9 @@ class Question:
 FREQUENT_CUSTOMERS = Question.bundled(
     "frequent_customers", ["customer", "orders"], since=date(1997, 1, 1), until=date(1999, 1, 1), factor=Decimal(2)
 )
-TOP_SUPPLIERS = Question.bundled("top_supplier_per_nation", ["lineitem", "part", "supplier", "nation"], size=25, least=5)
+TOP_SUPPLIERS = Question.bundled(
+    "top_supplier_per_nation", ["lineitem", "part", "supplier", "nation"], size=25, least=5
+)
 LAPSED_CUSTOMERS = Question.bundled("lapsed_customers", ["customer", "orders", "nation", "region"], year=1999)
 STANDARD_SERIES = (
     FREQUENT_CUSTOMERS,
@@ -83,7 +92,8 @@ def sql_series(
     names = [question.name for question in questions]
     if not names or len(set(names)) < len(names):
         raise ValueError("a series needs at least one question, and a different name for each")
-    warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "sql_series")
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    output = Target(spark, target, "sql_series")
     drafts: dict[str, DataFrame] = {}
     for question in questions:
         drafts[question.name] = question.ask(warehouse, drafts)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.metrics import IS_VIEW
+from tallyard.functions.metrics import IS_VIEW, VIEWS
 from tallyard.functions.time import DAY, HOUR, Period, bucket_start, interval
 from tallyard.operators.anomalies import against_earlier_days
 from tallyard.operators.engagement import with_user_attributes
@@ -30,9 +30,10 @@ def anomaly_drill_down(
     A change is measured against the mean of the same hour on the preceding days. A first pass finds the
     hours; only their rows, and those of their baselines, are then split into segments.
     """
-    warehouse, span = Warehouse(spark, data_dir), search.with_history(baseline_days * DAY)
+    warehouse = Warehouse(spark, data_dir)
+    span = search.with_history(baseline_days * DAY)
     views = warehouse.table("feed_actions", span).where(IS_VIEW)
-    totals = against_earlier_days(metric_series(views, {"count": F.count_distinct("event_id")}, span, HOUR), "bucket_start", baseline_days)
+    totals = against_earlier_days(metric_series(views, {"count": VIEWS}, span, HOUR), "bucket_start", baseline_days)
     unusual = materialize(
         totals.where(search.contains("bucket_start"))
         .orderBy(F.abs("change").desc(), "bucket_start")
@@ -41,12 +42,16 @@ def anomaly_drill_down(
     )
 
     hour = F.col("bucket_start")
-    needed = unusual.select(F.explode(F.sequence(hour - interval(baseline_days * DAY), hour, interval(DAY))).alias("bucket_start"))
+    with_baseline = F.sequence(hour - interval(baseline_days * DAY), hour, interval(DAY))
+    needed = unusual.select(F.explode(with_baseline).alias("bucket_start"))
     hourly = views.select("event_id", "user_id", "post_id", bucket_start("ts", HOUR).alias("bucket_start"))
     relevant = hourly.join(F.broadcast(needed), "bucket_start", "semi")
     described = with_user_attributes(relevant, warehouse.table("app_users"), attributes).distinct()
-    counts = stack_segments(described, ["bucket_start"], ["post_id", *attributes]).groupBy("dimension", "segment", "bucket_start").count()
-    changes = against_earlier_days(counts, "bucket_start", baseline_days, ["dimension", "segment"]).join(F.broadcast(unusual), "bucket_start")
+    segment = ["dimension", "segment"]
+    long = stack_segments(described, ["bucket_start"], ["post_id", *attributes])
+    counts = long.groupBy(*segment, "bucket_start").count()
+    compared = against_earlier_days(counts, "bucket_start", baseline_days, segment)
+    changes = compared.join(F.broadcast(unusual), "bucket_start")
 
     along = F.when(F.col("total_change") >= 0, F.col("change")).otherwise(-F.col("change"))
     return top_k(changes, segments, [along.desc(), F.asc_nulls_last("segment")], ["bucket_start", "dimension"]).select(

@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyard.functions.metrics import IS_VIEW
+from tallyard.functions.metrics import IS_VIEW, Distinct
 from tallyard.functions.time import DAY, HOUR, WEEK, Period
 from tallyard.models.seasonal import with_seasonal_forecast
 from tallyard.operators.engagement import with_user_attributes
@@ -27,9 +26,10 @@ def hourly_views_forecast(
 
     ``actual`` is what the log holds for that hour, so that it can be held against the band.
     """
-    warehouse, span = Warehouse(spark, data_dir), Period(since, cutoff + horizon_days * DAY)
+    warehouse = Warehouse(spark, data_dir)
+    span = Period(since, cutoff + horizon_days * DAY)
     views = warehouse.table("feed_actions", span).where(IS_VIEW).select("event_id", "user_id", "ts")
     described = with_user_attributes(views, warehouse.table("app_users"), [segment])
-    series = metric_series(described, {"actual": F.count_distinct("event_id")}, span, HOUR, [segment])
+    series = metric_series(described, {"actual": Distinct("event_id")}, span, HOUR, [segment])
     coming = with_seasonal_forecast(series, "actual", [segment], Period(since, cutoff), coverage)
     return coming.withColumnRenamed("bucket_start", "hour_start")

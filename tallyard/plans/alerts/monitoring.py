@@ -5,11 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.metrics import feed_counts
+from tallyard.functions.metrics import FEED_COUNTS
 from tallyard.functions.numbers import ratio
 from tallyard.functions.time import DAY, HOUR, WEEK, Period
 from tallyard.operators import anomalies
-from tallyard.operators.anomalies import FENCE_FACTOR, LOOKBACK
+from tallyard.operators.anomalies import FENCE_FACTOR, INCIDENT_HISTORY, LOOKBACK
 from tallyard.operators.engagement import with_user_attributes
 from tallyard.operators.messages import alert_messages
 from tallyard.operators.reshape import stack, stack_metrics
@@ -36,11 +36,11 @@ def metric_alerts(
     ``since``, the start of the logs. Frequent runs should set ``watch`` to the recent time that needs judging:
     only that and its history is then read. No rerun repeats an alert.
     """
-    warehouse, by = Warehouse(spark, data_dir, verify=True), ["metric"]
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    by = ["metric"]
     watched = Period(max(since, as_of - watch) if watch else since, as_of)
-    # One more hour of history tells whether the first watched hour opens a run or continues one.
-    span = Period(max(since, watched.start - (LOOKBACK + 1) * HOUR), as_of)
-    series = key_metric_series(warehouse.table("feed_actions", span), warehouse.table("message_actions", span), span, HOUR)
+    span = Period(max(since, watched.start - INCIDENT_HISTORY * HOUR), as_of)
+    series = key_metric_series(*warehouse.logs(span), span, HOUR)
     found = anomalies.incidents(anomalies.with_iqr_fences(series, by), by).where(watched.contains("bucket_start"))
 
     outbox = outbox or Target(spark, None, "metric_alerts").path("outbox")
@@ -65,8 +65,7 @@ def seasonal_anomalies(
 
     The daily rhythm widens the fences of :func:`metric_alerts`; this rule also sees drops that stay inside them.
     """
-    warehouse = Warehouse(spark, data_dir)
-    logs = warehouse.table("feed_actions", period), warehouse.table("message_actions", period)
+    logs = Warehouse(spark, data_dir).logs(period)
     series = key_metric_series(*logs, period, HOUR, ["feed_users", "views", "likes", "messages"])
     counts = series.select("metric", "bucket_start", F.col("value").cast("bigint"))
     flagged = anomalies.seasonal_anomalies(counts, ["metric"], {"day": DAY // HOUR, "week": WEEK // HOUR}, threshold)
@@ -109,4 +108,4 @@ def feed_series(warehouse: Warehouse, period: Period, width: timedelta, segment:
     """The feed's ``users``, ``views`` and ``likes`` for every value of a user attribute and ``bucket_start``."""
     feed = warehouse.table("feed_actions", period).select("event_id", "user_id", "action_type", "ts")
     described = with_user_attributes(feed, warehouse.table("app_users"), [segment])
-    return metric_series(described, feed_counts(), period, width, [segment])
+    return metric_series(described, FEED_COUNTS, period, width, [segment])

@@ -27,6 +27,7 @@ def talk_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_wait_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the median and tail of inbound waiting time per centre, and for all (null ``centre_id``)."""
-    waits = Warehouse(spark, data_dir).distinct("call_log", "centre_id", "wait_s", where=f"{IS_INBOUND} AND {HAS_VALID_WAIT}")
+    timed = f"{IS_INBOUND} AND {HAS_VALID_WAIT}"
+    waits = Warehouse(spark, data_dir).distinct("call_log", "centre_id", "wait_s", where=timed)
     estimates = approximate_quantiles("wait_s", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, rank_error)
     return waits.rollup("centre_id").agg(F.count("*").alias("calls"), *estimates)

@@ -41,11 +41,13 @@ def ineffective_agents(
     Writes ``criteria`` for all agents, ``thresholds``, and ``input_quality`` with the repeated calls, the
     calls without an agent and the invalid waits.
     """
-    warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "ineffective_agents")
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    output = Target(spark, target, "ineffective_agents")
     faults = {"without_agent": ~F.expr(HAS_AGENT), "invalid_wait": ~F.expr(HAS_VALID_WAIT).eqNullSafe(True)}
     output.write("input_quality", count_faults(warehouse.table("call_log"), ["call_id"], faults))
 
-    criteria = output.write("criteria", agents.efficiency_criteria(_calls(warehouse).where(HAS_AGENT), ["agent_id"], min_calls))
+    calls = _calls(warehouse).where(HAS_AGENT)
+    criteria = output.write("criteria", agents.efficiency_criteria(calls, ["agent_id"], min_calls))
     thresholds = output.write("thresholds", agents.efficiency_thresholds(criteria, high_percentile, low_percentile))
     limits = dict(thresholds.select("criterion", "threshold").take(len(agents.CRITERIA)))
     judged = criteria.withColumns({column: F.lit(limits.get(name)).cast("double") for name, column in _LIMITS.items()})
@@ -74,7 +76,9 @@ def missed_call_tests(spark: SparkSession, data_dir: str, min_calls: int = MIN_C
     """
     judged = f"{HAS_AGENT} AND {IS_INBOUND} AND is_missed IS NOT NULL"
     calls = Warehouse(spark, data_dir).distinct("call_log", "agent_id", "is_missed", where=judged)
-    per_agent = materialize(calls.groupBy("agent_id").agg(F.count("*").alias("n_agent"), F.count_if("is_missed").alias("hits_agent")))
+    per_agent = materialize(
+        calls.groupBy("agent_id").agg(F.count("*").alias("n_agent"), F.count_if("is_missed").alias("hits_agent"))
+    )
     everyone = per_agent.agg(F.sum("n_agent").alias("n_all"), F.sum("hits_agent").alias("hits_all"))
     sides = attach(per_agent, everyone).withColumns(
         {f"{figure}_others": F.col(f"{figure}_all") - F.col(f"{figure}_agent") for figure in ("n", "hits")}
@@ -88,16 +92,20 @@ def missed_call_tests(spark: SparkSession, data_dir: str, min_calls: int = MIN_C
     return adjust_many_p_values(tests, {"p_bonferroni": "bonferroni", "p_holm": "holm", "p_bh": "bh"})
 
 
-def agent_clusters(spark: SparkSession, data_dir: str, min_calls: int = MIN_CALLS, target: str | None = None) -> DataFrame:
+def agent_clusters(
+    spark: SparkSession, data_dir: str, min_calls: int = MIN_CALLS, target: str | None = None
+) -> DataFrame:
     """Let the data suggest up to four efficiency classes from missed calls and waiting time; 1 is the best.
 
     Writes ``clusters`` with each class's size and means in the original units.
     """
     usable = f"{HAS_AGENT} AND {IS_INBOUND} AND is_missed IS NOT NULL AND {HAS_VALID_WAIT}"
     features = ["missed_share", "mean_wait"]
-    criteria = agents.efficiency_criteria(_calls(Warehouse(spark, data_dir, verify=True)).where(usable), ["agent_id"], min_calls)
+    calls = _calls(Warehouse(spark, data_dir, verify=True)).where(usable)
+    criteria = agents.efficiency_criteria(calls, ["agent_id"], min_calls)
     clustered = with_clusters(materialize(criteria.select("agent_id", *features).dropna()), features)
-    summary = clustered.groupBy("cluster").agg(F.count("*").alias("agents"), *[F.avg(name).alias(name) for name in features])
+    means = [F.avg(name).alias(name) for name in features]
+    summary = clustered.groupBy("cluster").agg(F.count("*").alias("agents"), *means)
     Target(spark, target, "agent_clusters").write("clusters", summary)
     return clustered
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import record, rows
-from tallyard.functions.numbers import money_sum
+from tallyard.functions.numbers import money
 from tallyard.functions.text import UNKNOWN, category
 from tallyard.operators import catalogue
 from tallyard.operators.reshape import top_k
@@ -39,10 +39,12 @@ def regional_market_share(
 
 def top_titles_per_market(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The best-selling games of each market and year. Titles missing from the catalogue still compete."""
-    warehouse, by = Warehouse(spark, data_dir), ["market", "sales_year"]
-    totals = warehouse.table("game_sales").dropna().distinct().groupBy(*by, "title_id").agg(money_sum("amount").alias("amount"))
+    warehouse = Warehouse(spark, data_dir)
+    by = ["market", "sales_year"]
+    totals = title_totals(warehouse, by).dropna().withColumn("amount", money("amount"))
     best = top_k(totals, top, [F.desc("amount"), "title_id"], by)
-    return best.join(warehouse.table("game_titles"), "title_id", "left").select(*by, "position", "title_id", "title", "amount")
+    named_best = best.join(warehouse.table("game_titles"), "title_id", "left")
+    return named_best.select(*by, "position", "title_id", "title", "amount")
 
 
 def title_totals(warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyard.functions.numbers import money_sum, or_zero
 from tallyard.functions.text import UNKNOWN, category, parse_number, tidy
 from tallyard.operators import catalogue
 from tallyard.operators.multiplicity import adjust_p_values
-from tallyard.operators.reshape import stack
+from tallyard.operators.reshape import stack, union_all
 from tallyard.operators.significance import moments, pair_up, with_t_test
 from tallyard.plans.catalogue.cleaning import PLACEHOLDERS, TOP_SCORES, number_parsers
 from tallyard.plans.catalogue.sales import title_totals
@@ -32,9 +32,12 @@ def game_success_factors(
     Titles without sales count as 0. Writes ``result``, ``column_quality`` with the missing and unreadable
     values of each column, and ``unknown_titles`` with the sales that the catalogue cannot explain.
     """
-    warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "game_success_factors")
-    titles, totals = warehouse.table("game_titles"), materialize(title_totals(warehouse))
-    output.write("column_quality", _column_quality(warehouse, "game_titles").union(_column_quality(warehouse, "game_sales")))
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    output = Target(spark, target, "game_success_factors")
+    titles = warehouse.table("game_titles")
+    totals = materialize(title_totals(warehouse))
+    quality = [_column_quality(warehouse, table) for table in ("game_titles", "game_sales")]
+    output.write("column_quality", union_all(quality))
     unknown = totals.join(titles, "title_id", "anti")
     output.write("unknown_titles", unknown.agg(F.count("*").alias("titles"), money_sum("amount").alias("amount")))
 
@@ -52,7 +55,9 @@ def score_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = warehouse.table("game_titles").join(title_totals(warehouse), "title_id")
     scores = {name: parse_number(name, top) for name, top in TOP_SCORES.items()}
     pairs = materialize(stack(sold, [category("platform").alias("platform"), "amount"], scores, "score_name", "score"))
-    scopes = rows(record(scope=F.lit("platform"), platform="platform"), record(scope=F.lit("all"), platform=F.lit(None)))
+    scopes = rows(
+        record(scope=F.lit("platform"), platform="platform"), record(scope=F.lit("all"), platform=F.lit(None))
+    )
     scoped = pairs.select("score_name", scopes, "score", "amount")
     return catalogue.correlation(scoped, "score", "amount", ["score_name", "scope", "platform"])
 
@@ -60,7 +65,8 @@ def score_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_score_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for every two genres whether players rate them differently, by Welch's and by Student's test."""
     titles = Warehouse(spark, data_dir).table("game_titles")
-    rated = titles.select(F.lower(tidy("genre")).alias("genre"), parse_number("user_score", TOP_SCORES["user_score"]).alias("score"))
+    score = parse_number("user_score", TOP_SCORES["user_score"])
+    rated = titles.select(F.lower(tidy("genre")).alias("genre"), score.alias("score"))
     genres = rated.dropna().groupBy("genre").agg(*named(moments("score"))).where(F.col("n") >= 2)
     pairs = pair_up(genres.withColumn("test", F.explode(F.lit(["welch", "student"]))), "genre", ["test"])
     return with_t_test(pairs, "a", "b", equal_var=F.col("test") == "student").select(
@@ -77,7 +83,8 @@ def _level(factor: str) -> Column:
 
 def _column_quality(warehouse: Warehouse, table: str) -> DataFrame:
     """Per column, the values that are ``missing`` and the numbers that are ``unreadable``."""
-    stored, parsers = warehouse.table(table), number_parsers()
+    stored = warehouse.table(table)
+    parsers = number_parsers()
     counts = []
     for name, kind in stored.dtypes:
         value = tidy(name, PLACEHOLDERS) if kind == "string" else F.col(name)

@@ -6,6 +6,8 @@ from tallyard.functions.time import Period
 
 AS_OF = date(2024, 3, 4)
 LOAD_DATE = date(2024, 3, 1)
+# Two daily runs, of which the second is retried.
+REPORT_RUNS = (date(2024, 3, 2), date(2024, 3, 3), date(2024, 3, 3))
 FIRST_FORECAST_COHORT = date(2024, 1, 23)
 REPORTING_PERIOD = Period(date(2024, 1, 1), AS_OF)
 # The part of the reporting period that has a full week of history before it.

@@ -35,16 +35,20 @@ def payment_funnel_ab_test(
     they did. Writes ``excluded_users`` with their reasons, ``split_check`` with the verdict on the arm
     sizes, ``inactive_members`` (who stay in the test) and ``result``.
     """
-    study, output = Study.of_experiment(spark, data_dir, experiment), Target(spark, target, "payment_funnel_ab_test")
+    study = Study.of_experiment(spark, data_dir, experiment)
+    output = Target(spark, target, "payment_funnel_ab_test")
     everyone = enrolment.enrolments(study.warehouse.table("assignments"), study.warehouse.table("experiments"))
     enrolled = materialize(enrolment.with_overlap_flag(everyone).where(F.col("experiment") == experiment))
-    reasons = enrolled.select("user_id", enrolment.exclusion_reason("in_other"), "several_arms", "out_of_period", "in_other")
+    flags = ["several_arms", "out_of_period", "in_other"]
+    reasons = enrolled.select("user_id", enrolment.exclusion_reason("in_other"), *flags)
     excluded = output.write("excluded_users", reasons.dropna(subset="reason"))
     members = enrolment.members(enrolled.where(~F.col("in_other")))
     output.write("split_check", enrolment.sample_ratio_check(members, study.experiments))
 
-    events = materialize(effects.exposed_events(members, study.log("shop_events").select("user_id", "event_name", "ts")))
-    output.write("inactive_members", members.join(events.select("user_id").distinct(), "user_id", "anti").select("user_id", "arm"))
+    shop_events = study.log("shop_events").select("user_id", "event_name", "ts")
+    events = materialize(effects.exposed_events(members, shop_events))
+    inactive = members.join(events.select("user_id").distinct(), "user_id", "anti")
+    output.write("inactive_members", inactive.select("user_id", "arm"))
 
     units = members.join(funnel_progress(events, steps, time_limit), "user_id", "left").withColumn(
         "step", F.explode(F.sequence(F.lit(1), F.lit(len(steps))))
@@ -74,7 +78,8 @@ def font_change_test(
     Every two arms are compared. A difference between two control arms points at the split, not the change.
     Writes ``result``, and ``left_out`` with the users and the period's events that were not counted, by reason.
     """
-    study, output = Study.of_experiment(spark, data_dir, experiment), Target(spark, target, "font_change_test")
+    study = Study.of_experiment(spark, data_dir, experiment)
+    output = Target(spark, target, "font_change_test")
     # Client retries get a new event_id, so an event is identified by what happened and when.
     events = study.log("shop_events").select("user_id", "event_name", "ts")
     activity = materialize(effects.activity_by_arm(study.members, events.dropna(subset="event_name"), "event_name"))

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import named
-from tallyard.functions.metrics import HAS_USER, IS_PAID, views_and_likes
+from tallyard.functions.metrics import HAS_USER, IS_PAID, LIKES, VIEWS
 from tallyard.functions.numbers import or_zero, ratio
 from tallyard.functions.time import Period, time_literal
 from tallyard.operators import enrolment
 from tallyard.operators.charts import histogram
+from tallyard.operators.counting import count_ids
 from tallyard.operators.effects import detectable_effect
 from tallyard.operators.graph import contact_groups
 from tallyard.operators.joins import scalar
@@ -47,7 +47,8 @@ def aa_test(
     Nothing differs between the groups, so ``false_positive_rate`` should be close to ``alpha`` and the
     p-values evenly spread. Writes ``splits`` and ``p_value_histogram``.
     """
-    warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "aa_test")
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    output = Target(spark, target, "aa_test")
     viewers = _feed_totals(warehouse).where(F.col("views") > 0)
     tested = output.write("splits", random_splits(viewers, ratio("likes", "views"), splits, salt))
     output.write("p_value_histogram", histogram(tested, "p_value", P_VALUE_BINS, limits=(0, 1)))
@@ -73,7 +74,8 @@ def minimum_detectable_effect(
 
     The units are the users who had signed up when that span began, idle ones included.
     """
-    warehouse, recent = Warehouse(spark, data_dir), Period.days_before(as_of, days)
+    warehouse = Warehouse(spark, data_dir)
+    recent = Period.days_before(as_of, days)
     spent = (
         warehouse.distinct("purchases", "user_id", "revenue", period=recent, where=IS_PAID)
         .groupBy("user_id")
@@ -95,5 +97,5 @@ def messenger_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_totals(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
-    actions = warehouse.distinct("feed_actions", "user_id", "action_type", period=period, where=HAS_USER)
-    return actions.groupBy("user_id").agg(*named(views_and_likes()))
+    actions = warehouse.table("feed_actions", period).where(HAS_USER)
+    return count_ids(actions, ["user_id"], {"views": VIEWS, "likes": LIKES})

@@ -39,10 +39,12 @@ def feed_ctr_ab_test(
     ``left_out`` with the number of assigned users who were not tested, by reason.
     """
     which = F.col("surface") == "feed" if experiments is None else F.col("experiment").isin(list(experiments))
-    study, output = Study(spark, data_dir, which, verify=True), Target(spark, target, "feed_ctr_ab_test")
+    study = Study(spark, data_dir, which, verify=True)
+    output = Target(spark, target, "feed_ctr_ab_test")
     viewers = materialize(study.viewers())
 
-    assigned = study.enrolments.join(viewers.select("experiment", "user_id", "views"), ["experiment", "user_id"], "left")
+    unit = ["experiment", "user_id"]
+    assigned = study.enrolments.join(viewers.select(*unit, "views"), unit, "left")
     reasons = assigned.withColumn("no_view", or_zero("views") == 0).select("experiment", exclusion_reason("no_view"))
     output.write("left_out", reasons.dropna().groupBy("experiment", "reason").agg(F.count("*").alias("users")))
 
@@ -51,7 +53,8 @@ def feed_ctr_ab_test(
         "mann_whitney": Metric("ctr", "mann_whitney"),
         "linearized": Metric("likes", "linearized", per="views"),
     }
-    report = adjust_p_values(effects.ab_report(viewers, tests, control_arm(), BY_EXPERIMENT), {"p_holm": "holm"}, BY_EXPERIMENT)
+    unadjusted = effects.ab_report(viewers, tests, control_arm(), BY_EXPERIMENT)
+    report = adjust_p_values(unadjusted, {"p_holm": "holm"}, BY_EXPERIMENT)
     comparison, is_overall = Window.partitionBy("experiment", "arm"), F.col("metric") == "linearized"
     result = report.select(
         "experiment",
@@ -122,7 +125,8 @@ def assumption_checks(spark: SparkSession, data_dir: str, metric: str = "views")
 
 def pre_period_adjusted_test(spark: SparkSession, data_dir: str, pre_period_days: int = 7) -> DataFrame:
     """Compare likes per member after removing what their likes before the experiment already explain."""
-    study, lead_in = Study.of_surface(spark, data_dir, "feed"), pre_period_days * DAY
+    study = Study.of_surface(spark, data_dir, "feed")
+    lead_in = pre_period_days * DAY
     likes = study.warehouse.table("feed_actions", study.period.with_history(lead_in)).where(IS_LIKE)
     likes = likes.select("event_id", "user_id", "ts")
     units = effects.unit_metrics(study.members, likes, {"likes": F.count("*")})

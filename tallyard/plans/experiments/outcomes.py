@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.metrics import views_and_likes
-from tallyard.functions.numbers import money_sum
+from tallyard.functions.metrics import Distinct
 from tallyard.functions.time import day_of
-from tallyard.operators.effects import Metric, ab_report, unit_metrics
-from tallyard.operators.engagement import both_logs
+from tallyard.operators.effects import Metric, ab_report, unit_counts
+from tallyard.operators.engagement import JOINT_LOG_COUNTS, both_logs
 from tallyard.operators.multiplicity import adjust_p_values, is_significant
 from tallyard.operators.reshape import union_all
 from tallyard.plans.defaults import ALPHA
@@ -18,7 +17,7 @@ KEY_OUTCOMES = ("views", "likes", "messages", "orders", "revenue")
 
 def experiment_unit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of outcomes per experiment and member, from what they did after assignment."""
-    units = _key_outcomes(Study(spark, data_dir))
+    units = _key_outcomes(Study(spark, data_dir), active_days=Distinct("day"))
     return units.select("experiment", "user_id", "arm", "first_assigned_at", *KEY_OUTCOMES, "active_days")
 
 
@@ -33,15 +32,9 @@ def experiment_scorecard(spark: SparkSession, data_dir: str, alpha: float = ALPH
     )
 
 
-def _key_outcomes(study: Study) -> DataFrame:
-    activity = both_logs(study.log("feed_actions"), study.log("message_actions"))
-    events = union_all([activity, study.orders().withColumnRenamed("order_id", "row_id")])
-    outcomes = {
-        **views_and_likes(),
-        "messages": F.count_if("is_message"),
-        "orders": F.count("revenue"),
-        "revenue": money_sum("revenue"),
-        "active_days": F.count_distinct(day_of("ts")),
-    }
-    needed = events.select("is_message", "row_id", "user_id", "ts", "action_type", "revenue")
-    return unit_metrics(study.members, needed, outcomes)
+def _key_outcomes(study: Study, **further_counts: Distinct) -> DataFrame:
+    events = union_all([both_logs(study.log("feed_actions"), study.log("message_actions")), study.orders()])
+    day = F.unix_date(day_of("ts")).alias("day")
+    needed = events.select("user_id", "ts", "row_id", "is_message", "action_type", day)
+    spent = study.order_totals().select("experiment", "user_id", "orders", "revenue")
+    return unit_counts(study.members, needed, JOINT_LOG_COUNTS | further_counts).join(spent, ["experiment", "user_id"])

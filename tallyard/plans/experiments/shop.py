@@ -7,6 +7,7 @@ from tallyard.models.odds import logistic_odds
 from tallyard.operators import effects
 from tallyard.operators.effects import Metric
 from tallyard.operators.enrolment import exclusion_reason
+from tallyard.operators.joins import enrich
 from tallyard.operators.multiplicity import adjust_p_values
 from tallyard.operators.prepare import trim_outliers
 from tallyard.operators.quantiles import quantiles
@@ -30,7 +31,8 @@ def shop_ab_test(
     A few huge buyers could decide the result by chance, so buyers above ``outlier_percentile`` of all arms'
     revenue are dropped. Writes ``result``, and ``left_out`` with the wrongly assigned and outlying users.
     """
-    study, output = Study.of_experiment(spark, data_dir, experiment), Target(spark, target, "shop_ab_test")
+    study = Study.of_experiment(spark, data_dir, experiment)
+    output = Target(spark, target, "shop_ab_test")
     units = materialize(study.order_totals())
     bought = F.col("orders") > 0
     (ceiling,) = quantiles(units.where(bought), "revenue", {"ceiling": outlier_percentile}).first()
@@ -52,13 +54,15 @@ def shop_ab_test(
 def conversion_proportion_test(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
     """The difference in the share of members who buy, with its z-test and confidence interval."""
     units = Study.of_surface(spark, data_dir, "shop").order_totals()
-    return proportion_test(units, F.col("orders") > 0, control_arm(), BY_EXPERIMENT, alpha).drop("hits_control", "hits_arm")
+    tests = proportion_test(units, F.col("orders") > 0, control_arm(), BY_EXPERIMENT, alpha)
+    return tests.drop("hits_control", "hits_arm")
 
 
 def mann_whitney_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare revenue per user and the value of single orders by ranks, which long tails cannot sway."""
     study = Study.of_surface(spark, data_dir, "shop")
-    orders = effects.exposed_events(study.members, study.orders()).distinct().join(study.members, ["experiment", "user_id"])
+    counted = effects.exposed_events(study.members, study.orders()).distinct()
+    orders = enrich(counted, study.members, ["experiment", "user_id"], "inner")
     observations = union_all(
         values.select("experiment", "arm", "control_arm", F.lit(metric).alias("metric"), "revenue")
         for metric, values in {"revenue_per_user": study.order_totals(), "order_value": orders}.items()
@@ -89,7 +93,8 @@ def adjusted_conversion_odds(spark: SparkSession, data_dir: str, target: str | N
 
     Writes ``coefficients``, and ``fits`` with whether each experiment's fit converged.
     """
-    study, output = Study.of_surface(spark, data_dir, "shop"), Target(spark, target, "adjusted_conversion_odds")
+    study = Study.of_surface(spark, data_dir, "shop")
+    output = Target(spark, target, "adjusted_conversion_odds")
     units = study.order_totals().join(study.warehouse.table("app_users"), "user_id", "left")
     indicators = {
         "treated": F.col("arm") != control_arm(),

@@ -7,11 +7,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.metrics import IS_LIKE, IS_PAID, IS_VIEW, views_and_likes
+from tallyard.functions.metrics import IS_PAID, LIKES, VIEWS
 from tallyard.functions.numbers import money_sum
 from tallyard.functions.time import EPOCH, Period
 from tallyard.operators import enrolment
-from tallyard.operators.effects import unit_metrics
+from tallyard.operators.effects import unit_counts, unit_metrics
 from tallyard.session import materialize
 from tallyard.sources.warehouse import Warehouse
 
@@ -70,8 +70,8 @@ class Study:
 
     def feed_totals(self) -> DataFrame:
         """The members with their ``views`` and ``likes``."""
-        actions = self.log("feed_actions").where(f"{IS_VIEW} OR {IS_LIKE}")
-        return unit_metrics(self.members, actions.select("event_id", "user_id", "ts", "action_type"), views_and_likes())
+        actions = self.log("feed_actions").select("event_id", "user_id", "ts", "action_type")
+        return unit_counts(self.members, actions, {"views": VIEWS, "likes": LIKES})
 
     def viewers(self) -> DataFrame:
         """The members who have a view, with their ``views``, ``likes`` and ``ctr``."""

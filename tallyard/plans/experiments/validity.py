@@ -22,7 +22,8 @@ def experiment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     biasing it, so they stay valid.
     """
     study = Study(spark, data_dir)
-    enrolled = materialize(enrolment.with_overlap_flag(study.enrolments)).withColumn("in_feed", F.col("surface") == "feed")
+    flagged = materialize(enrolment.with_overlap_flag(study.enrolments))
+    enrolled = flagged.withColumn("in_feed", F.col("surface") == "feed")
     events = union_all(
         study.log(name).select("user_id", "ts", F.lit(name == "feed_actions").alias("in_feed"))
         for name in ("feed_actions", "shop_events")

@@ -60,7 +60,8 @@ def visit_activity_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     visits = Warehouse(spark, data_dir).table("visits").where(HAS_USER)
     length = F.when(F.col("ended_at") >= F.col("ts"), seconds_between("ts", "ended_at"))
-    timed = visits.select("visit_id", "user_id", period_start("ts", "week").alias("week_start"), length.alias("length_s"))
+    week = period_start("ts", "week")
+    timed = visits.select("visit_id", "user_id", week.alias("week_start"), length.alias("length_s"))
     channels = first_touch(visits, ["channel"]).select("user_id", "channel")
     credited = materialize(enrich(timed.distinct().drop("visit_id"), channels, ["user_id"], "inner", raw_facts=timed))
 
@@ -89,4 +90,5 @@ def channel_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     Unlike first-touch credit, this also rewards the channels that bring users back before they buy.
     """
     warehouse = Warehouse(spark, data_dir)
-    return attribution.removal_effects(attribution.journey_moves(warehouse.table("visits"), warehouse.table("purchases")))
+    moves = attribution.journey_moves(warehouse.table("visits"), warehouse.table("purchases"))
+    return attribution.removal_effects(moves)

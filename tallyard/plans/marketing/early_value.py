@@ -30,7 +30,8 @@ def lifetime_value_forecast(
     ``later_revenue`` is null until a user's horizon is complete. Writes ``forecasts``, and ``quality``, which
     compares the model with two baselines on the complete users.
     """
-    warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "lifetime_value_forecast")
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    output = Target(spark, target, "lifetime_value_forecast")
     visits = warehouse.distinct("visits", "visit_id", "user_id", "ts", "channel")
     purchases = warehouse.distinct("purchases", "user_id", "ts", "revenue")
     examples = materialize(spending_examples(visits, purchases, early_days, horizon_days))
@@ -40,7 +41,8 @@ def lifetime_value_forecast(
     training = examples.where((acquired_on < score_from) & is_complete)
     scored = forecast_spending(training, examples.where(acquired_on.between(score_from, as_of - early_days * DAY)))
     later_revenue = F.when(is_complete, F.col("later_revenue")).alias("later_revenue")
-    forecasts = output.write("forecasts", scored.select("user_id", "acquired_on", "early_revenue", later_revenue, "forecast"))
+    shown = scored.select("user_id", "acquired_on", "early_revenue", later_revenue, "forecast")
+    forecasts = output.write("forecasts", shown)
 
     predictors = {
         "model": F.col("forecast"),

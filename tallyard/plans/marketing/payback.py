@@ -54,14 +54,16 @@ def marketing_payback(
     Only users, and spend, from dates whose horizon is complete count. Writes ``payback_curve`` with each
     channel's cumulative ltv and roi by age, and ``input_quality`` with the repeats and rows without a user.
     """
-    warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "marketing_payback")
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    output = Target(spark, target, "marketing_payback")
     quality = union_all(_input_quality(warehouse, name) for name in ("visits", "purchases", "ad_costs"))
     output.write("input_quality", quality)
 
     mature = _mature_dates(since, as_of, horizon_days)
     profiles = first_touch(warehouse.table("visits"), ["channel"]).where(mature.contains("first_ts"))
     curve = marketing.payback_curve(profiles, _purchases(warehouse), _costs(warehouse, mature), "day", horizon_days)
-    return marketing.payback_summary(output.write("payback_curve", curve)).withColumnRenamed("payback_age", "payback_day")
+    summary = marketing.payback_summary(output.write("payback_curve", curve))
+    return summary.withColumnRenamed("payback_age", "payback_day")
 
 
 def loss_making_segments(
@@ -73,7 +75,8 @@ def loss_making_segments(
     by: Sequence[str] = ("country", "device"),
 ) -> DataFrame:
     """Spread spend over the users it won, to find the countries and devices on which a channel loses money."""
-    warehouse, mature = Warehouse(spark, data_dir), _mature_dates(since, as_of, horizon_days)
+    warehouse = Warehouse(spark, data_dir)
+    mature = _mature_dates(since, as_of, horizon_days)
     profiles = first_touch(warehouse.table("visits"), ["channel", "device"]).where(mature.contains("first_ts"))
     described = profiles.join(warehouse.table("app_users").drop("age"), "user_id", "left")
     return marketing.segment_profit(described, _purchases(warehouse), _costs(warehouse, mature), horizon_days, by)

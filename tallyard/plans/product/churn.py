@@ -19,7 +19,11 @@ from tallyard.sources.warehouse import Warehouse
 
 
 def churn_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: date = AS_OF - 14 * DAY, window_days: int = 14, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = AS_OF - 14 * DAY,
+    window_days: int = 14,
+    target: str | None = None,
 ) -> DataFrame:
     """Give every recently active feed user the ``risk`` of not returning in the window that starts at ``cutoff``.
 
@@ -27,15 +31,18 @@ def churn_risk_model(
     ``scores`` made with that saved model, and ``quality``, which sets it beside two baselines: the share of
     inactive days, and the churn rate in training.
     """
-    warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "churn_risk_model")
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    output = Target(spark, target, "churn_risk_model")
     trained_at = cutoff - window_days * DAY
     span = Period(example_period(trained_at, window_days).start, example_period(cutoff, window_days).end)
-    user_days = presence({"feed": warehouse.table("feed_actions", span), "messenger": warehouse.table("message_actions", span)}, "day")
+    feed, messages = warehouse.logs(span)
+    user_days = presence({"feed": feed, "messenger": messages}, "day")
     examples = materialize(churn_examples(user_days, warehouse.table("app_users"), [trained_at, cutoff], window_days))
 
     training = examples.where(F.col("cutoff") == trained_at)
     train_classifier(training, "churned", FEATURES).write().overwrite().save(output.path("model"))
-    scored = with_probability(PipelineModel.load(output.path("model")), examples.where(F.col("cutoff") == cutoff), "risk")
+    saved = PipelineModel.load(output.path("model"))
+    scored = with_probability(saved, examples.where(F.col("cutoff") == cutoff), "risk")
     scores = output.write("scores", scored.select("user_id", "active_days", "churned", "risk"))
 
     predictors = {

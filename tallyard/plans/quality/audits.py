@@ -32,7 +32,7 @@ def log_quality_audit(spark: SparkSession, data_dir: str, late_after: timedelta
     ``stored_rows`` includes repeats; every other figure is over the distinct ``events``.
     """
     warehouse = Warehouse(spark, data_dir)
-    stored = both_logs(warehouse.table("feed_actions"), warehouse.table("message_actions"))
+    stored = both_logs(*warehouse.logs())
     events = stored.groupBy("is_message", "row_id", "user_id", "ts", "received_at").agg(F.count("*").alias("copies"))
     users = warehouse.table("app_users").select("user_id", "signed_up_at", F.lit(True).alias("is_known"))
     deliveries = enrich(events.drop("row_id"), users, ["user_id"], raw_facts=stored).withColumns(
@@ -54,4 +54,5 @@ def log_quality_audit(spark: SparkSession, data_dir: str, late_after: timedelta
     by = ["log_name", "received_date"]
     # The counts ride along with the distinct delays, so one pass yields them and the exact median.
     delays = ranked_values(deliveries, seconds_between(ts, received_at), by, counts)
-    return delays.groupBy(*by).agg(*named({name: F.sum(name) for name in counts}), quantile(0.5).alias("median_delay_s"))
+    totals = {name: F.sum(name) for name in counts}
+    return delays.groupBy(*by).agg(*named(totals), quantile(0.5).alias("median_delay_s"))

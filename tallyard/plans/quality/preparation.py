@@ -30,9 +30,11 @@ def enrich_feed_actions(
     attributes: Sequence[str] = ("gender", "age", "country", "os", "traffic_source"),
 ) -> DataFrame:
     """Every distinct feed action with its user's attributes, and whether the user is known, unknown or anonymous."""
-    warehouse, kept = Warehouse(spark, data_dir), ["event_id", "user_id", "post_id", "action_type", "ts"]
+    warehouse = Warehouse(spark, data_dir)
+    kept = ["event_id", "user_id", "post_id", "action_type", "ts"]
     users = warehouse.table("app_users").select("user_id", *attributes, F.lit("known").alias("user_status"))
-    joined = enrich(warehouse.distinct("feed_actions", *kept), users, ["user_id"], raw_facts=warehouse.table("feed_actions"))
+    actions = warehouse.distinct("feed_actions", *kept)
+    joined = enrich(actions, users, ["user_id"], raw_facts=warehouse.table("feed_actions"))
     unmatched = F.when(F.col("user_id").isNull(), "anonymous").otherwise("unknown")
     return joined.select(*kept, *attributes, F.coalesce("user_status", unmatched).alias("user_status"))
 

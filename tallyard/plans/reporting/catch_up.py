@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.functions.columns import first_reason, named
-from tallyard.functions.metrics import views_and_likes
+from tallyard.functions.metrics import Distinct
 from tallyard.functions.time import DAY, Period, day_of
-from tallyard.operators.engagement import both_logs
+from tallyard.operators.counting import count_ids
+from tallyard.operators.engagement import JOINT_LOG_COUNTS, both_logs
 from tallyard.sources.files import read_if_present
 from tallyard.sources.sinks import Target, distinct_days, read_days, replace_days
 from tallyard.sources.warehouse import Warehouse
@@ -18,7 +19,9 @@ from tallyard.sources.warehouse import Warehouse
 MAX_DELAY_DAYS = 3
 
 _COUNTERS = ("views", "likes", "messages", "late_rows")
-_TOTALS = "event_date date, os string, active_users bigint, views bigint, likes bigint, messages bigint, late_rows bigint"
+_TOTALS = (
+    "event_date date, os string, active_users bigint, views bigint, likes bigint, messages bigint, late_rows bigint"
+)
 
 
 class ArrivalLoader:
@@ -31,40 +34,47 @@ class ArrivalLoader:
     """
 
     def __init__(self, warehouse: Warehouse, output: Target, max_delay_days: int = MAX_DELAY_DAYS) -> None:
-        self.spark, self.output, self.max_delay_days = warehouse.spark, output, max_delay_days
+        self.spark = warehouse.spark
+        self.warehouse = warehouse
         self.users = warehouse.table("app_users")
-        logs = both_logs(warehouse.table("feed_actions"), warehouse.table("message_actions"))
-        self.rows = logs.withColumns({"event_date": day_of("ts"), "received_date": day_of("received_at")})
+        self.output = output
+        self.max_delay_days = max_delay_days
 
     def pending_dates(self, arrivals: Period | None = None) -> list[date]:
         """The arrival dates with rows that no finished load covers, oldest first."""
-        arrived = self.rows.where(arrivals.contains("received_at")) if arrivals else self.rows
-        finished = set(distinct_days(self._finished(), "received_date"))
-        return [day for day in distinct_days(arrived, "received_date") if day not in finished]
+        finished = self._finished_dates()
+        return [day for day in distinct_days(self._arrived(arrivals), "received_date") if day not in finished]
 
     def load(self, received_dates: Sequence[date]) -> None:
         """Merge everything that arrived on these dates into the stored tables."""
-        span = Period(min(received_dates), max(received_dates) + DAY)
         delay = F.datediff("received_date", "event_date")
         reason = first_reason({"clock_ahead": delay < 0, "too_late": delay > self.max_delay_days})
-        arrived = self.rows.where(span.contains("received_at")).withColumn("reason", reason)
+        arrived = self._arrived(Period(min(received_dates), max(received_dates) + DAY)).withColumn("reason", reason)
 
         rejected = arrived.where(F.col("reason").isNotNull()).distinct()
         replace_days(rejected, self.output.path("quarantine"), received_dates, "received_date")
         activity = _user_activity(arrived.where(F.col("reason").isNull()))
         replace_days(activity, self.output.path("user_activity"), received_dates, "received_date")
         self._recompute_totals(received_dates, activity.schema)
-
-        loaded = self.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(received_dates))).alias("received_date"))
-        loaded.join(self._finished(), "received_date", "anti").write.mode("append").parquet(self.output.path("finished_loads"))
+        self._mark_finished(received_dates)
 
     def totals(self) -> DataFrame:
         """The stored totals per ``event_date`` and ``os``."""
-        schema = StructType.fromDDL(_TOTALS)
-        return read_if_present(self.spark, self.output.path("daily_totals"), schema).select(*schema.names)
+        return read_if_present(self.spark, self.output.path("daily_totals"), _TOTALS)
+
+    def _arrived(self, period: Period | None) -> DataFrame:
+        logs = self.warehouse.logs(period, clock="received_at")
+        return both_logs(*logs).withColumns({"event_date": day_of("ts"), "received_date": day_of("received_at")})
 
-    def _finished(self) -> DataFrame:
-        return read_if_present(self.spark, self.output.path("finished_loads"), StructType.fromDDL("received_date date"))
+    def _finished_dates(self) -> set[date]:
+        finished = read_if_present(self.spark, self.output.path("finished_loads"), "received_date date")
+        return set(distinct_days(finished, "received_date"))
+
+    def _mark_finished(self, received_dates: Sequence[date]) -> None:
+        new = sorted(set(received_dates) - self._finished_dates())
+        if new:
+            marks = self.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(new)).alias("received_date"))
+            marks.write.mode("append").parquet(self.output.path("finished_loads"))
 
     def _recompute_totals(self, received_dates: Sequence[date], schema: StructType) -> None:
         def arrived_on(dates: Sequence[date]) -> DataFrame:
@@ -78,7 +88,7 @@ class ArrivalLoader:
             .groupBy("event_date", "os")
             .agg(F.count_distinct("user_id").alias("active_users"), *named({name: F.sum(name) for name in _COUNTERS}))
         )
-        replace_days(totals, self.output.path("daily_totals"), touched)
+        replace_days(totals, self.output.path("daily_totals"), touched, small_days=True)
 
 
 def catch_up(
@@ -102,14 +112,7 @@ def catch_up(
 
 
 def _user_activity(accepted: DataFrame) -> DataFrame:
-    keys = ["received_date", "event_date", "user_id"]
-    return (
-        accepted.select("is_message", "row_id", *keys, "action_type")
-        .distinct()
-        .groupBy(*keys)
-        .agg(
-            *named(views_and_likes()),
-            F.count_if("is_message").alias("messages"),
-            F.count_if(F.col("received_date") > F.col("event_date")).alias("late_rows"),
-        )
-    )
+    counts = {**JOINT_LOG_COUNTS, "actions": Distinct("row_id", "NOT is_message")}
+    activity = count_ids(accepted, ["received_date", "event_date", "user_id"], counts)
+    late_rows = F.when(F.col("received_date") > F.col("event_date"), F.col("actions") + F.col("messages")).otherwise(0)
+    return activity.withColumn("late_rows", late_rows).drop("actions")

@@ -26,8 +26,9 @@ def daily_etl(
 
     Replaces that day of ``daily_totals``, even with nothing, and returns it as stored.
     """
-    warehouse, day = Warehouse(spark, data_dir, verify=True), Period.days_before(run_date, 1)
-    facts = user_day_facts(warehouse.table("feed_actions", day), warehouse.table("message_actions", day))
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    day = Period.days_before(run_date, 1)
+    facts = user_day_facts(*warehouse.logs(day))
     described = facts.join(warehouse.table("app_users"), "user_id", "left")
     totals = (
         stack_segments(described, ["event_date", *USER_DAY_COUNTERS], dimensions)
@@ -49,7 +50,9 @@ def dashboard_refresh(
     Distinct counts do not add up across filters, so the dashboard needs each level ready-made. Replaces the
     period's days of ``dashboard``, and returns them as stored.
     """
-    warehouse, period = Warehouse(spark, data_dir, verify=True), period.whole_days()
-    feed, messages = warehouse.table("feed_actions", period), warehouse.table("message_actions", period)
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    period = period.whole_days()
+    feed = warehouse.table("feed_actions", period)
+    messages = warehouse.table("message_actions", period)
     table = dashboard_table(feed, messages, warehouse.table("app_users"), filters)
     return Target(spark, target, "dashboard_refresh").write_days("dashboard", table, period.days())

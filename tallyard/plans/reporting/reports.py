@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import named
-from tallyard.functions.metrics import HAS_USER, views_and_likes
+from tallyard.functions.metrics import LIKES, VIEWS
 from tallyard.functions.numbers import or_zero
 from tallyard.functions.text import UNKNOWN, render
 from tallyard.functions.time import DAY, WEEK, Period
+from tallyard.operators.counting import count_ids
 from tallyard.operators.joins import scalar
 from tallyard.operators.messages import as_messages, summary_message
 from tallyard.operators.series import key_metric_series, metric_summary
-from tallyard.plans.defaults import AS_OF, TEAM_CHAT
+from tallyard.plans.defaults import AS_OF, REPORT_RUNS, TEAM_CHAT
 from tallyard.sources.outbox import queue_messages
 from tallyard.sources.sinks import Target
 from tallyard.sources.warehouse import Warehouse
@@ -35,10 +36,11 @@ def daily_report(
     Writes the eight daily values behind it to ``charts``, divided by ``report_date``. Returns the figures,
     with the ``message`` as the outbox holds it.
     """
-    warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "daily_report")
+    warehouse = Warehouse(spark, data_dir, verify=True)
+    output = Target(spark, target, "daily_report")
     report_date = run_date - DAY
     span = Period.days_from(report_date, 1).with_history(WEEK)
-    series = key_metric_series(warehouse.table("feed_actions", span), warehouse.table("message_actions", span), span, DAY)
+    series = key_metric_series(*warehouse.logs(span), span, DAY)
     summary = metric_summary(output.write(f"charts/report_date={report_date}", series), report_date)
 
     stored = queue_messages(summary_message(summary, report_date, chat), outbox or output.path("outbox"))
@@ -46,10 +48,10 @@ def daily_report(
     return summary.select(F.lit(report_date).alias("report_date"), "*", scalar(own, F.col("message")).alias("message"))
 
 
-def segment_reports(
+def segment_report_outbox(
     spark: SparkSession,
     data_dir: str,
-    report_dates: Sequence[date] = (AS_OF - DAY,),
+    report_dates: Sequence[date] = REPORT_RUNS,
     template: str = SEGMENT_TEMPLATE,
     segment: str = "country",
     outbox: str | None = None,
@@ -62,16 +64,17 @@ def segment_reports(
     if not report_dates:
         raise ValueError("name at least one date to report on")
     warehouse = Warehouse(spark, data_dir, verify=True)
-    outbox = outbox or Target(spark, None, "segment_reports").path("outbox")
+    outbox = outbox or Target(spark, None, "segment_report_outbox").path("outbox")
     for report_date in report_dates:
         figures = _segment_figures(warehouse, segment, report_date)
-        stored = queue_messages(as_messages(figures, F.col("chat"), render(template), "segment", ["report_date"]), outbox)
+        reports = as_messages(figures, F.col("chat"), render(template), "segment", ["report_date"])
+        stored = queue_messages(reports, outbox)
     return stored.where(F.col("kind") == "segment").select("report_date", "chat", "message", "message_id")
 
 
 def _segment_figures(warehouse: Warehouse, segment: str, day: date) -> DataFrame:
-    actions = warehouse.distinct("feed_actions", "user_id", "action_type", period=Period.days_from(day, 1), where=HAS_USER)
-    active = actions.groupBy("user_id").agg(*named(views_and_likes()))
+    actions = warehouse.table("feed_actions", Period.days_from(day, 1))
+    active = count_ids(actions, ["user_id"], {"views": VIEWS, "likes": LIKES})
     chat = F.coalesce(F.col(segment).cast("string"), F.lit(UNKNOWN))
     return (
         warehouse.table("app_users")

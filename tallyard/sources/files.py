@@ -44,9 +44,10 @@ def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     return {name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")}
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table with the given columns and no rows."""
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -63,9 +64,10 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.options(enforceSchema="false", columnNameOfCorruptRecord=MALFORMED_LINE).csv(path)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet table, which is empty as long as nothing has been written to it."""
-    return read_parquet(spark, path, schema) if exists(spark, path) else empty_frame(spark, schema)
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The declared columns of a Parquet table, which is empty as long as nothing has been written to it."""
+    empty = empty_frame(spark, schema)
+    return read_parquet(spark, path, schema).select(*empty.columns) if exists(spark, path) else empty
 
 
 def verify_schema(spark: SparkSession, path: str, schema: str) -> None:

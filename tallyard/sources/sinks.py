@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyard.session import collect_at_most, materialize, new_folder
+from tallyard.session import collect_at_most, materialize, new_folder, shuffle_partitions
 from tallyard.sources.files import empty_frame, partition_values, read_parquet
 
 _MAX_DAYS = 100_000
@@ -32,36 +32,44 @@ class Target:
         return read_parquet(df.sparkSession, self.path(table), df.schema)
 
     def write_days(self, table: str, df: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Replace some days of one of the job's tables, and return them as read back."""
-        replace_days(df, self.path(table), days)
+        """Replace some days of one of the job's summary tables, and return them as read back."""
+        replace_days(df, self.path(table), days, small_days=True)
         return read_days(df.sparkSession, self.path(table), df.schema, days)
 
 
+def stored_days(spark: SparkSession, path: str, day_column: str = "event_date") -> set[date]:
+    """The days for which a table has a folder."""
+    return set(map(date.fromisoformat, partition_values(spark, path, day_column)))
+
+
 def read_days(
     spark: SparkSession, path: str, schema: StructType, days: Sequence[date], day_column: str = "event_date"
 ) -> DataFrame:
     """Some days of a table that is divided by day. The files of other days are not even listed."""
-    stored = partition_values(spark, path, day_column)
-    folders = [f"{path}/{day_column}={day}" for day in days if str(day) in stored]
+    folders = [f"{path}/{day_column}={day}" for day in sorted(stored_days(spark, path, day_column) & set(days))]
     if not folders:
         return empty_frame(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
-def replace_days(df: DataFrame, path: str, days: Sequence[date], day_column: str = "event_date") -> None:
+def replace_days(
+    df: DataFrame, path: str, days: Sequence[date], day_column: str = "event_date", small_days: bool = False
+) -> None:
     """Make ``df`` the whole content of the given days of a table, and leave all other days as they are.
 
     The new rows are complete before any stored day is touched. A stored day for which there are no new
-    rows is emptied, which Spark's dynamic partition overwrite would not do by itself.
+    rows is emptied, which Spark's dynamic partition overwrite would not do by itself. Set ``small_days`` for
+    summaries: opening their files costs more than filling them, so they are written side by side.
     """
     spark = df.sparkSession
     rows = df.where(F.col(day_column).isin(list(days)))
-    stale = partition_values(spark, path, day_column) & {str(day) for day in days}
+    stale = stored_days(spark, path, day_column) & set(days)
     if stale:
         rows = materialize(rows)
-        stale -= {str(day) for day in distinct_days(rows, day_column)}
-    writer = by_day(rows, day_column).write.partitionBy(day_column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        stale -= set(distinct_days(rows, day_column))
+    writers = max(1, min(len(days), shuffle_partitions(spark)))
+    gathered = rows.repartition(writers, day_column) if small_days else by_day(rows, day_column)
+    gathered.write.partitionBy(day_column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     for day in sorted(stale):
         rows.drop(day_column).limit(0).write.mode("overwrite").parquet(f"{path}/{day_column}={day}")
 

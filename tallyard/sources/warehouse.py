@@ -10,19 +10,20 @@ from tallyard.functions.time import Period
 from tallyard.sources.files import read_parquet, verify_schema
 from tallyard.sources.schemas import TABLES
 
-DAY_PARTITION = "event_date"
+# The date columns by which a log's folder may be divided, by the time that each is the date of.
+_DAY_PARTITIONS = {"ts": "event_date", "received_at": "received_date"}
 
 
-def in_period(df: DataFrame, period: Period, ts: str = "ts") -> DataFrame:
-    """The rows of a period. If the table is divided by ``event_date``, other days are not even opened."""
-    if DAY_PARTITION in df.columns:
-        df = df.where(period.touches(DAY_PARTITION))
-    return df.where(period.contains(ts))
+def in_period(df: DataFrame, period: Period, clock: str = "ts") -> DataFrame:
+    """The rows of a period. If the table is divided by that clock's date, other days are not even opened."""
+    if _DAY_PARTITIONS.get(clock) in df.columns:
+        df = df.where(period.touches(_DAY_PARTITIONS[clock]))
+    return df.where(period.contains(clock))
 
 
-def previous_day(df: DataFrame, run_date: date, ts: str = "ts") -> DataFrame:
+def previous_day(df: DataFrame, run_date: date, clock: str = "ts") -> DataFrame:
     """The rows of the day before ``run_date``."""
-    return in_period(df, Period.days_before(run_date, 1), ts)
+    return in_period(df, Period.days_before(run_date, 1), clock)
 
 
 @dataclass
@@ -38,10 +39,14 @@ class Warehouse:
     verify: bool = False
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
-    def table(self, name: str, period: Period | None = None) -> DataFrame:
-        """A table as stored, repeats included; with ``period``, only the rows whose ``ts`` is in it."""
+    def table(self, name: str, period: Period | None = None, clock: str = "ts") -> DataFrame:
+        """A table as stored, repeats included; with ``period``, only the rows whose ``clock`` is in it."""
         stored = self._open(name)
-        return (in_period(stored, period) if period else stored).drop(DAY_PARTITION)
+        return (in_period(stored, period, clock) if period else stored).drop(*_DAY_PARTITIONS.values())
+
+    def logs(self, period: Period | None = None, clock: str = "ts") -> tuple[DataFrame, DataFrame]:
+        """The logs of the feed and of the messenger, as :meth:`table` gives them."""
+        return self.table("feed_actions", period, clock), self.table("message_actions", period, clock)
 
     def distinct(
         self, name: str, *columns: ColumnOrName, period: Period | None = None, where: Column | str | None = None

@@ -6,23 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tallyard.functions.metrics import MESSENGER_COUNTS
 from tallyard.functions.time import HOUR, Period
-from tallyard.operators.anomalies import LOOKBACK, incidents, with_iqr_fences
+from tallyard.operators.anomalies import INCIDENT_HISTORY, incidents, with_iqr_fences
 from tallyard.operators.grids import bucket_grid, onto_grid
 from tallyard.operators.messages import alert_messages
 from tallyard.operators.reshape import stack_metrics
 from tallyard.plans.defaults import DASHBOARD_URL, REPORTING_PERIOD, TEAM_CHAT
 from tallyard.session import materialize
-from tallyard.sources.files import read_if_present
+from tallyard.sources.files import empty_frame, partition_values
 from tallyard.sources.outbox import queue_messages
 from tallyard.sources.sinks import Target
 from tallyard.streaming.running import for_each_batch, read_arrivals, start
 from tallyard.streaming.windows import LATENESS, closed_buckets, on_time
 
-# Each metric, and the column whose distinct values it counts.
-_METRICS = {"messages": "message_id", "senders": "user_id"}
-
 
 def score_closed_hours(
     closed: DataFrame, batch_id: int, since: datetime, chat: str, dashboard_url: str, output: Target
@@ -31,19 +30,19 @@ def score_closed_hours(
 
     A batch reads only what earlier batches stored and replaces its own part, so a replay changes nothing.
     """
-    spark, closed = closed.sparkSession, materialize(closed)
+    spark = closed.sparkSession
+    closed = materialize(closed)
     (newest,) = closed.agg(F.max("bucket_start")).first()
-    if newest is None:
+    if newest is None or newest < since:
         return
-    schema = closed.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-    earlier = read_if_present(spark, output.path("history"), schema).where(F.col("batch_id") < batch_id).drop("batch_id")
+    earlier = _recent_history(spark, output.path("history"), closed.schema, batch_id)
     (stored_until,) = earlier.agg(F.max("bucket_start")).first()
-    due = Period(stored_until + HOUR if stored_until else since, max(since, newest + HOUR))
-    hours = output.write(f"history/batch_id={batch_id}", onto_grid(bucket_grid(spark, due, HOUR, "bucket_start"), closed))
+    due = Period(stored_until + HOUR if stored_until else since, newest + HOUR)
+    grid = bucket_grid(spark, due, HOUR, "bucket_start")
+    hours = output.write(f"history/batch_id={batch_id}", onto_grid(grid, closed))
 
-    # One more hour than the lookback tells whether the first new hour opens a run or continues one.
-    recent = earlier.where(due.with_history((LOOKBACK + 1) * HOUR).contains("bucket_start"))
-    series = stack_metrics(recent.unionByName(hours), ["bucket_start"], list(_METRICS))
+    recent = earlier.where(due.with_history(INCIDENT_HISTORY * HOUR).contains("bucket_start"))
+    series = stack_metrics(recent.unionByName(hours), ["bucket_start"], list(MESSENGER_COUNTS))
     found = incidents(with_iqr_fences(series, ["metric"]), ["metric"]).where(due.contains("bucket_start"))
     queue_messages(alert_messages(found, chat, dashboard_url), output.path("outbox"))
 
@@ -61,6 +60,13 @@ def stream_alerts(
     """Judge each closed hour's messages and senders against the 24 before it; queue one alert per unusual run."""
     output = Target(spark, target, "stream_alerts")
     messages = on_time(read_arrivals(spark, source, "message_actions"), lateness).where(period.contains("ts"))
-    keys = {name: F.col(column) for name, column in _METRICS.items()}
+    closed = closed_buckets(messages, MESSENGER_COUNTS, HOUR, lateness, mark_newest=True)
     score = partial(score_closed_hours, since=period.start, chat=chat, dashboard_url=dashboard_url, output=output)
-    return start(for_each_batch(closed_buckets(messages, keys, HOUR, lateness, mark_newest=True), score), output, every)
+    return start(for_each_batch(closed, score), output, every)
+
+
+def _recent_history(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """Enough of what earlier batches stored to judge the next hour. Each of them stored at least one hour."""
+    earlier = sorted(found for found in map(int, partition_values(spark, path, "batch_id")) if found < batch_id)
+    folders = [f"{path}/batch_id={found}" for found in earlier[-INCIDENT_HISTORY:]]
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)

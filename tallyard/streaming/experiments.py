@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyard.functions.columns import named
 from tallyard.functions.metrics import IS_PAID
@@ -16,38 +15,46 @@ from tallyard.operators.joins import enrich
 from tallyard.operators.reshape import union_all
 from tallyard.plans.experiments.study import Study
 from tallyard.sources.sinks import Target
-from tallyard.streaming.ledger import first_seen, latest_snapshot
+from tallyard.streaming.ledger import Snapshots, first_seen
 from tallyard.streaming.running import for_each_batch, read_arrivals, start
 
-_TOTALS = "experiment string, arm string, users bigint, buyers bigint, orders bigint, revenue decimal(38,2), conversion double"
+_TOTALS = (
+    "experiment string, arm string, users bigint, buyers bigint, orders bigint, revenue decimal(38,2), "
+    "conversion double"
+)
 
 
 def add_purchases(batch: DataFrame, batch_id: int, members: DataFrame, output: Target) -> None:
     """Write the ``totals`` after this batch: those after the one before, plus its unseen orders and buyers."""
-    matched = enrich(batch.where(IS_PAID), members, ["user_id"], "inner").where(within("ts", "first_assigned_at", "ends_at"))
-    arm = ["experiment", "arm"]
-    orders = matched.select(*arm, "order_id", "revenue", period_start("ts", "week").alias("week"))
-    buyers = matched.select(*arm, "user_id", period_start("starts_at", "week").alias("week"))
+    matched = enrich(batch.where(IS_PAID), members, ["user_id"], "inner")
+    counted = matched.where(within("ts", "first_assigned_at", "ends_at"))
+    arm, one = ["experiment", "arm"], F.lit(1)
+    orders = counted.select(*arm, "order_id", "revenue", period_start("ts", "week").alias("week"))
+    buyers = counted.select(*arm, "user_id", period_start("starts_at", "week").alias("week"))
+    new_orders = first_seen(orders, output.path("seen_orders"), ["experiment", "order_id"], "week", batch_id)
+    new_buyers = first_seen(buyers, output.path("seen_buyers"), ["experiment", "user_id"], "week", batch_id)
+
+    snapshots = Snapshots(batch.sparkSession, output.path("totals"), _TOTALS)
     parts = [
-        current_totals(batch.sparkSession, output.folder, before=batch_id).drop("users"),
-        members.select(*arm, F.lit(1).alias("users")),
-        first_seen(orders, output.path("seen_orders"), ["experiment", "order_id"], "week", batch_id).withColumn("orders", F.lit(1)),
-        first_seen(buyers, output.path("seen_buyers"), ["experiment", "user_id"], "week", batch_id).withColumn("buyers", F.lit(1)),
+        snapshots.of_batch(batch_id - 1).drop("users"),
+        members.select(*arm, one.alias("users")),
+        new_orders.withColumn("orders", one),
+        new_buyers.withColumn("buyers", one),
     ]
     counts = {name: or_zero(F.sum(name)) for name in ("users", "buyers", "orders")}
     totals = union_all(parts).groupBy(*arm).agg(*named(counts), money_sum("revenue").alias("revenue"))
-    output.write(f"totals/batch_id={batch_id}", totals.withColumn("conversion", ratio("buyers", "users")))
+    snapshots.write(totals.withColumn("conversion", ratio("buyers", "users")), batch_id)
 
 
-def current_totals(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
-    """Each arm's users, buyers, orders, revenue and conversion after the latest batch, or the latest before one."""
-    return latest_snapshot(spark, f"{target}/totals", StructType.fromDDL(_TOTALS), before)
+def current_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Each arm's users, buyers, orders, revenue and conversion after the latest batch."""
+    return Snapshots(spark, f"{target}/totals", _TOTALS).latest()
 
 
 def stream_experiment_monitor(
     spark: SparkSession, source: str, data_dir: str, target: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep exact totals for every arm of the shop experiments. Members are read from ``data_dir`` at the start."""
-    output, members = Target(spark, target, "stream_experiment_monitor"), Study.of_surface(spark, data_dir, "shop").members
-    stream = read_arrivals(spark, source, "purchases")
-    return start(for_each_batch(stream, partial(add_purchases, members=members, output=output)), output, every)
+    output = Target(spark, target, "stream_experiment_monitor")
+    add = partial(add_purchases, members=Study.of_surface(spark, data_dir, "shop").members, output=output)
+    return start(for_each_batch(read_arrivals(spark, source, "purchases"), add), output, every)

@@ -5,13 +5,13 @@ batch looks up only its own dates, however long the history is.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyard.sources.files import empty_frame, exists, partition_values, read_parquet
+from tallyard.sources.files import exists, partition_values, read_if_present
 from tallyard.sources.sinks import by_day, distinct_days, read_days
 
 
@@ -35,10 +35,35 @@ def first_seen(rows: DataFrame, path: str, key: Sequence[str], day_column: str,
     return recorded.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest complete ``batch_id`` folder of a table, optionally of the batches before one; else no rows."""
-    batch_ids = sorted(map(int, partition_values(spark, path, "batch_id")), reverse=True)
-    for batch_id in batch_ids:
-        if (before is None or batch_id < before) and exists(spark, f"{path}/batch_id={batch_id}/_SUCCESS"):
-            return read_parquet(spark, f"{path}/batch_id={batch_id}", schema)
-    return empty_frame(spark, schema)
+@dataclass(frozen=True)
+class Snapshots:
+    """A table that every batch writes anew.
+
+    Batches take turns with two folders, so a batch never touches the snapshot that it builds on and can be
+    replayed after a crash at any point.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store the snapshot of a batch in place of the one before last."""
+        writer = df.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
+
+    def batch_ids(self) -> list[int]:
+        """The batches whose snapshots are stored in full."""
+        complete = [folder for folder in map(self._folder, (0, 1)) if exists(self.spark, f"{folder}/_SUCCESS")]
+        return [int(found) for folder in complete for found in partition_values(self.spark, folder, "batch_id")]
+
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """The snapshot of a batch; no rows if there is none."""
+        return read_if_present(self.spark, f"{self._folder(batch_id)}/batch_id={batch_id}", self.schema)
+
+    def latest(self) -> DataFrame:
+        """The newest complete snapshot."""
+        return self.of_batch(max(self.batch_ids(), default=-1))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyard.functions.metrics import HAS_USER
 from tallyard.functions.time import period_start
-from tallyard.sources.files import exists, read_if_present, read_parquet
+from tallyard.sources.files import read_if_present
 from tallyard.sources.sinks import Target
-from tallyard.streaming.ledger import first_seen
+from tallyard.streaming.ledger import Snapshots, first_seen
 from tallyard.streaming.running import for_each_batch, read_arrivals, start
 
 _FIRST_VISIT = ("first_ts", "first_visit_id", "channel", "device")
@@ -25,7 +24,9 @@ _PROFILE = (
 def merge_profiles(parts: DataFrame) -> DataFrame:
     """Combine partial profiles of disjoint sets of visits. The earliest visit brings all its values, nulls too."""
     merged = parts.groupBy("user_id").agg(
-        F.min(F.struct(*_FIRST_VISIT)).alias("first"), F.max("last_ts").alias("last_ts"), F.sum("visit_count").alias("visit_count")
+        F.min(F.struct(*_FIRST_VISIT)).alias("first"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("visit_count").alias("visit_count"),
     )
     return merged.select("*", "first.*").select(*parts.columns)
 
@@ -36,24 +37,23 @@ def upsert_visits(batch: DataFrame, batch_id: int, output: Target, buckets: int)
     The new buckets are complete in ``staged`` before any stored one is replaced. A replayed batch finds them
     there and publishes them again, so no visit counts twice and a crash in between loses nothing.
     """
-    spark, staged = batch.sparkSession, output.path("staged")
-    schema = StructType.fromDDL(f"{_PROFILE}, bucket int")
-    if not (exists(spark, f"{staged}/_SUCCESS") and exists(spark, f"{staged}/batch_id={batch_id}")):
+    spark = batch.sparkSession
+    profiles = output.path("profiles")
+    schema = f"{_PROFILE}, bucket int"
+    staged = Snapshots(spark, output.path("staged"), schema)
+    if batch_id not in staged.batch_ids():
         bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
         unseen = _unseen_visits(batch, batch_id, output)
         (touched,) = unseen.agg(F.collect_set(bucket)).first()
-        known = read_if_present(spark, output.path("profiles"), schema).where(F.col("bucket").isin(touched))
-        merged = merge_profiles(known.drop("bucket").unionByName(unseen))
-        merged.withColumns({"bucket": bucket, "batch_id": F.lit(batch_id)}).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).partitionBy("batch_id").parquet(staged)
-    publish = read_parquet(spark, staged, schema).select(*schema.names).hint("rebalance", "bucket").write
-    publish.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(output.path("profiles"))
+        known = read_if_present(spark, profiles, schema).where(F.col("bucket").isin(touched)).drop("bucket")
+        staged.write(merge_profiles(known.unionByName(unseen)).withColumn("bucket", bucket), batch_id)
+    publish = staged.of_batch(batch_id).hint("rebalance", "bucket").write.partitionBy("bucket")
+    publish.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(profiles)
 
 
 def stored_profiles(spark: SparkSession, target: str) -> DataFrame:
     """The current profiles in a target folder."""
-    return read_if_present(spark, f"{target}/profiles", StructType.fromDDL(_PROFILE)).drop("bucket")
+    return read_if_present(spark, f"{target}/profiles", _PROFILE)
 
 
 def stream_user_profiles(
@@ -70,7 +70,8 @@ def stream_user_profiles(
 
 def _unseen_visits(batch: DataFrame, batch_id: int, output: Target) -> DataFrame:
     """Each visit that no earlier batch brought, as a profile of its own."""
-    visits = batch.where(HAS_USER).select("visit_id", "user_id", "ts", "channel", "device", period_start("ts", "week").alias("week"))
+    week = period_start("ts", "week").alias("week")
+    visits = batch.where(HAS_USER).select("visit_id", "user_id", "ts", "channel", "device", week)
     return first_seen(visits, output.path("seen_visits"), ["visit_id"], "week", batch_id).select(
         "user_id",
         F.col("visit_id").alias("first_visit_id"),

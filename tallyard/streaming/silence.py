@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyard.functions.text import render
 from tallyard.functions.time import HOUR, bucket_start, from_instant, interval, minute_text
@@ -20,13 +19,13 @@ from tallyard.plans.defaults import DASHBOARD_URL, TEAM_CHAT
 from tallyard.session import materialize
 from tallyard.sources.outbox import queue_messages
 from tallyard.sources.sinks import Target
-from tallyard.streaming.ledger import latest_snapshot
+from tallyard.streaming.ledger import Snapshots
 from tallyard.streaming.running import for_each_batch, read_arrivals, start
 
 LOGS = ("feed_actions", "message_actions")
 
 _LAST_HEARD = "log_name string, last_at timestamp_ntz"
-_ALERT = "Alert: {log_name} has delivered nothing for over {minutes} minutes, since {since} UTC. {link}"
+_ALERT = "Alert: {log_name} has delivered nothing since {since} UTC (limit {patience}). {link}"
 
 
 def watch_batch(
@@ -45,22 +44,18 @@ def watch_batch(
         .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
         .drop("slot")
     )
-    before = latest_snapshot(batch.sparkSession, output.path("last_heard"), StructType.fromDDL(_LAST_HEARD), batch_id)
-    clock = slots.agg(F.min("first_at").alias("began"), F.max("last_at").alias("now")).withColumn("log_name", F.explode(F.lit(list(LOGS))))
-    opening = clock.join(before, "log_name", "left").select("log_name", F.coalesce("last_at", "began").alias("last_at"))
-    heard = union_all([opening, slots.dropna(subset="log_name")])
+    clock = slots.agg(F.min("first_at").alias("began"), F.max("last_at").alias("now"))
+    logs = clock.withColumn("log_name", F.explode(F.lit(list(LOGS))))
+    last_heard = Snapshots(batch.sparkSession, output.path("last_heard"), _LAST_HEARD)
+    opening = logs.join(last_heard.of_batch(batch_id - 1), "log_name", "left")
+    heard = union_all([opening.select("log_name", F.coalesce("last_at", "began").alias("last_at")), slots.dropna()])
 
-    timeline = Window.partitionBy("log_name").orderBy(F.asc_nulls_first("first_at"), F.asc_nulls_last("last_at"))
-    silences = (
-        union_all([heard, clock.select("log_name", F.col("now").alias("first_at"))])
-        .withColumn("silent_since", F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("due_at", F.col("silent_since") + interval(patience))
-        .where(F.col("first_at") > F.col("due_at"))
-        .select("log_name", "silent_since", "due_at", dashboard_link(dashboard_url, "log_name", "silent_since").alias("link"))
-    )
-    text = render(_ALERT, minutes=F.lit(patience // timedelta(minutes=1)), since=minute_text("silent_since"))
-    queue_messages(as_messages(silences, F.lit(chat), text, "silence", ["log_name", "silent_since"]), output.path("outbox"))
-    output.write(f"last_heard/batch_id={batch_id}", heard.groupBy("log_name").agg(F.max("last_at").alias("last_at")))
+    silences = _silences(union_all([heard, logs.select("log_name", F.col("now").alias("first_at"))]), patience)
+    linked = silences.withColumn("link", dashboard_link(dashboard_url, "log_name", "silent_since"))
+    text = render(_ALERT, patience=F.lit(str(patience)), since=minute_text("silent_since"))
+    alerts = as_messages(linked, F.lit(chat), text, "silence", ["log_name", "silent_since"])
+    queue_messages(alerts, output.path("outbox"))
+    last_heard.write(heard.groupBy("log_name").agg(F.max("last_at").alias("last_at")), batch_id)
 
 
 def stream_silence_alerts(
@@ -88,3 +83,14 @@ def stream_silence_alerts(
         signals.append(ticks.select(from_instant("timestamp").alias("received_at")))
     watch = partial(watch_batch, patience=patience, chat=chat, dashboard_url=dashboard_url, output=output)
     return start(for_each_batch(union_all(signals), watch), output, every)
+
+
+def _silences(spans: DataFrame, patience: timedelta) -> DataFrame:
+    """The overlong gaps between each log's spans. Its first span may lack a start, and its last an end."""
+    timeline = Window.partitionBy("log_name").orderBy(F.asc_nulls_first("first_at"), F.asc_nulls_last("last_at"))
+    return (
+        spans.withColumn("silent_since", F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("due_at", F.col("silent_since") + interval(patience))
+        .where(F.col("first_at") > F.col("due_at"))
+        .select("log_name", "silent_since", "due_at")
+    )

@@ -12,10 +12,12 @@ from tests.support import at
 
 TICK, MINUTE, HOUR, DAY = timedelta(microseconds=1), timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 START, END = at("01-01"), at("03-04")
+BORDERS = [START, END, *map(at, ("01-08", "01-22", "02-05", "02-06", "02-19", "02-20", "02-29", "03-03"))]
+PAUSES = [0 * TICK, TICK, MINUTE, MINUTE, 30 * MINUTE, 30 * MINUTE + TICK, HOUR, DAY, DAY - TICK]
 
 EXPERIMENTS = [
     ("feed_two", "feed", at("01-08"), at("02-19"), "A", [("A", 1), ("B", 3)]),
-    ("feed_odd_plan", "feed", at("01-20 13:30"), at("03-01 06:00"), "A", [("B", 2), (None, 5), ("A", 3), ("B", 2), ("C", 0)]),
+    ("feed_odd", "feed", at("01-20 13:30"), at("03-01 06"), "A", [("B", 2), (None, 5), ("A", 3), ("B", 2), ("C", 0)]),
     ("feed_no_control", "feed", at("02-19"), END, "absent", [("A", 2_000_000_000), ("B", 2_000_000_000)]),
     ("font", "shop", at("01-01"), at("01-22"), "A", [("A", 1), ("B", 1), ("C", 1)]),
     ("payment_funnel", "shop", at("01-22"), at("02-26"), "A", [("A", 1), ("B", 1)]),
@@ -23,6 +25,7 @@ EXPERIMENTS = [
     ("lone_arm", "mail", at("01-15"), at("02-15"), "A", [("A", 7), ("B", -1), None]),
     ("без_плана", "shop", at("03-01"), at("03-01"), "A", []),
 ]
+TITLES = ['A "quoted", name', "back\\slash\\", '\\"', " outer ", "two\nlines", "a\r\nb", "#1", "霧", "N/A", "  ", ""]
 NUMBERS = [
     *["0", "7", " 7,5 ", "7.50", "10", "10.0", "10,01", "74", "075", "100", "100.0", "100.000000000000000000001"],
     *["101", "-1", "+5", "1e1", "NaN", "7/10", "7.", ".5", "٧", "7\n", "\t7", "9" * 400, "TBD", "n/A", "", "  ", None],
@@ -60,7 +63,7 @@ class _Draw(random.Random):
 
     def moment(self):
         midnight = START + self.randrange(-3, 66) * DAY
-        border = self.one(START, END, *map(at, ("01-08", "01-22", "02-05", "02-06", "02-19", "02-20", "02-29", "03-03")))
+        border = self.choice(BORDERS)
         usual = midnight + self.randrange(96) * 15 * MINUTE
         rare = self.one(datetime(1969, 12, 31, 23, 59), datetime(2034, 1, 1), border + TICK, border - TICK, border)
         return self.one(usual, usual, usual, usual, midnight, rare)
@@ -71,7 +74,7 @@ class _Draw(random.Random):
             user, moment = self.user(), self.moment()
             for _ in range(self.randint(1, length)):
                 yield user, moment
-                moment += self.one(0 * TICK, TICK, MINUTE, MINUTE, 30 * MINUTE, 30 * MINUTE + TICK, HOUR, DAY, DAY - TICK)
+                moment += self.choice(PAUSES)
 
     def arrival(self, moment):
         if not START - 10 * DAY < moment < END + 10 * DAY:
@@ -148,7 +151,7 @@ def _shop(draw: _Draw) -> dict[str, list[tuple]]:
         for number, (user, moment) in enumerate(draw.bursts(draw.size * 4, 12))
     ]
     retries = [(-number - 1, *event[1:4], None) for number, event in enumerate(draw.choices(events, k=draw.size))]
-    purchases = [(number, user, moment, draw.amount()) for number, (user, moment) in enumerate(draw.bursts(draw.size * 4, 2))]
+    purchases = [(number, *bought, draw.amount()) for number, bought in enumerate(draw.bursts(draw.size * 4, 2))]
     costs = [
         (campaign, (START + day * DAY).date(), draw.one(*channels, "print"), draw.amount())
         for campaign in range(3)
@@ -159,11 +162,10 @@ def _shop(draw: _Draw) -> dict[str, list[tuple]]:
 
 
 def _catalogue(draw: _Draw) -> dict[str, list[tuple]]:
-    names = ['A "quoted", name', "back\\slash\\", '\\"', " outer ", "two\nlines", "a\r\nb", "#1", "霧", "N/A", "  ", "", None]
     titles = [
         (
             number,
-            draw.choice(names),
+            draw.one(*TITLES, None),
             draw.one("Deck", " deck ", "DECK ", "Cube", "Unknown", "tbd", " ", None),
             draw.one("Racing", "racing ", "Puzzle", "Ёлка", f"rare {number}", "", None),
             draw.one("All", "all", None),
@@ -213,14 +215,15 @@ def _trade(draw: _Draw) -> dict[str, list[tuple]]:
         new_year = datetime(draw.randrange(1997, 2002), 1, 1)
         return draw.one(new_year, new_year - TICK, new_year + 100 * DAY, None)
 
+    ids = range(draw.size)
     prices = [12.5, 100.0, -3.0, float("nan"), float("inf"), float("-inf"), None]
     lines = [(draw.randrange(40), key(), key(), *[None] * 7, order_date()) for _ in range(draw.size * 40)]
     return {
         "region": [(0, "East"), (1, "West")],
         "nation": [(number, f"Nation {number}", number % 2) for number in range(4)],
-        "customer": [(number, draw.one("Ada", None), nation(), 0.0, draw.one("A", "B", None)) for number in range(draw.size)],
-        "supplier": [(number, draw.one("Bo", None), nation()) for number in range(draw.size)],
-        "part": [(number, None, draw.one("X", None), None, draw.one(25, 26, 50, None), 1.0) for number in range(draw.size)],
+        "customer": [(number, draw.one("Ada", None), nation(), 0.0, draw.one("A", "B", None)) for number in ids],
+        "supplier": [(number, draw.one("Bo", None), nation()) for number in ids],
+        "part": [(number, None, draw.one("X", None), None, draw.one(25, 26, 50, None), 1.0) for number in ids],
         "orders": [(number, key(), None, draw.choice(prices), order_date()) for number in range(draw.size * 5)],
         "lineitem": draw.repeated(lines),
     }
