@@ -28,13 +28,15 @@ class SortedBlocks:
     blocks: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
+    is_split: bool
 
     @classmethod
     def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> SortedBlocks:
         """Cut a table into blocks. They are stored at once, because a recomputation may cut elsewhere."""
         cut = df.repartitionByRange(*by, *order)
         labels = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        return cls(materialize(cut.withColumns(labels)), tuple(by), tuple(order))
+        blocks = materialize(cut.withColumns(labels))
+        return cls(blocks, tuple(by), tuple(order), is_split=len(blocks.inputFiles()) > 1)
 
     @property
     def frame(self) -> DataFrame:
@@ -100,6 +102,5 @@ class SortedBlocks:
         spans_blocks = F.count("*").over(self._group) > 1
         carried = parts.select("_block", *self.by, *named(from_parts), spans_blocks.alias("_spans"))
         # In a single block nothing is carried over, and saying so lets Spark drop the join.
-        several_blocks = len(self.blocks.inputFiles()) > 1
-        borders = carried.where(F.col("_spans") & several_blocks).drop("_spans")
+        borders = carried.where(F.col("_spans") & self.is_split).drop("_spans")
         return join_null_safe(self.blocks, F.broadcast(borders), ["_block", *self.by], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.metrics import FEED_COUNTS
 from tallyard.functions.numbers import ratio
-from tallyard.functions.time import DAY, HOUR, WEEK, Period
+from tallyard.functions.time import DAY, HOUR, WEEK, Period, floor_time
 from tallyard.operators import anomalies
 from tallyard.operators.anomalies import FENCE_FACTOR, INCIDENT_HISTORY, LOOKBACK
 from tallyard.operators.engagement import with_user_attributes
@@ -38,7 +38,7 @@ def metric_alerts(
     """
     warehouse = Warehouse(spark, data_dir, verify=True)
     by = ["metric"]
-    watched = Period(max(since, as_of - watch) if watch else since, as_of)
+    watched = Period(max(since, floor_time(as_of - watch, HOUR)) if watch else since, as_of)
     span = Period(max(since, watched.start - INCIDENT_HISTORY * HOUR), as_of)
     series = key_metric_series(*warehouse.logs(span), span, HOUR)
     found = anomalies.incidents(anomalies.with_iqr_fences(series, by), by).where(watched.contains("bucket_start"))

@@ -2,7 +2,9 @@
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -10,7 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.plans.statements import result_statements
 from tallyard.sources.schemas import TABLES
@@ -85,6 +88,27 @@ def assert_same_rows(actual: DataFrame | Sequence[dict], expected: Sequence[dict
     assert len(actual) == len(expected)
 
 
+def stored(spark: SparkSession, target: Path, table: str) -> list[dict]:
+    """The rows of a table that a job wrote."""
+    return rows_of(spark.read.parquet(str(target / table)))
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return set(folder.rglob("part-*.parquet"))
+
+
+def side_by_side(tasks: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
+    """Run independent checks at once, since a small Spark job keeps little more than one core busy."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {key: pool.submit(copy_context().run, task) for key, task in tasks.items()}
+
+
+def chosen_cases(request: pytest.FixtureRequest, fixture: str) -> list[dict]:
+    """The parameters of the selected tests that use a fixture."""
+    return [item.callspec.params for item in request.session.items if fixture in item.fixturenames]
+
+
 def _order(row: dict) -> tuple:
     exact = [repr(None if isinstance(value, float) else value) for value in row.values()]
     return exact, [value for value in row.values() if isinstance(value, float)]
