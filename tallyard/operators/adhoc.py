@@ -1,7 +1,6 @@
 """Parameterized Spark SQL over named tables."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,26 +11,14 @@ def adhoc_sql(
 ) -> DataFrame:
     """Answer a query in which ``tables`` go by their names and parameters are written ``:name``.
 
-    Values are bound, never pasted into the text. The session's own views are as before afterwards.
+    Values are bound, never pasted into the text. The names exist for this query alone, as common table
+    expressions, so they cannot clash with the session's views or with queries in other threads.
     """
-    with _as_views(spark, tables):
-        return spark.sql(query, args=dict(parameters or {}))
-
-
-@contextmanager
-def _as_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
-    hidden = {name: spark.table(name) for name in tables if _is_temporary_view(spark, name)}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    try:
-        yield
-    finally:
-        for name in tables:
-            if name in hidden:
-                hidden[name].createOrReplaceTempView(name)
-            else:
-                spark.catalog.dropTempView(name)
-
-
-def _is_temporary_view(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    if not all(name.isidentifier() for name in tables):
+        raise ValueError(f"table names must be plain identifiers: {list(tables)}")
+    frames = {f"table_{number}": table for number, table in enumerate(tables.values())}
+    bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{{slot}}})" for name, slot in zip(tables, frames, strict=True))
+    if bindings:
+        body = query.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        query = f"WITH {bindings} ({body}\n)"
+    return spark.sql(query, args=dict(parameters or {}), **frames)

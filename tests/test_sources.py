@@ -97,14 +97,15 @@ def test_an_incomplete_extract_does_not_replace_the_last_one(spark, database_url
     assert stored(spark, tmp_path, "extract") == [{"BUYER": 10}]
 
 
-def test_parameters_are_values_and_views_are_restored(spark):
+def test_parameters_are_values_and_names_stay_inside_the_query(spark):
     spark.range(1).createOrReplaceTempView("numbers")
     tables = {"numbers": spark.range(5), "others": spark.range(2)}
     query = "SELECT count(*) FROM numbers ANTI JOIN others USING (id) WHERE string(id) <> :text"
     assert adhoc_sql(spark, query, tables, {"text": "4"}).first()[0] == 2
     assert adhoc_sql(spark, query, tables, {"text": "4' AND '1' = '2"}).first()[0] == 3
+    ordered = adhoc_sql(spark, "SELECT id, '{x}' FROM others ORDER BY id DESC;", tables)
+    assert ordered.collect() == [(1, "{x}"), (0, "{x}")]
     assert spark.table("numbers").count() == 1
-    assert not spark.catalog.tableExists("others")
 
 
 def test_a_question_can_be_asked_with_other_values(spark, small_sample_dir):
