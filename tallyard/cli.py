@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -54,6 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Cluster settings come from ``spark-submit``."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     with discarding_intermediates(spark):
         result = options.job(spark, **{each.name: getattr(options, each.name) for each in _parameters(options.job)})

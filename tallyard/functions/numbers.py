@@ -48,6 +48,11 @@ def exact(value: ColumnOrName) -> Column:
     return as_column(value) * F.lit(Decimal(1))
 
 
+def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
+    """Aggregate: the mean of values that each stand for ``weight`` rows; null without weight."""
+    return ratio(F.sum(as_column(value) * exact(weight)), F.sum(weight))
+
+
 def varies(value: ColumnOrName) -> Column:
     """Aggregate: whether the group has at least two different values."""
     return F.min(value) < F.max(value)

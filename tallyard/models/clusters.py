@@ -16,8 +16,8 @@ _MAX_PASSES = 200
 # The search ends when at most this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.002
 # The warm start works on a grid of at most this many cells, spanning this many standard deviations each way.
-_GRID_CELLS = 2**16
-_GRID_REACH = 6
+_GRID_CELLS = 4096
+_GRID_REACH = 4
 
 
 def with_clusters(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, as_column, record, rows
-from tallyard.functions.numbers import ratio
+from tallyard.functions.numbers import ratio, weighted_mean
 from tallyard.operators.quantiles import ranked_values
 
 
@@ -35,7 +35,7 @@ def compare_predictors(df: DataFrame, actual: ColumnOrName, predictors: Mapping[
             size.alias("examples"),
             ratio(wins, positives * (size - positives)).alias("auc"),
             ratio(F.sum("squared_error"), size).alias("mean_squared_error"),
-            ratio(F.sum(F.col("value") * F.col("weight")), size).alias("mean_prediction"),
+            weighted_mean("value", "weight").alias("mean_prediction"),
             ratio(F.sum("actual"), size).alias("mean_actual"),
         )
     )

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.metrics import IS_PAID
-from tallyard.functions.numbers import money, or_zero, ratio
+from tallyard.functions.numbers import money, or_zero, positive, ratio
 from tallyard.models.classifier import train_classifier, with_probability
 from tallyard.operators.cohorts import activity_by_age
 from tallyard.operators.joins import scalar
 from tallyard.operators.marketing import revenue_by_age
+from tallyard.operators.quantiles import quantiles
 
 _NUMERIC = ("log_visits", "log_visit_days", "last_visit_week", "log_early_revenue")
 _CATEGORICAL = ("channel",)
 _MAX_PROBABILITY = 1 - 1e-6
+_TYPICAL_BUYERS = 0.99
 
 
 def spending_examples(visits: DataFrame, purchases: DataFrame, early_days: int, horizon_days: int) -> DataFrame:
@@ -49,10 +51,13 @@ def forecast_spending(training: DataFrame, examples: DataFrame) -> DataFrame:
 
     Revenue is too long-tailed to be fitted directly. The model learns the chance of buying again, turns it
     into the Poisson rate of orders that gives this chance, and prices that rate so that the forecasts for
-    the training users add up to what they paid.
+    the training users add up to what they paid. In that sum the top 1% of buyers count only as much as the
+    next one, or a single shared account could raise everyone's forecast.
     """
     model = train_classifier(training.withColumn("buys", F.col("later_revenue") > 0), "buys", _NUMERIC, _CATEGORICAL)
     order_rate = -F.log1p(-F.least("chance", F.lit(_MAX_PROBABILITY)))
-    price = scalar(with_probability(model, training, "chance"), ratio(F.sum("later_revenue"), F.sum(order_rate)))
+    (ceiling,) = quantiles(training, positive("later_revenue"), {"ceiling": _TYPICAL_BUYERS}).first()
+    paid = F.sum(F.least(F.col("later_revenue").cast("double"), F.lit(ceiling)))
+    price = scalar(with_probability(model, training, "chance"), ratio(paid, F.sum(order_rate)))
     scored = with_probability(model, examples, "chance")
     return scored.withColumn("forecast", order_rate * or_zero(price)).drop("chance")

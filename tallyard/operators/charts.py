@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.numbers import exact, or_zero, ratio
+from tallyard.functions.numbers import or_zero, ratio, weighted_mean
 from tallyard.operators.grids import fill_gaps
 from tallyard.operators.joins import attach
 from tallyard.operators.quantiles import quantile, ranked_values
@@ -45,7 +45,7 @@ def box_plot(df: DataFrame, value: str, by: Sequence[str] = (), factor: float =
     ranked = ranked_values(df, value, by)
     x, weight = F.col("value"), F.col("weight")
     centres = ranked.groupBy(*by).agg(
-        ratio(F.sum(exact(weight) * x), F.sum(weight)).alias("mean"),
+        weighted_mean(x, weight).alias("mean"),
         quantile(0.25).alias("q1"),
         quantile(0.5).alias("median"),
         quantile(0.75).alias("q3"),

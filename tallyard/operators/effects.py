@@ -80,6 +80,18 @@ def linearize(
     return attach(units, totals, by).withColumns(added).drop("_top", "_bottom")
 
 
+def smooth_ratio(
+    units: DataFrame, numerator: str, denominator: str, strength: float, by: Sequence[str], name: str = "smoothed"
+) -> DataFrame:
+    """Add each unit's ratio, pulled towards its group's as if it had ``strength`` more of the denominator.
+
+    Units with a tiny denominator then add less noise. ``units`` is read twice.
+    """
+    overall = units.groupBy(*by).agg(ratio(F.sum(numerator), F.sum(denominator)).alias("_overall"))
+    smoothed = ratio(F.col(numerator) + strength * F.col("_overall"), F.col(denominator) + strength)
+    return attach(units, overall, by).withColumn(name, smoothed).drop("_overall")
+
+
 @dataclass(frozen=True)
 class Metric:
     """One line of a readout: a value per unit, and the test that compares it.

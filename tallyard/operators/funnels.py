@@ -1,4 +1,4 @@
-"""Funnels: how far each user gets through a series of events."""
+"""Funnels: how far each user gets through a series of events, and which ways users really take."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -10,6 +10,7 @@ from tallyard.functions.columns import record, rows
 from tallyard.functions.numbers import ratio
 from tallyard.functions.time import interval, within
 from tallyard.operators.joins import HotKeys
+from tallyard.operators.ordering import SortedBlocks
 
 MODES = ("ordered", "unordered")
 
@@ -84,3 +85,29 @@ def funnel_summary(progress: DataFrame, steps: Sequence[str], by: Sequence[str]
             "overall_rate": ratio("users", F.first("users").over(funnel)),
         }
     )
+
+
+def event_flow(events: DataFrame, gap: timedelta, name: str = "event_name") -> DataFrame:
+    """The ``moves`` from each event (``source``) to the next (``destination``), and their ``share`` of the source's.
+
+    A null source is the start of a session and a null destination its end; a pause longer than ``gap``
+    separates sessions. Rows equal in user, name and time are one event, and the lower ``event_id`` goes first
+    among simultaneous ones.
+    """
+    actions = (
+        events.dropna(subset=["user_id", name]).groupBy("user_id", "ts", name).agg(F.min("event_id").alias("event_id"))
+    )
+    steps = SortedBlocks.of(actions, ["user_id"], ["ts", "event_id"]).with_previous("before", F.struct("ts", name))
+    source = F.when(F.col("ts") <= F.col("before.ts") + interval(gap), F.col("before")[name])
+    counted = steps.frame.groupBy(source.alias("source"), F.col(name).alias("destination")).count()
+
+    # Sessions end at an event as often as it is entered but not left.
+    moves, nowhere = F.col("count"), F.lit(None)
+    with_exits = rows(
+        record(source="source", destination="destination", moves=moves),
+        record(source="destination", destination=nowhere, moves=moves),
+        record(source="source", destination=nowhere, moves=-moves),
+    )
+    flow = counted.select(with_exits).groupBy("source", "destination").agg(F.sum("moves").alias("moves"))
+    share = ratio("moves", F.sum("moves").over(Window.partitionBy("source")))
+    return flow.where(F.col("moves") > 0).withColumn("share", share)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, as_column, named
 from tallyard.functions.numbers import NOISE, or_zero, positive, ratio
+from tallyard.operators.multiplicity import is_significant
 from tallyard.operators.significance import against_control, both_have, with_t_test
 from tallyard.session import ship_with_tasks
 
@@ -53,6 +54,18 @@ def random_splits(units: DataFrame, value: ColumnOrName, splits: int, salt: str,
     return with_t_test(sides, "a", "b")
 
 
+def simulated_power(splits: DataFrame, lifts: Sequence[float], alpha: float) -> DataFrame:
+    """The share of :func:`random_splits` that turn significant when group b's values rise by each ``lift``.
+
+    Scaling the values scales their mean and variance, so the units are not read again.
+    """
+    factor = 1 + F.col("lift")
+    lifted = splits.withColumn("lift", F.explode(F.lit(sorted(set(map(float, lifts))))))
+    scaled = lifted.withColumns({"mean_b": F.col("mean_b") * factor, "var_b": F.col("var_b") * factor * factor})
+    found = is_significant("p_value", alpha).cast("int")
+    return with_t_test(scaled, "a", "b").groupBy("lift").agg(F.count("*").alias("splits"), F.avg(found).alias("power"))
+
+
 def bootstrap(
     units: DataFrame,
     numerator: ColumnOrName,

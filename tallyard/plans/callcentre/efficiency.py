@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import or_zero, ratio, weighted_mean
 from tallyard.functions.time import period_start
 from tallyard.models.clusters import with_clusters
 from tallyard.operators import agents
@@ -28,6 +29,24 @@ def agent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.agent_metrics(calls, ["centre_id", "agent_id", "week_start"]).drop("judged_calls", "timed_calls")
 
 
+def call_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each centre's inbound calls per working agent and hour, beside its service, for every hour of the day.
+
+    Missed calls that follow the load point at the roster rather than at the agents. An agent works in an hour
+    if they have any call in it.
+    """
+    calls = _calls(Warehouse(spark, data_dir)).withColumn("hour", F.hour("ts"))
+    per_agent = agents.agent_metrics(calls, ["centre_id", "hour", "agent_id"])
+    agent_hours = or_zero(F.sum(F.when(F.expr(HAS_AGENT), F.col("active_days"))))
+    return per_agent.groupBy("centre_id", "hour").agg(
+        F.sum("inbound").alias("inbound"),
+        agent_hours.alias("agent_hours"),
+        ratio(F.sum("inbound"), agent_hours).alias("inbound_per_agent_hour"),
+        weighted_mean("missed_share", "judged_calls").alias("missed_share"),
+        weighted_mean("mean_wait", "timed_calls").alias("mean_wait"),
+    )
+
+
 def ineffective_agents(
     spark: SparkSession,
     data_dir: str,

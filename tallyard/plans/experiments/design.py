@@ -1,5 +1,6 @@
 """Before a test runs: splitting users, sizing the test and checking the method."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tallyard.operators.effects import detectable_effect
 from tallyard.operators.graph import contact_groups
 from tallyard.operators.joins import scalar
 from tallyard.operators.multiplicity import is_significant
-from tallyard.operators.resampling import random_splits
+from tallyard.operators.resampling import random_splits, simulated_power
 from tallyard.operators.reshape import stack_metrics
 from tallyard.plans.defaults import ALPHA, AS_OF
 from tallyard.session import collect_at_most
@@ -61,6 +62,22 @@ def aa_test(
     )
 
 
+def ctr_power_curve(
+    spark: SparkSession,
+    data_dir: str,
+    lifts: Sequence[float] = (0.0, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2),
+    splits: int = 1000,
+    alpha: float = ALPHA,
+    salt: str = "power",
+) -> DataFrame:
+    """How often an even split of the real viewers would detect each lift in their likes per view.
+
+    It complements :func:`aa_test`: a method with few false positives is useless if it misses real effects too.
+    """
+    viewers = _feed_totals(Warehouse(spark, data_dir)).where(F.col("views") > 0)
+    return simulated_power(random_splits(viewers, ratio("likes", "views"), splits, salt), lifts, alpha)
+
+
 def minimum_detectable_effect(
     spark: SparkSession,
     data_dir: str,

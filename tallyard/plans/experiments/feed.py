@@ -104,6 +104,19 @@ def bucketed_ctr_test(spark: SparkSession, data_dir: str, buckets: int = 50) ->
     )
 
 
+def smoothed_ctr_test(spark: SparkSession, data_dir: str, prior_views: float = 5.0) -> DataFrame:
+    """Welch's test on viewers' likes per view, each pulled towards the experiment's overall ratio.
+
+    One view and one like is not a ratio of 1. All arms share the prior: an arm's own would move all its
+    viewers together, and make chance differences look significant.
+    """
+    viewers = materialize(Study.of_surface(spark, data_dir, "feed").viewers())
+    smoothed = effects.smooth_ratio(viewers, "likes", "views", prior_views, BY_EXPERIMENT)
+    return t_test(smoothed, "smoothed", control_arm(), BY_EXPERIMENT).select(
+        "experiment", "arm", "n_control", "n_arm", "mean_control", "mean_arm", "t", "df", "p_value"
+    )
+
+
 def experiment_segment_effects(
     spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("os", "country", "traffic_source")
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Files on any storage that Spark reaches, read with declared schemas."""
 
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     """The values, as text, for which a table has a ``column=value`` folder. Lists no data files."""
-    filesystem, location = hadoop_path(spark, path)
-    if not filesystem.exists(location):
-        return set()
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return {name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")}
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+    filesystem, pattern = hadoop_path(spark, f"{literal}/{column}=*")
+    return {status.getPath().getName().removeprefix(f"{column}=") for status in filesystem.globStatus(pattern) or ()}
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

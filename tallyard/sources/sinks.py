@@ -1,5 +1,6 @@
 """Parquet writers that make reruns safe."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +13,8 @@ from tallyard.sources.files import empty_frame, partition_values, read_parquet
 
 _MAX_DAYS = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 class Target:
     """The folder that receives a job's tables, one subfolder each. Anything else in it is left alone.
@@ -21,6 +24,7 @@ class Target:
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str) -> None:
         self.folder = folder.rstrip("/") if folder else new_folder(spark, job)
+        _log.info("%s writes to %s", job, self.folder)
 
     def path(self, table: str) -> str:
         """Where a table of this job lives."""

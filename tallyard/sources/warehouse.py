@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyard.functions.columns import ColumnOrName
 from tallyard.functions.time import Period
-from tallyard.sources.files import read_parquet, verify_schema
+from tallyard.sources.files import partition_values, read_parquet, verify_schema
 from tallyard.sources.schemas import TABLES
 
 # The date columns by which a log's folder may be divided, by the time that each is the date of.
@@ -38,10 +38,16 @@ class Warehouse:
     folder: str
     verify: bool = False
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _verified: set[str] = field(default_factory=set, init=False, repr=False)
 
     def table(self, name: str, period: Period | None = None, clock: str = "ts") -> DataFrame:
         """A table as stored, repeats included; with ``period``, only the rows whose ``clock`` is in it."""
-        stored = self._open(name)
+        path = f"{self.folder.rstrip('/')}/{name}.parquet"
+        if self.verify:
+            self._verify(name, self._newest_part(path, period, clock))
+        if name not in self._opened:
+            self._opened[name] = read_parquet(self.spark, path, TABLES[name].schema)
+        stored = self._opened[name]
         return (in_period(stored, period, clock) if period else stored).drop(*_DAY_PARTITIONS.values())
 
     def logs(self, period: Period | None = None, clock: str = "ts") -> tuple[DataFrame, DataFrame]:
@@ -65,10 +71,15 @@ class Warehouse:
         hidden = [key for key in identity if key not in names]
         return rows.select(*hidden, *columns).distinct().drop(*hidden)
 
-    def _open(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            path = f"{self.folder.rstrip('/')}/{name}.parquet"
-            if self.verify:
-                verify_schema(self.spark, path, TABLES[name].schema)
-            self._opened[name] = read_parquet(self.spark, path, TABLES[name].schema)
-        return self._opened[name]
+    def _newest_part(self, path: str, period: Period | None, clock: str) -> str:
+        """The folder of the last day that will be read, where a changed schema shows first; else the table."""
+        column = _DAY_PARTITIONS[clock]
+        days = partition_values(self.spark, path, column)
+        if period:
+            days &= set(map(str, period.days()))
+        return f"{path}/{column}={max(days)}" if days else path
+
+    def _verify(self, name: str, path: str) -> None:
+        if path not in self._verified:
+            verify_schema(self.spark, path, TABLES[name].schema)
+            self._verified.add(path)

@@ -56,10 +56,12 @@ def stream_alerts(
     dashboard_url: str = DASHBOARD_URL,
     lateness: timedelta = LATENESS,
     every: timedelta | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Judge each closed hour's messages and senders against the 24 before it; queue one alert per unusual run."""
     output = Target(spark, target, "stream_alerts")
-    messages = on_time(read_arrivals(spark, source, "message_actions"), lateness).where(period.contains("ts"))
+    arrivals = read_arrivals(spark, source, "message_actions", max_files)
+    messages = on_time(arrivals, lateness).where(period.contains("ts"))
     closed = closed_buckets(messages, MESSENGER_COUNTS, HOUR, lateness, mark_newest=True)
     score = partial(score_closed_hours, since=period.start, chat=chat, dashboard_url=dashboard_url, output=output)
     return start(for_each_batch(closed, score), output, every)

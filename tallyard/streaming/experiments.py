@@ -52,9 +52,14 @@ def current_totals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_experiment_monitor(
-    spark: SparkSession, source: str, data_dir: str, target: str, every: timedelta | None = None
+    spark: SparkSession,
+    source: str,
+    data_dir: str,
+    target: str,
+    every: timedelta | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep exact totals for every arm of the shop experiments. Members are read from ``data_dir`` at the start."""
     output = Target(spark, target, "stream_experiment_monitor")
     add = partial(add_purchases, members=Study.of_surface(spark, data_dir, "shop").members, output=output)
-    return start(for_each_batch(read_arrivals(spark, source, "purchases"), add), output, every)
+    return start(for_each_batch(read_arrivals(spark, source, "purchases", max_files), add), output, every)

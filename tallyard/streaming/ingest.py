@@ -37,9 +37,14 @@ def land_feed_batch(batch: DataFrame, output: Target, max_delay: timedelta = MAX
 
 
 def stream_feed_ingest(
-    spark: SparkSession, source: str, target: str, max_delay: timedelta = MAX_DELAY, every: timedelta | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    max_delay: timedelta = MAX_DELAY,
+    every: timedelta | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Land the feed stream without repeats and with bad rows set aside. No row is ever dropped as late."""
     output = Target(spark, target, "stream_feed_ingest")
-    stream = read_arrivals(spark, source, "feed_actions")
+    stream = read_arrivals(spark, source, "feed_actions", max_files)
     return start(for_each_batch(stream, lambda batch, _: land_feed_batch(batch, output, max_delay)), output, every)

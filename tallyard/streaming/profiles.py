@@ -57,14 +57,19 @@ def stored_profiles(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_user_profiles(
-    spark: SparkSession, source: str, target: str, buckets: int = 16, every: timedelta | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    buckets: int = 16,
+    every: timedelta | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep ``profiles`` up to date. No visit is too late, and repeats count once across all batches.
 
     ``buckets`` must stay the same for the life of the table.
     """
     output = Target(spark, target, "stream_user_profiles")
-    stream = read_arrivals(spark, source, "visits")
+    stream = read_arrivals(spark, source, "visits", max_files)
     return start(for_each_batch(stream, partial(upsert_visits, output=output, buckets=buckets)), output, every)
 
 

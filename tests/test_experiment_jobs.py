@@ -3,16 +3,16 @@
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
-from statistics import mean
+from statistics import NormalDist, mean
 
 import pytest
 
 from tallyard.operators.enrolment import assign_arms
 from tallyard.plans.experiments.behaviour import font_change_test, payment_funnel_ab_test
-from tallyard.plans.experiments.design import aa_test
+from tallyard.plans.experiments.design import aa_test, ctr_power_curve
 from tallyard.plans.experiments.feed import bootstrap_ctr_interval, feed_ctr_ab_test
 from tallyard.plans.experiments.shop import shop_ab_test
-from tests.support import at, keyed, rows_of, stated, stored, write_tables
+from tests.support import at, keyed, rows_of, run_sql, stated, stored, write_tables
 
 START, END, LATER = at("02-01"), at("02-15"), at("02-03")
 BOTH_ARMS, TOO_EARLY, ELSEWHERE = 90, 91, 7
@@ -91,6 +91,20 @@ def test_aa_test_finds_false_positives_at_the_nominal_rate(spark, sample_dir, tm
     assert histogram[1] == round(rate * 1000)
 
 
+def test_simulated_power_follows_the_normal_approximation(spark, sample_dir):
+    (viewers,) = run_sql(
+        """SELECT count(ctr) AS n, avg(ctr) AS mean, var_samp(ctr) AS var FROM (
+             SELECT count_if(action_type = 'like') / nullif(count_if(action_type = 'view'), 0) AS ctr
+             FROM (SELECT DISTINCT * FROM feed_actions WHERE user_id IS NOT NULL) GROUP BY user_id)""",
+        sample_dir,
+    )
+    curve = ctr_power_curve(spark, sample_dir).collect()
+    assert len(curve) == 7
+    for lift, _, power in curve:
+        shift = lift * viewers["mean"] / (2 * viewers["var"] * (1 + (1 + lift) ** 2) / viewers["n"]) ** 0.5
+        assert power == pytest.approx(NormalDist().cdf(shift - 1.96) + NormalDist().cdf(-shift - 1.96), abs=0.05)
+
+
 def test_bootstrap_surrounds_the_observed_difference(large_spark, awkward_dir):
     comparisons = [row for row in stated("feed_ctr_ab_test", awkward_dir) if row["test"] == "welch"]
     expected = keyed(comparisons, "experiment", "arm")

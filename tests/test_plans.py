@@ -59,8 +59,8 @@ def test_no_job_forms_a_cross_product(plans):
 
 def test_python_runs_only_on_reduced_data_in_arrow_batches(plans):
     assert not jobs_with(plans, "EvalPython|InPandas")
-    in_arrow = {"aa_test", "bootstrap_ctr_interval", "adjusted_conversion_odds", "messenger_contact_groups"}
-    assert jobs_with(plans, "InArrow") == in_arrow
+    resampling = {"aa_test", "ctr_power_curve", "bootstrap_ctr_interval"}
+    assert jobs_with(plans, "InArrow") == resampling | {"adjusted_conversion_odds", "messenger_contact_groups"}
 
 
 def test_exact_percentiles_in_one_task_cover_only_replicates_or_a_calendar(plans):

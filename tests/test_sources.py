@@ -20,6 +20,7 @@ from tallyard.plans.adhoc.extract import IncompleteExtractError, extract_table
 from tallyard.plans.catalogue.cleaning import load_catalogue
 from tallyard.session import collect_at_most, discarding_intermediates, materialize, shared_folder
 from tallyard.sources.database import Database
+from tallyard.sources.files import SchemaError
 from tallyard.sources.warehouse import Warehouse, previous_day
 from tests.support import assert_same_rows, at, keyed, run_sql, stated, statements, stored, write_rows
 
@@ -88,6 +89,12 @@ def test_extract_is_whole_whatever_the_ranges(spark, database_url, bounds, range
     assert Counter(extract_table(spark, database_url, "orders", "buyer", bounds, ranges).collect()) == Counter(ORDERS)
 
 
+def test_slices_split_each_range_and_lose_nothing(spark, database_url):
+    sliced = Database(spark, database_url).read("orders", "buyer", ranges=2, slice_column="buyer", slices=3)
+    assert sliced.rdd.getNumPartitions() == 6
+    assert Counter(sliced.collect()) == Counter(ORDERS)
+
+
 def test_an_incomplete_extract_does_not_replace_the_last_one(spark, database_url, tmp_path, monkeypatch):
     extract_table(spark, database_url, "orders", "buyer", target=str(tmp_path))
     extract_table(spark, database_url, "(SELECT buyer FROM orders WHERE buyer = 10) few", "buyer", target=str(tmp_path))
@@ -148,6 +155,16 @@ def test_a_log_divided_by_day_opens_only_the_days_asked_for(spark, tmp_path):
     assert [previous_day(day, date(2024, 1, run)).count() for run in (2, 3, 4)] == [0, 1, 0]
 
 
+def test_a_schema_change_is_noticed_in_the_newest_day_that_is_read(spark, tmp_path):
+    log = tmp_path / "feed_actions.parquet"
+    write_rows(log / "event_date=2024-01-01/part.parquet", "feed_actions", [])
+    write_rows(log / "event_date=2024-01-02/part.parquet", "shop_events", [])
+    warehouse = Warehouse(spark, str(tmp_path), verify=True)
+    warehouse.table("feed_actions", Period(at("01-01"), at("01-02")))
+    with pytest.raises(SchemaError, match="post_id is missing"):
+        warehouse.table("feed_actions", Period(at("01-01"), at("01-05")))
+
+
 def test_intermediates_lie_in_the_shared_folder_until_their_block_ends(spark):
     def file_of(df):
         return Path(urlparse(df.inputFiles()[0]).path)
