@@ -8,23 +8,21 @@ with no shuffle to remove them first.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import named
 from tallyard.functions.metrics import Distinct
 from tallyard.functions.numbers import or_zero
 
-WORD = ("id_column", "id_word")
-
 
 def count_ids(df: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -> DataFrame:
     """One row per group that has rows, with each of the counts under its name."""
-    return count_bits(pack_ids(df, by, counts), by, list(counts))
+    return pack_ids(df, by, counts).groupBy(*by).agg(*named({name: bits_set(name) for name in counts}))
 
 
 def pack_ids(df: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -> DataFrame:
-    """One row per group and ``WORD``, with a mask per count of the ids that occur in that word."""
+    """One row per group, counted column and ``id_word``, with a mask per count of the ids that occur in that word."""
     columns = list(dict.fromkeys(count.column for count in counts.values()))
     ids = df.select("*", F.posexplode(F.array(*columns)).alias("id_column", "_id"))
     bit = F.expr("shiftleft(1L, int(_id & 63))")
@@ -32,14 +30,9 @@ def pack_ids(df: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -
         name: F.bit_or(F.when((F.col("id_column") == columns.index(count.column)) & F.expr(count.where), bit))
         for name, count in counts.items()
     }
-    return ids.withColumn("id_word", F.shiftright("_id", 6)).groupBy(*by, *WORD).agg(*named(masks))
-
-
-def merge_words(words: DataFrame, by: Sequence[str], masks: Sequence[str]) -> DataFrame:
-    """The packed ids of coarser groups, in which an id that several finer groups share counts once."""
-    return words.groupBy(*by, *WORD).agg(*named({name: F.bit_or(name) for name in masks}))
+    return ids.withColumn("id_word", F.shiftright("_id", 6)).groupBy(*by, "id_column", "id_word").agg(*named(masks))
 
 
-def count_bits(words: DataFrame, by: Sequence[str], masks: Sequence[str]) -> DataFrame:
-    """The number of ids in each group's words."""
-    return words.groupBy(*by).agg(*named({name: or_zero(F.sum(F.bit_count(name))) for name in masks}))
+def bits_set(mask: str) -> Column:
+    """Aggregate over :func:`pack_ids`: the number of ids in a group's words."""
+    return or_zero(F.sum(F.bit_count(mask)))

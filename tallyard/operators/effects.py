@@ -17,6 +17,7 @@ from tallyard.functions.metrics import Distinct
 from tallyard.functions.numbers import NOISE, exact, money, or_zero, ratio, relative_change, sample_variance, varies
 from tallyard.functions.time import DAY, MICROSECOND, day_of, interval, within
 from tallyard.operators.counting import count_ids
+from tallyard.operators.enrolment import UNIT
 from tallyard.operators.grids import fill_gaps
 from tallyard.operators.joins import attach, enrich
 from tallyard.operators.reshape import union_all
@@ -35,11 +36,9 @@ from tallyard.operators.significance import (
 from tallyard.session import materialize
 
 
-def exposed_events(members: DataFrame, events: DataFrame, on: Sequence[str] = ("user_id",)) -> DataFrame:
+def exposed_events(members: DataFrame, events: DataFrame) -> DataFrame:
     """Each event once per ``experiment`` in which it counts: from the user's first assignment to its end."""
-    exposures = members.select(*on, "experiment", "first_assigned_at", "ends_at")
-    matched = enrich(events, exposures, on, "inner")
-    return matched.where(within("ts", "first_assigned_at", "ends_at")).select("experiment", *events.columns)
+    return _observed(members, events, "first_assigned_at").select("experiment", *events.columns)
 
 
 def unit_metrics(members: DataFrame, events: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
@@ -47,16 +46,24 @@ def unit_metrics(members: DataFrame, events: DataFrame, metrics: Mapping[str, Co
 
     Events that are equal in every column count once, so pass the log's id along with what the metrics need.
     """
-    unit = ["experiment", "user_id"]
-    totals = exposed_events(members, events).drop("ts").distinct().groupBy(*unit).agg(*named(metrics))
-    return members.join(totals, unit, "left").withColumns({name: or_zero(name) for name in metrics})
+    totals = exposed_events(members, events).distinct().groupBy(*UNIT).agg(*named(metrics))
+    return members.join(totals, UNIT, "left").withColumns({name: or_zero(name) for name in metrics})
 
 
-def unit_counts(members: DataFrame, events: DataFrame, counts: Mapping[str, Distinct]) -> DataFrame:
-    """Like :func:`unit_metrics` for counts of ids, which need no separate removal of repeats."""
-    unit = ["experiment", "user_id"]
-    totals = count_ids(exposed_events(members, events), unit, counts)
-    return members.join(totals, unit, "left").withColumns({name: or_zero(name) for name in counts})
+def unit_counts(
+    members: DataFrame, events: DataFrame, counts: Mapping[str, Distinct], since: ColumnOrName = "first_assigned_at"
+) -> DataFrame:
+    """Like :func:`unit_metrics` for counts of ids, which need no separate removal of repeats.
+
+    ``since`` can let in earlier events. It and the counts' conditions may use the members' times.
+    """
+    totals = count_ids(_observed(members, events, since), UNIT, counts)
+    return members.join(totals, UNIT, "left").withColumns({name: or_zero(name) for name in counts})
+
+
+def _observed(members: DataFrame, events: DataFrame, since: ColumnOrName) -> DataFrame:
+    exposures = members.select(*UNIT, "first_assigned_at", "starts_at", "ends_at")
+    return enrich(events, exposures, ["user_id"], "inner").where(within("ts", since, "ends_at"))
 
 
 def linearize(
@@ -226,9 +233,9 @@ def activity_by_arm(members: DataFrame, events: DataFrame, kind: str) -> DataFra
 
     Events that are equal in every column count once. The zeros are accounted for, never generated.
     """
-    per_user = exposed_events(members, events).distinct().groupBy("experiment", "user_id", kind).count()
+    per_user = exposed_events(members, events).distinct().groupBy(*UNIT, kind).count()
     active = (
-        per_user.join(members.select("experiment", "user_id", "arm"), ["experiment", "user_id"])
+        per_user.join(members.select(*UNIT, "arm"), UNIT)
         .groupBy("experiment", "arm", kind)
         .agg(
             F.count("*").alias("hits"),
@@ -283,17 +290,17 @@ def cumulative_metrics(members: DataFrame, orders: DataFrame) -> DataFrame:
     buyer_days = (
         exposed_events(members, orders)
         .distinct()
-        .groupBy("experiment", "user_id", day_of("ts").alias("event_date"))
+        .groupBy(*UNIT, day_of("ts").alias("event_date"))
         .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
     )
-    first_day = F.min("event_date").over(Window.partitionBy("experiment", "user_id"))
+    first_day = F.min("event_date").over(Window.partitionBy(*UNIT))
     bought = buyer_days.withColumn("buyers", (F.col("event_date") == first_day).cast("int"))
     joined = members.withColumns({"event_date": day_of("first_assigned_at"), "users": F.lit(1)})
 
     arm = ["experiment", "arm", "control_arm", "starts_at", "ends_at"]
     counters = ["users", "buyers", "orders", "revenue"]
     daily = (
-        union_all([joined, bought.join(members, ["experiment", "user_id"])])
+        union_all([joined, bought.join(members, UNIT)])
         .groupBy(*arm, "event_date")
         .agg(*named({name: or_zero(F.sum(name)) for name in counters}))
     )

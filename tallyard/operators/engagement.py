@@ -9,7 +9,7 @@ from tallyard.functions.columns import named, record, rows
 from tallyard.functions.metrics import FEED_COUNTS, HAS_USER, IS_LIKE, IS_VIEW, LIKES, USERS, VIEWS, Distinct
 from tallyard.functions.numbers import or_zero, ratio
 from tallyard.functions.time import Grain, day_of, period_start
-from tallyard.operators.counting import count_bits, count_ids, merge_words, pack_ids
+from tallyard.operators.counting import bits_set, count_ids, pack_ids
 from tallyard.operators.joins import attach, enrich
 from tallyard.operators.reshape import filter_cube, top_k, union_all
 from tallyard.session import materialize
@@ -22,6 +22,7 @@ JOINT_LOG_COUNTS = {
     "likes": Distinct("row_id", IS_LIKE),
     "messages": Distinct("row_id", "is_message"),
 }
+_POSTS_SEEN = Distinct("post_id", IS_VIEW)
 
 
 def with_user_attributes(log: DataFrame, users: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -45,7 +46,7 @@ def feed_metrics(feed: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataF
         **FEED_COUNTS,
         "actions": Distinct("event_id"),
         "user_actions": Distinct("event_id", HAS_USER),
-        "posts_seen": Distinct("post_id", IS_VIEW),
+        "posts_seen": _POSTS_SEEN,
     }
     return count_ids(feed.withColumn("period_start", period_start("ts", grain)), ["period_start", *by], counts).select(
         "period_start",
@@ -143,13 +144,17 @@ def dashboard_table(feed: DataFrame, messages: DataFrame, users: DataFrame, filt
     }
     additive = audiences | JOINT_LOG_COUNTS
     cell, level = ["event_date", *filters], ["event_date", "rolled_up", *filters]
-    cells = count_ids(with_user_attributes(needed.drop("post_id"), users, filters), cell, additive)
-    views = with_user_attributes(needed.where(IS_VIEW).select("event_date", "user_id", "post_id"), users, filters)
-    seen = merge_words(filter_cube(pack_ids(views, cell, {"posts": Distinct("post_id")}), filters), level, ["posts"])
+    words = pack_ids(with_user_attributes(needed, users, filters), cell, additive | {"posts": _POSTS_SEEN})
+    cells = words.groupBy(*cell, F.when(F.col("posts").isNotNull(), F.col("id_word")).alias("post_word")).agg(
+        *named({name: bits_set(name) for name in additive}), F.bit_or("posts").alias("posts")
+    )
+    sums = named({name: F.sum(name) for name in additive})
     totals = (
-        union_all([filter_cube(cells, filters), count_bits(seen, level, ["posts"])])
+        filter_cube(cells, filters)
+        .groupBy(*level, "post_word")
+        .agg(*sums, F.bit_or("posts").alias("posts"))
         .groupBy(*level)
-        .agg(*named({name: or_zero(F.sum(name)) for name in (*additive, "posts")}))
+        .agg(*sums, bits_set("posts").alias("posts"))
     )
     ctr = ratio("likes", "views").alias("ctr")
     return totals.select(*level, *audiences, "views", "likes", ctr, "posts", "messages")

@@ -10,13 +10,14 @@ from tallyard.functions.columns import first_reason, record
 from tallyard.functions.hashing import TICKETS, ticket
 from tallyard.functions.numbers import or_zero, ratio
 from tallyard.functions.tails import chi_square_upper
-from tallyard.functions.time import within
-from tallyard.operators.joins import enrich
+from tallyard.functions.time import day_of, within
+from tallyard.operators.joins import enrich, scalar
 from tallyard.operators.multiplicity import is_significant
 from tallyard.operators.reshape import stack_segments, union_all
 from tallyard.operators.significance import chi_square
 
-MEMBER_COLUMNS = ("experiment", "user_id", "arm", "first_assigned_at", "starts_at", "ends_at", "control_arm")
+UNIT = ["experiment", "user_id"]
+MEMBER_COLUMNS = (*UNIT, "arm", "first_assigned_at", "starts_at", "ends_at", "control_arm")
 
 
 def assign_arms(units: DataFrame, plans: Mapping[str, Sequence[tuple[str, int]]], unit: str = "user_id") -> DataFrame:
@@ -82,6 +83,21 @@ def with_overlap_flag(enrolled: DataFrame) -> DataFrame:
     return joined.withColumn("in_other", F.exists("_joined", overlaps)).drop("_joined")
 
 
+def with_inactivity_flag(enrolled: DataFrame, events: DataFrame, on: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Add ``inactive``: the user has no event from their first assignment to the experiment's end.
+
+    Only the last event before the end matters, so events are first reduced to each user's last of the day.
+    On a day in the middle of which an experiment ends, every time is kept.
+    """
+    day, last_day = day_of("ts"), day_of("ends_at")
+    split_days = scalar(enrolled.where(F.col("ends_at") > last_day), F.collect_set(last_day))
+    slot = F.when(F.array_contains(split_days, day), F.col("ts")).otherwise(day)
+    latest = events.withColumn("slot", slot).groupBy(*on, "slot").agg(F.max("ts").alias("ts"))
+    matched = enrich(latest.select(*on, "ts"), enrolled, on, "inner", raw_facts=events)
+    active = matched.where(within("ts", "first_assigned_at", "ends_at")).groupBy(*UNIT).count()
+    return enrolled.join(active, UNIT, "left").withColumn("inactive", F.col("count").isNull()).drop("count")
+
+
 def members(enrolled: DataFrame) -> DataFrame:
     """The enrolments that analyses count: one arm only, first assigned while the experiment ran."""
     return enrolled.where(~F.col("several_arms") & ~F.col("out_of_period")).select(*MEMBER_COLUMNS)

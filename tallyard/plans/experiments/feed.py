@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.metrics import IS_LIKE
+from tallyard.functions.metrics import IS_LIKE, Distinct
 from tallyard.functions.numbers import or_zero
 from tallyard.functions.time import DAY, interval
 from tallyard.operators import effects
 from tallyard.operators.effects import Metric
-from tallyard.operators.enrolment import exclusion_reason
+from tallyard.operators.enrolment import UNIT, exclusion_reason
 from tallyard.operators.multiplicity import adjust_p_values, is_significant
 from tallyard.operators.resampling import bootstrap
 from tallyard.operators.reshape import stack_segments
@@ -43,8 +43,7 @@ def feed_ctr_ab_test(
     output = Target(spark, target, "feed_ctr_ab_test")
     viewers = materialize(study.viewers())
 
-    unit = ["experiment", "user_id"]
-    assigned = study.enrolments.join(viewers.select(*unit, "views"), unit, "left")
+    assigned = study.enrolments.join(viewers.select(*UNIT, "views"), UNIT, "left")
     reasons = assigned.withColumn("no_view", or_zero("views") == 0).select("experiment", exclusion_reason("no_view"))
     output.write("left_out", reasons.dropna().groupBy("experiment", "reason").agg(F.count("*").alias("users")))
 
@@ -141,9 +140,10 @@ def pre_period_adjusted_test(spark: SparkSession, data_dir: str, pre_period_days
     study = Study.of_surface(spark, data_dir, "feed")
     lead_in = pre_period_days * DAY
     likes = study.warehouse.table("feed_actions", study.period.with_history(lead_in)).where(IS_LIKE)
-    likes = likes.select("event_id", "user_id", "ts")
-    units = effects.unit_metrics(study.members, likes, {"likes": F.count("*")})
-    pre_period = {"first_assigned_at": F.col("starts_at") - interval(lead_in), "ends_at": F.col("starts_at")}
-    earlier = effects.unit_metrics(study.members.withColumns(pre_period), likes, {"earlier_likes": F.count("*")})
-    units = units.join(earlier.select("experiment", "user_id", "earlier_likes"), ["experiment", "user_id"])
+    counts = {
+        "likes": Distinct("event_id", "ts >= first_assigned_at"),
+        "earlier_likes": Distinct("event_id", "ts < starts_at"),
+    }
+    since = F.col("starts_at") - interval(lead_in)
+    units = effects.unit_counts(study.members, likes.select("event_id", "user_id", "ts"), counts, since)
     return effects.covariate_adjusted_test(materialize(units), "likes", "earlier_likes", control_arm(), BY_EXPERIMENT)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.models.odds import logistic_odds
 from tallyard.operators import effects
 from tallyard.operators.effects import Metric
-from tallyard.operators.enrolment import exclusion_reason
+from tallyard.operators.enrolment import UNIT, exclusion_reason
 from tallyard.operators.joins import enrich
 from tallyard.operators.multiplicity import adjust_p_values
 from tallyard.operators.prepare import trim_outliers
@@ -62,7 +62,7 @@ def mann_whitney_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare revenue per user and the value of single orders by ranks, which long tails cannot sway."""
     study = Study.of_surface(spark, data_dir, "shop")
     counted = effects.exposed_events(study.members, study.orders()).distinct()
-    orders = enrich(counted, study.members, ["experiment", "user_id"], "inner")
+    orders = enrich(counted, study.members, UNIT, "inner")
     observations = union_all(
         values.select("experiment", "arm", "control_arm", F.lit(metric).alias("metric"), "revenue")
         for metric, values in {"revenue_per_user": study.order_totals(), "order_value": orders}.items()

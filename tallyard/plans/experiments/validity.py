@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators import enrolment
-from tallyard.operators.effects import exposed_events
 from tallyard.operators.reshape import union_all
 from tallyard.plans.defaults import ALPHA
 from tallyard.plans.experiments.study import Study
@@ -28,14 +27,13 @@ def experiment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         study.log(name).select("user_id", "ts", F.lit(name == "feed_actions").alias("in_feed"))
         for name in ("feed_actions", "shop_events")
     )
-    active = exposed_events(enrolled, events, on=["user_id", "in_feed"]).groupBy("experiment", "user_id").count()
-    return enrolled.join(active, ["experiment", "user_id"], "left").select(
+    return enrolment.with_inactivity_flag(enrolled, events, on=["user_id", "in_feed"]).select(
         "experiment",
         "user_id",
         "arm",
         "first_assigned_at",
         *THREATS,
-        F.col("count").isNull().alias("inactive"),
+        "inactive",
         (~F.greatest(*THREATS)).alias("is_valid"),
     )
 

@@ -12,6 +12,7 @@ from tallyard.plans.experiments.behaviour import font_change_test, payment_funne
 from tallyard.plans.experiments.design import aa_test, ctr_power_curve
 from tallyard.plans.experiments.feed import bootstrap_ctr_interval, feed_ctr_ab_test
 from tallyard.plans.experiments.shop import shop_ab_test
+from tallyard.plans.experiments.validity import experiment_audit
 from tests.support import at, keyed, rows_of, run_sql, stated, stored, write_tables
 
 START, END, LATER = at("02-01"), at("02-15"), at("02-03")
@@ -81,6 +82,17 @@ def test_shop_test_names_its_outliers(spark, trial_dir, tmp_path):
     assert left_out == {4: "outlier", 5: "outlier", BOTH_ARMS: "several_arms", TOO_EARLY: "out_of_period"}
 
 
+def test_inactivity_is_exact_for_an_experiment_within_one_day(spark, tmp_path):
+    seen = [(1, "09:00"), (1, "11:00"), (1, "13:00"), (2, "09:00"), (2, "12:00"), (2, "13:00")]
+    folder = write_tables(
+        tmp_path,
+        experiments=[("brief", "shop", at("02-01 10:00"), at("02-01 12:00"), "A", [("A", 1)])],
+        assignments=[(user, "brief", "A", at("02-01 10:00")) for user in (1, 2)],
+        shop_events=[(number, user, None, at(f"02-01 {ts}")) for number, (user, ts) in enumerate(seen)],
+    )
+    assert dict(experiment_audit(spark, folder).select("user_id", "inactive").collect()) == {1: False, 2: True}
+
+
 def test_aa_test_finds_false_positives_at_the_nominal_rate(spark, sample_dir, tmp_path):
     splits = rows_of(aa_test(spark, sample_dir, target=str(tmp_path)))
     (rate,) = {split["false_positive_rate"] for split in splits}
