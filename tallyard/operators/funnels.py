@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import record, rows
 from tallyard.functions.numbers import ratio
 from tallyard.functions.time import interval, within
-from tallyard.operators.joins import HotKeys
+from tallyard.operators.joins import enrich
 from tallyard.operators.ordering import SortedBlocks
+from tallyard.session import materialize
 
 MODES = ("ordered", "unordered")
 
@@ -38,27 +39,26 @@ def funnel_progress(
     def occurrences(step: str) -> DataFrame:
         return known.where(F.col(name) == step).select(*unit, "ts")
 
-    hot = HotKeys.find(known, unit)
-    progress = occurrences(steps[0]).groupBy(*unit).agg(F.min("ts").alias("entered_at"))
-    progress = progress.withColumns({"reached_at": F.col("entered_at"), "ordered": F.lit(1), "unordered": F.lit(1)})
+    entries = occurrences(steps[0]).groupBy(*unit).agg(F.min("ts").alias("entered_at"))
+    progress = entries.withColumns({"reached_at": F.col("entered_at"), **dict.fromkeys(MODES, F.lit(1))})
     in_time = within("ts", "entered_at", F.col("entered_at") + interval(time_limit))
     for done, step in enumerate(steps[1:], start=1):
-        matches = hot.join(occurrences(step), progress, "right")
-        progress = (
-            matches.groupBy(*unit, "entered_at", *MODES)
+        progress = materialize(progress)
+        still_going = progress.where(F.col("unordered") == done)
+        matches = (
+            enrich(occurrences(step), still_going, unit, "inner")
+            .where(in_time)
+            .groupBy(*unit)
             .agg(
-                F.min(F.when(in_time & (F.col("ts") > F.col("reached_at")), F.col("ts"))).alias("reached_at"),
-                F.bool_or(in_time).alias("occurred"),
+                F.min(F.when(F.col("ts") > F.col("reached_at"), F.col("ts"))).alias("ordered_at"),
+                F.min("ts").alias("unordered_at"),
             )
-            .withColumns(
-                {
-                    "ordered": F.when(F.col("reached_at").isNotNull(), done + 1).otherwise(F.col("ordered")),
-                    "unordered": F.when(F.col("occurred") & (F.col("unordered") == done), done + 1).otherwise(
-                        F.col("unordered")
-                    ),
-                }
-            )
-            .drop("occurred")
+        )
+        progress = progress.join(matches, list(unit), "left").select(
+            *unit,
+            "entered_at",
+            F.col("ordered_at").alias("reached_at"),
+            *[(F.col(mode) + F.col(f"{mode}_at").isNotNull().cast("int")).alias(mode) for mode in MODES],
         )
     return progress.select(*unit, "entered_at", *MODES)
 

@@ -1,10 +1,6 @@
 """Joins that stay balanced when one key, such as a shared guest account, holds much of the data."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from math import ceil
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +9,6 @@ from tallyard.session import materialize, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. The sample steers the layout, never the result.
 _SAMPLED_SHARE = 0.01
-# Pieces land on partitions at random, so it takes many small ones to load them evenly.
-_PIECES_PER_PARTITION = 64
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,45 +28,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The join keys that are too frequent for one task. ``pieces`` says, by hash, how finely to split each."""
-
-    on: tuple[str, ...]
-    pieces: Mapping[int, int]
-
-    @classmethod
-    def find(cls, facts: DataFrame, on: Sequence[str]) -> HotKeys:
-        """Find the keys that would fill a quarter of a partition, from one pass over the key columns.
-
-        Both their number and that of their pieces are bounded by a multiple of the shuffle partitions.
-        """
-        partitions = shuffle_partitions(facts.sparkSession)
-        counts = facts.select(F.xxhash64(*on).alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
-        filled = F.col("count") / scalar(counts, F.sum("count")) * partitions
-        hot = counts.select(filled.alias("filled"), "key").where(F.col("filled") >= 0.25).collect()
-        return cls(tuple(on), {key: ceil(size * _PIECES_PER_PARTITION) for size, key in sorted(hot, reverse=True)})
+def has_hot_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """A condition for the rows whose key would fill a quarter of a partition, from one pass over the key columns.
 
-    def matches(self) -> Column:
-        """Whether a row has one of the keys."""
-        return F.xxhash64(*self.on).isin(list(self.pieces))
-
-    def join(self, facts: DataFrame, dimension: DataFrame, how: str, null_safe: bool = False) -> DataFrame:
-        """Join with the facts of each hot key spread over its pieces, and its dimension rows copied to all.
-
-        A join that keeps unmatched dimension rows returns a hot key once per unmatched piece, so it must
-        be followed by an aggregate that repeats cannot change.
-        """
-        if not self.pieces:
-            return _join(facts, dimension, self.on, how, null_safe)
-        lookup = F.map_from_arrays(F.lit(list(self.pieces)).cast("array<bigint>"), F.lit(list(self.pieces.values())))
-        pieces = lookup[F.xxhash64(*self.on)]
-        # The partition number also separates rows that are exact copies of each other.
-        salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), pieces).cast("int")
-        spread = facts.withColumn("_salt", F.when(self.matches(), salt).otherwise(0))
-        last_salt = F.when(self.matches(), pieces - 1).otherwise(0)
-        copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return _join(spread, copied, [*self.on, "_salt"], how, null_safe).drop("_salt")
+    There can be at most four such keys per shuffle partition.
+    """
+    key = F.xxhash64(*on)
+    counts = facts.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+    quarter_partition = scalar(counts, F.sum("count")) / (4 * shuffle_partitions(facts.sparkSession))
+    return key.isin([found for found, _ in counts.where(F.col("count") >= quarter_partition).collect()])
 
 
 def enrich(
@@ -86,9 +50,10 @@ def enrich(
 ) -> DataFrame:
     """Add a dimension's columns to facts, or keep the facts with (``semi``) or without (``anti``) a match.
 
-    The dimension has one or a few rows per key. If it is small enough, Spark broadcasts it; otherwise the
-    facts' hot keys are salted. When ``facts`` comes out of a shuffle, pass the stored table behind it
-    as ``raw_facts``: hot keys are then found there, without running that shuffle twice.
+    The dimension has one or a few rows per key. If it is small enough, Spark broadcasts it. Otherwise the join
+    is split: the few dimension rows of hot keys are broadcast, so that their facts stay where they are, and
+    only the other keys are shuffled. When ``facts`` comes out of a shuffle, pass the stored table behind it as
+    ``raw_facts``; hot keys are then found there.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be 'inner', 'left', 'semi' or 'anti', not {how!r}")
@@ -96,8 +61,9 @@ def enrich(
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
     if fits_broadcast(dimension):
         return _join(facts, dimension, on, how, null_safe)
-    hot = HotKeys.find(facts if raw_facts is None else raw_facts, on)
-    return hot.join(facts, dimension, how, null_safe)
+    is_hot = has_hot_key(facts if raw_facts is None else raw_facts, on)
+    hot = _join(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), on, how, null_safe)
+    return _join(facts.where(~is_hot), dimension, on, how, null_safe).unionByName(hot)
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:

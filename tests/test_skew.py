@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.metrics import Distinct
 from tallyard.operators.counting import count_ids, pack_ids
-from tallyard.operators.joins import HotKeys, attach, enrich, fits_broadcast, join_null_safe
+from tallyard.operators.joins import attach, enrich, fits_broadcast, has_hot_key, join_null_safe
 from tallyard.operators.ordering import SortedBlocks
 from tallyard.operators.quantiles import quantiles, with_mid_rank
 from tallyard.session import materialize
@@ -44,20 +44,20 @@ def grouped(large_spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_join_equals_a_plain_one(facts, dimension, how):
-    salted, plain = enrich(facts, dimension, ["key"], how), facts.join(dimension, "key", how)
-    assert Counter(salted.collect()) == Counter(plain.collect())
+def test_split_join_equals_a_plain_one(facts, dimension, how):
+    split, plain = enrich(facts, dimension, ["key"], how), facts.join(dimension, "key", how)
+    assert Counter(split.collect()) == Counter(plain.collect())
 
 
-def test_salted_join_spreads_even_exact_copies(facts, dimension):
+def test_split_join_leaves_even_exact_copies_spread_out(facts, dimension):
     assert largest_partition_share(facts.join(dimension, "key")) > 0.9
-    assert largest_partition_share(enrich(facts, dimension, ["key"], "inner")) < 0.5
+    assert largest_partition_share(enrich(facts, dimension, ["key"], "inner")) < 0.1
 
 
-def test_only_hot_keys_are_salted(facts, large_spark):
-    hot = HotKeys.find(facts, ["key"])
-    assert facts.where(hot.matches()).distinct().collect() == [(7,)]
-    assert not HotKeys.find(large_spark.range(20_000), ["id"]).pieces
+def test_only_frequent_keys_are_hot(facts, large_spark):
+    assert facts.where(has_hot_key(facts, ["key"])).distinct().collect() == [(7,)]
+    even = large_spark.range(20_000)
+    assert even.where(has_hot_key(even, ["id"])).isEmpty()
 
 
 def test_broadcasting_follows_the_size(spark):
