@@ -101,6 +101,7 @@ def traffic_quality(visits: DataFrame, horizon_days: int, as_of: date, source: s
         F.count("*").alias("users"), F.count_if("returned").alias("returned_users"), F.sum("visits").alias("visits")
     )
 
+    # The window spans one row per source.
     def of_others(column: str) -> Column:
         return F.sum(column).over(Window.partitionBy()) - F.col(column)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.session import materialize, shuffle_partitions
+from tallyard.session import fits_broadcast, materialize, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. The sample steers the layout, never the result.
 _SAMPLED_SHARE = 0.01
@@ -22,12 +22,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def has_hot_key(facts: DataFrame, on: Sequence[str]) -> Column:
     """A condition for the rows whose key would fill a quarter of a partition, from one pass over the key columns.
 

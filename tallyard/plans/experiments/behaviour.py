@@ -76,7 +76,7 @@ def font_change_test(
     """Find whether a visual change altered any kind of activity, with Holm's correction.
 
     Every two arms are compared. A difference between two control arms points at the split, not the change.
-    Writes ``result``, and ``left_out`` with the users and the period's events that were not counted, by reason.
+    Writes ``result``, and ``left_out`` with the users and events that were not counted, by reason.
     """
     study = Study.of_experiment(spark, data_dir, experiment)
     output = Target(spark, target, "font_change_test")
@@ -106,4 +106,6 @@ def _left_out(study: Study, events: DataFrame, activity: DataFrame) -> DataFrame
         F.coalesce("reason", F.lit("repeat")).alias("reason"),
         (F.col("count") - or_zero(counted)).alias("count"),
     )
-    return union_all([users, unused])
+    other_times = study.warehouse.table("shop_events").where(~study.period.contains("ts"))
+    outside = other_times.groupBy(F.lit("events").alias("unit"), F.lit("outside_period").alias("reason")).count()
+    return union_all([users, unused, outside])

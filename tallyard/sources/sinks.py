@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyard.session import collect_at_most, materialize, new_folder, shuffle_partitions
+from tallyard.session import collect_at_most, fits_broadcast, materialize, new_folder, shuffle_partitions
 from tallyard.sources.files import empty_frame, partition_values, read_parquet
 
 _MAX_DAYS = 100_000
+_SMALL_DAY_WRITERS = 16
 
 _log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def replace_days(
 
     The new rows are complete before any stored day is touched. A stored day for which there are no new
     rows is emptied, which Spark's dynamic partition overwrite would not do by itself. Set ``small_days`` for
-    summaries: opening their files costs more than filling them, so they are written side by side.
+    summaries, whose days stay small however large the logs are.
     """
     spark = df.sparkSession
     rows = df.where(F.col(day_column).isin(list(days)))
@@ -71,9 +72,8 @@ def replace_days(
     if stale:
         rows = materialize(rows)
         stale -= set(distinct_days(rows, day_column))
-    writers = max(1, min(len(days), shuffle_partitions(spark)))
-    gathered = rows.repartition(writers, day_column) if small_days else by_day(rows, day_column)
-    gathered.write.partitionBy(day_column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = by_day(rows, day_column, small_days).write.partitionBy(day_column)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     for day in sorted(stale):
         rows.drop(day_column).limit(0).write.mode("overwrite").parquet(f"{path}/{day_column}={day}")
 
@@ -83,6 +83,12 @@ def distinct_days(df: DataFrame, day_column: str) -> list[date]:
     return sorted(day for (day,) in collect_at_most(df.select(day_column).distinct(), _MAX_DAYS, "different dates"))
 
 
-def by_day(df: DataFrame, day_column: str) -> DataFrame:
-    """Gather each day's rows for writing. Adaptive execution splits large days and merges small ones."""
+def by_day(df: DataFrame, day_column: str, small_days: bool = False) -> DataFrame:
+    """Gather each day's rows for writing, and let adaptive execution split the large days.
+
+    It would also hand all small days to one task. Opening their files costs more than filling them, so they
+    are written side by side instead.
+    """
+    if small_days or fits_broadcast(df):
+        return df.repartition(min(shuffle_partitions(df.sparkSession), _SMALL_DAY_WRITERS), day_column)
     return df.hint("rebalance", day_column)

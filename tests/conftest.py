@@ -7,10 +7,10 @@ from tallyard.session import SHARED_FOLDER_SETTING, build_session, discarding_in
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
-# The tests run many tiny jobs, for which starting fast matters more than running fast.
+# The tests run thousands of tiny jobs in one JVM.
 _SMALL_JOBS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",

@@ -41,6 +41,7 @@ def trial_dir(tmp_path_factory):
             (13, None, "cart", LATER),
             (14, BOTH_ARMS, "cart", LATER),
             (15, 3, None, LATER),
+            (16, 3, "cart", END),
         ],
     )
 
@@ -70,7 +71,7 @@ def test_funnel_test_writes_its_checks(spark, trial_dir, tmp_path):
 def test_activity_test_accounts_for_every_event(spark, trial_dir, tmp_path):
     font_change_test(spark, trial_dir, "shop_trial", target=str(tmp_path))
     left_out = {(row["unit"], row["reason"]): row["count"] for row in stored(spark, tmp_path, "left_out")}
-    events = ["repeat", "before_assignment", "no_user", "not_a_member", "no_event_name"]
+    events = ["repeat", "before_assignment", "no_user", "not_a_member", "no_event_name", "outside_period"]
     expected = [("users", "several_arms"), ("users", "out_of_period"), *[("events", why) for why in events]]
     assert left_out == dict.fromkeys(expected, 1)
 

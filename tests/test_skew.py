@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.metrics import Distinct
 from tallyard.operators.counting import count_ids, pack_ids
-from tallyard.operators.joins import attach, enrich, fits_broadcast, has_hot_key, join_null_safe
+from tallyard.operators.joins import attach, enrich, has_hot_key, join_null_safe
 from tallyard.operators.ordering import SortedBlocks
 from tallyard.operators.quantiles import quantiles, with_mid_rank
-from tallyard.session import materialize
+from tallyard.session import fits_broadcast, materialize
 from tests.support import assert_same_rows, keyed, rows_of
 
 
