@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tallyard.sources.warehouse import Warehouse
 
 BY_EXPERIMENT = ("experiment",)
 
+_log = logging.getLogger(__name__)
+
 
 def control_arm() -> Column:
     """The column that names each experiment's control arm."""
@@ -48,7 +51,10 @@ class Study:
     def period(self) -> Period:
         """From the first start to the last end; empty without experiments."""
         start, end = self.experiments.agg(F.min("starts_at"), F.max("ends_at")).first()
-        return Period(start, max(start, end)) if start else Period(EPOCH, EPOCH)
+        if start is None:
+            _log.warning("no experiment matches, so the result will be empty")
+            return Period(EPOCH, EPOCH)
+        return Period(start, max(start, end))
 
     @cached_property
     def enrolments(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The streaming jobs, fed one delivery at a time. Every delivery is followed by a stop and a restart."""
 
+import os
 import time
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -13,7 +14,8 @@ from tallyard.functions.time import Period
 from tallyard.plans.product.engagement import top_posts_daily
 from tallyard.sources.files import read_if_present
 from tallyard.streaming import alerts, experiments, ingest, profiles, silence, windows
-from tests.support import at, stored, write_rows, write_tables
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_same_rows, at, stored, write_rows, write_tables
 
 HOUR, SECOND = timedelta(hours=1), timedelta(seconds=1)
 
@@ -27,7 +29,10 @@ class Inbox:
         self.path = str(self.folder)
 
     def deliver(self, *rows: tuple) -> None:
-        write_rows(self.folder / f"{next(self.numbers)}.parquet", self.table, rows)
+        number = next(self.numbers)
+        write_rows(self.folder / f"{number}.parquet", self.table, rows)
+        # Streams take files by age, and files written in quick succession could tie.
+        os.utime(self.folder / f"{number}.parquet", (time.time() + number,) * 2)
 
 
 def action(event_id, user_id, ts, received_at=None, kind="view"):
@@ -143,6 +148,29 @@ def test_alerts_cover_empty_hours_and_survive_a_replay(large_spark, tmp_path, wi
     assert history == [(at("01-01") + hour * HOUR, int(hour not in (30, 31))) for hour in range(38)]
 
 
+@pytest.mark.parametrize(
+    ("job", "log", "table"),
+    [
+        (windows.stream_metric_series, "feed_actions", "series"),
+        (windows.stream_sessions, "feed_actions", "sessions"),
+        (alerts.stream_alerts, "message_actions", "outbox"),
+    ],
+)
+def test_batch_borders_do_not_change_the_result(large_spark, tmp_path, job, log, table):
+    inbox = Inbox(tmp_path, log)
+    arrivals = sorted(awkward_tables(seed=2, users=20)[log], key=lambda row: row[-1])
+    for quarter in range(4):
+        inbox.deliver(*arrivals[len(arrivals) * quarter // 4 : len(arrivals) * (quarter + 1) // 4])
+
+    def result(target: Path, **options):
+        job(large_spark, inbox.path, str(target), **options).awaitTermination()
+        return [row | {"queued_at": None} for row in stored(large_spark, target, table)]
+
+    at_once = result(tmp_path / "at_once")
+    assert at_once
+    assert_same_rows(result(tmp_path / "file_by_file", max_files=1), at_once)
+
+
 def test_an_earlier_visit_replaces_the_whole_first_touch(spark, tmp_path, with_replay):
     inbox = Inbox(tmp_path, "visits")
 
