@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.time import Period
 from tallyard.operators import enrolment
 from tallyard.operators.reshape import union_all
 from tallyard.plans.defaults import ALPHA
@@ -23,8 +24,11 @@ def experiment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     flagged = materialize(enrolment.with_overlap_flag(study.enrolments))
     enrolled = flagged.withColumn("in_feed", F.col("surface") == "feed")
+    # Users who were enrolled too early count as active from then on, not from the experiment's start.
+    (earliest,) = flagged.agg(F.min("first_assigned_at")).first()
+    span = Period(min(earliest or study.period.end, study.period.end), study.period.end)
     events = union_all(
-        study.log(name).select("user_id", "ts", F.lit(name == "feed_actions").alias("in_feed"))
+        study.warehouse.table(name, span).select("user_id", "ts", F.lit(name == "feed_actions").alias("in_feed"))
         for name in ("feed_actions", "shop_events")
     )
     return enrolment.with_inactivity_flag(enrolled, events, on=["user_id", "in_feed"]).select(

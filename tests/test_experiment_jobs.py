@@ -94,6 +94,16 @@ def test_inactivity_is_exact_for_an_experiment_within_one_day(spark, tmp_path):
     assert dict(experiment_audit(spark, folder).select("user_id", "inactive").collect()) == {1: False, 2: True}
 
 
+def test_a_user_enrolled_early_can_be_active_before_the_start(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        experiments=[("trial", "shop", START, END, "A", [("A", 1)])],
+        assignments=[(1, "trial", "A", at("01-20"))],
+        shop_events=[(1, 1, "cart", at("01-21"))],
+    )
+    assert experiment_audit(spark, folder).select("out_of_period", "inactive").collect() == [(True, False)]
+
+
 def test_aa_test_finds_false_positives_at_the_nominal_rate(spark, sample_dir, tmp_path):
     splits = rows_of(aa_test(spark, sample_dir, target=str(tmp_path)))
     (rate,) = {split["false_positive_rate"] for split in splits}
