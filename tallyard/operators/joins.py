@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key, such as a shared guest account, holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,28 +10,54 @@ from tallyard.session import fits_broadcast, materialize, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. The sample steers the layout, never the result.
 _SAMPLED_SHARE = 0.01
+_FEWEST_SAMPLED = 5
 
+# A salted join has at least this many tasks, so that a hot key is split even where shuffles have few partitions.
+_FEWEST_SALTED_TASKS = 20
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null equals null, for groups such as the null channel. Keys appear once."""
-    twins = {key: f"_right_{key}" for key in on}
-    joined = left.join(
-        right.withColumnsRenamed(twins), [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()], how
-    )
+_REMEMBERED_TABLES = 64
+_remembered: dict[tuple[int, int], dict[int, float]] = {}
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", never_null: Sequence[str] = ()
+) -> DataFrame:
+    """An equi-join in which null equals null, for groups such as the null channel. Keys appear once.
+
+    Further keys that are ``never_null`` are compared plainly, which lets Spark reuse a partitioning by them.
+    """
+    twins = {key: f"_right_{key}" for key in (*on, *never_null)}
+    same = [F.col(key).eqNullSafe(F.col(twins[key])) for key in on]
+    same += [F.col(key) == F.col(twins[key]) for key in never_null]
+    joined = left.join(right.withColumnsRenamed(twins), same, how)
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
 
 
-def has_hot_key(facts: DataFrame, on: Sequence[str]) -> Column:
-    """A condition for the rows whose key would fill a quarter of a partition, from one pass over the key columns.
+def hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, float]:
+    """The keys that would fill a quarter of a partition, as their hash and their share of the rows.
 
-    There can be at most four such keys per shuffle partition.
+    There are at most four per shuffle partition. Finding them takes one pass over the key columns, whose outcome is
+    remembered for further joins of the same table.
     """
-    key = F.xxhash64(*on)
-    counts = facts.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
-    quarter_partition = scalar(counts, F.sum("count")) / (4 * shuffle_partitions(facts.sparkSession))
-    return key.isin([found for found, _ in counts.where(F.col("count") >= quarter_partition).collect()])
+    spark, keys = facts.sparkSession, facts.select(F.xxhash64(*on).alias("key"))
+    table = keys.semanticHash(), shuffle_partitions(spark)
+    found = _remembered.get(table)
+    if found is None:
+        counts = keys.sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+        shares = counts.where(F.col("count") >= _FEWEST_SAMPLED).withColumn("all", scalar(counts, F.sum("count")))
+        frequent = shares.where(F.col("count") * 4 * shuffle_partitions(spark) >= F.col("all"))
+        found = {key: count / total for key, count, total in frequent.collect()}
+        if len(_remembered) >= _REMEMBERED_TABLES:
+            _remembered.clear()
+        _remembered[table] = found
+    return found
+
+
+def has_hot_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """A condition for the rows with one of a table's :func:`hot_keys`."""
+    return F.xxhash64(*on).isin(list(hot_keys(facts, on)))
 
 
 def enrich(
@@ -44,20 +71,30 @@ def enrich(
 ) -> DataFrame:
     """Add a dimension's columns to facts, or keep the facts with (``semi``) or without (``anti``) a match.
 
-    The dimension has one or a few rows per key. If it is small enough, Spark broadcasts it. Otherwise the join
-    is split: the few dimension rows of hot keys are broadcast, so that their facts stay where they are, and
-    only the other keys are shuffled. When ``facts`` comes out of a shuffle, pass the stored table behind it as
-    ``raw_facts``; hot keys are then found there.
+    The dimension has one or a few rows per key. If it is small enough, Spark broadcasts it. Otherwise both sides are
+    shuffled, with each hot key salted in proportion to its share, and the join reads the facts once. When ``facts``
+    comes out of a shuffle, pass the stored table behind it as ``raw_facts``; hot keys are then found there.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be 'inner', 'left', 'semi' or 'anti', not {how!r}")
     if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in on):
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
-    if fits_broadcast(dimension):
+    shares = {} if fits_broadcast(dimension) else hot_keys(facts if raw_facts is None else raw_facts, on)
+    if not shares:
         return _join(facts, dimension, on, how, null_safe)
-    is_hot = has_hot_key(facts if raw_facts is None else raw_facts, on)
-    hot = _join(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), on, how, null_safe)
-    return _join(facts.where(~is_hot), dimension, on, how, null_safe).unionByName(hot)
+
+    key, tasks = F.xxhash64(*on), max(shuffle_partitions(facts.sparkSession), _FEWEST_SALTED_TASKS)
+    spans = [math.ceil(tasks * min(4 * share, 1)) for share in shares.values()]
+    salts = F.when(key.isin(list(shares)), F.map_from_arrays(F.lit(list(shares)), F.lit(spans))[key]).otherwise(1)
+
+    def dealt(df: DataFrame, salt: Column) -> DataFrame:
+        task = ((F.pmod(key, tasks) + F.col("_task")) % tasks).cast("int")
+        return df.withColumn("_task", salt).withColumn("_task", task).repartitionById(tasks, "_task")
+
+    # A row's partition tells even exact copies apart and, unlike a random number, is the same in a retried task.
+    salted = dealt(facts, F.spark_partition_id() % salts)
+    repeated = dealt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted, repeated, on, how, null_safe, "_task").drop("_task")
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -76,5 +113,5 @@ def scalar(summary: DataFrame, value: Column) -> Column:
     return summary.select(value).scalar()
 
 
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
-    return join_null_safe(left, right, on, how) if null_safe else left.join(right, list(on), how)
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool, *also: str) -> DataFrame:
+    return join_null_safe(left, right, on, how, also) if null_safe else left.join(right, [*on, *also], how)
