@@ -1,21 +1,12 @@
 """Groups of users who are linked to each other, directly or through any chain of others."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import record, rows
 from tallyard.functions.numbers import or_zero
 from tallyard.operators.joins import enrich
-from tallyard.session import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# A contracted graph with no more edges than this, a few megabytes, is finished by one task.
-FINISHING_EDGES = 200_000
+from tallyard.session import materialize
 
 
 def contact_groups(messages: DataFrame) -> DataFrame:
@@ -45,29 +36,31 @@ def contact_groups(messages: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """Label every ``node`` of the stored edges ``(a, b)`` with a ``component``, shared only by linked nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of the stored edges ``(a, b)`` with a ``component``: the id of a node that it is linked to.
 
-    Each pass merges every node into the neighbour, or itself, with the lowest hash. Fresh hashes shrink any
-    graph, long chains included, by a constant share per pass (Bögeholz, Brand and Todor, ICDE 2020). The
-    labels of what is left are then handed back down through the passes.
+    Each pass merges every node into the neighbour, or itself, that comes first in that pass's order, until no edge is
+    left. The first pass goes by id, which settles stars around a lowest id at once. Later ones go by fresh hashes,
+    which shrink any graph, long chains included, by a constant share (Bögeholz, Brand and Todor, ICDE 2020). The last
+    labels are then handed back down through the passes.
     """
     merges: list[DataFrame] = []
-    while not merges or edges.count() > finishing_edges:
+    while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
 
-    labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint")
+    labels = merges.pop()
     # A leader's id may name different nodes in different passes, but only ever nodes of its own component.
     for leaders in reversed(merges):
-        above = materialize(labels.withColumnRenamed("node", "leader"))
-        labels = enrich(leaders, above, ["leader"]).select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+        handed_down = enrich(leaders, labels.toDF("leader", "above"), ["leader"])
+        labels = materialize(handed_down.select("node", F.coalesce("above", "leader").alias("leader")))
+    return labels.toDF("node", "component")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     options = edges.select(rows(*[record(node=node, option=option) for node in "ab" for option in "ab"]))
-    return options.groupBy("node").agg(F.min_by("option", F.xxhash64(F.lit(seed), "option")).alias("leader"))
+    order = F.xxhash64(F.lit(seed), "option") if seed else F.col("option")
+    return options.groupBy("node").agg(F.min_by("option", order).alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -76,17 +69,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         renamed = enrich(renamed, leaders.toDF(end, f"{end}_leader"), [end], "inner", raw_facts=edges)
     ends = F.col("a_leader"), F.col("b_leader")
     return renamed.where(ends[0] != ends[1]).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not parts:
-        return
-    nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])

@@ -102,13 +102,12 @@ def test_attribution_without_conversions_or_visits(spark, tmp_path, empty_dir):
     assert channel_removal_attribution(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, finishing_edges):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = random.Random(5).sample(range(400), 400)
     groups = [chain, list(range(1000, 1200)), [-7, 2**62], [500, 501]]
     links = [*pairwise(chain), *[(1199, leaf) for leaf in range(1000, 1199)], (-7, 2**62), (501, 500), (500, 501)]
     edges = materialize(spark.createDataFrame(links, "a bigint, b bigint"))
     found = defaultdict(list)
-    for node, component in connected_components(edges, finishing_edges).collect():
+    for node, component in connected_components(edges).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))

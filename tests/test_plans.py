@@ -60,7 +60,7 @@ def test_no_job_forms_a_cross_product(plans):
 def test_python_runs_only_on_reduced_data_in_arrow_batches(plans):
     assert not jobs_with(plans, "EvalPython|InPandas")
     resampling = {"aa_test", "ctr_power_curve", "bootstrap_ctr_interval"}
-    assert jobs_with(plans, "InArrow") == resampling | {"adjusted_conversion_odds", "messenger_contact_groups"}
+    assert jobs_with(plans, "InArrow") == resampling | {"adjusted_conversion_odds"}
 
 
 def test_exact_percentiles_in_one_task_cover_only_replicates_or_a_calendar(plans):
