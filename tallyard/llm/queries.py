@@ -3,13 +3,14 @@
 Results carry counts and digests in place of texts and tokens, so that they are small enough to keep and compare.
 """
 
+import os
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm import exact_dedup, quality, secrets, sharding
+from tallyard.llm import bpe, exact_dedup, near_dedup, packing, quality, secrets, sharding, toxicity
 from tallyard.llm.tables import read_table
 
 # The result of duplicate_documents in plain DuckDB SQL, for the tests to compare with.
@@ -71,3 +72,47 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"), report=report)
     base_failed = reduce(or_, [rule.rejects({name: F.col(name) for name in report}) for rule in quality.BASE_RULES])
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict. The labels of the ``held_out`` fifth are never seen."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-level tokens, with digests of their ids and of the text that they decode to."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    return bpe.encode_texts(docs, vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("tokens")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the first of those that it reaches through an 80% overlap of word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), near_dedup.Similarity(shingle_words=2))
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents packed with the word-level vocabulary, whose id 1 ends each of them."""
+    pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1, wordwise=True)
+    checksum = F.crc32("tokens").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tokens")
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("pass tokenizer_dir, or set TOKENIZER_DIR to the folder of vocabulary files")
+    return os.path.join(folder, name)
