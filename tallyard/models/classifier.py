@@ -4,15 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.reshape import union_all
 
-# Categories are hashed, so the model's size does not depend on how many there are.
-_CATEGORY_SLOTS = 1024
+_ALL_LEVELS = 2**31 - 1
 _PENALTY = 0.002
 _PRIOR_WEIGHT = 0.01
 # Sums taken in another order differ in their last digits; probabilities are cut off above that noise.
@@ -30,11 +29,15 @@ def train_classifier(
     observed = examples.select(
         F.col(label).cast("bigint").alias("label"), F.lit(1.0).alias("weight"), *numeric, *categorical
     )
-    hasher = FeatureHasher(inputCols=list(categorical), outputCol="categories", numFeatures=_CATEGORY_SLOTS)
-    hashing = [hasher] if categorical else []
+    # Every level of every attribute, null included, gets a slot of its own. An unseen level has none.
+    levels = ", ".join(f"concat_ws('=', '{name}', `{name}`)" for name in categorical)
+    indexing = [
+        SQLTransformer(statement=f"SELECT *, array({levels}) AS _levels FROM __THIS__"),
+        CountVectorizer(inputCol="_levels", outputCol="_slots", vocabSize=_ALL_LEVELS),
+    ]
     stages = [
-        *hashing,
-        VectorAssembler(inputCols=[*numeric, *(stage.getOutputCol() for stage in hashing)], outputCol="features"),
+        *(indexing if categorical else []),
+        VectorAssembler(inputCols=[*numeric, "_slots"] if categorical else [*numeric], outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=_PENALTY, standardization=False),
     ]
     return Pipeline(stages=stages).fit(union_all([observed, prior]))

@@ -12,7 +12,6 @@ from tallyard.functions.numbers import varies
 from tallyard.operators.quantiles import quantiles
 from tallyard.operators.reshape import stack_metrics
 
-_MAX_PASSES = 200
 # The search ends when at most this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.002
 # The warm start works on a grid of at most this many cells, spanning this many standard deviations each way.
@@ -45,23 +44,21 @@ def _warm_start(df: DataFrame, point: Sequence[Column]) -> np.ndarray:
     cell = [F.greatest(F.least(F.ceil(value * steps / _GRID_REACH), F.lit(steps)), F.lit(1 - steps)) for value in point]
     cells, sizes, means = _group_means(df, point, cell)
     labels = (cells > 0) @ 2 ** np.arange(len(point))
-    for _ in range(_MAX_PASSES):
+    while True:
         centres = _pooled(labels, sizes, means)
         labels, before = np.linalg.norm(means[:, None] - centres, axis=2).argmin(axis=1), labels
         if (labels == before).all():
-            break
-    return centres
+            return centres
 
 
 def _settle(df: DataFrame, point: Sequence[Column], centres: np.ndarray) -> np.ndarray:
-    """Run exact passes. Returns the centres that have rows, in the order of their clusters' means."""
+    """Run exact passes until settled. Returns the centres that have rows, in the order of their clusters' means."""
     labels, sizes, means = _group_means(df, point, [_nearest(point, centres)])
-    for _ in range(_MAX_PASSES):
+    while True:
         settled, centres = centres[np.unique(labels[:, 0])], _pooled(labels[:, 0], sizes, means)
         labels, sizes, means = _group_means(df, point, [_nearest(point, centres), _nearest(point, settled)])
         if sizes[labels[:, 0] != labels[:, 1]].sum() <= _SETTLED_SHARE * sizes.sum():
-            break
-    return settled[np.argsort(centres.sum(axis=1), kind="stable")]
+            return settled[np.argsort(centres.sum(axis=1), kind="stable")]
 
 
 def _nearest(point: Sequence[Column], centres: np.ndarray) -> Column:

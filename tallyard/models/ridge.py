@@ -1,62 +1,82 @@
-"""Cross-validated ridge regression from a single pass over the data.
+"""Cross-validated ridge regression from sums that Spark computes.
 
-Spark sums the products of the terms per fold. Every model that leaves out a fold, or an attribute, and its
-error on the held-out rows, follows from those few sums.
+A categorical attribute enters as the smoothed mean target of its level, so every level counts, however many there
+are. Spark sums the products of the terms for each fold's model. That model, the one without any attribute, and their
+errors on the held-out rows all follow from those few sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations_with_replacement
-from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import record
-from tallyard.functions.numbers import or_zero
-from tallyard.operators.reshape import stack, top_k
+from tallyard.functions.numbers import or_zero, ratio
+from tallyard.operators.joins import enrich, scalar
+from tallyard.operators.reshape import stack
+from tallyard.session import materialize
 
-# Each categorical attribute gets a term for this many of its commonest levels, and one for all the others.
-_OWN_LEVELS = 100
+# A level's mean is pulled towards the overall mean as if it had this many more rows there.
+_SMOOTHING_ROWS = 10
 
 
 @dataclass(frozen=True)
 class Design:
-    """How rows become terms. ``terms`` is a row's array of (slot, value); ``owners`` names each slot's attribute."""
+    """How rows become terms: an intercept, the effect of each categorical attribute's level, and for each numeric
+    attribute its value, its square and whether it is missing. Numeric attributes should lie roughly between -2 and 2.
+    """
 
-    terms: Column
-    size: int
-    owners: tuple[str, ...]
+    categorical: Mapping[str, Column]
+    numeric: Mapping[str, Column]
+    levels: DataFrame
+    target: str
+    folds: int
 
     @classmethod
-    def of(cls, df: DataFrame, categorical: Mapping[str, Column], numeric: Mapping[str, Column]) -> Design:
-        """An intercept, the levels of each categorical attribute, and for each numeric one its value, its
-        square and whether it is missing. Numeric attributes should lie roughly between -2 and 2.
+    def of(
+        cls, df: DataFrame, categorical: Mapping[str, Column], numeric: Mapping[str, Column], target: str, folds: int
+    ) -> Design:
+        """Total the target per level and fold. ``df`` has a ``fold`` column numbered from 1."""
+        in_folds = [F.when(F.col("fold") == fold, F.col(target)) for fold in range(1, folds + 1)]
+        totals = F.array(*[record(n=F.count(value), sum=or_zero(F.sum(value))) for value in in_folds])
+        long = stack(df, ["fold", target], {"": F.lit(""), **categorical}, "attribute", "level")
+        levels = materialize(long.groupBy("attribute", "level").agg(totals.alias("totals")))
+        return cls(categorical, numeric, levels, target, folds)
+
+    @property
+    def owners(self) -> list[str]:
+        """The attribute that each term belongs to."""
+        return ["intercept", *self.categorical, *[name for name in self.numeric for _ in range(3)]]
+
+    def with_terms(self, df: DataFrame, models: Column) -> DataFrame:
+        """Each row once per ``model`` in an array of folds, with its ``terms`` in the model that holds that fold out.
+
+        The effect of a row's level rests neither on that fold nor on the row's own.
         """
-        counts = stack(df, [], categorical, "attribute", "level").groupBy("attribute", "level").count()
-        common = top_k(counts, _OWN_LEVELS, [F.desc("count"), "level"], ["attribute"]).collect()
-        terms, owners = [record(slot=F.lit(0), value=F.lit(1.0))], ["intercept"]
-        for name, level in categorical.items():
-            levels = sorted(row["level"] for row in common if row["attribute"] == name)
-            position = F.array_position(F.lit(levels).cast("array<string>"), level).cast("int")
-            terms.append(record(slot=len(owners) + position, value=F.lit(1.0)))
-            owners += [name] * (len(levels) + 1)
-        for name, number in numeric.items():
-            for value in (or_zero(number), F.pow(or_zero(number), 2), number.isNull()):
-                terms.append(record(slot=F.lit(len(owners)), value=value.cast("double")))
-                owners.append(name)
-        return cls(F.array(*terms), len(terms), tuple(owners))
+        known = df.withColumn("_overall", scalar(self.levels.where(F.col("attribute") == ""), F.col("totals")))
+        terms = [F.lit(1.0)]
+        for name, level in self.categorical.items():
+            key, totals = f"_{name}_level", f"_{name}_totals"
+            levels = self.levels.where(F.col("attribute") == name).select("level", "totals").toDF(key, totals)
+            raw = df.withColumn(key, level)
+            known = enrich(known.withColumn(key, level), levels, [key], null_safe=True, raw_facts=raw)
+            expected = _elsewhere(totals, "n") * ratio(_elsewhere("_overall", "sum"), _elsewhere("_overall", "n"))
+            terms.append(or_zero((_elsewhere(totals, "sum") - expected) / (_elsewhere(totals, "n") + _SMOOTHING_ROWS)))
+        for number in self.numeric.values():
+            terms += [or_zero(number), F.pow(or_zero(number), 2), number.isNull()]
+        values = F.array(*[term.cast("double") for term in terms])
+        return known.withColumn("model", F.explode(models)).select(*df.columns, "model", values.alias("terms"))
 
 
 @dataclass(frozen=True)
 class FoldedRidge:
     """One ridge model per fold, each trained on the other folds.
 
-    ``products`` has, per fold, the summed products of all slots, with the target as the last slot.
+    ``products`` has, per model, the summed products of all terms and the target in its training and held-out rows.
     """
 
     design: Design
@@ -64,45 +84,40 @@ class FoldedRidge:
     penalty: float
 
     @classmethod
-    def fit(cls, df: DataFrame, design: Design, target: str, folds: int, penalty: float = 10.0) -> FoldedRidge:
-        """Learn from the rows that have a target. ``df`` has a ``fold`` column numbered from 1."""
-        width = len(design.owners) + 1
-        entries = F.array_append(design.terms, record(slot=F.lit(width - 1), value=F.col(target)))
-        places = [list(pair) for pair in combinations_with_replacement(range(design.size + 1), 2)]
-        a, b = (F.get("entries", F.col("places")[side]) for side in (0, 1))
+    def fit(cls, df: DataFrame, design: Design, penalty: float = 10.0) -> FoldedRidge:
+        """Learn from the rows that have a target."""
+        width, target = len(design.owners) + 1, F.col(design.target)
         sums = (
-            df.where(F.col(target).isNotNull())
-            .select("fold", entries.alias("entries"))
-            .withColumn("places", F.explode(F.lit(places)))
-            .groupBy("fold", a["slot"].alias("a"), b["slot"].alias("b"))
-            .agg(F.sum(a["value"] * b["value"]))
+            design.with_terms(df.where(target.isNotNull()), F.sequence(F.lit(1), F.lit(design.folds)))
+            .withColumn("terms", F.array_append("terms", target))
+            .select("*", F.posexplode("terms").alias("place", "term"))
+            .groupBy("model", (F.col("fold") == F.col("model")).cast("int"), "place")
+            .agg(F.array(*[F.sum(F.col("term") * F.col("terms")[other]) for other in range(width)]))
         )
-        products = np.zeros((folds, width, width))
-        for fold, row, column, total in sums.collect():
-            products[fold - 1, row, column] = products[fold - 1, column, row] = total
+        products = np.zeros((design.folds, 2, width, width))
+        for model, is_held_out, place, totals in sums.collect():
+            products[model - 1, is_held_out, place] = totals
         return cls(design, products, penalty)
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add each row's prediction by the model that has not seen its fold; null if that had nothing to learn from."""
-        models = [self._coefficients(fold) for fold in range(len(self.products))]
+        models = [self._coefficients(training) for training, _ in self.products]
         own = F.get(F.array(*[F.lit(model).cast("array<double>") for model in models]), F.col("fold") - 1)
-        terms = [F.col("_terms")[index] for index in range(self.design.size)]
-        prediction = reduce(add, [F.get("_model", term["slot"]) * term["value"] for term in terms])
-        return df.withColumns({"_terms": self.design.terms, "_model": own}).select(*df.columns, prediction.alias(name))
+        prediction = _total(F.zip_with("terms", own, lambda term, coefficient: term * coefficient))
+        return self.design.with_terms(df, F.array("fold")).select(*df.columns, prediction.alias(name))
 
     def error(self, without: Sequence[str] = ()) -> float | None:
         """The out-of-fold root mean squared error, optionally of models that lack some attributes."""
         squares = rows = 0.0
-        for fold, held_out in enumerate(self.products):
-            coefficients = self._coefficients(fold, without)
+        for training, held_out in self.products:
+            coefficients = self._coefficients(training, without)
             if coefficients is not None:
                 residual = np.append(coefficients, -1.0)
                 squares += residual @ held_out @ residual
                 rows += held_out[0, 0]
         return float(np.sqrt(max(squares, 0.0) / rows)) if rows else None
 
-    def _coefficients(self, fold: int, without: Sequence[str] = ()) -> np.ndarray | None:
-        training = np.delete(self.products, fold, axis=0).sum(axis=0)
+    def _coefficients(self, training: np.ndarray, without: Sequence[str] = ()) -> np.ndarray | None:
         if training[0, 0] == 0:
             return None
         used = np.flatnonzero([owner not in without for owner in self.design.owners])
@@ -110,3 +125,12 @@ class FoldedRidge:
         coefficients = np.zeros(len(self.design.owners))
         coefficients[used] = np.linalg.solve(training[np.ix_(used, used)] + penalties, training[used, -1])
         return coefficients
+
+
+def _elsewhere(totals: str, field: str) -> Column:
+    """A figure summed over the folds other than the row's and the model's."""
+    return _total(F.filter(F.col(totals)[field], lambda _, i: (i + 1 != F.col("fold")) & (i + 1 != F.col("model"))))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

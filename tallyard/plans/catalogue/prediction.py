@@ -37,8 +37,8 @@ def game_sales_model(spark: SparkSession, data_dir: str, folds: int = 5, target:
         )
     )
     numeric = {name: (F.col(name) - centre) / spread for name, (centre, spread) in _SCALES.items()}
-    design = Design.of(titles, {name: category(name) for name in _CATEGORICAL}, numeric)
-    model = FoldedRidge.fit(titles, design, "actual", folds)
+    design = Design.of(titles, {name: category(name) for name in _CATEGORICAL}, numeric, "actual", folds)
+    model = FoldedRidge.fit(titles, design)
 
     errors = pd.DataFrame([(name, model.error(), model.error(without=[name])) for name in (*_CATEGORICAL, *_SCALES)])
     report = spark.createDataFrame(errors, "attribute string, rmse double, rmse_without double")

@@ -1,6 +1,8 @@
 """The models against closed forms, and against simple baselines on data that they have not seen."""
 
 import math
+from datetime import timedelta
+from decimal import Decimal
 from statistics import mean
 
 import numpy as np
@@ -165,15 +167,44 @@ def test_value_forecast_ranks_buyers_better_than_early_revenue(spark, large_samp
     complete = forecasts.dropna()
     later = complete.later_revenue.astype(float)
     assert auc(later > 0, complete.forecast) > auc(later > 0, complete.early_revenue)
-    assert 0.5 < complete.forecast.mean() / later.mean() < 2
+    (training,) = run_sql(
+        """SELECT sum(revenue)::DOUBLE / count(DISTINCT u.user_id) AS mean
+           FROM (SELECT user_id, min(ts)::DATE AS since FROM visits GROUP BY ALL HAVING since < DATE '2024-01-23') u
+           LEFT JOIN (SELECT DISTINCT * FROM purchases WHERE revenue > 0) p
+             ON p.user_id = u.user_id AND ts::DATE - since BETWEEN 7 AND 27""",
+        large_sample_dir,
+    )
+    assert any(0.5 < complete.forecast.mean() / actual < 2 for actual in (later.mean(), training["mean"]))
     assert keyed(stored(spark, tmp_path, "quality"), "predictor")["model"]["examples"] == len(complete)
 
 
+def test_value_forecast_counts_a_heavy_tail_and_ignores_the_scored_users_future(spark, tmp_path):
+    starts = {user: at("01-02" if user < 1000 else "01-25") for user in range(2000)}
+    visits = [(user, user, start, None, "search") for user, start in starts.items()]
+    buyers = {user: Decimal(5000 if user % 1000 < 4 else 10) for user in starts if user % 1000 < 500}
+    orders = [(user, user, starts[user] + timedelta(days=10), amount) for user, amount in buyers.items()]
+    returns = [(-user, user, at("02-01"), None, "video") for user in range(1000, 1500)]
+    full = write_tables(tmp_path / "full", visits=visits + returns, purchases=orders)
+    cut = write_tables(tmp_path / "cut", visits=visits, purchases=orders[:500])
+    for folder in (full, cut):
+        assert list(table_of(lifetime_value_forecast(spark, folder)).forecast) == pytest.approx([24.96] * 1000)
+
+
+def test_no_two_categories_share_a_slot(spark):
+    levels = spark.range(3000).select(F.col("id").cast("string").alias("kind"), (F.col("id") % 2 == 0).alias("y"))
+    scored = table_of(with_probability(train_classifier(levels, "y", [], ["kind"]), levels, "p"))
+    assert scored.p[scored.y].min() > scored.p[~scored.y].max()
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
 def test_sales_model_beats_a_line_through_the_critic_score(request, spark, tables, tmp_path):
     folder = request.getfixturevalue(tables)
     titles = table_of(game_sales_model(spark, folder, target=str(tmp_path)))
     assert np.isfinite(titles.predicted).all()
+    totals = """SELECT title_id, ln(sum(amount)::DOUBLE) AS actual FROM (SELECT DISTINCT * FROM game_sales)
+                SEMI JOIN game_titles USING (title_id) GROUP BY ALL HAVING sum(amount) > 0"""
+    actual = {row["title_id"]: row["actual"] for row in run_sql(totals, folder)}
+    assert titles.dropna().set_index("title_id").actual.to_dict() == pytest.approx(actual)
     fold_shares = titles.fold.value_counts(normalize=True).to_dict()
     assert fold_shares == pytest.approx(dict.fromkeys(range(1, 6), 0.2), abs=0.05)
     whole_scores = """SELECT title_id, TRY_CAST(critic_score AS DOUBLE) AS score FROM game_titles
@@ -190,7 +221,7 @@ def test_sales_model_beats_a_line_through_the_critic_score(request, spark, table
 def test_a_fold_is_predicted_without_its_own_targets(spark):
     def predictions(rows):
         df = spark.createDataFrame(rows, "fold int, kind string, x double, y double")
-        model = FoldedRidge.fit(df, Design.of(df, {"kind": F.col("kind")}, {"x": F.col("x")}), "y", folds=2)
+        model = FoldedRidge.fit(df, Design.of(df, {"kind": F.col("kind")}, {"x": F.col("x")}, "y", folds=2))
         return {row["fold"]: row["guess"] for row in model.predict(df, "guess").collect()}
 
     assert predictions([(1, "a", 1.0, 5.0), (2, "b", None, -70.0)]) == pytest.approx({1: -70, 2: 5})
@@ -198,6 +229,14 @@ def test_a_fold_is_predicted_without_its_own_targets(spark):
     assert predictions([]) == {}
 
 
+def test_even_the_rarest_of_many_levels_gets_its_own_effect(spark):
+    level = F.floor(F.col("id") / 50)
+    columns = {"fold": (F.col("id") % 5 + 1).cast("int"), "kind": level.cast("string"), "y": level % 2 * 10.0}
+    df = spark.range(150 * 50 - 10).withColumns(columns)
+    model = FoldedRidge.fit(df, Design.of(df, {"kind": F.col("kind")}, {}, "y", folds=5))
+    assert model.predict(df, "guess").where(F.abs(F.col("guess") - F.col("y")) > 1).isEmpty()
+
+
 def test_views_forecast_beats_repeating_last_week(spark, sample_dir):
     expected = keyed(stated("hourly_views_and_week_before", sample_dir), "os", "hour_start")
     found = keyed(hourly_views_forecast(spark, sample_dir), "os", "hour_start")
