@@ -1,19 +1,17 @@
 """Credit for first purchases, by how much conversion a Markov chain of visits loses without a channel."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import record, rows
 from tallyard.functions.metrics import HAS_USER, IS_PAID
+from tallyard.functions.numbers import or_zero, ratio
 from tallyard.functions.text import UNKNOWN
 from tallyard.operators.cohorts import VISIT_ORDER
-from tallyard.operators.joins import enrich
+from tallyard.operators.joins import enrich, scalar
+from tallyard.operators.matrices import invert
 from tallyard.operators.ordering import SortedBlocks
-from tallyard.session import collect_at_most
-
-# The chain is solved as a dense matrix with one row per channel.
-MAX_CHANNELS = 1000
+from tallyard.session import materialize
 
 
 def journey_moves(visits: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -39,41 +37,40 @@ def journey_moves(visits: DataFrame, purchases: DataFrame) -> DataFrame:
 def removal_effects(moves: DataFrame) -> DataFrame:
     """Per channel: the chance of converting with and without it, and the buyers credited to it.
 
-    The table of :func:`journey_moves` grows with the square of the channels, not with the visits.
+    Removing a channel loses the chance of ever entering it times that of converting from it. Both follow for all
+    channels from one inverse, that of the visits on the diagonal less the moves of :func:`journey_moves`.
     """
-    counted = collect_at_most(moves, MAX_CHANNELS * (MAX_CHANNELS + 1), "kinds of moves between channels")
-    channels = sorted({row["channel"] for row in counted})
-    if len(channels) > MAX_CHANNELS:
-        raise ValueError(f"expected at most {MAX_CHANNELS} channels")
-    state = {channel: index for index, channel in enumerate([*channels, None])}
-    every, converting = np.zeros((2, len(state), len(channels)))
-    for row in counted:
-        cell = state[row["previous"]], state[row["channel"]]
-        every[cell], converting[cell] = row["moves"], row["converting_moves"]
+    moves = materialize(moves)
+    channels = _numbered_channels(moves)
+    numbers = channels.select("channel", "number")
+    entering = enrich(moves, numbers.toDF("channel", "col"), ["channel"], "inner")
+    between = enrich(entering, numbers.toDF("previous", "row"), ["previous"], "inner", raw_facts=moves)
+    flows = between.select("row", "col", -F.col("moves")).union(channels.select("number", "number", "visits"))
+    inverse = invert(flows.toDF("row", "col", "value"), channels.count())
 
-    base, removed = _conversion_chances(every, converting)
-    effect = 1 - removed / base if base > 0 else None
-    result = pd.DataFrame(
-        {
-            "channel": channels,
-            "base_probability": base,
-            "removed_probability": removed,
-            "removal_effect": effect,
-            "credited_buyers": converting[-1].sum() * effect / effect.sum() if base > 0 else None,
-        }
+    openings = moves.where(F.col("previous").isNull())
+    journeys, buyers = openings.agg(or_zero(F.sum("moves")), or_zero(F.sum("converting_moves"))).first()
+    converts_from = F.sum(F.col("value") * F.col("purchases"))
+    ever_entering = 1 / F.max(F.when(F.col("row") == F.col("col"), F.col("value")))
+    losses = materialize(
+        inverse.join(channels.select(F.col("number").alias("col"), "purchases"), "col")
+        .groupBy(F.col("row").alias("number"))
+        .agg(F.least(F.greatest(ever_entering * converts_from, F.lit(0)), F.lit(buyers)).alias("lost"))
+    )
+    return numbers.join(losses, "number").select(
+        "channel",
+        ratio(F.lit(buyers), F.lit(journeys)).alias("base_probability"),
+        ratio(buyers - F.col("lost"), F.lit(journeys)).alias("removed_probability"),
+        ratio("lost", F.lit(buyers)).alias("removal_effect"),
+        (buyers * ratio("lost", scalar(losses, F.sum("lost")))).alias("credited_buyers"),
     )
-    schema = ", ".join(["channel string", *[f"{name} double" for name in result.columns[1:]]])
-    return moves.sparkSession.createDataFrame(result, schema)
 
 
-def _conversion_chances(every: np.ndarray, converting: np.ndarray) -> tuple[float, np.ndarray]:
-    """The chance of converting from the start (the matrices' last row), and that chance without each channel."""
-    visits = every.sum(axis=0)
-    opening = every[-1] / max(every[-1].sum(), 1)
+def _numbered_channels(moves: DataFrame) -> DataFrame:
+    """Each channel's ``number`` from 0, its ``visits`` and the ``purchases`` that directly follow them."""
     # A converting journey that enters a channel and does not move on ends there in a purchase.
-    purchases = converting.sum(axis=0) - converting[:-1].sum(axis=1)
-    expected_visits = np.linalg.inv(np.eye(len(visits)) - every[:-1] / visits[:, None])
-    converts_from = expected_visits @ (purchases / visits)
-    ever_enters = opening @ expected_visits / np.diag(expected_visits)
-    base = float(opening @ converts_from)
-    return base, np.clip(base - ever_enters * converts_from, 0, base)
+    entered = record(channel="channel", visits="moves", purchases="converting_moves")
+    left = record(channel="previous", visits=F.lit(0), purchases=-F.col("converting_moves"))
+    totals = moves.select(rows(entered, left)).dropna().groupBy("channel")
+    totals = totals.agg(F.sum("visits").alias("visits"), F.sum("purchases").alias("purchases"))
+    return materialize(SortedBlocks.of(totals, (), ["channel"]).with_sums(F.lit(1), "number", "all").frame.drop("all"))
