@@ -1,9 +1,8 @@
 """Who is in an experiment, and whether the split can be trusted."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import first_reason, record
@@ -15,34 +14,52 @@ from tallyard.operators.joins import enrich, scalar
 from tallyard.operators.multiplicity import is_significant
 from tallyard.operators.reshape import stack_segments, union_all
 from tallyard.operators.significance import chi_square
+from tallyard.session import materialize
 
 UNIT = ["experiment", "user_id"]
 MEMBER_COLUMNS = (*UNIT, "arm", "first_assigned_at", "starts_at", "ends_at", "control_arm")
 
+_PLANS_PER_BUNDLE = 1000
 
-def assign_arms(units: DataFrame, plans: Mapping[str, Sequence[tuple[str, int]]], unit: str = "user_id") -> DataFrame:
-    """Put every unit into one arm of each experiment, without a shuffle.
 
-    ``plans`` gives each experiment's arms with their positive whole weights. The arms divide the range of
-    tickets in that order, and a unit's ``ticket`` is a hash of the experiment's name and the unit alone.
+def assign_arms(
+    units: DataFrame, plans: DataFrame | Mapping[str, Sequence[tuple[str, int]]], unit: str = "user_id"
+) -> DataFrame:
+    """Put every unit into one arm of each experiment.
+
+    ``plans`` gives each ``experiment`` its ``planned_arms`` with their whole weights, as a table or a mapping. The
+    usable arms divide the range of tickets in that order, and a unit's ``ticket`` is a hash of the experiment's name
+    and the unit alone. Plans reach the units in bundles of bounded size, so there can be any number of them.
     """
-    splits = []
+    if isinstance(plans, Mapping):
+        plans = _plan_table(units.sparkSession, plans)
+    usable = plans.select("experiment", usable_arms().alias("usable")).where(F.size("usable") > 0)
+
+    def weight_of(entries: Column) -> Column:
+        return F.aggregate(entries["weight"], F.lit(0).cast("bigint"), lambda total, weight: total + weight)
+
+    def limit_of(_: Column, place: Column) -> Column:
+        share, total = weight_of(F.slice("usable", 1, place + 1)).cast("decimal(20)"), weight_of(F.col("usable"))
+        return F.call_function("div", share * TICKETS + total - 1, total)
+
+    split = record(experiment="experiment", arms="usable.arm", limits=F.transform("usable", limit_of))
+    count = usable.count() // _PLANS_PER_BUNDLE + 1
+    bundles = usable.groupBy(F.pmod(F.hash("experiment"), count).alias("bundle"))
+    bundles = materialize(bundles.agg(F.collect_list(split).alias("splits")))
+    wanted = units.select(unit, F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("bundle"))
+    drawn = enrich(wanted, bundles, ["bundle"], "inner").select(unit, F.inline("splits"))
+    passed = F.size(F.filter("limits", lambda limit: limit <= F.col("ticket")))
+    return drawn.withColumn("ticket", ticket(F.col("experiment"), unit)).select(
+        "experiment", unit, "ticket", F.get("arms", passed).alias("arm")
+    )
+
+
+def _plan_table(spark: SparkSession, plans: Mapping[str, Sequence[tuple[str, int]]]) -> DataFrame:
     for experiment, arms in plans.items():
-        weights = [weight for _, weight in arms]
-        if not arms or min(weights) <= 0:
+        if not arms or min(weight for _, weight in arms) <= 0:
             raise ValueError(f"experiment {experiment!r} needs arms, all with a positive weight")
-        limits = [-(-share * TICKETS // sum(weights)) for share in accumulate(weights)]
-        splits.append(
-            record(
-                experiment=F.lit(experiment),
-                arms=F.lit([arm for arm, _ in arms]),
-                limits=F.lit(limits).cast("array<bigint>"),
-            )
-        )
-    every_split = F.array(*splits).cast("array<struct<experiment: string, arms: array<string>, limits: array<bigint>>>")
-    drawn = units.select(unit, F.inline(every_split)).withColumn("ticket", ticket(F.col("experiment"), unit))
-    passed = F.size(F.filter("limits", lambda limit: limit <= F.col("ticket")))
-    return drawn.select("experiment", unit, "ticket", F.get("arms", passed).alias("arm"))
+    schema = "experiment string, planned_arms array<struct<arm: string, weight: bigint>>"
+    return spark.createDataFrame(list(plans.items()), schema)
 
 
 def usable_arms() -> Column:

@@ -19,20 +19,16 @@ from tallyard.operators.multiplicity import is_significant
 from tallyard.operators.resampling import random_splits, simulated_power
 from tallyard.operators.reshape import stack_metrics
 from tallyard.plans.defaults import ALPHA, AS_OF
-from tallyard.session import collect_at_most
 from tallyard.sources.sinks import Target
 from tallyard.sources.warehouse import Warehouse
 
-MAX_EXPERIMENTS = 10_000
 P_VALUE_BINS = 20
 
 
 def assign_arms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all users into each experiment's planned arms, by a hash that any other system can reproduce."""
     warehouse = Warehouse(spark, data_dir)
-    plans = warehouse.table("experiments").select("experiment", enrolment.usable_arms())
-    usable = {name: arms for name, arms in collect_at_most(plans, MAX_EXPERIMENTS, "experiments") if arms}
-    return enrolment.assign_arms(warehouse.table("app_users"), usable)
+    return enrolment.assign_arms(warehouse.table("app_users"), warehouse.table("experiments"))
 
 
 def aa_test(
