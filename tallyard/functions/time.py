@@ -5,6 +5,7 @@ Nothing here depends on the session's time zone. Periods are half-open and weeks
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from typing import Literal
@@ -60,6 +61,14 @@ class Period:
         """The given number of days that begin with ``start``."""
         return cls(start, start + days * DAY)
 
+    @classmethod
+    def runs_of(cls, days: Iterable[date]) -> list[Period]:
+        """The fewest periods that cover exactly the given dates, oldest first."""
+        days = set(days)
+        firsts = sorted(day for day in days if day - DAY not in days)
+        lasts = sorted(day for day in days if day + DAY not in days)
+        return [cls(first, last + DAY) for first, last in zip(firsts, lasts, strict=True)]
+
     @property
     def first_day(self) -> date:
         """The date of the period's first moment."""

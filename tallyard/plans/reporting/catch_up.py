@@ -45,8 +45,11 @@ class ArrivalLoader:
         finished = self._finished_dates()
         return [day for day in distinct_days(self._arrived(arrivals), "received_date") if day not in finished]
 
-    def load(self, received_dates: Sequence[date]) -> None:
-        """Merge everything that arrived on these dates into the stored tables."""
+    def load(self, received_dates: Sequence[date], as_of: date | None = None) -> None:
+        """Merge everything that arrived on these dates into the stored tables, and finish those before ``as_of``.
+
+        Without it, the last date stays unfinished, since nothing shows that its rows have stopped arriving.
+        """
         delay = F.datediff("received_date", "event_date")
         reason = first_reason({"clock_ahead": delay < 0, "too_late": delay > self.max_delay_days})
         arrived = self._arrived(Period(min(received_dates), max(received_dates) + DAY)).withColumn("reason", reason)
@@ -56,7 +59,7 @@ class ArrivalLoader:
         activity = _user_activity(arrived.where(F.col("reason").isNull()))
         replace_days(activity, self.output.path("user_activity"), received_dates, "received_date")
         self._recompute_totals(received_dates, activity.schema)
-        self._mark_finished(received_dates)
+        self._mark_finished([day for day in received_dates if day < (as_of or max(received_dates))])
 
     def totals(self) -> DataFrame:
         """The stored totals per ``event_date`` and ``os``."""
@@ -98,16 +101,18 @@ def catch_up(
     days_per_load: int = 7,
     max_delay_days: int = MAX_DELAY_DAYS,
     target: str | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Load every arrival date that is not finished yet, oldest first, and return the totals per day and system.
 
     After a stop, the next run resumes at the first unfinished date. Rows dated after their arrival, or more
-    than ``max_delay_days`` before it, are quarantined. Limit ``arrivals`` to dates that are complete.
+    than ``max_delay_days`` before it, are quarantined. Only the dates before ``as_of`` are finished, by default
+    those before the newest arrival; later ones are loaded as far as they go, and again by the next run.
     """
     loader = ArrivalLoader(Warehouse(spark, data_dir, verify=True), Target(spark, target, "catch_up"), max_delay_days)
     pending = loader.pending_dates(arrivals)
     for start in range(0, len(pending), days_per_load):
-        loader.load(pending[start : start + days_per_load])
+        loader.load(pending[start : start + days_per_load], as_of or pending[-1])
     return loader.totals()
 
 

@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+# Streams divide a day's folder further by this column, which jobs ignore.
+SPAN = "span"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -32,6 +35,13 @@ TABLES = {
         ("experiment",),
     ),
     "assignments": TableSpec("user_id bigint, experiment string, arm string, assigned_at timestamp_ntz"),
+    "group_experiments": TableSpec(
+        "experiment string, starts_at timestamp_ntz, ends_at timestamp_ntz, control_arm string, hypothesis string",
+        ("experiment",),
+    ),
+    "group_assignments": TableSpec(
+        "user_id bigint, experiment string, group_id bigint, arm string, assigned_at timestamp_ntz"
+    ),
     "visits": TableSpec(
         "visit_id bigint, user_id bigint, ts timestamp_ntz, ended_at timestamp_ntz, channel string, "
         "device string, landing_url string",

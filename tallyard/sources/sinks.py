@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyard.session import collect_at_most, fits_broadcast, materialize, new_folder, shuffle_partitions
-from tallyard.sources.files import empty_frame, partition_values, read_parquet
+from tallyard.session import fits_broadcast, materialize, new_folder, shuffle_partitions
+from tallyard.sources.files import empty_frame, hadoop_path, partition_values, read_parquet
 
-_MAX_DAYS = 100_000
 _SMALL_DAY_WRITERS = 16
 
 _log = logging.getLogger(__name__)
@@ -47,6 +46,13 @@ def stored_days(spark: SparkSession, path: str, day_column: str = "event_date")
     return set(map(date.fromisoformat, partition_values(spark, path, day_column)))
 
 
+def mark_days(spark: SparkSession, path: str, days: Sequence[date], day_column: str = "event_date") -> None:
+    """Give each day a folder, so that a day without rows counts as stored too."""
+    for day in days:
+        filesystem, folder = hadoop_path(spark, f"{path}/{day_column}={day}")
+        filesystem.mkdirs(folder)
+
+
 def read_days(
     spark: SparkSession, path: str, schema: StructType, days: Sequence[date], day_column: str = "event_date"
 ) -> DataFrame:
@@ -64,31 +70,32 @@ def replace_days(
 
     The new rows are complete before any stored day is touched. A stored day for which there are no new
     rows is emptied, which Spark's dynamic partition overwrite would not do by itself. Set ``small_days`` for
-    summaries, whose days stay small however large the logs are.
+    summaries: they are stored first, so that their true size can decide how they are written.
     """
     spark = df.sparkSession
     rows = df.where(F.col(day_column).isin(list(days)))
     stale = stored_days(spark, path, day_column) & set(days)
-    if stale:
+    if stale or small_days:
         rows = materialize(rows)
+    if stale:
         stale -= set(distinct_days(rows, day_column))
-    writer = by_day(rows, day_column, small_days).write.partitionBy(day_column)
+    writer = by_day(rows, day_column).write.partitionBy(day_column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     for day in sorted(stale):
         rows.drop(day_column).limit(0).write.mode("overwrite").parquet(f"{path}/{day_column}={day}")
 
 
 def distinct_days(df: DataFrame, day_column: str) -> list[date]:
-    """The dates that occur in a table, oldest first."""
-    return sorted(day for (day,) in collect_at_most(df.select(day_column).distinct(), _MAX_DAYS, "different dates"))
+    """The dates that occur in a table, oldest first. The calendar bounds their number."""
+    return sorted(day for (day,) in df.select(day_column).distinct().collect())
 
 
-def by_day(df: DataFrame, day_column: str, small_days: bool = False) -> DataFrame:
+def by_day(df: DataFrame, day_column: str) -> DataFrame:
     """Gather each day's rows for writing, and let adaptive execution split the large days.
 
-    It would also hand all small days to one task. Opening their files costs more than filling them, so they
-    are written side by side instead.
+    It would also hand all small days to one task. Opening their files costs more than filling them, so the
+    days of a table that is known to be small are written side by side instead.
     """
-    if small_days or fits_broadcast(df):
+    if fits_broadcast(df):
         return df.repartition(min(shuffle_partitions(df.sparkSession), _SMALL_DAY_WRITERS), day_column)
     return df.hint("rebalance", day_column)

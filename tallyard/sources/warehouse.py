@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallyard.functions.columns import ColumnOrName
 from tallyard.functions.time import Period
 from tallyard.sources.files import partition_values, read_parquet, verify_schema
-from tallyard.sources.schemas import TABLES
+from tallyard.sources.schemas import SPAN, TABLES
 
 # The date columns by which a log's folder may be divided, by the time that each is the date of.
 _DAY_PARTITIONS = {"ts": "event_date", "received_at": "received_date"}
@@ -44,11 +44,12 @@ class Warehouse:
         """A table as stored, repeats included; with ``period``, only the rows whose ``clock`` is in it."""
         path = f"{self.folder.rstrip('/')}/{name}.parquet"
         if self.verify:
-            self._verify(name, self._newest_part(path, period, clock))
+            for part in self._parts(path, period, clock):
+                self._verify(name, part)
         if name not in self._opened:
             self._opened[name] = read_parquet(self.spark, path, TABLES[name].schema)
         stored = self._opened[name]
-        return (in_period(stored, period, clock) if period else stored).drop(*_DAY_PARTITIONS.values())
+        return (in_period(stored, period, clock) if period else stored).drop(*_DAY_PARTITIONS.values(), SPAN)
 
     def logs(self, period: Period | None = None, clock: str = "ts") -> tuple[DataFrame, DataFrame]:
         """The logs of the feed and of the messenger, as :meth:`table` gives them."""
@@ -71,13 +72,15 @@ class Warehouse:
         hidden = [key for key in identity if key not in names]
         return rows.select(*hidden, *columns).distinct().drop(*hidden)
 
-    def _newest_part(self, path: str, period: Period | None, clock: str) -> str:
-        """The folder of the last day that will be read, where a changed schema shows first; else the table."""
-        column = _DAY_PARTITIONS[clock]
-        days = partition_values(self.spark, path, column)
-        if period:
-            days &= set(map(str, period.days()))
-        return f"{path}/{column}={max(days)}" if days else path
+    def _parts(self, path: str, period: Period | None, clock: str) -> list[str]:
+        """The folder of every day that will be read, since each may have a schema of its own; else the table."""
+        parts = []
+        for dated_clock, column in _DAY_PARTITIONS.items():
+            days = partition_values(self.spark, path, column)
+            if period and dated_clock == clock:
+                days &= set(map(str, period.days()))
+            parts += [f"{path}/{column}={day}" for day in sorted(days)]
+        return parts or [path]
 
     def _verify(self, name: str, path: str) -> None:
         if path not in self._verified:

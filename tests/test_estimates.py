@@ -63,3 +63,11 @@ def test_a_new_date_adds_a_sketch_and_leaves_the_others(spark, sample_dir, empty
     assert all(len(row["audience"]) < 17_000 for row in stored(spark, tmp_path, "daily_audience"))
     assert_same_rows(approx_rolling_audience(spark, sample_dir, longer), extended)
     assert_same_rows(approx_rolling_audience(spark, empty_dir, longer, target=target), extended)
+
+
+def test_a_backfill_around_stored_dates_equals_a_fresh_run(spark, sample_dir, empty_dir, tmp_path):
+    target, whole = str(tmp_path), Period(at("01-29"), at("02-04"))
+    approx_rolling_audience(spark, sample_dir, Period(at("01-31"), at("02-02")), target=target)
+    approx_rolling_audience(spark, empty_dir, Period(at("02-03"), at("02-03 00:01")), target=target)
+    backfilled = approx_rolling_audience(spark, sample_dir, whole, target=target)
+    assert_same_rows(backfilled, rows_of(approx_rolling_audience(spark, sample_dir, whole)))

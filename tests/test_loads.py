@@ -81,9 +81,9 @@ MERGED = [
 
 
 def test_late_rows_update_their_day_and_no_other(spark, arrivals_dir, tmp_path):
-    catch_up(spark, arrivals_dir, Period(at("01-01"), at("01-03")), target=str(tmp_path))
+    catch_up(spark, arrivals_dir, Period(at("01-01"), at("01-03")), target=str(tmp_path), as_of=date(2024, 1, 3))
     second_day = data_files(tmp_path / "daily_totals/event_date=2024-01-02")
-    assert sorted(catch_up(spark, arrivals_dir, target=str(tmp_path)).collect()) == MERGED
+    assert sorted(catch_up(spark, arrivals_dir, target=str(tmp_path), as_of=date(2024, 1, 6)).collect()) == MERGED
     assert data_files(tmp_path / "daily_totals/event_date=2024-01-02") == second_day
 
     loader = ArrivalLoader(Warehouse(spark, arrivals_dir), Target(spark, str(tmp_path), "again"))
@@ -108,3 +108,10 @@ def test_a_load_cut_off_halfway_is_redone_by_the_next_run(spark, arrivals_dir, t
     first_load = data_files(tmp_path / "user_activity/received_date=2024-01-01")
     assert sorted(catch_up(spark, arrivals_dir, days_per_load=2, target=str(tmp_path)).collect()) == MERGED
     assert first_load <= data_files(tmp_path)
+
+
+def test_rows_that_arrive_later_on_an_open_date_are_loaded(spark, tmp_path):
+    views = [(hour, 1, 1, "view", at(f"01-01 {hour}:00"), at(f"01-01 {hour}:00")) for hour in (10, 11)]
+    for arrived in (1, 2):
+        tables = write_tables(tmp_path / str(arrived), feed_actions=views[:arrived])
+        assert catch_up(spark, tables, target=str(tmp_path / "loaded")).first()["views"] == arrived

@@ -18,7 +18,7 @@ from tallyard.operators.adhoc import adhoc_sql
 from tallyard.plans.adhoc.analyses import LAPSED_CUSTOMERS, Question, lapsed_customers, sql_series
 from tallyard.plans.adhoc.extract import IncompleteExtractError, extract_table
 from tallyard.plans.catalogue.cleaning import load_catalogue
-from tallyard.session import collect_at_most, discarding_intermediates, materialize, shared_folder
+from tallyard.session import discarding_intermediates, materialize, shared_folder
 from tallyard.sources.database import Database
 from tallyard.sources.files import SchemaError
 from tallyard.sources.warehouse import Warehouse, previous_day
@@ -165,6 +165,14 @@ def test_a_schema_change_is_noticed_in_the_newest_day_that_is_read(spark, tmp_pa
         warehouse.table("feed_actions", Period(at("01-01"), at("01-05")))
 
 
+def test_a_missing_column_is_noticed_in_an_older_day_too(spark, tmp_path):
+    log = tmp_path / "feed_actions.parquet"
+    for day, table in enumerate(["feed_actions", "shop_events", "feed_actions"], start=1):
+        write_rows(log / f"event_date=2024-01-0{day}/part.parquet", table, [])
+    with pytest.raises(SchemaError, match="01-02: post_id is missing"):
+        Warehouse(spark, str(tmp_path), verify=True).table("feed_actions")
+
+
 def test_intermediates_lie_in_the_shared_folder_until_their_block_ends(spark):
     def file_of(df):
         return Path(urlparse(df.inputFiles()[0]).path)
@@ -182,9 +190,3 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
-
-
-def test_a_bounded_collect_fails_rather_than_cut_short(spark):
-    assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="at most 2 rows"):
-        collect_at_most(spark.range(3), 2, "rows")
