@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import ColumnOrName
 from tallyard.functions.hashing import stable_id
 from tallyard.functions.text import plain_number, render, signed_percent
-from tallyard.functions.time import from_instant, minute_text
+from tallyard.functions.time import day_of, from_instant, minute_text
 
 _ALERT = (
     "Alert: {metric} is unusually {side} from {time} UTC: {value} "
@@ -23,7 +23,10 @@ _SUMMARY_LINE = "{metric}: {value} (day {day_change}, week {week_change}, 7-day
 
 
 def as_messages(df: DataFrame, chat: Column, text: Column, kind: str, about: Sequence[ColumnOrName]) -> DataFrame:
-    """Add the columns of an outbox message. A chat gets one message of a ``kind`` per value of ``about``."""
+    """Add the columns of an outbox message. A chat gets one message of a ``kind`` per value of ``about``.
+
+    The last part of ``about`` is the date or time that the message concerns.
+    """
     return df.withColumns(
         {
             "message_id": stable_id(F.lit(kind), chat, *about),
@@ -31,6 +34,7 @@ def as_messages(df: DataFrame, chat: Column, text: Column, kind: str, about: Seq
             "chat": chat,
             "queued_at": from_instant(F.current_timestamp()),
             "message": text,
+            "about_date": day_of(about[-1]),
         }
     )
 

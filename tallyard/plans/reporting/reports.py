@@ -16,7 +16,7 @@ from tallyard.operators.joins import scalar
 from tallyard.operators.messages import as_messages, summary_message
 from tallyard.operators.series import key_metric_series, metric_summary
 from tallyard.plans.defaults import AS_OF, REPORT_RUNS, TEAM_CHAT
-from tallyard.sources.outbox import queue_messages
+from tallyard.sources.outbox import queue_messages, read_outbox
 from tallyard.sources.sinks import Target
 from tallyard.sources.warehouse import Warehouse
 
@@ -43,7 +43,9 @@ def daily_report(
     series = key_metric_series(*warehouse.logs(span), span, DAY)
     summary = metric_summary(output.write(f"charts/report_date={report_date}", series), report_date)
 
-    stored = queue_messages(summary_message(summary, report_date, chat), outbox or output.path("outbox"))
+    report, outbox = summary_message(summary, report_date, chat), outbox or output.path("outbox")
+    queue_messages(report, outbox)
+    stored = read_outbox(report, outbox)
     own = stored.where((F.col("kind") == "summary") & (F.col("chat") == chat) & (F.col("report_date") == report_date))
     return summary.select(F.lit(report_date).alias("report_date"), "*", scalar(own, F.col("message")).alias("message"))
 
@@ -68,7 +70,8 @@ def segment_report_outbox(
     for report_date in report_dates:
         figures = _segment_figures(warehouse, segment, report_date)
         reports = as_messages(figures, F.col("chat"), render(template), "segment", ["report_date"])
-        stored = queue_messages(reports, outbox)
+        queue_messages(reports, outbox)
+    stored = read_outbox(reports, outbox)
     return stored.where(F.col("kind") == "segment").select("report_date", "chat", "message", "message_id")
 
 

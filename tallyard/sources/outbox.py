@@ -2,22 +2,30 @@
 
 from pyspark.sql import DataFrame
 
+from tallyard.session import materialize
 from tallyard.sources.files import read_if_present
+from tallyard.sources.sinks import by_day, distinct_days, read_days
 
-REQUIRED_COLUMNS = ("message_id", "kind", "chat", "queued_at", "message")
+REQUIRED_COLUMNS = ("message_id", "kind", "chat", "queued_at", "message", "about_date")
 
 
-def queue_messages(messages: DataFrame, path: str) -> DataFrame:
-    """Append the messages whose ``message_id`` the outbox lacks, and return the whole outbox.
+def queue_messages(messages: DataFrame, path: str) -> None:
+    """Append the messages whose ``message_id`` the outbox lacks. If there are none, no file is added.
 
-    Stored messages never change, so reruns and replays are harmless. Further columns are stored with
-    the message. An outbox has one writer at a time.
+    The outbox is divided by the date that a message is about, and only those dates are looked up. Stored messages
+    never change, so reruns and replays are harmless. Further columns are stored with the message. An outbox has one
+    writer at a time.
     """
     missing = [name for name in REQUIRED_COLUMNS if name not in messages.columns]
     if missing:
         raise ValueError(f"outbox messages need the columns {', '.join(missing)}")
-    spark = messages.sparkSession
-    stored_ids = read_if_present(spark, path, messages.schema).select("message_id")
-    fresh = messages.dropDuplicates(["message_id"]).join(stored_ids, "message_id", "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return read_if_present(spark, path, messages.schema)
+    messages = materialize(messages.dropDuplicates(["message_id"]))
+    if days := distinct_days(messages, "about_date"):
+        stored = read_days(messages.sparkSession, path, messages.schema, days, "about_date")
+        fresh = messages.join(stored, "message_id", "anti")
+        by_day(fresh, "about_date").write.mode("append").partitionBy("about_date").parquet(path)
+
+
+def read_outbox(like: DataFrame, path: str) -> DataFrame:
+    """All queued messages, with the columns that the given ones have."""
+    return read_if_present(like.sparkSession, path, like.schema)
