@@ -6,14 +6,20 @@ number. Scattered ids cost what ``count_distinct`` costs. Counting a log's ids a
 with no shuffle to remove them first.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyard.functions.columns import named
+from tallyard.functions.columns import named, record
 from tallyard.functions.metrics import Distinct
 from tallyard.functions.numbers import or_zero
+from tallyard.operators.joins import has_hot_key
+from tallyard.session import shuffle_partitions
+
+_PIECES_PER_PARTITION = 4
 
 
 def count_ids(df: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -> DataFrame:
@@ -36,3 +42,55 @@ def pack_ids(df: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -
 def bits_set(mask: str) -> Column:
     """Aggregate over :func:`pack_ids`: the number of ids in a group's words."""
     return or_zero(F.sum(F.bit_count(mask)))
+
+
+def user_pieces(
+    log: DataFrame, identity: str, by: Sequence[str], counts: Mapping[str, Distinct], *figures: Column
+) -> DataFrame:
+    """Reduce a log to one row per user and group, in its only shuffle. A very busy user gets several, by ``piece``.
+
+    Copies of an event fall into the same piece, so a count of ``identity`` is a number that adds up over pieces.
+    Every other count is the array of its ids, which other pieces may share. ``figures`` are further aggregates.
+    """
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(log.sparkSession)
+    piece = F.when(has_hot_key(log, ["user_id"]), F.pmod(F.xxhash64(identity), pieces))
+    sets = {name: F.collect_set(F.when(F.expr(count.where), F.col(count.column))) for name, count in counts.items()}
+    reduced = {name: F.size(ids) if counts[name].column == identity else ids for name, ids in sets.items()}
+    return log.groupBy("user_id", *by, piece.alias("piece")).agg(*named(reduced), *figures)
+
+
+def tally_pieces(pieces: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -> DataFrame:
+    """Merge :func:`user_pieces` into one row per group and ``id_word``, for :func:`sum_tallies`.
+
+    Each count has a number that adds up under its own name, and a mask of further ids as ``<name>_bits``. A group
+    must not hold a user in two of the groups that the pieces were made for.
+    """
+    numbers, shared = {}, [F.array().cast("array<struct<count: int, id: bigint>>")]
+
+    def tagged(ids: Column, place: int) -> Column:
+        return F.transform(ids, lambda each: record(count=F.lit(place), id=each.cast("bigint")))
+
+    for place, (name, count) in enumerate(counts.items()):
+        numbers[name] = F.col(name)
+        if isinstance(pieces.schema[name].dataType, ArrayType):
+            is_alone = F.col("piece").isNull() & (count.column == "user_id")
+            numbers[name] = F.when(is_alone, F.size(name))
+            shared.append(F.when(is_alone, shared[0]).otherwise(tagged(F.col(name), place)))
+    ids = pieces.select(*by, *named(numbers), F.concat(*shared).alias("_ids"))
+    ids = ids.select(*by, *counts, F.posexplode_outer("_ids").alias("_place", "_id"))
+    bit, figures = F.expr("shiftleft(1L, int(_id.id & 63))"), {}
+    for place, name in enumerate(counts):
+        figures[name] = F.sum(F.when(or_zero("_place") == 0, F.col(name)))
+        figures[f"{name}_bits"] = F.bit_or(F.when(F.col("_id.count") == place, bit))
+    return ids.groupBy(*by, F.shiftright("_id.id", 6).alias("id_word")).agg(*named(figures))
+
+
+def merge_tallies(tallies: DataFrame, by: Sequence[str], counts: Iterable[str]) -> DataFrame:
+    """The tallies of coarser groups, whose parts have no user in common."""
+    merged = [[F.sum(name).alias(name), F.bit_or(f"{name}_bits").alias(f"{name}_bits")] for name in counts]
+    return tallies.groupBy(*by, "id_word").agg(*chain.from_iterable(merged))
+
+
+def sum_tallies(tallies: DataFrame, by: Sequence[str], counts: Iterable[str]) -> DataFrame:
+    """One row per group of the tallies, with each of the counts under its name."""
+    return tallies.groupBy(*by).agg(*named({name: or_zero(F.sum(name)) + bits_set(f"{name}_bits") for name in counts}))

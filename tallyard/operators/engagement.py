@@ -1,15 +1,15 @@
 """Figures of the feed and the messenger. The logs are taken as stored: repeated rows count once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import named, record, rows
+from tallyard.functions.columns import record, rows
 from tallyard.functions.metrics import FEED_COUNTS, HAS_USER, IS_LIKE, IS_VIEW, LIKES, USERS, VIEWS, Distinct
 from tallyard.functions.numbers import or_zero, ratio
 from tallyard.functions.time import Grain, day_of, period_start
-from tallyard.operators.counting import bits_set, count_ids, pack_ids
+from tallyard.operators.counting import count_ids, merge_tallies, sum_tallies, tally_pieces, user_pieces
 from tallyard.operators.joins import attach, enrich
 from tallyard.operators.reshape import filter_cube, top_k, union_all
 from tallyard.session import materialize
@@ -30,6 +30,19 @@ def with_user_attributes(log: DataFrame, users: DataFrame, attributes: Sequence[
     return enrich(log, users.select("user_id", *attributes), ["user_id"])
 
 
+def described_pieces(
+    log: DataFrame,
+    identity: str,
+    period: str,
+    counts: Mapping[str, Distinct],
+    users: DataFrame,
+    attributes: Sequence[str],
+) -> DataFrame:
+    """A log reduced to its users in each ``period``, and only then joined with their attributes."""
+    pieces = user_pieces(log, identity, [period], counts)
+    return enrich(pieces, users.select("user_id", *attributes), ["user_id"], raw_facts=log)
+
+
 def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The two logs as one. Rows that are equal in ``is_message`` and ``row_id`` are repeats."""
     return union_all(
@@ -40,17 +53,18 @@ def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def feed_metrics(feed: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
-    """Per period: actions, views, likes, likes per view (``ctr``), posts seen, users and actions per user."""
+def feed_metrics(feed: DataFrame, users: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
+    """Per period and user attributes: actions, views, likes, their ``ctr``, posts seen, users and actions per user."""
     counts = {
         **FEED_COUNTS,
         "actions": Distinct("event_id"),
         "user_actions": Distinct("event_id", HAS_USER),
         "posts_seen": _POSTS_SEEN,
     }
-    return count_ids(feed.withColumn("period_start", period_start("ts", grain)), ["period_start", *by], counts).select(
-        "period_start",
-        *by,
+    dated, cell = feed.withColumn("period_start", period_start("ts", grain)), ["period_start", *by]
+    pieces = described_pieces(dated, "event_id", "period_start", counts, users, by)
+    return sum_tallies(tally_pieces(pieces, cell, counts), cell, counts).select(
+        *cell,
         "actions",
         "views",
         "likes",
@@ -61,16 +75,20 @@ def feed_metrics(feed: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataF
     )
 
 
-def messenger_metrics(messages: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
-    """Per period: messages, senders, receivers, conversations between two users and messages per sender."""
+def messenger_metrics(messages: DataFrame, users: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
+    """Per period and sender attributes: messages, senders, receivers, conversations and messages per sender."""
+    dated = messages.withColumn("period_start", period_start("ts", grain))
+    counts = {"messages": Distinct("message_id"), "receivers": Distinct("receiver_id")}
+    pieces = described_pieces(dated, "message_id", "period_start", counts, users, by)
+    contacts = pieces.select("*", F.posexplode_outer("receivers").alias("place", "receiver_id"))
+    sent = F.when(or_zero("place") == 0, F.col("messages"))
     pair = F.struct(F.least("user_id", "receiver_id"), F.greatest("user_id", "receiver_id"))
-    with_sender = F.expr(f"count(DISTINCT message_id) FILTER (WHERE {HAS_USER})")
-    return messages.groupBy(period_start("ts", grain).alias("period_start"), *by).agg(
-        F.count_distinct("message_id").alias("messages"),
+    return contacts.groupBy("period_start", *by).agg(
+        F.sum(sent).alias("messages"),
         F.count_distinct("user_id").alias("senders"),
         F.count_distinct("receiver_id").alias("receivers"),
         F.count_distinct(F.when(F.col("user_id") != F.col("receiver_id"), pair)).alias("conversations"),
-        ratio(with_sender, F.count_distinct("user_id")).alias("messages_per_sender"),
+        ratio(F.sum(F.when(F.expr(HAS_USER), sent)), F.count_distinct("user_id")).alias("messages_per_sender"),
     )
 
 
@@ -136,25 +154,14 @@ def dashboard_table(feed: DataFrame, messages: DataFrame, users: DataFrame, filt
     cube is taken over cells, not events. Only posts are seen from many cells, and are merged at each level.
     """
     events = both_logs(feed, messages).withColumn("event_date", day_of("ts"))
-    needed = events.select("event_date", "is_message", "row_id", "user_id", "post_id", "action_type")
     audiences = {
         "active_users": USERS,
         "feed_users": Distinct("user_id", "NOT is_message"),
         "messenger_users": Distinct("user_id", "is_message"),
     }
-    additive = audiences | JOINT_LOG_COUNTS
-    cell, level = ["event_date", *filters], ["event_date", "rolled_up", *filters]
-    words = pack_ids(with_user_attributes(needed, users, filters), cell, additive | {"posts": _POSTS_SEEN})
-    cells = words.groupBy(*cell, F.when(F.col("posts").isNotNull(), F.col("id_word")).alias("post_word")).agg(
-        *named({name: bits_set(name) for name in additive}), F.bit_or("posts").alias("posts")
-    )
-    sums = named({name: F.sum(name) for name in additive})
-    totals = (
-        filter_cube(cells, filters)
-        .groupBy(*level, "post_word")
-        .agg(*sums, F.bit_or("posts").alias("posts"))
-        .groupBy(*level)
-        .agg(*sums, bits_set("posts").alias("posts"))
-    )
+    counts = audiences | JOINT_LOG_COUNTS | {"posts": _POSTS_SEEN}
+    pieces = described_pieces(events, "row_id", "event_date", counts, users, filters)
+    cells, level = tally_pieces(pieces, ["event_date", *filters], counts), ["event_date", "rolled_up", *filters]
+    totals = sum_tallies(merge_tallies(filter_cube(cells, filters), level, counts), level, counts)
     ctr = ratio("likes", "views").alias("ctr")
     return totals.select(*level, *audiences, "views", "likes", ctr, "posts", "messages")

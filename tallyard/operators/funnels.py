@@ -3,18 +3,21 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import record, rows
-from tallyard.functions.numbers import ratio
-from tallyard.functions.time import interval, within
+from tallyard.functions.columns import named, record, rows
+from tallyard.functions.numbers import or_zero, ratio
+from tallyard.functions.time import bucket_start, interval, seconds_between, within
 from tallyard.operators.joins import enrich
 from tallyard.operators.ordering import SortedBlocks
+from tallyard.operators.quantiles import quantile, ranked_values
 from tallyard.session import materialize
 
 MODES = ("ordered", "unordered")
 
+_SLOT = timedelta(minutes=5)
+
 
 def funnel_progress(
     events: DataFrame,
@@ -27,40 +30,50 @@ def funnel_progress(
 
     A unit enters once, at its first event of the first step, and has until just before ``time_limit`` has
     passed. In order, each step is the earliest match strictly after the previous one. Unordered, a step is
-    complete when it and all earlier ones have occurred. Repeated events change nothing.
+    complete when it and all earlier ones have occurred. Repeated events change nothing. ``reached_at`` lists
+    the times of the steps completed in order.
 
-    Each step reads only its own events and reduces them to one time per unit, so a unit's events are never
-    sorted or gathered in one task.
+    The events are read twice, for the entries and for the steps inside the time limit. Of each five minutes, only the
+    few events are kept that could continue the funnel from some step, so a unit's events never meet in one task.
     """
     if not steps:
         raise ValueError("a funnel needs at least one step")
-    known = events.dropna(subset=list(unit))
-
-    def occurrences(step: str) -> DataFrame:
-        return known.where(F.col(name) == step).select(*unit, "ts")
-
-    entries = occurrences(steps[0]).groupBy(*unit).agg(F.min("ts").alias("entered_at"))
-    progress = entries.withColumns({"reached_at": F.col("entered_at"), **dict.fromkeys(MODES, F.lit(1))})
-    in_time = within("ts", "entered_at", F.col("entered_at") + interval(time_limit))
-    for done, step in enumerate(steps[1:], start=1):
-        progress = materialize(progress)
-        still_going = progress.where(F.col("unordered") == done)
-        matches = (
-            enrich(occurrences(step), still_going, unit, "inner")
-            .where(in_time)
-            .groupBy(*unit)
-            .agg(
-                F.min(F.when(F.col("ts") > F.col("reached_at"), F.col("ts"))).alias("ordered_at"),
-                F.min("ts").alias("unordered_at"),
-            )
-        )
-        progress = progress.join(matches, list(unit), "left").select(
-            *unit,
-            "entered_at",
-            F.col("ordered_at").alias("reached_at"),
-            *[(F.col(mode) + F.col(f"{mode}_at").isNotNull().cast("int")).alias(mode) for mode in MODES],
-        )
-    return progress.select(*unit, "entered_at", *MODES)
+    known = events.dropna(subset=list(unit)).where(F.col(name).isin(list(steps))).select(*unit, "ts", name)
+    entered_at = F.min(F.when(F.col(name) == steps[0], F.col("ts"))).alias("entered_at")
+    entries = materialize(known.groupBy(*unit).agg(entered_at, F.count("*").alias("events")))
+    in_time = enrich(known, entries.drop("events"), unit, "inner", raw_facts=entries, weight="events").where(
+        within("ts", "entered_at", F.col("entered_at") + interval(time_limit))
+    )
+
+    slots = in_time.groupBy(*unit, "entered_at", bucket_start("ts", _SLOT).alias("slot"))
+    slots = slots.agg(F.sort_array(F.collect_set(record(ts="ts", name=name))).alias("events"))
+    useful = F.array_distinct(F.concat(*[_earliest_path("events", steps[done:]) for done in range(len(steps))]))
+    units = slots.groupBy(*unit, "entered_at").agg(F.sort_array(F.flatten(F.collect_list(useful))).alias("events"))
+    has_occurred = F.array(*[F.array_contains("events.name", step) for step in steps], F.lit(False))
+    return units.withColumn("reached_at", _earliest_path("events", steps)["ts"]).select(
+        *unit,
+        "entered_at",
+        F.size("reached_at").alias("ordered"),
+        (F.array_position(has_occurred, False) - 1).cast("int").alias("unordered"),
+        "reached_at",
+    )
+
+
+def step_durations(progress: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Per ``step`` after the first, reached or not: its ``users`` and the quartiles of their seconds since the last."""
+    reached = progress.select("reached_at", F.posexplode("reached_at").alias("id", "ts"))
+    ranked = ranked_values(reached, seconds_between(F.get("reached_at", F.col("id") - 1), "ts"), ["id"])
+    quartiles = {"q1_s": quantile(0.25), "median_s": quantile(0.5), "q3_s": quantile(0.75)}
+    figures = ranked.groupBy("id").agg(F.sum("weight").alias("users"), *named(quartiles))
+    names, place = F.lit(list(steps)), F.col("id").cast("int")
+    every_step = progress.sparkSession.range(1, len(steps), numPartitions=1)
+    return every_step.join(figures, "id", "left").select(
+        (place + 1).alias("step"),
+        names[place - 1].alias("from_event"),
+        names[place].alias("to_event"),
+        or_zero("users").alias("users"),
+        *quartiles,
+    )
 
 
 def funnel_summary(progress: DataFrame, steps: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -111,3 +124,14 @@ def event_flow(events: DataFrame, gap: timedelta, name: str = "event_name") -> D
     flow = counted.select(with_exits).groupBy("source", "destination").agg(F.sum("moves").alias("moves"))
     share = ratio("moves", F.sum("moves").over(Window.partitionBy("source")))
     return flow.where(F.col("moves") > 0).withColumn("share", share)
+
+
+def _earliest_path(events: str, steps: Sequence[str]) -> Column:
+    """Of events in time order, the first match of each step that comes strictly after the match of the step before."""
+
+    def extend(path: Column, event: Column) -> Column:
+        is_later = (F.size(path) == 0) | (event["ts"] > F.try_element_at(path, F.lit(-1))["ts"])
+        is_next = event["name"] == F.get(F.lit(list(steps)), F.size(path))
+        return F.when(is_next & is_later, F.array_append(path, event)).otherwise(path)
+
+    return F.aggregate(events, F.slice(events, 1, 0), extend)

@@ -10,7 +10,7 @@ from tallyard.session import fits_broadcast, materialize, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. The sample steers the layout, never the result.
 _SAMPLED_SHARE = 0.01
-_FEWEST_SAMPLED = 5
+_FEWEST_HOT_ROWS = 500
 
 # A salted join has at least this many tasks, so that a hot key is split even where shuffles have few partitions.
 _FEWEST_SALTED_TASKS = 20
@@ -35,20 +35,23 @@ def join_null_safe(
     return joined.drop(*twins.values())
 
 
-def hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, float]:
+def hot_keys(facts: DataFrame, on: Sequence[str], weight: str | None = None) -> dict[int, float]:
     """The keys that would fill a quarter of a partition, as their hash and their share of the rows.
 
     There are at most four per shuffle partition. Finding them takes one pass over the key columns, whose outcome is
-    remembered for further joins of the same table.
+    remembered for further joins of the same table. In a table of counts, ``weight`` names the rows that each stands for.
     """
-    spark, keys = facts.sparkSession, facts.select(F.xxhash64(*on).alias("key"))
-    table = keys.semanticHash(), shuffle_partitions(spark)
+    key, partitions = F.xxhash64(*on).alias("key"), shuffle_partitions(facts.sparkSession)
+    if weight:
+        counts = facts.select(key, F.col(weight).alias("count"))
+    else:
+        counts = facts.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+    table = counts.semanticHash(), partitions
     found = _remembered.get(table)
     if found is None:
-        counts = keys.sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
-        shares = counts.where(F.col("count") >= _FEWEST_SAMPLED).withColumn("all", scalar(counts, F.sum("count")))
-        frequent = shares.where(F.col("count") * 4 * shuffle_partitions(spark) >= F.col("all"))
-        found = {key: count / total for key, count, total in frequent.collect()}
+        repeated = counts.where(F.col("count") >= _FEWEST_HOT_ROWS * (1 if weight else _SAMPLED_SHARE))
+        shares = repeated.select("key", (F.col("count") / scalar(counts, F.sum("count"))).alias("share"))
+        found = dict(shares.where(F.col("share") * 4 * partitions >= 1).collect())
         if len(_remembered) >= _REMEMBERED_TABLES:
             _remembered.clear()
         _remembered[table] = found
@@ -68,18 +71,20 @@ def enrich(
     *,
     null_safe: bool = False,
     raw_facts: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add a dimension's columns to facts, or keep the facts with (``semi``) or without (``anti``) a match.
 
     The dimension has one or a few rows per key. If it is small enough, Spark broadcasts it. Otherwise both sides are
     shuffled, with each hot key salted in proportion to its share, and the join reads the facts once. When ``facts``
-    comes out of a shuffle, pass the stored table behind it as ``raw_facts``; hot keys are then found there.
+    comes out of a shuffle, pass the stored table behind it as ``raw_facts``; hot keys are then found there. A stored
+    count per key serves as well, with its column as ``weight``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be 'inner', 'left', 'semi' or 'anti', not {how!r}")
     if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in on):
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
-    shares = {} if fits_broadcast(dimension) else hot_keys(facts if raw_facts is None else raw_facts, on)
+    shares = {} if fits_broadcast(dimension) else hot_keys(facts if raw_facts is None else raw_facts, on, weight)
     if not shares:
         return _join(facts, dimension, on, how, null_safe)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyard.functions.metrics import FEED_COUNTS, MESSENGER_COUNTS, Distinct
 from tallyard.functions.numbers import ratio, relative_change
 from tallyard.functions.time import Period, bucket_start, day_of, interval, time_literal
-from tallyard.operators.counting import count_ids
+from tallyard.operators.counting import count_ids, sum_tallies, tally_pieces
+from tallyard.operators.engagement import described_pieces
 from tallyard.operators.grids import bucket_grid, fill_gaps, onto_grid, whole_buckets
 from tallyard.operators.reshape import stack_metrics
 from tallyard.session import shuffle_partitions
@@ -17,23 +18,27 @@ from tallyard.session import shuffle_partitions
 KEY_METRICS = ("feed_users", "messenger_users", "views", "likes", "ctr", "messages")
 
 
-def metric_series(
-    events: DataFrame, counts: Mapping[str, Distinct], period: Period, width: timedelta, by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per group and ``bucket_start``, with a column per count; empty buckets have zeros.
+def metric_series(events: DataFrame, counts: Mapping[str, Distinct], period: Period, width: timedelta) -> DataFrame:
+    """One row per ``bucket_start``, with a column per count; empty buckets have zeros.
 
     Only buckets that lie completely in the period are given, since a partial one would look like a drop.
     """
     whole = whole_buckets(period, width)
-    bucketed = events.where(whole.contains("ts")).withColumn("bucket_start", bucket_start("ts", width))
-    counted = count_ids(bucketed, [*by, "bucket_start"], counts)
-    if not by:
-        return onto_grid(bucket_grid(events.sparkSession, whole, width, "bucket_start"), counted)
+    counted = count_ids(_in_buckets(events, whole, width), ["bucket_start"], counts)
+    return onto_grid(bucket_grid(events.sparkSession, whole, width, "bucket_start"), counted)
+
+
+def segment_series(
+    feed: DataFrame, users: DataFrame, segment: str, counts: Mapping[str, Distinct], period: Period, width: timedelta
+) -> DataFrame:
+    """The :func:`metric_series` of the feed for every value of a user attribute that has events."""
+    whole, cell = whole_buckets(period, width), [segment, "bucket_start"]
+    pieces = described_pieces(_in_buckets(feed, whole, width), "event_id", "bucket_start", counts, users, [segment])
+    counted = sum_tallies(tally_pieces(pieces, cell, counts), cell, counts)
     # Sparse series grow many times over when filled, so their partitions must not be merged by present size.
-    spread = counted.repartition(shuffle_partitions(events.sparkSession), *by)
-    return fill_gaps(
-        spread, by, "bucket_start", interval(width), time_literal(whole.start), time_literal(whole.end - width)
-    )
+    spread = counted.repartition(shuffle_partitions(feed.sparkSession), segment)
+    first, last = time_literal(whole.start), time_literal(whole.end - width)
+    return fill_gaps(spread, [segment], "bucket_start", interval(width), first, last)
 
 
 def key_metric_series(
@@ -64,3 +69,7 @@ def metric_summary(daily: DataFrame, day: date, by: Sequence[str] = ("metric",))
             "mean_change": relative_change("value", "week_mean"),
         }
     )
+
+
+def _in_buckets(events: DataFrame, period: Period, width: timedelta) -> DataFrame:
+    return events.where(period.contains("ts")).withColumn("bucket_start", bucket_start("ts", width))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.functions.metrics import IS_VIEW, Distinct
 from tallyard.functions.time import DAY, HOUR, WEEK, Period
 from tallyard.models.seasonal import with_seasonal_forecast
-from tallyard.operators.engagement import with_user_attributes
-from tallyard.operators.series import metric_series
+from tallyard.operators.series import segment_series
 from tallyard.plans.defaults import AS_OF, REPORTING_PERIOD
 from tallyard.sources.warehouse import Warehouse
 
@@ -28,8 +27,7 @@ def hourly_views_forecast(
     """
     warehouse = Warehouse(spark, data_dir)
     span = Period(since, cutoff + horizon_days * DAY)
-    views = warehouse.table("feed_actions", span).where(IS_VIEW).select("event_id", "user_id", "ts")
-    described = with_user_attributes(views, warehouse.table("app_users"), [segment])
-    series = metric_series(described, {"actual": Distinct("event_id")}, span, HOUR, [segment])
+    views = warehouse.table("feed_actions", span).where(IS_VIEW)
+    series = segment_series(views, warehouse.table("app_users"), segment, {"actual": Distinct("event_id")}, span, HOUR)
     coming = with_seasonal_forecast(series, "actual", [segment], Period(since, cutoff), coverage)
     return coming.withColumnRenamed("bucket_start", "hour_start")

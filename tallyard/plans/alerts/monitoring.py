@@ -10,12 +10,11 @@ from tallyard.functions.numbers import ratio
 from tallyard.functions.time import DAY, HOUR, WEEK, Period, floor_time
 from tallyard.operators import anomalies
 from tallyard.operators.anomalies import FENCE_FACTOR, INCIDENT_HISTORY, LOOKBACK
-from tallyard.operators.engagement import with_user_attributes
 from tallyard.operators.messages import alert_messages
 from tallyard.operators.reshape import stack, stack_metrics
-from tallyard.operators.series import key_metric_series, metric_series
+from tallyard.operators.series import key_metric_series, segment_series
 from tallyard.plans.defaults import DASHBOARD_URL, REPORTING_PERIOD, TEAM_CHAT
-from tallyard.sources.outbox import queue_messages
+from tallyard.sources.outbox import queue_messages, read_outbox
 from tallyard.sources.sinks import Target
 from tallyard.sources.warehouse import Warehouse
 
@@ -44,7 +43,9 @@ def metric_alerts(
     found = anomalies.incidents(anomalies.with_iqr_fences(series, by), by).where(watched.contains("bucket_start"))
 
     outbox = outbox or Target(spark, None, "metric_alerts").path("outbox")
-    stored = queue_messages(alert_messages(found, chat, dashboard_url), outbox)
+    alerts = alert_messages(found, chat, dashboard_url)
+    queue_messages(alerts, outbox)
+    stored = read_outbox(alerts, outbox)
     return stored.where((F.col("kind") == "alert") & (F.col("chat") == chat)).select(
         "metric",
         F.col("bucket_start").alias("hour_start"),
@@ -106,6 +107,5 @@ def segment_iqr_anomalies(
 
 def feed_series(warehouse: Warehouse, period: Period, width: timedelta, segment: str) -> DataFrame:
     """The feed's ``users``, ``views`` and ``likes`` for every value of a user attribute and ``bucket_start``."""
-    feed = warehouse.table("feed_actions", period).select("event_id", "user_id", "action_type", "ts")
-    described = with_user_attributes(feed, warehouse.table("app_users"), [segment])
-    return metric_series(described, FEED_COUNTS, period, width, [segment])
+    feed, users = warehouse.table("feed_actions", period), warehouse.table("app_users")
+    return segment_series(feed, users, segment, FEED_COUNTS, period, width)

@@ -46,7 +46,9 @@ def payment_funnel_ab_test(
     output.write("split_check", enrolment.sample_ratio_check(members, study.experiments))
 
     shop_events = study.log("shop_events").select("user_id", "event_name", "ts")
-    events = materialize(effects.exposed_events(members, shop_events))
+    # Events of no step only show that a user was active, which one row per user does as well.
+    of_steps = [F.when(F.col("event_name").isin(list(steps)), F.col(name)).alias(name) for name in ("event_name", "ts")]
+    events = materialize(effects.exposed_events(members, shop_events).select("user_id", *of_steps).distinct())
     inactive = members.join(events.select("user_id").distinct(), "user_id", "anti")
     output.write("inactive_members", inactive.select("user_id", "arm"))
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyard.jobs import all_jobs
+from tallyard.operators import joins
 from tests.support import side_by_side
 
 BATCH_JOBS = [name for name, job in all_jobs().items() if list(signature(job).parameters)[1] == "data_dir"]
@@ -21,7 +22,7 @@ def physical_plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def plans(spark, small_sample_dir):
-    """The physical plans of each job's writes and result, when no table counts as small."""
+    """The physical plans of each job's writes and result, and its searches for hot keys, when no table is small."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
@@ -31,6 +32,10 @@ def plans(spark, small_sample_dir):
         found[running.get()] += physical_plan(writer._df)
         write(writer, *arguments, **options)
 
+    def recording_search(facts, on, weight=None, search=joins.hot_keys):
+        found[running.get()] += f"HotKeys {facts.semanticHash()} {' '.join(sorted(facts.inputFiles()))}\n"
+        return search(facts, on, weight)
+
     def run(name):
         running.set(name)
         result = physical_plan(all_jobs()[name](session, small_sample_dir))
@@ -38,6 +43,7 @@ def plans(spark, small_sample_dir):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", recording_write)
+        patch.setattr(joins, "hot_keys", recording_search)
         for outcome in side_by_side({name: partial(run, name) for name in BATCH_JOBS}).values():
             outcome.result()
     return found
@@ -60,7 +66,7 @@ def test_no_job_forms_a_cross_product(plans):
 def test_python_runs_only_on_reduced_data_in_arrow_batches(plans):
     assert not jobs_with(plans, "EvalPython|InPandas")
     resampling = {"aa_test", "ctr_power_curve", "bootstrap_ctr_interval"}
-    assert jobs_with(plans, "InArrow") == resampling | {"adjusted_conversion_odds"}
+    assert jobs_with(plans, "InArrow") == resampling | {"adjusted_conversion_odds", "channel_removal_attribution"}
 
 
 def test_exact_percentiles_in_one_task_cover_only_replicates_or_a_calendar(plans):
@@ -83,3 +89,32 @@ def test_only_needed_columns_are_read(plans):
 def test_top_lists_are_cut_before_they_are_gathered(plans):
     top_lists = {"top_posts_daily", "top_titles_per_market", "anomaly_drill_down"}
     assert jobs_with(plans, "WindowGroupLimit.*Partial") >= top_lists
+
+
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        ("feed_metrics", "feed_actions"),
+        ("messenger_metrics", "message_actions"),
+        ("dashboard_refresh", "feed_actions"),
+        ("segment_metric_series", "feed_actions"),
+        ("segment_iqr_anomalies", "feed_actions"),
+        ("hourly_views_forecast", "feed_actions"),
+        ("feed_sessions", "feed_actions"),
+        ("shop_funnel", "shop_events"),
+        ("payment_funnel_ab_test", "shop_events"),
+        ("feed_ctr_ab_test", "feed_actions"),
+    ],
+)
+def test_a_log_is_read_at_most_twice_with_the_search_for_hot_keys(plans, job, log):
+    assert len(scans(plans[job], log)) + len(set(re.findall(rf"HotKeys \S+ .*/{log}.parquet", plans[job]))) <= 2
+
+
+@pytest.mark.parametrize("job", ["feed_metrics", "messenger_metrics", "dashboard_refresh", "segment_metric_series"])
+def test_events_are_reduced_to_users_before_their_first_shuffle(plans, job):
+    above_scan = re.split(r"FileScan .*_actions.parquet", plans[job])[0]
+    assert re.search(r"Aggregate\(keys=\[user_id", above_scan.rpartition("Exchange")[2])
+
+
+def test_questions_about_a_year_push_it_down(plans):
+    assert sum("GreaterThanOrEqual(l_shipdate" in scan for scan in scans(plans["sql_series"], "lineitem")) == 1
