@@ -17,8 +17,12 @@ segments AS (
   SELECT segment, count(*) AS customers, sum(order_count) AS orders
   FROM customers
   GROUP BY segment
+),
+-- There are only a few segments, so each is repeated to spread its customers over many tasks.
+salted AS (
+  SELECT *, explode(sequence(0, 1023)) AS salt FROM segments
 )
 SELECT c_custkey, c_name, c.segment, order_count, s.orders / s.customers AS segment_mean, total_price
 FROM customers c
-JOIN segments s ON c.segment <=> s.segment
+JOIN salted s ON c.segment <=> s.segment AND pmod(hash(c_custkey), 1024) = s.salt
 WHERE order_count > 0 AND CAST(order_count AS DECIMAL(19)) * s.customers >= :factor * s.orders
