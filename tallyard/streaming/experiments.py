@@ -14,30 +14,34 @@ from tallyard.functions.time import period_start, within
 from tallyard.operators.joins import enrich
 from tallyard.operators.reshape import union_all
 from tallyard.plans.experiments.study import Study
+from tallyard.session import materialize
 from tallyard.sources.sinks import Target
-from tallyard.streaming.ledger import Snapshots, first_seen
+from tallyard.streaming.ledger import Ledger, Snapshots, hour_number
 from tallyard.streaming.running import for_each_batch, read_arrivals, start
 
 _TOTALS = (
     "experiment string, arm string, users bigint, buyers bigint, orders bigint, revenue decimal(38,2), "
     "conversion double"
 )
+_BUYER_BUCKETS = 32
 
 
-def add_purchases(batch: DataFrame, batch_id: int, members: DataFrame, output: Target) -> None:
+def add_purchases(batch: DataFrame, batch_id: int, members: DataFrame, arm_sizes: DataFrame, output: Target) -> None:
     """Write the ``totals`` after this batch: those after the one before, plus its unseen orders and buyers."""
     matched = enrich(batch.where(IS_PAID), members, ["user_id"], "inner")
-    counted = matched.where(within("ts", "first_assigned_at", "ends_at"))
     arm, one = ["experiment", "arm"], F.lit(1)
-    orders = counted.select(*arm, "order_id", "revenue", period_start("ts", "week").alias("week"))
-    buyers = counted.select(*arm, "user_id", period_start("starts_at", "week").alias("week"))
-    new_orders = first_seen(orders, output.path("seen_orders"), ["experiment", "order_id"], "week", batch_id)
-    new_buyers = first_seen(buyers, output.path("seen_buyers"), ["experiment", "user_id"], "week", batch_id)
+    counted = matched.where(within("ts", "first_assigned_at", "ends_at")).withColumn("week", period_start("ts", "week"))
+    orders = materialize(counted.select(*arm, "order_id", "user_id", "revenue", "ts", "week"))
+    seen_orders = Ledger(output.path("seen_orders"), ["experiment", "order_id"], "week", hour_number("ts"))
+    new_orders = seen_orders.first_seen(orders, batch_id)
+    buyers = new_orders.select(*arm, "user_id", F.pmod(F.xxhash64("user_id"), _BUYER_BUCKETS).alias("bucket"))
+    seen_buyers = Ledger(output.path("seen_buyers"), ["experiment", "user_id"], "bucket", F.col("user_id"))
+    new_buyers = seen_buyers.first_seen(buyers, batch_id)
 
     snapshots = Snapshots(batch.sparkSession, output.path("totals"), _TOTALS)
     parts = [
         snapshots.of_batch(batch_id - 1).drop("users"),
-        members.select(*arm, one.alias("users")),
+        arm_sizes,
         new_orders.withColumn("orders", one),
         new_buyers.withColumn("buyers", one),
     ]
@@ -61,5 +65,7 @@ def stream_experiment_monitor(
 ) -> StreamingQuery:
     """Keep exact totals for every arm of the shop experiments. Members are read from ``data_dir`` at the start."""
     output = Target(spark, target, "stream_experiment_monitor")
-    add = partial(add_purchases, members=Study.of_surface(spark, data_dir, "shop").members, output=output)
+    members = Study.of_surface(spark, data_dir, "shop").members
+    arm_sizes = materialize(members.groupBy("experiment", "arm").agg(F.count("*").alias("users")))
+    add = partial(add_purchases, members=members, arm_sizes=arm_sizes, output=output)
     return start(for_each_batch(read_arrivals(spark, source, "purchases", max_files), add), output, every)

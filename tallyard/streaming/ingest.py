@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.columns import first_reason
 from tallyard.functions.time import day_of, interval
 from tallyard.sources.sinks import Target
-from tallyard.streaming.ledger import append_new
+from tallyard.streaming.ledger import Ledger, hour_number
 from tallyard.streaming.running import for_each_batch, read_arrivals, start
 
 MAX_DELAY = timedelta(hours=72)
@@ -19,9 +19,10 @@ def land_feed_batch(batch: DataFrame, output: Target, max_delay: timedelta = MAX
     """Add a batch's good rows to ``feed_actions.parquet``, and the others with their ``status`` to ``quarantine``.
 
     The first is divided by ``event_date``, a layout in which every job opens only the days that it needs.
-    The second is divided by ``received_date``, since its rows' own times cannot be trusted.
+    The second is divided by ``received_date``, since its rows' own times cannot be trusted. Copies arrive at
+    the same time, so in both only the batch's own hours of arrival are searched for them.
     """
-    ts, received_at = F.col("ts"), F.col("received_at")
+    ts, received_at, arrival_hour = F.col("ts"), F.col("received_at"), hour_number("received_at")
     fault = first_reason(
         {
             "no_user": F.col("user_id").isNull(),
@@ -31,9 +32,9 @@ def land_feed_batch(batch: DataFrame, output: Target, max_delay: timedelta = MAX
         }
     )
     accepted = batch.where(fault.isNull()).withColumn("event_date", day_of(ts))
-    append_new(accepted, output.path("feed_actions.parquet"), ["event_id"], "event_date")
+    Ledger(output.path("feed_actions.parquet"), ["event_id"], "event_date", arrival_hour).append_new(accepted)
     rejected = batch.where(fault.isNotNull()).withColumns({"status": fault, "received_date": day_of(received_at)})
-    append_new(rejected, output.path("quarantine"), ["event_id"], "received_date")
+    Ledger(output.path("quarantine"), ["event_id"], "received_date", arrival_hour).append_new(rejected)
 
 
 def stream_feed_ingest(

@@ -1,60 +1,99 @@
 """What earlier batches have brought, kept in tables: for jobs that no watermark may make forget.
 
-In a ledger, rows with the same key must be equal. They then share the date by which it is divided, so a
-batch looks up only its own dates, however long the history is.
+A batch opens only the folders in which copies of its rows can lie, however long the history is.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.sources.files import exists, partition_values, read_if_present
-from tallyard.sources.sinks import by_day, distinct_days, read_days
+from tallyard.functions.time import EPOCH, HOUR, interval, time_literal
+from tallyard.session import materialize
+from tallyard.sources.files import empty_frame, exists, partition_values, read_if_present
+from tallyard.sources.schemas import SPAN
+from tallyard.sources.sinks import by_day
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str], day_column: str) -> list[date]:
-    """Append, once each, the rows whose key the table lacks. Returns the dates that were looked up.
+def hour_number(ts: str) -> Column:
+    """The whole hours from the epoch to a time."""
+    return F.call_function("div", F.col(ts) - time_literal(EPOCH), interval(HOUR))
 
-    A replayed batch appends only what its first attempt did not get to.
-    """
-    days = distinct_days(rows, day_column)
-    stored = read_days(rows.sparkSession, path, rows.schema, days, day_column)
-    fresh = rows.distinct().join(stored, list(key), "anti").select(*rows.columns)
-    by_day(fresh, day_column).write.mode("append").partitionBy(day_column).parquet(path)
-    return days
 
+@dataclass(frozen=True)
+class Ledger:
+    """A table that holds each ``key`` once.
 
-def first_seen(rows: DataFrame, path: str, key: Sequence[str], day_column: str, batch_id: int) -> DataFrame:
-    """Record the rows, and return those that this batch was the first to bring; a replay gets the same answer."""
-    stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    days = append_new(stamped, path, key, day_column)
-    recorded = read_days(rows.sparkSession, path, stamped.schema, days, day_column)
-    return recorded.where(F.col("batch_id") == batch_id).drop("batch_id")
+    It is divided by the column ``shelf``, a date or a bucket. In a shelf, each write goes to a folder that is named
+    after the span of its rows' ``position``, such as their hour. Rows with the same key must be equal, so they share
+    both, and only folders whose span overlaps a batch's own are looked up.
+    """
+
+    path: str
+    key: Sequence[str]
+    shelf: str
+    position: Column
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Append the rows whose key is new. A replayed batch appends only what its first attempt did not get to."""
+        spans = self._spans(rows)
+        self._append(rows.distinct().join(self._near(rows, spans), list(self.key), "anti").select(*rows.columns), spans)
+
+    def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Record the rows, and return those that this batch was the first to bring; a replay gets the same answer."""
+        stamped, spans = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self._spans(rows)
+        known = self._near(stamped, spans).select(*self.key, F.col("batch_id").alias("brought_by"))
+        matched = stamped.distinct().join(known, list(self.key), "left")
+        own = materialize(matched.where("brought_by IS NULL OR brought_by = batch_id"))
+        self._append(own.where("brought_by IS NULL").drop("brought_by"), spans)
+        return own.select(*rows.columns)
+
+    def _spans(self, rows: DataFrame) -> dict[str, tuple[int, int]]:
+        """The least and greatest position per shelf. The calendar, or the number of buckets, bounds the shelves."""
+        extremes = rows.groupBy(F.col(self.shelf).cast("string")).agg(F.min(self.position), F.max(self.position))
+        return {shelf: (low, high) for shelf, low, high in extremes.collect()}
+
+    def _near(self, rows: DataFrame, spans: dict[str, tuple[int, int]]) -> DataFrame:
+        spark, folders = rows.sparkSession, []
+        for shelf, (low, high) in spans.items():
+            folder = f"{self.path}/{self.shelf}={shelf}"
+            for span in partition_values(spark, folder, SPAN):
+                first, last = map(int, span.split("to"))
+                if first <= high and low <= last:
+                    folders.append(f"{folder}/{SPAN}={span}")
+        schema = rows.drop(self.shelf).schema
+        return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)
+
+    def _append(self, rows: DataFrame, spans: dict[str, tuple[int, int]]) -> None:
+        if spans:
+            names = F.map_from_arrays(F.lit(list(spans)), F.lit([f"{low}to{high}" for low, high in spans.values()]))
+            labelled = by_day(rows, self.shelf).withColumn(SPAN, names[F.col(self.shelf).cast("string")])
+            labelled.write.mode("append").partitionBy(self.shelf, SPAN).parquet(self.path)
 
 
 @dataclass(frozen=True)
 class Snapshots:
     """A table that every batch writes anew.
 
-    Batches take turns with two folders, so a batch never touches the snapshot that it builds on and can be
+    Batches take turns with at least two folders, so a batch never touches the snapshot that it builds on and can be
     replayed after a crash at any point.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    turns: int = 2
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Store the snapshot of a batch in place of the one before last."""
+        """Store the snapshot of a batch in place of the oldest."""
         writer = df.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
 
     def batch_ids(self) -> list[int]:
         """The batches whose snapshots are stored in full."""
-        complete = [folder for folder in map(self._folder, (0, 1)) if exists(self.spark, f"{folder}/_SUCCESS")]
+        folders = [self._folder(int(turn)) for turn in partition_values(self.spark, self.path, "turn")]
+        complete = [folder for folder in folders if exists(self.spark, f"{folder}/_SUCCESS")]
         return [int(found) for folder in complete for found in partition_values(self.spark, folder, "batch_id")]
 
     def of_batch(self, batch_id: int) -> DataFrame:
@@ -66,4 +105,4 @@ class Snapshots:
         return self.of_batch(max(self.batch_ids(), default=-1))
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
+        return f"{self.path}/turn={batch_id % self.turns}"

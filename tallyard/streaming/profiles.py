@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.metrics import HAS_USER
 from tallyard.functions.time import period_start
-from tallyard.sources.files import read_if_present
+from tallyard.operators.reshape import union_all
 from tallyard.sources.sinks import Target
-from tallyard.streaming.ledger import Snapshots, first_seen
+from tallyard.streaming.ledger import Ledger, Snapshots, hour_number
 from tallyard.streaming.running import for_each_batch, read_arrivals, start
 
+# The changes of this many batches are merged on every read, before they are folded into the base table.
+BATCHES_PER_BASE = 32
+
 _FIRST_VISIT = ("first_ts", "first_visit_id", "channel", "device")
 _PROFILE = (
     "user_id bigint, first_visit_id bigint, first_ts timestamp_ntz, channel string, device string, "
@@ -31,53 +34,57 @@ def merge_profiles(parts: DataFrame) -> DataFrame:
     return merged.select("*", "first.*").select(*parts.columns)
 
 
-def upsert_visits(batch: DataFrame, batch_id: int, output: Target, buckets: int) -> None:
-    """Merge a batch's unseen visits into ``profiles``, rewriting only the buckets of users that it touches.
+def upsert_visits(batch: DataFrame, batch_id: int, output: Target) -> None:
+    """Store what a batch's unseen visits add to the profiles, and now and then fold such changes into a new base.
 
-    The new buckets are complete in ``staged`` before any stored one is replaced. A replayed batch finds them
-    there and publishes them again, so no visit counts twice and a crash in between loses nothing.
+    A batch replaces only its own changes, and a base is built beside the one before it. So no visit counts twice in a
+    replay, and a crash at any point loses nothing.
     """
-    spark = batch.sparkSession
-    profiles = output.path("profiles")
-    schema = f"{_PROFILE}, bucket int"
-    staged = Snapshots(spark, output.path("staged"), schema)
-    if batch_id not in staged.batch_ids():
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-        unseen = _unseen_visits(batch, batch_id, output)
-        (touched,) = unseen.agg(F.collect_set(bucket)).first()
-        known = read_if_present(spark, profiles, schema).where(F.col("bucket").isin(touched)).drop("bucket")
-        staged.write(merge_profiles(known.unionByName(unseen)).withColumn("bucket", bucket), batch_id)
-    publish = staged.of_batch(batch_id).hint("rebalance", "bucket").write.partitionBy("bucket")
-    publish.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(profiles)
+    bases, changes = _profile_tables(batch.sparkSession, output.folder)
+    changes.write(merge_profiles(_unseen_visits(batch, batch_id, output)), batch_id)
+    generation, since_base = divmod(batch_id + 1, BATCHES_PER_BASE)
+    if not since_base:
+        bases.write(_with_changes(bases, generation - 1, changes), generation)
 
 
 def stored_profiles(spark: SparkSession, target: str) -> DataFrame:
     """The current profiles in a target folder."""
-    return read_if_present(spark, f"{target}/profiles", _PROFILE)
+    bases, changes = _profile_tables(spark, target)
+    return _with_changes(bases, max(bases.batch_ids(), default=0), changes)
 
 
 def stream_user_profiles(
     spark: SparkSession,
     source: str,
     target: str,
-    buckets: int = 16,
     every: timedelta | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep ``profiles`` up to date. No visit is too late, and repeats count once across all batches.
 
-    ``buckets`` must stay the same for the life of the table.
+    A batch writes only its own users. Read the table with :func:`stored_profiles`.
     """
     output = Target(spark, target, "stream_user_profiles")
     stream = read_arrivals(spark, source, "visits", max_files)
-    return start(for_each_batch(stream, partial(upsert_visits, output=output, buckets=buckets)), output, every)
+    return start(for_each_batch(stream, partial(upsert_visits, output=output)), output, every)
+
+
+def _profile_tables(spark: SparkSession, target: str) -> tuple[Snapshots, Snapshots]:
+    bases = Snapshots(spark, f"{target}/profiles/base", _PROFILE)
+    return bases, Snapshots(spark, f"{target}/profiles/changes", _PROFILE, turns=BATCHES_PER_BASE)
+
+
+def _with_changes(bases: Snapshots, generation: int, changes: Snapshots) -> DataFrame:
+    later = [changes.of_batch(each) for each in changes.batch_ids() if each >= generation * BATCHES_PER_BASE]
+    return merge_profiles(union_all([bases.of_batch(generation), *later]))
 
 
 def _unseen_visits(batch: DataFrame, batch_id: int, output: Target) -> DataFrame:
     """Each visit that no earlier batch brought, as a profile of its own."""
     week = period_start("ts", "week").alias("week")
     visits = batch.where(HAS_USER).select("visit_id", "user_id", "ts", "channel", "device", week)
-    return first_seen(visits, output.path("seen_visits"), ["visit_id"], "week", batch_id).select(
+    seen = Ledger(output.path("seen_visits"), ["visit_id"], "week", hour_number("ts"))
+    return seen.first_seen(visits, batch_id).select(
         "user_id",
         F.col("visit_id").alias("first_visit_id"),
         F.col("ts").alias("first_ts"),

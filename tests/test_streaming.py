@@ -13,9 +13,9 @@ from pyspark.errors import StreamingQueryException
 from tallyard.functions.time import Period
 from tallyard.plans.product.engagement import top_posts_daily
 from tallyard.sources.files import read_if_present
-from tallyard.streaming import alerts, experiments, ingest, profiles, silence, windows
+from tallyard.streaming import alerts, experiments, ingest, likes, profiles, silence, windows
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, at, stored, write_rows, write_tables
+from tests.support import assert_same_rows, at, data_files, stored, write_rows, write_tables
 
 HOUR, SECOND = timedelta(hours=1), timedelta(seconds=1)
 
@@ -84,6 +84,18 @@ def test_ingest_lands_every_row_once(spark, tmp_path, with_replay):
     assert top_posts_daily(spark, str(tmp_path), period=Period(at("01-02"), at("01-03"))).count() == 1
 
 
+def test_ingest_opens_only_its_own_hours_of_arrival(spark, tmp_path):
+    inbox = Inbox(tmp_path, "feed_actions")
+    inbox.deliver(action(1, 1, "08:00"))
+    ingest.stream_feed_ingest(spark, inbox.path, str(tmp_path)).awaitTermination()
+    (earlier,) = data_files(tmp_path)
+    # Made-up content that would fail any job that opened it.
+    earlier.write_text("not Parquet")
+    inbox.deliver(action(2, 1, "08:00", "09:00"))
+    ingest.stream_feed_ingest(spark, inbox.path, str(tmp_path)).awaitTermination()
+    assert len(data_files(tmp_path)) == 2
+
+
 def test_buckets_close_exactly_an_hour_after_their_end(large_spark, tmp_path):
     inbox = Inbox(tmp_path, "feed_actions")
 
@@ -121,7 +133,28 @@ def test_a_late_action_joins_two_sessions(large_spark, tmp_path):
     assert after(action(1, 1, "09:30"), action(2, 1, "10:30"), action(3, 1, "11:00"))[0] == []
     bridge = action(4, 1, "10:00", "11:00", "like")
     assert after(action(3, 1, "11:00"), bridge, action(5, 2, "12:30"), action(6, None, "12:30:01"))[0] == []
-    assert after(action(7, 2, "12:30:01")) == ([(1, at("01-01 09:30"), at("01-01 11:00"), 4, 1)], 2)
+    assert after(action(7, 2, "12:30:00.000001")) == ([(1, at("01-01 09:30"), at("01-01 11:00"), 4, 1)], 2)
+
+
+def test_a_view_is_published_once_when_no_like_can_reach_it(spark, tmp_path, with_replay):
+    inbox = Inbox(tmp_path, "feed_actions")
+
+    def job():
+        return likes.stream_liked_views(spark, inbox.path, str(tmp_path))
+
+    def published():
+        return sorted(read_if_present(spark, str(tmp_path / "views"), "event_id bigint, liked_at timestamp_ntz").collect())
+
+    late_view, too_early = action(2, 1, "10:00", "11:00"), action(3, 1, "09:59:59", "10:30")
+    inbox.deliver(action(1, 1, "10:10", kind="like"), too_early, late_view)
+    job().awaitTermination()
+    inbox.deliver(late_view, action(4, 2, "11:10"))
+    with_replay(job, likes, "close_views")
+    assert published() == [(3, None)]
+    inbox.deliver(action(5, 2, "11:10:00.000001", kind="like"))
+    job().awaitTermination()
+    assert published() == [(2, at("01-01 10:10")), (3, None)]
+    assert {row["event_id"] for row in stored(spark, tmp_path, "open_actions") if row["batch_id"] == 2} == {1, 4, 5}
 
 
 def test_alerts_cover_empty_hours_and_survive_a_replay(large_spark, tmp_path, with_replay):
@@ -190,6 +223,29 @@ def test_an_earlier_visit_replaces_the_whole_first_touch(spark, tmp_path, with_r
     ]
 
 
+def test_a_small_batch_writes_only_its_own_profiles_until_they_are_folded(spark, tmp_path, monkeypatch, with_replay):
+    monkeypatch.setattr(profiles, "BATCHES_PER_BASE", 3)
+    inbox, table = Inbox(tmp_path, "visits"), tmp_path / "profiles"
+
+    def job():
+        return profiles.stream_user_profiles(spark, inbox.path, str(tmp_path))
+
+    inbox.deliver(*[(user, user, at("02-01")) for user in range(2000)])
+    job().awaitTermination()
+    earlier = data_files(table)
+    inbox.deliver((-1, 7, at("02-02")))
+    job().awaitTermination()
+    assert earlier < data_files(table)
+    assert spark.read.parquet(*map(str, data_files(table) - earlier)).count() == 1
+
+    for visit_id in (-2, -3):
+        inbox.deliver((visit_id, 7, at("02-02")))
+        with_replay(job, profiles, "upsert_visits")
+    assert len(stored(spark, table, "base")) == 2000
+    counts = dict(profiles.stored_profiles(spark, str(tmp_path)).select("user_id", "visit_count").collect())
+    assert counts == dict.fromkeys(range(2000), 1) | {7: 4}
+
+
 def test_experiment_totals_follow_every_batch(spark, tmp_path, with_replay):
     inbox = Inbox(tmp_path, "purchases")
     tables = write_tables(
@@ -233,6 +289,7 @@ def test_a_silent_log_is_reported_once_while_it_is_silent(spark, tmp_path, with_
     feed.deliver(action(3, 1, "11:01"))
     with_replay(job, silence, "watch_batch")
     assert silences(spark, tmp_path) == outage
+    assert len(data_files(tmp_path / "outbox")) == 1
 
     feed.deliver(action(4, 1, "12:00"), action(5, 1, "13:30"))
     messages.deliver((2, 1, 2, at("01-01 13:00"), at("01-01 13:00")))
