@@ -61,6 +61,13 @@ def unit_counts(
     return members.join(totals, UNIT, "left").withColumns({name: or_zero(name) for name in counts})
 
 
+def daily_unit_counts(members: DataFrame, events: DataFrame, counts: Mapping[str, Distinct]) -> DataFrame:
+    """The members with their counts on each ``exposure_day`` with events: whole days since their first assignment."""
+    day = F.call_function("div", F.col("ts") - F.col("first_assigned_at"), interval(DAY)).cast("int")
+    dated = _observed(members, events, "first_assigned_at").withColumn("exposure_day", day)
+    return members.join(count_ids(dated, [*UNIT, "exposure_day"], counts), UNIT)
+
+
 def _observed(members: DataFrame, events: DataFrame, since: ColumnOrName) -> DataFrame:
     exposures = members.select(*UNIT, "first_assigned_at", "starts_at", "ends_at")
     return enrich(events, exposures, ["user_id"], "inner").where(within("ts", since, "ends_at"))

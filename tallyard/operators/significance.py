@@ -21,6 +21,8 @@ from tallyard.operators.quantiles import quantiles
 # Pearson's approximation is doubtful for cells with a lower expected count.
 _SPARSE_BELOW = 5
 
+_SIDES = ("control", "arm")
+
 
 def is_control(control: str | Column) -> Column:
     """Whether a row belongs to the control arm."""
@@ -114,6 +116,25 @@ def t_test(
     return with_t_test(sides.where(both_have(2)), equal_var=equal_var)
 
 
+def clustered_t_test(
+    groups: DataFrame, total: str, size: str, control: str | Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """Compare means per member where whole groups were assigned, so that only the groups are independent.
+
+    ``groups`` has one row per group, with its number of members and their whole-numbered total. The errors come from
+    how far each group's total lies from what its arm's mean predicts. Both sides need at least two ``groups_``.
+    """
+    arms = groups.groupBy(*by, "arm").agg(F.sum(total).alias("_total"), F.sum(size).alias("_size"))
+    residual = ratio(exact(total) * F.col("_size") - exact(size) * F.col("_total"), "_size")
+    count, members = F.count("*"), F.sum(size)
+    # Scaled so that, as for independent units, the variance of the mean is this over the number of groups.
+    variance = ratio(F.sum(F.pow(residual, 2)), count - 1) * F.pow(count / members, 2)
+    figures = {"n": count, "members": members, "mean": ratio(F.sum(total), members), "var": variance}
+    sides = against_control(attach(groups, arms, [*by, "arm"]), figures, control, by).where(both_have(2))
+    names = {f"{old}_{side}": f"{new}_{side}" for old, new in (("n", "groups"), ("members", "n")) for side in _SIDES}
+    return with_t_test(sides).withColumnsRenamed(names)
+
+
 def proportion_test(
     units: DataFrame, success: ColumnOrName, control: str | Column, by: Sequence[str] = (), alpha: float = 0.05
 ) -> DataFrame:

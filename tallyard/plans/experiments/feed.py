@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.metrics import IS_LIKE, Distinct
-from tallyard.functions.numbers import or_zero
+from tallyard.functions.metrics import IS_LIKE, LIKES, VIEWS, Distinct
+from tallyard.functions.numbers import or_zero, ratio, relative_change
 from tallyard.functions.time import DAY, interval
 from tallyard.operators import effects
 from tallyard.operators.effects import Metric
@@ -129,6 +129,17 @@ def experiment_segment_effects(
     return adjust_p_values(tests, {"p_adjusted": "bh"}, BY_EXPERIMENT)
 
 
+def experiment_effect_by_exposure_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test viewers' likes per view on each day since their assignment, to reveal an effect that fades with novelty."""
+    study = Study.of_surface(spark, data_dir, "feed")
+    actions = study.log("feed_actions").select("event_id", "user_id", "ts", "action_type")
+    days = effects.daily_unit_counts(study.members, actions, {"views": VIEWS, "likes": LIKES})
+    tests = t_test(days, ratio("likes", "views"), control_arm(), ["experiment", "exposure_day"])
+    figures = ["n_control", "n_arm", "mean_control", "mean_arm", "difference", "std_error"]
+    lift = relative_change("mean_arm", "mean_control").alias("lift")
+    return tests.select("experiment", "arm", "exposure_day", *figures, lift, "p_value")
+
+
 def assumption_checks(spark: SparkSession, data_dir: str, metric: str = "views") -> DataFrame:
     """Check ``views`` or ``likes`` per member for normality and equal variance, before choosing a test."""
     units = Study.of_surface(spark, data_dir, "feed").feed_totals()

@@ -26,6 +26,15 @@ def control_arm() -> Column:
     return F.col("control_arm")
 
 
+def running_period(experiments: DataFrame) -> Period:
+    """From the first start to the last end; empty without experiments."""
+    start, end = experiments.agg(F.min("starts_at"), F.max("ends_at")).first()
+    if start is None:
+        _log.warning("no experiment matches, so the result will be empty")
+        return Period(EPOCH, EPOCH)
+    return Period(start, max(start, end))
+
+
 class Study:
     """Some experiments, their members and what those did. All experiments are analysed in one plan.
 
@@ -49,12 +58,8 @@ class Study:
 
     @cached_property
     def period(self) -> Period:
-        """From the first start to the last end; empty without experiments."""
-        start, end = self.experiments.agg(F.min("starts_at"), F.max("ends_at")).first()
-        if start is None:
-            _log.warning("no experiment matches, so the result will be empty")
-            return Period(EPOCH, EPOCH)
-        return Period(start, max(start, end))
+        """The time in which the experiments ran."""
+        return running_period(self.experiments)
 
     @cached_property
     def enrolments(self) -> DataFrame:

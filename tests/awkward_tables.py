@@ -46,7 +46,7 @@ ADDRESSES = [
 def awkward_tables(seed: int, users: int) -> dict[str, list[tuple]]:
     """Rows for every raw table, about 25 log rows per user."""
     draw = _Draw(seed, users)
-    return {**_product(draw), **_shop(draw), **_catalogue(draw), **_calls(draw), **_trade(draw)}
+    return {**_product(draw), **_shop(draw), **_catalogue(draw), **_calls(draw), **_trade(draw), **_groups(draw)}
 
 
 class _Draw(random.Random):
@@ -227,3 +227,20 @@ def _trade(draw: _Draw) -> dict[str, list[tuple]]:
         "orders": [(number, key(), None, draw.choice(prices), order_date()) for number in range(draw.size * 5)],
         "lineitem": draw.repeated(lines),
     }
+
+
+def _groups(draw: _Draw) -> dict[str, list[tuple]]:
+    experiments = [("stickers", at("01-08"), at("02-26"), "A"), ("threads", at("01-20 13:30"), END, "B")]
+    assignments = [
+        (
+            user,
+            name,
+            draw.one(*[place // 3] * 12, -1),
+            draw.one(*"AAB"[place // 3 % 3] * 15, "C"),
+            draw.one(*[start] * 6, start + DAY, start - TICK, end),
+        )
+        for name, start, end, _ in [*experiments, ("unlisted", START, END, "A")]
+        for place, user in enumerate(draw.users)
+        for _ in range(draw.one(0, 1, 1, 1, 2))
+    ]
+    return {"group_experiments": [*experiments, ("idle", START, END, "A")], "group_assignments": draw.repeated(assignments)}

@@ -10,7 +10,8 @@ import pytest
 from tallyard.operators.enrolment import assign_arms
 from tallyard.plans.experiments.behaviour import font_change_test, payment_funnel_ab_test
 from tallyard.plans.experiments.design import aa_test, ctr_power_curve
-from tallyard.plans.experiments.feed import bootstrap_ctr_interval, feed_ctr_ab_test
+from tallyard.plans.experiments.feed import bootstrap_ctr_interval, experiment_effect_by_exposure_day, feed_ctr_ab_test
+from tallyard.plans.experiments.messenger import messenger_group_test
 from tallyard.plans.experiments.shop import shop_ab_test
 from tallyard.plans.experiments.validity import experiment_audit
 from tests.support import at, keyed, rows_of, run_sql, stated, stored, write_tables
@@ -104,6 +105,25 @@ def test_a_user_enrolled_early_can_be_active_before_the_start(spark, tmp_path):
     assert experiment_audit(spark, folder).select("out_of_period", "inactive").collect() == [(True, False)]
 
 
+@pytest.fixture(scope="module")
+def viewers(sample_dir):
+    """The number of the feed's viewers, and the mean and variance of their likes per view."""
+    return run_sql(
+        """SELECT count(ctr) AS n, avg(ctr) AS mean, var_samp(ctr) AS var FROM (
+             SELECT count_if(action_type = 'like') / nullif(count_if(action_type = 'view'), 0) AS ctr
+             FROM (SELECT DISTINCT * FROM feed_actions WHERE user_id IS NOT NULL) GROUP BY user_id)""",
+        sample_dir,
+    )[0]
+
+
+def test_every_aa_split_is_made_of_all_real_viewers(spark, sample_dir, viewers):
+    for split in aa_test(spark, sample_dir, splits=20).collect():
+        sides = [(split[f"n_{side}"], split[f"mean_{side}"], split[f"var_{side}"]) for side in "ab"]
+        overall = sum(n * average for n, average, _ in sides) / split.units
+        squares = sum((n - 1) * variance + n * (average - overall) ** 2 for n, average, variance in sides)
+        assert {"n": split.units, "mean": overall, "var": squares / (split.units - 1)} == pytest.approx(viewers)
+
+
 def test_aa_test_finds_false_positives_at_the_nominal_rate(spark, sample_dir, tmp_path):
     splits = rows_of(aa_test(spark, sample_dir, target=str(tmp_path)))
     (rate,) = {split["false_positive_rate"] for split in splits}
@@ -114,13 +134,7 @@ def test_aa_test_finds_false_positives_at_the_nominal_rate(spark, sample_dir, tm
     assert histogram[1] == round(rate * 1000)
 
 
-def test_simulated_power_follows_the_normal_approximation(spark, sample_dir):
-    (viewers,) = run_sql(
-        """SELECT count(ctr) AS n, avg(ctr) AS mean, var_samp(ctr) AS var FROM (
-             SELECT count_if(action_type = 'like') / nullif(count_if(action_type = 'view'), 0) AS ctr
-             FROM (SELECT DISTINCT * FROM feed_actions WHERE user_id IS NOT NULL) GROUP BY user_id)""",
-        sample_dir,
-    )
+def test_simulated_power_follows_the_normal_approximation(spark, sample_dir, viewers):
     curve = ctr_power_curve(spark, sample_dir).collect()
     assert len(curve) == 7
     for lift, _, power in curve:
@@ -146,3 +160,49 @@ def test_assignment_follows_the_weights_and_is_independent_between_experiments(s
     assert pairs == pytest.approx({("A", "A"): 2500, ("A", "B"): 2500, ("B", "A"): 7500, ("B", "B"): 7500}, rel=0.06)
     with pytest.raises(ValueError, match="positive weight"):
         assign_arms(users, {"one": [("A", 0)]})
+
+
+def test_any_number_of_experiments_is_assigned(large_spark):
+    plans = {f"trial {number}": [("A", 1), ("B", 1)] for number in range(10_001)}
+    assigned = keyed(assign_arms(large_spark.range(2).toDF("user_id"), plans), "experiment", "user_id")
+    assert len(assigned) == 20_002
+    assert all(row["arm"] == "AB"[row["ticket"] >= 2**31] for row in assigned.values())
+
+
+def test_an_effect_that_fades_shows_by_exposure_day(spark, tmp_path):
+    # Each user's likes on their first and second day, with two views on both. Users 2 and 3 are in arm B.
+    likes = {0: (0, 1), 1: (1, 0), 2: (2, 1), 3: (1, 0)}
+    since = {user: START + timedelta(hours=9 * user) for user in likes}
+    moments = timedelta(hours=23, minutes=59), timedelta(hours=24)
+    actions = [
+        (user, 1, kind, since[user] + moment, END)
+        for user, counts in likes.items()
+        for moment, count in zip(moments, counts, strict=True)
+        for kind in ["view"] * 2 + ["like"] * count
+    ]
+    folder = write_tables(
+        tmp_path,
+        experiments=[("trial", "feed", START, END, "A", [])],
+        assignments=[(user, "trial", "AB"[user // 2], since[user]) for user in likes],
+        feed_actions=[(number, *action) for number, action in enumerate(actions)],
+    )
+    first, second = (row[2:] for row in sorted(experiment_effect_by_exposure_day(spark, folder).collect()))
+    assert first == pytest.approx((0, 2, 2, 0.25, 0.75, 0.5, 0.125**0.5, 2, 1 - 0.5**0.5))
+    assert second == pytest.approx((1, 2, 2, 0.25, 0.25, 0, 0.125**0.5, 0, 1))
+
+
+def test_group_test_takes_its_errors_from_groups_and_reports_who_is_left_out(spark, tmp_path):
+    # Each user's group, arm and number of messages. Group 5 is torn.
+    users = [(1, "A", 1), (1, "A", 3), (2, "A", 0), (2, "A", 0), (3, "B", 5), (4, "B", 3), (5, "A", 9), (5, "B", 9)]
+    strays = [(20, 1, "A", START), (20, 1, "B", START), (21, 1, "A", START), (21, 2, "A", START), (22, 3, "A", END)]
+    enrolled = [(user, group, arm, START) for user, (group, arm, _) in enumerate(users)] + strays
+    folder = write_tables(
+        tmp_path / "in",
+        group_experiments=[("trial", START, END, "A")],
+        group_assignments=[(user, "trial", *rest) for user, *rest in enrolled],
+        message_actions=[(10 * user + n, user, None, LATER, LATER) for user, row in enumerate(users) for n in range(row[2])],
+    )
+    (result,) = messenger_group_test(spark, folder, str(tmp_path)).collect()
+    assert result[2:] == pytest.approx((4, 2, 2, 2, 1, 4, 3, 2**0.5, 3 / 2**0.5, 1 - 3 / 13**0.5))
+    left_out = {row["reason"]: (row["users"], row["groups"]) for row in stored(spark, tmp_path, "left_out")}
+    assert left_out == {"several_arms": (1, 1), "several_groups": (1, 2), "out_of_period": (1, 1), "torn_group": (2, 1)}

@@ -1,20 +1,24 @@
-"""Sessions, funnels, top lists, attribution and contact groups on cases that can be followed by hand."""
+"""Sessions, funnels, replies, payments, attribution and contact groups on cases that can be followed by hand."""
 
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from itertools import pairwise
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
+from tallyard.functions.metrics import Distinct
 from tallyard.operators.funnels import funnel_progress
 from tallyard.operators.graph import connected_components
+from tallyard.operators.matrices import invert
 from tallyard.operators.sessions import sessionize
 from tallyard.plans.marketing.acquisition import channel_removal_attribution
-from tallyard.plans.product.engagement import top_posts_daily
+from tallyard.plans.product.engagement import funnel_step_durations, messenger_reply_times, top_posts_daily
+from tallyard.plans.quality.payments import payment_reconciliation
 from tallyard.session import materialize
-from tests.support import assert_same_rows, at, run_sql, write_tables
+from tests.support import assert_same_rows, at, run_sql, stated, stored, write_tables
 
 MINUTE = timedelta(minutes=1)
 
@@ -24,7 +28,7 @@ def test_busy_and_ordinary_users_get_the_same_sessions(large_spark):
     once = list(enumerate(times))
     rows = [(1, *event) for event in once * 2] + [(2, *event) for event in once * 2000] + [(None, 9, times[0])]
     events = materialize(large_spark.createDataFrame(rows, "user_id bigint, event_id bigint, ts timestamp_ntz"))
-    sessions = sessionize(events, {"actions": F.count("*")}).select("user_id", "session_no", "length_s", "actions")
+    sessions = sessionize(events, {"actions": Distinct("event_id")}).drop("first_ts", "last_ts")
     each = [(1, 1800.0, 3), (2, 0.0, 1), (3, 0.0, 1)]
     assert sorted(sessions.collect()) == [(user, *session) for user in (1, 2) for session in each]
 
@@ -102,6 +106,63 @@ def test_attribution_without_conversions_or_visits(spark, tmp_path, empty_dir):
     assert channel_removal_attribution(spark, empty_dir).collect() == []
 
 
+def test_every_one_of_many_channels_gets_its_credit(spark, tmp_path):
+    visits = [(user, user, at("01-01"), None, str(user)) for user in range(1001)]
+    orders = [(user, user, at("01-02"), Decimal(1)) for user in range(1, 1001, 2)]
+    credits = channel_removal_attribution(spark, write_tables(tmp_path, visits=visits, purchases=orders)).collect()
+    assert {int(row.channel): row.credited_buyers for row in credits} == pytest.approx({n: n % 2 for n in range(1001)})
+
+
+def test_inverse_by_tiles_equals_the_dense_one(large_spark):
+    draw = np.random.default_rng(0)
+    matrix = 9 * np.eye(8) - draw.random((8, 8)) * (draw.random((8, 8)) < 0.3)
+    entries = [(int(row), int(col), float(value)) for (row, col), value in np.ndenumerate(matrix) if value]
+    found = np.zeros((8, 8))
+    for row, col, value in invert(large_spark.createDataFrame(entries, ["row", "col", "value"]), 8, tile=3).collect():
+        found[row, col] = value
+    assert found == pytest.approx(np.linalg.inv(matrix))
+
+
+def test_step_durations_by_hand(spark, tmp_path):
+    minutes = {1: (0, 1, 11), 2: (5, 8, 8), 3: (0, 9, 1440), 4: (0,)}
+    events = [
+        (10 * user + step, user, ("main_screen", "product_page", "cart")[step], at("01-01") + minute * MINUTE)
+        for user, times in minutes.items()
+        for step, minute in enumerate(times)
+    ]
+    assert sorted(funnel_step_durations(spark, write_tables(tmp_path, shop_events=events)).collect()) == [
+        (2, "main_screen", "product_page", 3, 120, 180, 360),
+        (3, "product_page", "cart", 1, 600, 600, 600),
+        (4, "cart", "payment", 0, None, None, None),
+    ]
+
+
+def test_turns_are_dated_by_their_end_and_answered_within_a_day(spark, tmp_path):
+    sent = [(1, 2, "01-01"), (1, 2, "01-02"), (2, 1, "01-02"), (1, 2, "01-03"), (2, 1, "01-04 00:00:01"), (2, 2, "01-05")]
+    messages = [(number, sender, receiver, at(ts), at(ts)) for number, (sender, receiver, ts) in enumerate(sent)]
+    days = sorted(messenger_reply_times(spark, write_tables(tmp_path, message_actions=messages * 2)).collect())
+    assert [(row.event_date.day, *row[1:]) for row in days] == [
+        (2, 2, 3, 2, 1, 43_200, 77_760),
+        (3, 1, 1, 0, 0, None, None),
+        (4, 1, 1, 0, 0, None, None),
+    ]
+
+
+def test_only_mutually_nearest_orders_and_payments_pair(large_spark, tmp_path):
+    draw = random.Random(4)
+
+    def someone_sometime():
+        return draw.choice([1, 1, 1, 2, None]), at("01-01 22:00") + timedelta(seconds=20 * draw.randrange(700))
+
+    orders = [(number, *someone_sometime(), Decimal(2)) for number in range(400)]
+    payments = [(number, user, "payment", ts) for number in range(400) for user, ts in [someone_sometime()]]
+    folder = write_tables(tmp_path / "in", purchases=orders + orders[:9], shop_events=payments + payments[:9])
+    expected = stated("payment_reconciliation", folder)
+    assert_same_rows(payment_reconciliation(large_spark, folder, target=str(tmp_path)), expected)
+    report = stored(large_spark, tmp_path, "daily_status")
+    assert [len(report), *(sum(row[name] for row in report) for name in ("rows", "revenue"))] == [6, len(expected), 800]
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = random.Random(5).sample(range(400), 400)
     groups = [chain, list(range(1000, 1200)), [-7, 2**62], [500, 501]]
