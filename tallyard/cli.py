@@ -32,11 +32,11 @@ class _KeyValues(argparse.Action):
         setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, derived from the job's signature and docstring."""
     parser = argparse.ArgumentParser(prog="tallyard", description="Product analytics and experimentation on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -52,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. Cluster settings come from ``spark-submit``."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the given jobs, by default the library's own. Cluster settings come from ``spark-submit``."""
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()

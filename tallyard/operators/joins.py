@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.session import fits_broadcast, materialize, shuffle_partitions
+from tallyard.session import estimated_bytes, fits_broadcast, materialize, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. The sample steers the layout, never the result.
 _SAMPLED_SHARE = 0.01
@@ -15,8 +15,9 @@ _FEWEST_HOT_ROWS = 500
 # A salted join has at least this many tasks, so that a hot key is split even where shuffles have few partitions.
 _FEWEST_SALTED_TASKS = 20
 
+# The hot keys of recent tables, by their plan, their size and the number of shuffle partitions.
 _REMEMBERED_TABLES = 64
-_remembered: dict[tuple[int, int], dict[int, float]] = {}
+_remembered: dict[tuple[int, int, int], dict[int, float]] = {}
 
 
 def join_null_safe(
@@ -39,14 +40,14 @@ def hot_keys(facts: DataFrame, on: Sequence[str], weight: str | None = None) ->
     """The keys that would fill a quarter of a partition, as their hash and their share of the rows.
 
     There are at most four per shuffle partition. Finding them takes one pass over the key columns, whose outcome is
-    remembered for further joins of the same table. In a table of counts, ``weight`` names the rows that each stands for.
+    remembered for further joins of the same table. For a table of counts per key, ``weight`` names their column.
     """
     key, partitions = F.xxhash64(*on).alias("key"), shuffle_partitions(facts.sparkSession)
     if weight:
         counts = facts.select(key, F.col(weight).alias("count"))
     else:
         counts = facts.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
-    table = counts.semanticHash(), partitions
+    table = counts.semanticHash(), estimated_bytes(facts), partitions
     found = _remembered.get(table)
     if found is None:
         repeated = counts.where(F.col("count") >= _FEWEST_HOT_ROWS * (1 if weight else _SAMPLED_SHARE))

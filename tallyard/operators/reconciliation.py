@@ -33,9 +33,8 @@ def reconcile(orders: DataFrame, payments: DataFrame, time_limit: timedelta) ->
         orders.withColumnRenamed("ts", "order_ts").join(pairs, "order_id", "left"),
         payments.withColumnRenamed("ts", "payment_ts").join(pairs, "event_id", "anti"),
     ]
-    return union_all(sides).select(
-        "order_id", "event_id", status.otherwise("paired").alias("status"), "user_id", "order_ts", "payment_ts", "revenue"
-    )
+    judged = union_all(sides).withColumn("status", status.otherwise("paired"))
+    return judged.select("order_id", "event_id", "status", "user_id", "order_ts", "payment_ts", "revenue")
 
 
 def _mutually_nearest(moments: DataFrame, limit: int) -> DataFrame:

@@ -15,7 +15,7 @@ _PAIR = ["low_id", "high_id"]
 
 
 def conversation_turns(messages: DataFrame) -> DataFrame:
-    """One row per run of ``messages`` from one of two users, with its ``last_ts`` and the next run's start, ``reply_ts``.
+    """One row per run of ``messages`` from one of two users, with its ``last_ts`` and the next run's ``reply_ts``.
 
     Messages need two different users, count once and are ordered by time and then id. A very long conversation is
     spread over several tasks.
@@ -32,8 +32,8 @@ def conversation_turns(messages: DataFrame) -> DataFrame:
     )
     # A turn is named by the place of its first message, so its length gives the name of the next.
     replies = turns.select(*_PAIR, F.col("turn").alias("next_turn"), F.col("first_ts").alias("reply_ts"))
-    joined = turns.withColumn("next_turn", F.col("turn") + F.col("messages")).join(replies, [*_PAIR, "next_turn"], "left")
-    return joined.select(*_PAIR, "messages", "last_ts", "reply_ts")
+    linked = turns.withColumn("next_turn", F.col("turn") + F.col("messages"))
+    return linked.join(replies, [*_PAIR, "next_turn"], "left").select(*_PAIR, "messages", "last_ts", "reply_ts")
 
 
 def reply_summary(turns: DataFrame, patience: timedelta) -> DataFrame:

@@ -243,4 +243,5 @@ def _groups(draw: _Draw) -> dict[str, list[tuple]]:
         for place, user in enumerate(draw.users)
         for _ in range(draw.one(0, 1, 1, 1, 2))
     ]
-    return {"group_experiments": [*experiments, ("idle", START, END, "A")], "group_assignments": draw.repeated(assignments)}
+    experiments.append(("idle", START, END, "A"))
+    return {"group_experiments": experiments, "group_assignments": draw.repeated(assignments)}

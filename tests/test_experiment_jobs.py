@@ -196,11 +196,12 @@ def test_group_test_takes_its_errors_from_groups_and_reports_who_is_left_out(spa
     users = [(1, "A", 1), (1, "A", 3), (2, "A", 0), (2, "A", 0), (3, "B", 5), (4, "B", 3), (5, "A", 9), (5, "B", 9)]
     strays = [(20, 1, "A", START), (20, 1, "B", START), (21, 1, "A", START), (21, 2, "A", START), (22, 3, "A", END)]
     enrolled = [(user, group, arm, START) for user, (group, arm, _) in enumerate(users)] + strays
+    messages = [(10 * user + n, user, None, LATER, LATER) for user, (*_, sent) in enumerate(users) for n in range(sent)]
     folder = write_tables(
         tmp_path / "in",
         group_experiments=[("trial", START, END, "A")],
         group_assignments=[(user, "trial", *rest) for user, *rest in enrolled],
-        message_actions=[(10 * user + n, user, None, LATER, LATER) for user, row in enumerate(users) for n in range(row[2])],
+        message_actions=messages,
     )
     (result,) = messenger_group_test(spark, folder, str(tmp_path)).collect()
     assert result[2:] == pytest.approx((4, 2, 2, 2, 1, 4, 3, 2**0.5, 3 / 2**0.5, 1 - 3 / 13**0.5))

@@ -138,7 +138,8 @@ def test_step_durations_by_hand(spark, tmp_path):
 
 
 def test_turns_are_dated_by_their_end_and_answered_within_a_day(spark, tmp_path):
-    sent = [(1, 2, "01-01"), (1, 2, "01-02"), (2, 1, "01-02"), (1, 2, "01-03"), (2, 1, "01-04 00:00:01"), (2, 2, "01-05")]
+    sent = [(1, 2, "01-01"), (1, 2, "01-02"), (2, 1, "01-02"), (1, 2, "01-03")]
+    sent += [(2, 1, "01-04 00:00:01"), (2, 2, "01-05")]
     messages = [(number, sender, receiver, at(ts), at(ts)) for number, (sender, receiver, ts) in enumerate(sent)]
     days = sorted(messenger_reply_times(spark, write_tables(tmp_path, message_actions=messages * 2)).collect())
     assert [(row.event_date.day, *row[1:]) for row in days] == [

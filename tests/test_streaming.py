@@ -143,7 +143,8 @@ def test_a_view_is_published_once_when_no_like_can_reach_it(spark, tmp_path, wit
         return likes.stream_liked_views(spark, inbox.path, str(tmp_path))
 
     def published():
-        return sorted(read_if_present(spark, str(tmp_path / "views"), "event_id bigint, liked_at timestamp_ntz").collect())
+        views = read_if_present(spark, str(tmp_path / "views"), "event_id bigint, liked_at timestamp_ntz")
+        return sorted(views.collect())
 
     late_view, too_early = action(2, 1, "10:00", "11:00"), action(3, 1, "09:59:59", "10:30")
     inbox.deliver(action(1, 1, "10:10", kind="like"), too_early, late_view)
