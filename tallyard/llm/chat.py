@@ -123,5 +123,5 @@ def _targets(turns: Column, keep_unanswered: bool) -> Column:
         is_wanted = turn["is_reply"] | ((i + 1 == F.size(ends)) & keep_unanswered)
         return F.when(is_wanted, record(n_turns=i + 1, loss_start=loss_start, loss_end=loss_end))
 
-    lengths = F.transform(turns, lambda turn: F.length(turn["text"]))
-    return let(running_totals(lengths), lambda ends: F.array_compact(F.transform(turns, lambda t, i: target(t, i, ends))))
+    turn_ends = running_totals(F.transform(turns, lambda turn: F.length(turn["text"])))
+    return F.array_compact(let(turn_ends, lambda ends: F.transform(turns, lambda turn, i: target(turn, i, ends))))

@@ -22,7 +22,9 @@ _UNTIDY_SPACE = r"\s(?:\s+|(?<! ))"
 _ROWS_PER_COUNTER = 64
 
 
-def exact_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", counters: int = COUNTERS) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", counters: int = COUNTERS
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the hex ``text_sha256``.
 
     Repeated rows each count in ``group_size`` and get the same verdict. Other input columns are ignored, and an

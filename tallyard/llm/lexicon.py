@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import record, rows
+from tallyard.functions.columns import record
 from tallyard.llm.batches import WordMemo, text_slices
 from tallyard.session import materialize, ship_with_tasks
 
@@ -98,11 +98,11 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
 
     listed = terms.where(F.exists("uses", lambda uses: reaches(uses, *_LIKELY)))
     strongest = listed.orderBy(evidence(overall).desc(), "term").limit(max_terms)
-    levels = {"likely": _LIKELY, "sure": _SURE}
-    marks = {name: F.array(*[reaches(F.col("uses")[i], *level) for i in range(folds + 1)]) for name, level in levels.items()}
-    found = strongest.select("term", rows(record(**marks))).collect()
+    likely = F.transform("uses", lambda uses: reaches(uses, *_LIKELY)).alias("likely")
+    sure = F.transform("uses", lambda uses: reaches(uses, *_SURE)).alias("sure")
+    found = strongest.select("term", likely, sure).collect()
     return [
-        Lexicon(**{name: frozenset(row.term for row in found if row[name][fold]) for name in levels})
+        Lexicon(*[frozenset(row.term for row in found if row[level][fold]) for level in Lexicon._fields])
         for fold in range(folds + 1)
     ]
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import record
+from tallyard.functions.columns import named, record
 from tallyard.llm.batches import TextFunction, map_texts, utf8
 from tallyard.llm.expressions import or_empty
 from tallyard.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
@@ -29,7 +29,10 @@ ship_with_tasks(__name__)
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser))?$"
 
 # Words that mark a line as part of a notice.
-_CUES = "(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain|free software|creative commons"
+_CUES = (
+    "(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant"
+    "|public domain|free software|creative commons"
+)
 
 # A notice runs on across this many lines without a cue.
 _NOTICE_GAP = 4
@@ -59,7 +62,7 @@ class TemplateIndex:
     def vector(self, text: str) -> dict[str, float]:
         """A text's unit vector. Terms of no template, mostly holders' names, weigh half as much as the rarest."""
         counts = Counter(terms_of(text))
-        weights = {term: (1 + math.log(count)) * self._idf.get(term, self._unseen_idf) for term, count in counts.items()}
+        weights = {term: (1 + math.log(n)) * self._idf.get(term, self._unseen_idf) for term, n in counts.items()}
         norm = math.hypot(*weights.values())
         return {term: weight / norm for term, weight in weights.items()}
 
@@ -94,12 +97,13 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = 0.6,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``repository``, ``path``, ``license``, ``similarity``, ``basis``, ``stated_in``.
+    """One row per input row: its ``doc_id``, ``repository`` and ``path``, and its ``license`` with the evidence.
 
-    The ``basis`` is ``notice`` if the file's own text states a licence anywhere, ``license_file`` for such a file itself,
-    ``inherited`` from the nearest directory at or above it that has a licence file, or ``none``. ``stated_in`` is the
-    path of the file that decided. A licence file that matches no template gives a null ``license`` and still hides
-    those above it. Of several in one directory, the most similar decides, and then the first by path.
+    The ``basis`` is ``notice`` if the file's own text states a licence anywhere, ``license_file`` for such a file
+    itself, ``inherited`` from the nearest directory at or above it that has a licence file, or ``none``. ``stated_in``
+    is the path of the file that decided, and ``similarity`` its cosine. A licence file that matches no template gives
+    a null ``license`` and still hides those above it. Of several in one directory, the most similar decides, and then
+    the first by path.
 
     Paths are split at ``/``; a null path lies in the root, and null is one repository. A null text is empty. Null ids
     and repeated rows pass through, other columns are ignored, and an empty table gives an empty result. Texts are
@@ -117,10 +121,11 @@ def scan_licenses(
 
         return compute
 
-    named = files.select(F.col(key).alias("doc_id"), F.col(repository).alias("repository"), F.col(path).alias("path"), utf8(text))
+    texts = files.select(*named({"doc_id": key, "repository": repository, "path": path}), utf8(text))
     steps = F.array_remove(F.split(or_empty("path"), "/"), "")
     directory = record(repository="repository", steps=F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))))
-    matched = materialize(map_texts(named, prepare, "license string, similarity double").withColumn("directory", directory))
+    identified = map_texts(texts, prepare, "license string, similarity double")
+    matched = materialize(identified.withColumn("directory", directory))
 
     own = F.struct("license", "similarity", F.col("path").alias("stated_in"))
     basis = (
@@ -130,8 +135,10 @@ def scan_licenses(
         .otherwise("none")
     )
     judged = enrich(matched, _inherited(matched, own), ["directory"]).withColumn("basis", basis)
-    judged = judged.withColumn("found", F.when(F.col("basis").isin("license_file", "notice"), own).otherwise(F.col("inherited")))
-    return judged.select("doc_id", "repository", "path", "found.license", "found.similarity", "basis", "found.stated_in")
+    found = F.when(F.col("basis") == "inherited", F.col("inherited")).when(F.col("basis") != "none", own)
+    return judged.withColumn("found", found).select(
+        "doc_id", "repository", "path", "found.license", "found.similarity", "basis", "found.stated_in"
+    )
 
 
 def terms_of(text: str) -> list[str]:
@@ -141,7 +148,7 @@ def terms_of(text: str) -> list[str]:
 
 
 def passages(text: str) -> Iterator[str]:
-    """The parts of a text that may state a licence: each run of notice lines whole, and by paragraph, line and sentence."""
+    """What may state a licence in a text: each run of notice lines whole, and by paragraph, line and sentence."""
     lines = text.splitlines()
     cued = [place for place, line in enumerate(lines) if _CUE.search(line)]
     for run in np.split(cued, np.flatnonzero(np.diff(cued) > _NOTICE_GAP + 1) + 1) if cued else ():

@@ -108,7 +108,8 @@ class _Borders:
             self._probe(sorted(doubtful))
             capacity = bisect_left(range(self._total + 1), True, key=is_feasible)
             cuts = self._greedy_cuts(capacity, shards)
-            doubtful = {self._stretch_at(end - 1) for start, end in pairwise(cuts) if not self._holds(start, end, capacity)}
+            unproven = [end for start, end in pairwise(cuts) if not self._holds(start, end, capacity)]
+            doubtful = {self._stretch_at(end - 1) for end in unproven}
         return cuts[:-1]
 
     def _greedy_cuts(self, capacity: int, shards: int) -> list[int]:

@@ -37,6 +37,7 @@ FEATURES = (
 
 _FOLDS = 5
 _NEAR_WORDS = 3
+_TREE_SETTINGS = {"maxDepth": 3, "maxBins": 128, "stepSize": 0.2, "minInstancesPerNode": 3, "seed": 0}
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def fit_toxicity(
     A fifth of their texts is kept from the trees for the calibration. Labels that are null or have no id are ignored.
     Equal texts count once, and as toxic if any of their labels is 1. The lexicon has at most ``max_terms`` terms.
     """
-    known = labels.select(F.col(key).alias("doc_id"), (F.col(label).cast("int") == 1).cast("int").alias("label")).dropna()
+    known = labels.select(key, (F.col(label).cast("int") == 1).cast("int")).toDF("doc_id", "label").dropna()
     chosen = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     labelled = docs.select(F.col(key).alias("doc_id"), utf8(text)).join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
@@ -92,8 +93,8 @@ def fit_toxicity(
     folds = [_with_features(examples.where(F.col("fold") == fold), each) for fold, each in enumerate(unseen_by_fold)]
     # The sample is bounded and boosting makes many passes over it, so it is kept in few partitions.
     described = materialize(reduce(DataFrame.union, folds).repartition(2).sortWithinPartitions("features"))
-    booster = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=3, stepSize=0.2, minInstancesPerNode=3, seed=0)
-    boosted = booster.setMaxBins(128).fit(described.where(is_for_trees).withColumn("vector", array_to_vector("features")))
+    booster = GBTClassifier(featuresCol="vector", maxIter=trees, **_TREE_SETTINGS)
+    boosted = booster.fit(described.where(is_for_trees).withColumn("vector", array_to_vector("features")))
 
     # Two rows at the ends of the scale keep the curve whole when the calibration rows lack a class.
     ends = docs.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("raw"), F.col("id"))

@@ -41,7 +41,7 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, counters):
     assert_same_rows(exact_duplicates(docs, **options), brute_force(rows))
     kept = drop_exact_duplicates(docs, **options)
     assert kept.columns == docs.columns
-    assert Counter((row.id, row.body) for row in kept.collect()) == Counter([(1, "x"), (None, "y"), (1, "z"), (3, None)])
+    assert Counter(row[:2] for row in kept.collect()) == Counter([(1, "x"), (None, "y"), (1, "z"), (3, None)])
 
 
 def test_dropping_keeps_the_first_of_each_group_unchanged(large_spark):

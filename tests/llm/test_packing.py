@@ -72,7 +72,8 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
 
 def test_null_ids_repeated_rows_and_clashing_columns_reach_the_padded_sequence(spark):
     docs = frame(spark, [(None, "a"), (1, "b c"), (1, "b c"), (2, None)], "doc_id bigint, text string", partitions=1)
-    (sequence,) = assemble_sequences(packed_pieces(with_clashes(docs, "tokens", "stream", "offset")), pad_id=7).collect()
+    pieces = packed_pieces(with_clashes(docs, "tokens", "stream", "offset"))
+    (sequence,) = assemble_sequences(pieces, pad_id=7).collect()
     ids = expected_ids({None: "a", 1: "b c", 2: None})
     assert (sequence.doc_ids, sequence.lengths) == ([None, 1, 1, 2], [2, 3, 3, 1])
     assert np.frombuffer(sequence.tokens, "<u4").tolist() == ids[None] + 2 * ids[1] + ids[2] + [7] * 2039

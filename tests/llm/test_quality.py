@@ -50,7 +50,8 @@ def checked_verdicts(spark, data_dir: str) -> dict:
 
 def test_measures_match_plain_counts_on_odd_texts(spark, tmp_path):
     draw = random.Random(5)
-    texts = [*ODD_TEXTS, *JUNK.values(), "a " * 8, "a " * 9, "x\r\nx\n \n \nx\n", prose(6, 150_000) + " " + prose(6, 40)]
+    texts = [*ODD_TEXTS, *JUNK.values(), "a " * 8, "a " * 9, "x\r\nx\n \n \nx\n"]
+    texts += [f"{prose(6, 150_000)} {prose(6, 40)}"]
     texts += ["".join(draw.choices(["a ", "😀 ", "a\n"], k=draw.randrange(80))) for _ in range(200)]
     checked_verdicts(spark, write_documents(spark, tmp_path, texts))
 
@@ -76,8 +77,8 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
         Rule("cheap", lambda m: m["n_words"] > 30_000),
     ]
     docs = documents(spark, [(prose(i, 20_000) + " ") * (1 + i % 2) for i in range(40)], partitions=1)
-    estimates = estimate_rules(docs, rules)
-    assert [(each.rule.name, each.rejected_share) for each in estimates] == [("cheap", 0.5), ("costly", 0.5), ("idle", 0)]
+    order = [(each.rule.name, each.rejected_share) for each in estimate_rules(docs, rules)]
+    assert order == [("cheap", 0.5), ("costly", 0.5), ("idle", 0)]
 
 
 @pytest.mark.parametrize("apply", [judge_quality, drop_low_quality])

@@ -41,7 +41,8 @@ def assert_base_spans(spark, data_dir: str) -> None:
 
 def test_spans_match_a_plain_scan_on_odd_texts(large_spark, tmp_path):
     draw = random.Random(3)
-    parts = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ": ", '"', "AKIA", "A1B2C3D", "0123abcd", "😀", " "]
+    parts = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ": ", '"']
+    parts += ["AKIA", "A1B2C3D", "0123abcd", "😀", " "]
     texts = [*ODD_TEXTS, *["".join(draw.choices(parts, k=60)) for _ in range(300)]]
     texts += ["token=token=abc", "token=secret: 0123456789ab", "0123456789abcdef", "AKIA" + "A" * 13, "AKIA" + "A" * 14]
     texts += [prose(0, 200_000) + " secret=abcdefghijkl", "é ".join(f"{i:016x}" for i in range(20_000))]
@@ -58,7 +59,8 @@ def files(large_spark):
     rows += [(100 + i, "token=oneCompanysOwnKey", f"repo{i}", "org0") for i in range(40)]
     rows += [(200 + i, "token=ofUnknownOrigins", f"repo{i}", None) for i in range(12)]
     rows += [(300, "token=repeatedInOneFile", None, "org1")] * 12
-    rows += [(400, "password: changeme-please", "repo0", "org2"), (None, None, None, None), (401, "token=short", "", "")]
+    rows += [(400, "password: changeme-please", "repo0", "org2")]
+    rows += [(None, None, None, None), (401, "token=short", "", "")]
     return with_clashes(frame(large_spark, rows, FILES), "owner", "found", "suspect", "kind", "secrets", "roles")
 
 
@@ -91,7 +93,7 @@ def test_service_credentials_are_found_and_overlaps_share_a_mark(spark):
         "bearer": ("Bearer " + "Zq7" * 8, "Bearer [SECRET]"),
         "url": ("db://admin:Zq7Zq7Zq@host.invalid", "db://admin:[SECRET]@host.invalid"),
         "private_key": ("PRIVATE KEY-----\n" + "Zq7Zq7Zq7\n" * 9 + "-----END", "PRIVATE KEY-----\n[SECRET]-----END"),
-        "hex": ("é token='Z0123456789abcdefZ' é 0123456789abcdefAKIA" + "Z7" * 8 + "!", "é token='[SECRET]' é [SECRET]!"),
+        "hex": (f"é token='Z{'0a' * 8}Z' é {'0a' * 8}AKIA{'Z7' * 8}!", "é token='[SECRET]' é [SECRET]!"),
     }
     docs = frame(spark, [(0, text, kind, "org") for kind, (text, _) in cases.items()], FILES)
     assert all(row.repo in {each.kind for each in row.secrets} for row in scan_secrets(docs, **ORIGIN).collect())

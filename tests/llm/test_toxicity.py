@@ -7,6 +7,7 @@ import pytest
 
 from tallyard.llm.lexicon import Lexicon
 from tallyard.llm.queries import document_toxicity
+from tallyard.llm.tables import SCHEMAS
 from tallyard.llm.toxicity import FEATURES, fit_toxicity, text_features, word_traits
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows, with_clashes, write_documents
 from tests.support import keyed
@@ -60,7 +61,8 @@ def test_only_the_text_decides(large_spark, model):
 def test_without_both_classes_all_texts_score_alike(spark):
     docs = documents(spark, [prose(i, 30) for i in range(10)])
     for labels, expected in (([], 0.0), ([(1, 0), (2, 0)], 0.0), ([(1, 1), (2, 1)], 1.0)):
-        assert {row.score for row in fit_toxicity(docs, frame(spark, labels, LABELS)).score(docs).collect()} == {expected}
+        scored = fit_toxicity(docs, frame(spark, labels, LABELS)).score(docs)
+        assert {row.score for row in scored.collect()} == {expected}
 
 
 def test_empty_table(large_spark, model):
@@ -69,9 +71,9 @@ def test_empty_table(large_spark, model):
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     is_held_out = [zlib.crc32(str(i).encode()) % 5 == 0 for i in range(100)]
-    data_dir = write_documents(spark, tmp_path, [abusive(i) if out else prose(i, 100) for i, out in enumerate(is_held_out)])
-    labels = frame(spark, [(i, 1, int(out)) for i, out in enumerate(is_held_out)], "doc_id bigint, quality int, toxic int")
-    labels.write.parquet(f"{data_dir}/labels.parquet")
+    texts = [abusive(i) if out else prose(i, 100) for i, out in enumerate(is_held_out)]
+    data_dir, labels = write_documents(spark, tmp_path, texts), [(i, 1, int(out)) for i, out in enumerate(is_held_out)]
+    frame(spark, labels, SCHEMAS["labels"]).write.parquet(f"{data_dir}/labels.parquet")
     found = sorted(document_toxicity(spark, data_dir).collect())
     assert [(row.held_out, row.score) for row in found] == [(out, 0.0) for out in is_held_out]
 
