@@ -1,14 +1,17 @@
 """Near-duplicate detection: similarity sketches, banding, exact verification and connected components.
 
-Equal texts become one node. Nodes that agree in a band of their sketches share a bucket, and each bucket is settled
-without listing its pairs:
-
-1. Every node is compared with the lowest node in any of its buckets. That settles near copies, however many.
-2. Buckets whose members now lie in one component are done. Nodes leave the rest if too few of their shingles
-   occur in any other component for a link to be possible, as with pages that only share a template.
-3. What remains is compared with ever more pivots, across components only, until every bucket is done.
-
-So every two members of a bucket end up connected, compared or provably too different. Nothing is capped.
+Equal texts become one node. Nodes that agree in a band of their sketches share a bucket, and the buckets are settled
+without listing their pairs:
+
+1. Every node is compared with the lowest node in any of its buckets. A bucket is done once its members lie in one
+   component, which for most groups of near copies they now do.
+2. The other buckets hold texts that are alike but perhaps not enough, such as pages of one template. Two of their
+   nodes can only be linked if they have one of their rarest shingles in common (Xiao et al., "Efficient Similarity
+   Joins for Near Duplicate Detection", 2008), so these nodes are put into new buckets by those shingles.
+3. Members of a new bucket are compared with its most typical one and with ever more pivots, across components only,
+   until every bucket is done.
+
+So every two nodes that agree in a band end up connected, compared or provably too different. Nothing is capped.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +20,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import list_array, map_texts, utf8
@@ -27,7 +30,7 @@ from tallyard.operators.graph import connected_components
 from tallyard.operators.joins import enrich, join_null_safe
 from tallyard.session import materialize
 
-_PIVOT_GROWTH = 32
+_FIRST_PIVOTS, _PIVOT_GROWTH = 4, 256
 
 # The bitmap that screens documents by id has this many 64-bit words, whatever the size of the corpus.
 _SCREEN_WORDS = 1 << 20
@@ -112,20 +115,18 @@ def _components(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     stars = lowest.withColumns({"a": F.col("pivot"), "b": F.col("node")})
     labels = _merged(texts.select("node", F.col("node").alias("component")), _links(stars, texts, similarity))
 
-    waiting = _unsettled(members.drop("pivot"), labels)
-    if waiting.isEmpty():
+    waiting = _unsettled(members.drop("pivot").withColumn("unlike", F.lit(0)), labels)
+    if waiting is None:
         return labels
-    texts = materialize(texts.join(waiting, "node", "semi"))
-    waiting = _unsettled(waiting.join(_linkable(texts.join(labels, "node"), similarity), "node"), labels)
-
-    pivots = _PIVOT_GROWTH
-    while not waiting.isEmpty():
+    texts = materialize(texts.join(waiting.select("node", "component").distinct(), "node"))
+    members, pivots = _rare_shingles(texts, similarity), _FIRST_PIVOTS
+    while (waiting := _unsettled(members, labels)) is not None:
         # Pairs with a bucket's largest component are all covered once everyone else has been a pivot.
         is_drawn = F.pmod(F.xxhash64("node", F.lit(pivots)), 1 << 32) / (1 << 32) * F.col("others") < pivots
-        drawn = waiting.withColumn("is_pivot", is_drawn & (F.col("component") != F.col("largest")))
-        labels = _merged(labels, _links(_pivot_pairs(drawn, similarity), texts, similarity))
-        waiting = _unsettled(drawn.where("NOT is_pivot").drop("is_pivot"), labels)
-        pivots *= _PIVOT_GROWTH
+        is_pivot = (F.col("node") == F.col("typical")) | (is_drawn & (F.col("component") != F.col("largest")))
+        drawn = materialize(waiting.select(*members.columns, "component", is_pivot.alias("is_pivot")))
+        labels = _merged(labels, _links(_pivot_pairs(drawn, similarity), texts.drop("component"), similarity))
+        members, pivots = drawn.where("NOT is_pivot").select(*members.columns), pivots * _PIVOT_GROWTH
     return labels
 
 
@@ -181,35 +182,58 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(renamed.select("node", F.coalesce("merged", "component").alias("component")))
 
 
-def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the ``largest`` and the number of ``others`` in theirs."""
-    labelled = materialize(members.drop("component", "largest", "others").join(labels, "node"))
-    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    others = (F.sum("count") - F.max("count")).alias("others")
-    mixed = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(largest, others).where("others > 0")
-    return materialize(enrich(labelled, materialize(mixed), ["bucket"], "inner"))
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame | None:
+    """The members of buckets with several components, or None if there are none.
+
+    Each has its ``component``, and its bucket's ``largest`` component, number of ``others`` and ``typical`` node.
+    """
+    labelled = materialize(members.join(labels, "node"))
+    parts = labelled.groupBy("bucket", "component").agg(
+        F.count("*").alias("count"), F.min(F.struct("unlike", "node")).alias("typical")
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        (F.sum("count") - F.max("count")).alias("others"),
+        F.min("typical")["node"].alias("typical"),
+    )
+    mixed = materialize(buckets.where("others > 0"))
+    return None if mixed.isEmpty() else enrich(labelled, mixed, ["bucket"], "inner")
+
 
+def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node under every shingle (``bucket``) that can be the rarest it has in common with a node it is linked to.
 
-def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that may yet be linked to another component: enough of their ``size`` shingles are ``shared`` with one."""
+    In that case, ``unlike`` of its ``size`` shingles are not in the other: those that no other component has, and
+    those that are rarer still.
+    """
     width = similarity.shingle_words
 
     def compute(some: Sequence[bytes]) -> list[pa.Array]:
         return [list_array([shingle_hashes(text, width).view(np.int64) for text in some])]
 
-    sets = materialize(map_texts(texts, lambda: compute, "shingles array<bigint>").withColumn("size", F.size("shingles")))
-    held = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_shared"))
-    shared = enrich(held, materialize(spread.where("is_shared").select("shingle")), ["shingle"], "semi")
-    counted = shared.groupBy("node", "size").agg(F.count("*").alias("shared"))
-    return counted.where(100 * F.col("shared") >= similarity.percent * F.col("size").cast("bigint"))
+    sets = materialize(map_texts(texts, lambda: compute, "shingles array<bigint>"))
+    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
+    held = sized.select("node", "component", "size", F.explode("shingles").alias("bucket"))
+    spread = held.groupBy("bucket").agg(
+        F.when(F.min("component") != F.max("component"), F.count("*")).alias("holders"), F.min("size").alias("smallest")
+    )
+    shared = enrich(held, materialize(spread.dropna()), ["bucket"], "inner")
+    from_here = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("bucket")))
+    ranked = shared.withColumn("unlike", F.col("size") - from_here)
+    most_common = F.col("size") - F.col("unlike")
+    may_link = _is_enough(most_common, F.col("size"), F.greatest("smallest", most_common), similarity)
+    return ranked.where(may_link).select("bucket", "node", "size", "unlike")
 
 
 def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each pivot with the members of its bucket in other components, unless their counts alone rule a link out."""
-    pivots = members.where("is_pivot").select("bucket", F.struct("node", "component", "size", "shared").alias("p"))
-    most_common = F.least("shared", "p.shared")
-    is_possible = 100 * most_common >= similarity.percent * (F.col("size") + F.col("p.size") - most_common)
+    pivots = members.where("is_pivot").select("bucket", F.struct("node", "component", "size", "unlike").alias("p"))
+    most_common = F.least(F.col("size") - F.col("unlike"), F.col("p.size") - F.col("p.unlike"))
+    may_link = _is_enough(most_common, F.col("size"), F.col("p.size"), similarity)
     is_new = (F.col("component") != F.col("p.component")) & (~F.col("is_pivot") | (F.col("p.node") < F.col("node")))
-    pairs = enrich(members, pivots, ["bucket"], "inner").where(is_new & is_possible)
+    pairs = enrich(members, pivots, ["bucket"], "inner").where(is_new & may_link)
     return pairs.select("p.node", "node", "p.component", "component").toDF("pivot", "node", "a", "b").distinct()
+
+
+def _is_enough(common: Column, size: Column, other_size: Column, similarity: Similarity) -> Column:
+    return 100 * common >= similarity.percent * (size + other_size - common)

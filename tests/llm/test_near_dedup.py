@@ -85,6 +85,16 @@ def test_huge_groups_and_shared_templates_cost_few_comparisons(spark, comparison
     assert sum(comparisons) < 3 * 4500
 
 
+def test_a_family_on_both_sides_of_the_threshold_is_exact_and_far_from_quadratic(spark, comparisons):
+    draw, original, texts = random.Random(9), prose(9, 150).split(), []
+    for _ in range(1000):
+        rate = draw.uniform(0, 0.12)
+        texts.append(" ".join(draw.choice("abcdefgh") if draw.random() < rate else word for word in original))
+    found = near_duplicates(documents(spark, texts), Similarity(shingle_words=2))
+    assert_same_rows(found, brute_force(dict(enumerate(texts)), width=2))
+    assert sum(comparisons) < 0.1 * 1000 * 999 / 2
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     one, other = prose(7, 100), prose(8, 100)
     rows = [(3, one), (3, one), (None, edited(one, 1, 1)), (4, edited(one, 2, 1)), (4, other), (None, "alone"), (5, None)]
