@@ -1,6 +1,6 @@
 """Running Python over texts inside tasks, a bounded slice at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -40,14 +40,17 @@ def utf8(text: str) -> Column:
     return or_empty(text).cast("binary").alias("text")
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sequence[bytes]]]:
-    """The other columns and the whole values of ``text``, in runs of rows that hold about a megabyte."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in runs whose values of ``text`` hold about ``size`` bytes together. No text is cut."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        _, starts, counts = np.unique(ends // _SLICE_BYTES, return_index=True, return_counts=True)
-        for start, count in zip(starts, counts, strict=True):
-            rows = batch.slice(start, count)
-            yield rows.drop_columns("text"), rows["text"].to_pylist()
+        _, starts, counts = np.unique(ends // size, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, counts)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sequence[bytes]]]:
+    """The other columns and the texts of each of the :func:`slices`."""
+    return ((rows.drop_columns("text"), rows["text"].to_pylist()) for rows in slices(batches))
 
 
 def map_texts(df: DataFrame, prepare: Callable[[], TextFunction], columns: str) -> DataFrame:

@@ -8,20 +8,21 @@ keeps a gap of every size on offer. Each input partition is one stream, so neith
 import os
 from array import array
 from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, filterfalse, islice, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice, pairwise
 from pathlib import Path
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tallyard.llm.batches import WordMemo, text_slices, utf8
+from tallyard.llm.batches import slices, utf8
 from tallyard.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,7 +32,8 @@ TOKEN_BYTES = 4
 
 _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
 _PIECES_PER_BATCH = 512
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 100
+_SLICE_BYTES = 32 << 20
 
 
 class Piece(NamedTuple):
@@ -144,8 +146,8 @@ def pack_documents(
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         tokenize = (_by_word if wordwise else _by_text)(_load(definition))
-        for others, texts in text_slices(batches):
-            for doc_id, tokens in zip(others["doc_id"].to_pylist(), tokenize(texts), strict=True):
+        for rows in slices(batches, _SLICE_BYTES):
+            for doc_id, tokens in zip(rows["doc_id"].to_pylist(), tokenize(rows["text"]), strict=True):
                 yield Piece(doc_id, len(tokens) // TOKEN_BYTES + 1, 0, tokens + end)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,38 +187,38 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _by_text(tokenizer: Tokenizer) -> Callable[[Sequence[bytes]], list[bytes]]:
-    def tokenize(texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return [array("I", each.ids).tobytes() for each in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+def _ids(tokenizer: Tokenizer, text: bytes) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()
 
-    return tokenize
+
+def _by_text(tokenizer: Tokenizer) -> Callable[[pa.BinaryArray], Iterator[bytes]]:
+    return lambda texts: (_ids(tokenizer, text.as_py()) for text in texts)
 
 
-def _by_word(tokenizer: Tokenizer) -> Callable[[Sequence[bytes]], list[bytes]]:
-    """Tokenize only the words that are not remembered, many to a call, with a token for line breaks between them."""
+def _by_word(tokenizer: Tokenizer) -> Callable[[pa.BinaryArray], Iterator[bytes]]:
+    """Tokenize only the distinct words of some texts, many to a call, with a token for line breaks between them."""
     tokenizer.add_special_tokens(["\n"])
-    separator, tokenize_texts = tokenizer.token_to_id("\n"), _by_text(tokenizer)
-    fresh: dict[bytes, bytes] = {}
-    known = WordMemo(fresh.__getitem__)
-
-    def learn(words: list[bytes]) -> None:
-        lines = [b"\n".join([*words[at : at + _WORDS_PER_CALL], b""]) for at in range(0, len(words), _WORDS_PER_CALL)]
-        tokens = b"".join(tokenize_texts([line])[0] for line in lines)
-        ends = (TOKEN_BYTES * np.flatnonzero(np.frombuffer(tokens, "<u4") == separator)).tolist()
-        between = [tokens[last + TOKEN_BYTES : end] for last, end in pairwise([-TOKEN_BYTES, *ends])]
-        fresh.clear()
-        fresh.update(zip(words, between, strict=True))
-
-    def tokenize(texts: Sequence[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        learn(list(filterfalse(known.__contains__, set().union(*split))))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+    separator = tokenizer.token_to_id("\n")
+
+    def ids_of(words: pa.BinaryArray) -> pa.ListArray:
+        calls = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
+        lines = pc.binary_join(calls, b"\n")
+        ids = np.frombuffer(b"".join(_ids(tokenizer, each.as_py() + b"\n") for each in lines), "<u4")
+        ends = np.flatnonzero(ids == separator)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != separator])
+
+    def tokenize(texts: pa.BinaryArray) -> Iterator[bytes]:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+        borders, words = words.offsets.to_pylist(), words.values.dictionary_encode()
+        ids = ids_of(words.dictionary.cast(pa.binary()))
+        for begin, end in pairwise(borders):
+            yield ids.take(words.indices[begin:end]).flatten().to_numpy().tobytes()
 
     return tokenize
 
 
 def _require_wordwise(definition: str) -> None:
-    probe = [b" Two words,\n\tthen  more. "]
-    if _by_word(_load(definition))(probe) != _by_text(_load(definition))(probe):
+    probe = pa.array([b" Two words,\n\tthen  more. "])
+    if list(_by_word(_load(definition))(probe)) != list(_by_text(_load(definition))(probe)):
         raise ValueError("wordwise needs a tokenizer that drops white space")
