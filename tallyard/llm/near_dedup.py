@@ -168,7 +168,8 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
             return 100 * common >= percent * (len(one) + len(other) - common)
 
         for batch in batches:
-            yield batch.select(["a", "b"]).filter(pa.array(map(is_link, batch["pivot_text"], batch["text"]), pa.bool_()))
+            confirmed = pa.array(map(is_link, batch["pivot_text"], batch["text"]), pa.bool_())
+            yield batch.select(["a", "b"]).filter(confirmed)
 
     with_pivot = enrich(materialize(pairs), texts.toDF("pivot", "pivot_text"), ["pivot"], "inner")
     return materialize(with_pivot.join(texts, "node").mapInArrow(verify, "a bigint, b bigint").distinct())

@@ -162,7 +162,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, *, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``tokens``, padded to ``capacity``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id``: its padded ``tokens``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "tokens")))
     joined = F.aggregate("pieces.tokens", F.lit(b""), lambda head, tail: F.concat(head, tail))
     padded = F.rpad(joined, capacity * TOKEN_BYTES, F.lit(pad_id.to_bytes(TOKEN_BYTES, "little")))

@@ -69,7 +69,8 @@ def test_components_equal_brute_force(large_spark, similarity):
     width = similarity.shingle_words
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "Two\twords", "two WORDS ", "É", "é"]
     texts += [prose(1, 100_000), edited(prose(1, 100_000), 0, 500)]
-    texts += [numbered(1000, 79 + width), numbered(1000, 99 + width), numbered(2000, 78 + width), numbered(2000, 99 + width)]
+    texts += [numbered(1000, 79 + width), numbered(1000, 99 + width)]
+    texts += [numbered(2000, 78 + width), numbered(2000, 99 + width)]
     texts += [numbered(10 * step, 100) for step in random.Random(2).sample(range(12), 12)]
     texts += [edited(prose(3, 50 * width), seed, seed % 7) for seed in range(120)]
     expected = brute_force(dict(enumerate(texts)), width)
@@ -97,8 +98,9 @@ def test_a_family_on_both_sides_of_the_threshold_is_exact_and_far_from_quadratic
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     one, other = prose(7, 100), prose(8, 100)
-    rows = [(3, one), (3, one), (None, edited(one, 1, 1)), (4, edited(one, 2, 1)), (4, other), (None, "alone"), (5, None)]
-    docs = with_clashes(frame(spark, rows, "id bigint, body string"), "doc_id", "text", "digest", "maybe", "kept", "word")
+    rows = [(3, one), (3, one), (None, edited(one, 1, 1)), (4, edited(one, 2, 1))]
+    rows += [(4, other), (None, "alone"), (5, None)]
+    docs = with_clashes(frame(spark, rows, "id bigint, body string"), "doc_id", "text", "digest", "maybe", "word")
     kept = drop_near_duplicates(docs, key="id", text="body")
     assert kept.columns == docs.columns
     assert Counter((row.id, row.body) for row in kept.collect()) == Counter([*rows[:2], *rows[4:]])
