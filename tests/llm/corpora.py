@@ -68,7 +68,3 @@ def write_documents(spark: SparkSession, folder: Path, texts: Sequence[str | Non
     rows = [(i, text, "en", f"source{i % 20}", text and len(text) or None) for i, text in enumerate(texts)]
     frame(spark, rows, SCHEMAS["documents"]).write.parquet(str(folder / "documents.parquet"))
     return str(folder)
-
-
-def physical_plan(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
