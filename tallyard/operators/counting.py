@@ -54,9 +54,15 @@ def user_pieces(
     """
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(log.sparkSession)
     piece = F.when(has_hot_key(log, ["user_id"]), F.pmod(F.xxhash64(identity), pieces))
-    sets = {name: F.collect_set(F.when(F.expr(count.where), F.col(count.column))) for name, count in counts.items()}
-    reduced = {name: F.size(ids) if counts[name].column == identity else ids for name, ids in sets.items()}
-    return log.groupBy("user_id", *by, piece.alias("piece")).agg(*named(reduced), *figures)
+
+    def reduced(count: Distinct) -> Column:
+        if count.column == "user_id":
+            return F.array_compact(F.array(F.max(F.when(F.expr(count.where), F.col("user_id")))))
+        ids = F.collect_set(F.when(F.expr(count.where), F.col(count.column)))
+        return F.size(ids) if count.column == identity else ids
+
+    aggregates = named({name: reduced(count) for name, count in counts.items()})
+    return log.groupBy("user_id", *by, piece.alias("piece")).agg(*aggregates, *figures)
 
 
 def tally_pieces(pieces: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -> DataFrame:

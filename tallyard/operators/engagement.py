@@ -55,14 +55,11 @@ def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def feed_metrics(feed: DataFrame, users: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
     """Per period and user attributes: actions, views, likes, their ``ctr``, posts seen, users and actions per user."""
-    counts = {
-        **FEED_COUNTS,
-        "actions": Distinct("event_id"),
-        "user_actions": Distinct("event_id", HAS_USER),
-        "posts_seen": _POSTS_SEEN,
-    }
+    counts = {**FEED_COUNTS, "actions": Distinct("event_id"), "posts_seen": _POSTS_SEEN}
     dated, cell = feed.withColumn("period_start", period_start("ts", grain)), ["period_start", *by]
     pieces = described_pieces(dated, "event_id", "period_start", counts, users, by)
+    pieces = pieces.withColumn("user_actions", F.when(F.expr(HAS_USER), F.col("actions")))
+    counts["user_actions"] = Distinct("event_id", HAS_USER)
     return sum_tallies(tally_pieces(pieces, cell, counts), cell, counts).select(
         *cell,
         "actions",

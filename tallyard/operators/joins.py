@@ -42,17 +42,18 @@ def hot_keys(facts: DataFrame, on: Sequence[str], weight: str | None = None) ->
     There are at most four per shuffle partition. Finding them takes one pass over the key columns, whose outcome is
     remembered for further joins of the same table. For a table of counts per key, ``weight`` names their column.
     """
-    key, partitions = F.xxhash64(*on).alias("key"), shuffle_partitions(facts.sparkSession)
-    if weight:
-        counts = facts.select(key, F.col(weight).alias("count"))
-    else:
-        counts = facts.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
-    table = counts.semanticHash(), estimated_bytes(facts), partitions
+    keys = facts.select(F.xxhash64(*on).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
+    most = 4 * shuffle_partitions(facts.sparkSession)
+    table = keys.semanticHash(), estimated_bytes(keys), most
     found = _remembered.get(table)
     if found is None:
-        repeated = counts.where(F.col("count") >= _FEWEST_HOT_ROWS * (1 if weight else _SAMPLED_SHARE))
-        shares = repeated.select("key", (F.col("count") / scalar(counts, F.sum("count"))).alias("share"))
-        found = dict(shares.where(F.col("share") * 4 * partitions >= 1).collect())
+        share = 1.0 if weight else _SAMPLED_SHARE
+        # The total comes along as the count of the null key.
+        counts = keys.sample(share, seed=0).rollup("key").agg(F.sum("rows").alias("rows"))
+        largest = dict(counts.orderBy(F.desc("rows")).limit(most + 1).collect())
+        total = largest.pop(None, 0)
+        least = max(total / most, _FEWEST_HOT_ROWS * share)
+        found = {key: rows / total for key, rows in largest.items() if rows >= least}
         if len(_remembered) >= _REMEMBERED_TABLES:
             _remembered.clear()
         _remembered[table] = found
