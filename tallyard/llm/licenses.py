@@ -8,6 +8,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -37,6 +38,8 @@ _CUES = (
 # A notice runs on across this many lines without a cue.
 _NOTICE_GAP = 4
 
+_REMEMBERED_PASSAGES = 1024
+
 _CUE = re.compile(_CUES)
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[A-Z])")
@@ -58,6 +61,8 @@ class TemplateIndex:
             for term, weight in self.vector(text).items():
                 postings[term].append((place, weight))
         self._postings = {term: tuple(map(np.array, zip(*found, strict=True))) for term, found in postings.items()}
+        # The same few notices make up most of any corpus.
+        self._best_match = lru_cache(maxsize=_REMEMBERED_PASSAGES)(self._match)
 
     def vector(self, text: str) -> dict[str, float]:
         """A text's unit vector. Terms of no template, mostly holders' names, weigh half as much as the rarest."""
@@ -77,15 +82,16 @@ class TemplateIndex:
 
     def identify(self, text: str) -> tuple[str | None, float | None]:
         """The licence that any passage of a text is most like, and that similarity; None if none is like enough."""
-        matches = []
-        for passage in set(passages(text)):
-            cosines = self.cosines(passage)
-            name, similarity = self._licenses[cosines.argmax()], round(float(cosines.max()), 6)
-            if similarity >= self._min_similarity:
-                matches.append((name != RIGHTS_RESERVED, similarity, name))
+        matches = [match for match in map(self._best_match, passages(text)) if match[1] >= self._min_similarity]
         _, similarity, name = max(matches, default=(False, None, None))
         return name, similarity
 
+    def _match(self, passage: str) -> tuple[bool, float, str]:
+        """Whether the most similar template grants any rights, its similarity and its licence."""
+        cosines = self.cosines(passage)
+        name = self._licenses[cosines.argmax()]
+        return name != RIGHTS_RESERVED, round(float(cosines.max()), 6), name
+
 
 def scan_licenses(
     files: DataFrame,
