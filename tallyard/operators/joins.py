@@ -47,13 +47,11 @@ def hot_keys(facts: DataFrame, on: Sequence[str], weight: str | None = None) ->
     table = keys.semanticHash(), estimated_bytes(keys), most
     found = _remembered.get(table)
     if found is None:
-        share = 1.0 if weight else _SAMPLED_SHARE
-        # The total comes along as the count of the null key.
-        counts = keys.sample(share, seed=0).rollup("key").agg(F.sum("rows").alias("rows"))
-        largest = dict(counts.orderBy(F.desc("rows")).limit(most + 1).collect())
-        total = largest.pop(None, 0)
-        least = max(total / most, _FEWEST_HOT_ROWS * share)
-        found = {key: rows / total for key, rows in largest.items() if rows >= least}
+        sampled = 1.0 if weight else _SAMPLED_SHARE
+        counts = keys if weight else keys.sample(sampled, seed=0).groupBy("key").agg(F.sum("rows").alias("rows"))
+        share = (F.col("rows") / scalar(counts, F.sum("rows"))).alias("share")
+        shares = counts.where(F.col("rows") >= _FEWEST_HOT_ROWS * sampled).select("key", share)
+        found = dict(shares.where(F.col("share") * most >= 1).collect())
         if len(_remembered) >= _REMEMBERED_TABLES:
             _remembered.clear()
         _remembered[table] = found
