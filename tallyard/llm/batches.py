@@ -19,19 +19,16 @@ _SLICE_BYTES = 1 << 20
 TextFunction = Callable[[Sequence[bytes]], Sequence[pa.Array]]
 
 
-class WordMemo(dict):
-    """The results of a function of words. It fills up with the first short words, which the frequent ones are among."""
+class Memo(dict):
+    """The results of a function of strings. It fills up with the first short ones, among which are the frequent."""
 
-    CAPACITY = 400_000
-    LONGEST_WORD = 48
+    def __init__(self, function: Callable[[Any], Any], capacity: int = 400_000, longest: int = 48):
+        self._function, self._capacity, self._longest = function, capacity, longest
 
-    def __init__(self, function: Callable[[Any], Any]):
-        self._function = function
-
-    def __missing__(self, word: str | bytes) -> Any:
-        result = self._function(word)
-        if len(word) <= self.LONGEST_WORD and len(self) < self.CAPACITY:
-            self[word] = result
+    def __missing__(self, string: str | bytes) -> Any:
+        result = self._function(string)
+        if len(string) <= self._longest and len(self) < self._capacity:
+            self[string] = result
         return result
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Regex, pre_tokenizers
 
-from tallyard.llm.batches import TextFunction, WordMemo, list_array, map_texts, utf8
+from tallyard.llm.batches import Memo, TextFunction, list_array, map_texts, utf8
 from tallyard.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -59,7 +59,7 @@ class Codec:
 
     def encoder(self) -> Callable[[str], np.ndarray]:
         """A function from a text to its ids, which remembers the words that it has merged."""
-        packed_ids = WordMemo(self._packed_ids).__getitem__
+        packed_ids = Memo(self._packed_ids).__getitem__
 
         def encode(text: str) -> np.ndarray:
             packed = []

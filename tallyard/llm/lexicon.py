@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import record
-from tallyard.llm.batches import WordMemo, text_slices
+from tallyard.llm.batches import Memo, text_slices
 from tallyard.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -114,7 +114,7 @@ def _terms_of(written: bytes) -> tuple[str, ...]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for others, texts in text_slices(batches):
-        terms_of = WordMemo(_terms_of)
+        terms_of = Memo(_terms_of)
         per_text = [Counter([term for word in text.split() for term in terms_of[word]]) for text in texts]
         origins = others.take(pa.array([row for row, counts in enumerate(per_text) for _ in counts], pa.int64()))
         yield pa.record_batch(

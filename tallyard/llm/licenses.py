@@ -8,7 +8,6 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import named, record
-from tallyard.llm.batches import TextFunction, map_texts, utf8
+from tallyard.llm.batches import Memo, TextFunction, map_texts, utf8
 from tallyard.llm.expressions import or_empty
 from tallyard.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from tallyard.operators.joins import enrich
@@ -38,8 +37,6 @@ _CUES = (
 # A notice runs on across this many lines without a cue.
 _NOTICE_GAP = 4
 
-_REMEMBERED_PASSAGES = 1024
-
 _CUE = re.compile(_CUES)
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[A-Z])")
@@ -62,7 +59,7 @@ class TemplateIndex:
                 postings[term].append((place, weight))
         self._postings = {term: tuple(map(np.array, zip(*found, strict=True))) for term, found in postings.items()}
         # The same few notices make up most of any corpus.
-        self._best_match = lru_cache(maxsize=_REMEMBERED_PASSAGES)(self._match)
+        self._best_match = Memo(self._match, capacity=10_000, longest=2000).__getitem__
 
     def vector(self, text: str) -> dict[str, float]:
         """A text's unit vector. Terms of no template, mostly holders' names, weigh half as much as the rarest."""

@@ -17,7 +17,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.batches import TextFunction, WordMemo, list_array, map_texts, utf8
+from tallyard.llm.batches import Memo, TextFunction, list_array, map_texts, utf8
 from tallyard.llm.lexicon import INSULTS, SECOND_PERSON, Lexicon, bare, learn_lexicons, stems, unmasked
 from tallyard.session import materialize, ship_with_tasks
 
@@ -135,7 +135,7 @@ def text_features(traits: bytes) -> np.ndarray:
 
 def _with_features(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     def prepare() -> TextFunction:
-        traits_of = WordMemo(partial(word_traits, lexicon=lexicon)).__getitem__
+        traits_of = Memo(partial(word_traits, lexicon=lexicon)).__getitem__
 
         def compute(some: Sequence[bytes]) -> list[pa.Array]:
             return [list_array([text_features(bytes(map(traits_of, text.split()))) for text in some])]

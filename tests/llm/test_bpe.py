@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyard.llm.batches import WordMemo
+from tallyard.llm.batches import Memo
 from tallyard.llm.bpe import Codec, decode_ids, encode_texts
 from tallyard.llm.queries import document_tokens, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, sha256, table_rows, with_clashes
@@ -81,9 +81,8 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
         encode_texts(documents(spark, []), tokenizer_file("word_bpe_49k.json"))
 
 
-def test_a_full_memo_still_answers(monkeypatch):
-    monkeypatch.setattr(WordMemo, "CAPACITY", 2)
-    memo = WordMemo(str.upper)
+def test_a_full_memo_still_answers():
+    memo = Memo(str.upper, capacity=2)
     assert ([memo[word] for word in "abcdc"], len(memo)) == (list("ABCDC"), 2)
 
 

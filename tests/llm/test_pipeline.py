@@ -1,13 +1,16 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyard.llm import queries
 from tallyard.llm.tables import SCHEMAS
 from tallyard.session import materialize
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes, write_documents
 from tests.llm.test_packing import expected_ids, sequence_lengths
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
+from tests.test_recovery import lose_all_shuffle_output
 
 # The credential is made up for the test.
 LEAK = f"{prose(3, 60)} password=Zq7Zq7Zq7Zq7Zq7 {prose(4, 60)}"
@@ -39,3 +42,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
 
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(spark, tmp_path, [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query", [queries.duplicate_documents, queries.near_duplicate_documents, queries.document_secrets]
+)
+def test_results_are_repeated_after_the_loss_of_all_shuffles(large_spark, small_sample_dir, query):
+    result = query(large_spark, small_sample_dir)
+    before = rows_of(result)
+    lose_all_shuffle_output(large_spark)
+    assert_same_rows(result, before)
