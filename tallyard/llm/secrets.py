@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.columns import record
 from tallyard.llm.expressions import let, or_empty, running_totals, sha256
+from tallyard.operators.joins import enrich
 from tallyard.session import materialize
 
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
@@ -100,7 +101,7 @@ def scan_secrets(
     verdict = F.when(is_example, EXAMPLE).when(F.col("is_placeholder"), PLACEHOLDER).otherwise(LIVE)
     finding = F.struct("kind", "start", "value_start", "end", "repositories", "owners", verdict.alias("verdict"))
     findings = (
-        candidates.join(materialize(ownership(candidates)), "fingerprint")
+        enrich(candidates, materialize(ownership(candidates)), ["fingerprint"], "inner")
         .groupBy("suspect")
         .agg(F.sort_array(F.collect_list(record(start="start", rank="rank", finding=finding))).alias("in_order"))
         .select("suspect", F.col("in_order.finding").alias("secrets"))
