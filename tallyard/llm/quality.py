@@ -48,7 +48,7 @@ RULES = (
     *BASE_RULES,
     Rule("symbols", lambda m: 100 * m["n_symbols"] > 20 * m["n_words"]),
     Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
-    Rule("word_length", lambda m: F.abs(m["word_chars"] - 8 * m["n_words"]) > 6 * m["n_words"]),
+    Rule("word_length", lambda m: ~m["word_chars"].between(2 * m["n_words"], 14 * m["n_words"])),
     Rule("shouting", lambda m: 100 * m["n_capitals"] > 50 * m["n_chars"]),
     Rule("numbers", lambda m: 100 * m["n_digits"] > 40 * m["n_chars"]),
 )

@@ -1,8 +1,7 @@
 """The tables of a corpus folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tallyard.sources.files import read_parquet, verify_schema
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -12,7 +11,10 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of ``<data_dir>/<name>.parquet``. Fails if one is missing or of another type."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    verify_schema(spark, path, SCHEMAS[name])
-    return read_parquet(spark, path, SCHEMAS[name])
+    """Those of the declared columns that ``<data_dir>/<name>.parquet`` has, in their declared types.
+
+    A query fails only for the lack of a column that it uses.
+    """
+    stored = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    fields = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in stored.columns]
+    return stored.select(*[stored[field.name].cast(field.dataType) for field in fields])

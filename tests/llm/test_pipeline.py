@@ -40,6 +40,12 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     sequence_lengths(rows_of(pack(spark, docs, "")), expected_ids(final))
 
 
+def test_a_table_needs_only_the_columns_that_a_query_uses(spark, tmp_path):
+    with_clashes(frame(spark, [(1, "a")], "doc_id int, text string")).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.duplicate_documents(spark, str(tmp_path))
+    assert (found.dtypes[0], found.count()) == (("doc_id", "bigint"), 1)
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(spark, tmp_path, [])).isEmpty()
 
