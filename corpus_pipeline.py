@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR TARGET``. Every stage works on what the one before it kept, and
-its result is stored in the shared folder before the next begins.
+its result is stored in the shared folder before the next begins. Stages read whole texts of any length, pass further
+columns of any name through until the packing, and turn an empty table into an empty one.
 """
 
 import argparse
@@ -19,28 +20,37 @@ from tallyard.session import build_session, discarding_intermediates, materializ
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows fare alike."""
     return drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all documents with the same text, white space aside."""
+    """Of all rows with the same text, white space aside, keep one with the smallest id. A null text is empty."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are linked by an 80% overlap of five-word shingles."""
+    """Keep the first of each group of documents that are linked by an 80% overlap of five-word shingles.
+
+    Texts without words, null ones included, are linked to nothing and stay. Repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out the credentials that look live. Each document counts as a repository, and its source as the owner."""
+    """Blank out the credentials that look live. Each document counts as a repository, and its source as the owner.
+
+    Every row stays, with ``n_chars`` counted anew. A null text stays null, and null sources are one owner.
+    """
     redacted = redact_secrets(docs, repository="doc_id", owner="source")
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces out in sequences of 2,048 tokens."""
+    """Tokenize the documents and lay their pieces out in sequences of 2,048 tokens.
+
+    Every row is packed, repeated ones too. A null or empty text is the end token alone, and a long one is cut.
+    """
     return packed_pieces(docs)
 
 
@@ -56,8 +66,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the documents in a folder that pass all stages.
 
-    Null, empty and very short texts go in the first stage, and repeated rows in the second. Nulls in other columns,
-    and further columns of any name, pass through until the packing. An empty table gives no pieces.
+    Null, empty and very short texts go in the first stage, and repeated rows in the second. Nulls in other columns
+    change nothing. An empty table gives no pieces.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
