@@ -10,15 +10,22 @@ NAMES = {
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
+    "Artistic-1.0": ("The Artistic License",),
+    "Artistic-2.0": ("The Artistic License 2.0",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
     "EPL-2.0": ("Eclipse Public License, Version 2.0",),
+    "GPL-1.0": ("GNU General Public License, Version 1",),
     "GPL-2.0": ("GNU General Public License, Version 2", "GNU GPL v2"),
     "GPL-3.0": ("GNU General Public License, Version 3", "GNU GPL v3"),
+    "LGPL-2.0": ("GNU Library General Public License, Version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, Version 2.1", "GNU LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, Version 3", "GNU LGPL v3"),
     "AGPL-3.0": ("GNU Affero General Public License, Version 3", "GNU AGPL v3"),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
     "Unlicense": ("Unlicense",),
-    "CC0-1.0": ("Creative Commons CC0 1.0 Universal",),
+    "CC0-1.0": ("Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal"),
     "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License",),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License",),
@@ -62,8 +69,10 @@ hereby granted, provided that the above copyright notice and this permission not
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "GPL-1.0": _GNU_NOTICE.format("General", "1"),
     "GPL-2.0": _GNU_NOTICE.format("General", "2"),
     "GPL-3.0": _GNU_NOTICE.format("General", "3"),
+    "LGPL-2.0": _GNU_NOTICE.format("Library General", "2"),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General", "3"),
     "AGPL-3.0": _GNU_NOTICE.format("Affero General", "3"),

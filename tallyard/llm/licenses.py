@@ -26,12 +26,12 @@ from tallyard.session import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 # The names of files that state the licence of their directory, such as LICENSE, COPYING.txt or LICENSE-MIT.
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser))?$"
+LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|apache|bsd|mit))?$"
 
 # Words that mark a line as part of a notice.
 _CUES = (
     "(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant"
-    "|public domain|free software|creative commons"
+    "|public domain|free software|creative commons|cc0 1|cc[ -]by"
 )
 
 # A notice runs on across this many lines without a cue.

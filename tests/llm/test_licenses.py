@@ -19,6 +19,8 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Released under the MIT License.": "MIT",
+    "Creative Commons Legal Code\n\nCC0 1.0 Universal": "CC0-1.0",
+    "Subject to the Mozilla Public License Version 1.1": "MPL-1.1",
     "All rights reserved.": RIGHTS_RESERVED,
     "// SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1",
     "Photos by our readers. Text is available under the CC BY-SA 4.0 licence. Write to us!": "CC-BY-SA-4.0",
