@@ -16,6 +16,7 @@ ship_with_tasks(__name__)
 
 _SLICE_BYTES = 1 << 20
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 TextFunction = Callable[[Sequence[bytes]], Sequence[pa.Array]]
 
 
@@ -50,6 +51,17 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
     return ((rows.drop_columns("text"), rows["text"].to_pylist()) for rows in slices(batches))
 
 
+def map_batches(df: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, after which a worker hands its buffers back instead of holding them while it waits for work."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
+
+
 def map_texts(df: DataFrame, prepare: Callable[[], TextFunction], columns: str) -> DataFrame:
     """Replace the column ``text`` by ``columns``, which a function computes that each task prepares once."""
     schema = StructType([*df.drop("text").schema, *StructType.fromDDL(columns)])
@@ -61,7 +73,7 @@ def map_texts(df: DataFrame, prepare: Callable[[], TextFunction], columns: str)
             compute = compute or prepare()
             yield pa.record_batch([*others.columns, *compute(texts)], names=names)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def list_array(rows: Sequence[np.ndarray]) -> pa.ListArray:

@@ -23,18 +23,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.llm.batches import list_array, map_texts, utf8
+from tallyard.llm.batches import list_array, map_batches, map_texts, utf8
 from tallyard.llm.expressions import or_empty, sha256
 from tallyard.llm.sketching import band_keys, shingle_hashes, shingle_set
 from tallyard.operators.graph import connected_components
 from tallyard.operators.joins import enrich, join_null_safe
-from tallyard.session import materialize
+from tallyard.session import materialize, session_settings
 
 _FIRST_PIVOTS, _PIVOT_GROWTH = 4, 256
 
 # The bitmap that screens documents by id has this many 64-bit words, whatever the size of the corpus.
 _SCREEN_WORDS = 1 << 20
 
+# Each batch of texts is held outside the heap and again by a Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,15 +85,18 @@ def drop_near_duplicates(
 
 def _verdicts(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
     rows = docs.select(F.col(key).alias("doc_id"), sha256(or_empty(text)).alias("digest"), utf8(text))
-    sketched = materialize(_sketch(rows, similarity))
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        sketched = materialize(_sketch(rows, similarity))
     nodes = materialize(
         sketched.where("n_shingles > 0")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        components = _components(rows, nodes, similarity)
     grouped = materialize(
-        nodes.join(_components(rows, nodes, similarity), "node", "left")
+        nodes.join(components, "node", "left")
         .where("component IS NOT NULL OR copies > 1")
         .select("digest", "doc_id", F.coalesce("component", "node").alias("component"))
     )
@@ -172,7 +178,7 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
             yield batch.select(["a", "b"]).filter(confirmed)
 
     with_pivot = enrich(materialize(pairs), texts.toDF("pivot", "pivot_text"), ["pivot"], "inner")
-    return materialize(with_pivot.join(texts, "node").mapInArrow(verify, "a bigint, b bigint").distinct())
+    return materialize(map_batches(with_pivot.join(texts, "node"), verify, "a bigint, b bigint").distinct())
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tallyard.llm.batches import slices, utf8
+from tallyard.llm.batches import map_batches, slices, utf8
 from tallyard.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -158,7 +158,7 @@ def pack_documents(
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    return streams.mapInArrow(run, schema)
+    return map_batches(streams, run, schema)
 
 
 def assemble_sequences(pieces: DataFrame, *, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
