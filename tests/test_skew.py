@@ -9,12 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.metrics import Distinct
+from tallyard.operators.adhoc import adhoc_sql
 from tallyard.operators.counting import count_ids, pack_ids
 from tallyard.operators.joins import attach, enrich, has_hot_key, join_null_safe
 from tallyard.operators.ordering import SortedBlocks
 from tallyard.operators.quantiles import quantiles, with_mid_rank
+from tallyard.plans.adhoc.analyses import TOP_SUPPLIERS
 from tallyard.session import fits_broadcast, materialize
-from tests.support import assert_same_rows, keyed, rows_of
+from tallyard.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, keyed, rows_of, stated, write_tables
 
 
 def largest_partition_share(df) -> float:
@@ -139,3 +142,20 @@ def test_id_counts_are_exact_over_the_whole_range_of_ids(large_spark):
 
 def test_consecutive_ids_collapse_into_words(spark):
     assert pack_ids(spark.range(6400), [], {"ids": Distinct("id")}).count() == 100
+
+
+def test_a_best_selling_part_is_spread_out_and_changes_no_supplier(large_spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        lineitem=[(line // 2, 7 if line % 3 else line % 500 or None, line % 11) for line in range(6000)],
+        part=[(part, None, None, None, 30 if part % 2 else 10) for part in range(400)],
+        supplier=[(supplier, f"supplier {supplier}", supplier % 2) for supplier in range(10)],
+        nation=[(0, "east"), (1, "west")],
+    )
+    warehouse = Warehouse(large_spark, data_dir)
+    assert_same_rows(TOP_SUPPLIERS.ask(warehouse), stated("top_supplier_per_nation", data_dir))
+
+    steps, _ = TOP_SUPPLIERS.sql.rsplit("SELECT", 1)
+    tables = {name: warehouse.table(name) for name in TOP_SUPPLIERS.tables}
+    keys = adhoc_sql(large_spark, f"{steps} SELECT l_partkey, salt FROM salted", tables, TOP_SUPPLIERS.parameters)
+    assert max(Counter(keys.collect()).values()) < 60
