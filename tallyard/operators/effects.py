@@ -289,11 +289,8 @@ def activity_effect(activity: DataFrame, kind: str) -> DataFrame:
     return shares.unionByName(measure("per_user", with_t_test(pairs, "a", "b"), "mean", "t"))
 
 
-def cumulative_metrics(members: DataFrame, orders: DataFrame) -> DataFrame:
-    """Running users, buyers, orders, revenue and lift over control, per arm and day of each experiment.
-
-    The curves are descriptive: looking at a p-value every day would inflate false positives.
-    """
+def running_totals(members: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``users``, ``buyers``, ``orders`` and ``revenue`` of each arm up to each day of its experiment."""
     buyer_days = (
         exposed_events(members, orders)
         .distinct()
@@ -313,16 +310,23 @@ def cumulative_metrics(members: DataFrame, orders: DataFrame) -> DataFrame:
     )
     last_day = day_of(F.col("ends_at") - interval(MICROSECOND))
     so_far = Window.partitionBy(*arm).orderBy("event_date")
-    running = fill_gaps(daily, arm, "event_date", interval(DAY), day_of("starts_at"), last_day).withColumns(
+    return fill_gaps(daily, arm, "event_date", interval(DAY), day_of("starts_at"), last_day).withColumns(
         {name: F.sum(name).over(so_far) for name in counters}
     )
+
+
+def cumulative_metrics(members: DataFrame, orders: DataFrame) -> DataFrame:
+    """Running users, buyers, orders, revenue and lift over control, per arm and day of each experiment.
+
+    The curves are descriptive: looking at an ordinary p-value every day would inflate false positives.
+    """
     rates = {"conversion": ratio("buyers", "users"), "revenue_per_user": ratio("revenue", "users")}
 
     def lift(rate: str) -> Column:
         of_control = F.when(is_control(F.col("control_arm")), rates[rate])
         return relative_change(rates[rate], F.max(of_control).over(Window.partitionBy("experiment", "event_date")))
 
-    return running.select(
+    return running_totals(members, orders).select(
         "experiment",
         "arm",
         "event_date",

@@ -12,6 +12,7 @@ from tallyard.operators.multiplicity import adjust_p_values
 from tallyard.operators.prepare import trim_outliers
 from tallyard.operators.quantiles import quantiles
 from tallyard.operators.reshape import union_all
+from tallyard.operators.sequential import sequential_log_rank
 from tallyard.operators.significance import mann_whitney, proportion_test
 from tallyard.plans.defaults import ALPHA
 from tallyard.plans.experiments.study import BY_EXPERIMENT, Study, control_arm
@@ -88,6 +89,15 @@ def cumulative_experiment_metrics(spark: SparkSession, data_dir: str) -> DataFra
     return effects.cumulative_metrics(study.members, study.orders())
 
 
+def sequential_experiment_monitor(
+    spark: SparkSession, data_dir: str, alpha: float = ALPHA, effect_scale: float = 0.2
+) -> DataFrame:
+    """Test each arm's pace of first purchases day by day, with p-values that stay valid however often they are read."""
+    study = Study.of_surface(spark, data_dir, "shop")
+    running = effects.running_totals(study.members, study.orders())
+    return sequential_log_rank(running, control_arm(), BY_EXPERIMENT, alpha, effect_scale)
+
+
 def adjusted_conversion_odds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each experiment's effect on the odds of buying, with traffic source and operating system held equal.
 
