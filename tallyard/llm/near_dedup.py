@@ -157,8 +157,9 @@ def _screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    found = join_null_safe(_screen(rows, nodes).where("maybe"), nodes, ["doc_id", "digest"])
-    return materialize(found.select("node", "text").dropDuplicates(["node"]))
+    """The ``text`` of each ``node``. Equal texts are combined before their one shuffle, however many there are."""
+    distinct = _screen(rows, nodes).where("maybe").select("digest", "text").dropDuplicates(["digest"])
+    return materialize(distinct.join(nodes, "digest").select("node", "text"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -48,6 +48,11 @@ def test_work_on_single_texts_is_not_shuffled(plans_of, query, shuffles):
     assert plans_of(query).count("Exchange") == shuffles
 
 
+def test_equal_texts_are_combined_before_they_are_shuffled_for_comparison(plans_of):
+    plans = plans_of(queries.near_duplicate_documents)
+    assert re.search(r"Aggregate\(keys?=\[digest#\d+\], functions=\[partial_first\(text", plans)
+
+
 @pytest.mark.parametrize("query", BY_DIGEST)
 def test_texts_are_read_once_and_then_replaced_by_digests(plans_of, query):
     assert len(re.findall("ReadSchema: .*text:string", plans_of(query))) == 1
