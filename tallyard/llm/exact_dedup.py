@@ -59,7 +59,9 @@ def drop_exact_duplicates(
 
 def heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
     """The exact ``keep_id`` and ``group_size`` of each repeated digest with over ``1 / (counters + 1)`` of the rows."""
-    proposed = digests.join(F.broadcast(misra_gries(digests, "digest", counters)), "digest", "semi")
+    # Short hashes are enough for proposing: digests that share one can only add to each other's weight.
+    hashed = digests.withColumn("hash", F.xxhash64("digest"))
+    proposed = hashed.join(F.broadcast(misra_gries(hashed, "hash", counters)), "hash", "semi")
     return materialize(_groups(proposed).where(F.col("group_size") > max(1, digests.count() // (counters + 1))))
 
 
@@ -72,7 +74,8 @@ def misra_gries(df: DataFrame, column: str, counters: int) -> DataFrame:
     if counters < 1:
         raise ValueError("counters must be at least 1")
     chunk = F.floor(F.monotonically_increasing_id() / (counters * _ROWS_PER_COUNTER))
-    chunks = df.select(chunk.alias("chunk"), F.col(column).alias("value"))
+    # Counting and decrementing share this one shuffle, in which no value can make a chunk larger than the others.
+    chunks = df.select(chunk.alias("chunk"), F.col(column).alias("value")).repartition("chunk")
     summaries = _decrement(chunks.groupBy("chunk", "value").agg(F.count("*").alias("weight")), counters, "chunk")
     merged = summaries.groupBy("value").agg(F.sum("weight").alias("weight"))
     largest = merged.orderBy(F.desc("weight"), "value").limit(counters + 1)

@@ -9,6 +9,7 @@ from tallyard.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, he
 from tallyard.llm.queries import DUPLICATE_DOCUMENTS_SQL, duplicate_documents
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, sha256, with_clashes
 from tests.support import assert_same_rows, rows_of
+from tests.test_plans import physical_plan
 
 LONG = prose(0, 200_000)
 TEXTS = [*ODD_TEXTS, "a b", "a\tb", "a \n b", " a b", "A b", "a b", LONG, LONG + "!", LONG.replace("\n", "  ")]
@@ -59,6 +60,11 @@ def test_summary_keeps_its_error_bound_over_many_chunks(spark):
         assert count - len(values) / 10 <= weights.get(value, 0) <= count
 
 
+def test_values_are_shuffled_once_before_their_summaries_are_merged(spark):
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(misra_gries(spark.range(100), "id", 4)))
+    assert keys == ["value", "chunk"]
+
+
 def test_only_verified_digests_are_broadcast(spark):
     digests = frame(spark, [(i, "hot" if i % 3 == 0 else str(i % 50)) for i in range(900)], "doc_id int, digest string")
     assert rows_of(heavy_winners(digests, counters=8)) == [{"digest": "hot", "keep_id": 0, "group_size": 300}]
