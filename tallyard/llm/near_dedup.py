@@ -27,7 +27,7 @@ from tallyard.llm.batches import list_array, map_batches, map_texts, utf8
 from tallyard.llm.expressions import or_empty, sha256
 from tallyard.llm.sketching import band_keys, shingle_hashes, shingle_set
 from tallyard.operators.graph import connected_components
-from tallyard.operators.joins import enrich, join_null_safe
+from tallyard.operators.joins import enrich, has_hot_key, join_null_safe
 from tallyard.session import materialize, session_settings
 
 _FIRST_PIVOTS, _PIVOT_GROWTH = 4, 256
@@ -83,6 +83,22 @@ def drop_near_duplicates(
     return screened.where("NOT maybe").select("row.*").union(cleared.select("row.*"))
 
 
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` under every ``bucket`` of its ``buckets`` that holds another, with the lowest there as ``pivot``.
+
+    Crowded buckets are never gathered: their pivots, at most four per shuffle partition, are broadcast. The rows of
+    all others are shuffled once.
+    """
+    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
+    is_crowded = has_hot_key(placed, ["bucket"])
+    crowded = placed.where(is_crowded)
+    pivots = crowded.groupBy("bucket").agg(F.min("node").alias("pivot"))
+
+    lowest, highest = (extreme("node").over(Window.partitionBy("bucket")) for extreme in (F.min, F.max))
+    others = placed.where(~is_crowded).withColumn("pivot", F.when(lowest < highest, lowest)).dropna(subset="pivot")
+    return others.unionByName(crowded.join(F.broadcast(pivots), "bucket"))
+
+
 def _verdicts(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
     rows = docs.select(F.col(key).alias("doc_id"), sha256(or_empty(text)).alias("digest"), utf8(text))
     with session_settings(docs.sparkSession, _SMALL_BATCHES):
@@ -110,11 +126,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
 
 def _components(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that shares a bucket."""
-    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialize(
-        placed.groupBy("bucket").agg(F.nullif(F.min("node"), F.max("node")).alias("pivot")).dropna(subset="pivot")
-    )
-    members = materialize(enrich(placed, shared, ["bucket"], "inner"))
+    members = materialize(shared_buckets(nodes))
     texts = _texts_of(rows, materialize(nodes.join(members, "node", "semi").select("doc_id", "digest", "node")))
 
     lowest = members.where("node != pivot").groupBy("node").agg(F.min("pivot").alias("pivot"))

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from tallyard.llm import near_dedup
-from tallyard.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
+from tallyard.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates, shared_buckets
 from tallyard.llm.queries import near_duplicate_documents
 from tallyard.llm.sketching import similarity_sketch
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows, with_clashes, words_of
 from tests.support import assert_same_rows
+from tests.test_skew import largest_partition_share
 
 
 def brute_force(texts: dict[int, str | None], width: int) -> list[dict]:
@@ -77,6 +78,14 @@ def test_components_equal_brute_force(large_spark, similarity):
     assert_same_rows(near_duplicates(documents(large_spark, texts), similarity), expected)
 
 
+def test_a_crowded_bucket_gets_its_pivot_without_being_gathered(large_spark):
+    nodes = large_spark.range(1, 6001, numPartitions=20).toDF("node")
+    members = shared_buckets(nodes.selectExpr("node", "array(0, node, if(node > 5990, -1, -1 - node)) AS buckets"))
+    expected = [(node, 0, 1) for node in range(1, 6001)] + [(node, -1, 5991) for node in range(5991, 6001)]
+    assert sorted(members.collect()) == sorted(expected)
+    assert largest_partition_share(members) < 0.1
+
+
 def test_huge_groups_and_shared_templates_cost_few_comparisons(spark, comparisons):
     near_copies = [edited(prose(4, 200), seed, 1) for seed in range(1500)]
     templated = [f"{prose(5, 70)} {prose(100 + seed, 30)}" for seed in range(1500)]
