@@ -105,8 +105,9 @@ def side_by_side(tasks: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
 
 
 def chosen_cases(request: pytest.FixtureRequest, fixture: str) -> list[dict]:
-    """The parameters of the selected tests that use a fixture."""
-    return [item.callspec.params for item in request.session.items if fixture in item.fixturenames]
+    """The parameters of the selected tests that use a fixture of the requesting module."""
+    own = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params for item in own if fixture in item.fixturenames]
 
 
 def _order(row: dict) -> tuple:
