@@ -5,12 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyard.session import estimated_bytes, fits_broadcast, materialize, shuffle_partitions
 
-# Hot keys are looked for in this share of the rows. The sample steers the layout, never the result.
-_SAMPLED_SHARE = 0.01
-_FEWEST_HOT_ROWS = 500
+# Hot keys are looked for in this share of the rows, or in keys of this size if that is more. The sample steers the
+# layout, never the result.
+_SAMPLED_SHARE, _SAMPLED_BYTES = 0.01, 1 << 18
+_FEWEST_HOT_ROWS, _FEWEST_DRAWN = 100, 5
 
 # A salted join has at least this many tasks, so that a hot key is split even where shuffles have few partitions.
 _FEWEST_SALTED_TASKS = 20
@@ -44,13 +46,14 @@ def hot_keys(facts: DataFrame, on: Sequence[str], weight: str | None = None) ->
     """
     keys = facts.select(F.xxhash64(*on).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
     most = 4 * shuffle_partitions(facts.sparkSession)
-    table = keys.semanticHash(), estimated_bytes(keys), most
+    size = estimated_bytes(keys)
+    table = keys.semanticHash(), size, most
     found = _remembered.get(table)
     if found is None:
-        sampled = 1.0 if weight else _SAMPLED_SHARE
+        sampled = 1.0 if weight else max(_SAMPLED_SHARE, _SAMPLED_BYTES / max(size, _SAMPLED_BYTES))
         counts = keys if weight else keys.sample(sampled, seed=0).groupBy("key").agg(F.sum("rows").alias("rows"))
         share = (F.col("rows") / scalar(counts, F.sum("rows"))).alias("share")
-        shares = counts.where(F.col("rows") >= _FEWEST_HOT_ROWS * sampled).select("key", share)
+        shares = counts.where(F.col("rows") >= max(_FEWEST_HOT_ROWS * sampled, _FEWEST_DRAWN)).select("key", share)
         found = dict(shares.where(F.col("share") * most >= 1).collect())
         if len(_remembered) >= _REMEMBERED_TABLES:
             _remembered.clear()
@@ -96,8 +99,11 @@ def enrich(
         task = ((F.pmod(key, tasks) + F.col("_task")) % tasks).cast("int")
         return df.withColumn("_task", salt).withColumn("_task", task).repartitionById(tasks, "_task")
 
-    # A row's partition tells even exact copies apart and, unlike a random number, is the same in a retried task.
-    salted = dealt(facts, F.spark_partition_id() % salts)
+    # A row's values spread a key that lies in one partition, and its partition spreads exact copies. Unlike a random
+    # number, both are the same in a retried task.
+    values = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
+    draw = F.hash(F.spark_partition_id(), *[f"`{name.replace('`', '``')}`" for name in values])
+    salted = dealt(facts, F.when(key.isin(list(shares)), F.pmod(draw, salts)).otherwise(0))
     repeated = dealt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, repeated, on, how, null_safe, "_task").drop("_task")
 
