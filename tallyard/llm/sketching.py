@@ -7,6 +7,7 @@ shingle has them all as its one shingle, and a text without words has none.
 import math
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from tallyard.session import ship_with_tasks
@@ -14,6 +15,7 @@ from tallyard.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
+_COLUMNS_PER_PRODUCT = 1024
 
 # The increment and the multipliers of the SplitMix64 generator.
 _INCREMENT, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -31,7 +33,7 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     count = max(len(words) - width + 1, 1)
     hashes = words[:count]
     for skipped in range(1, min(width, len(words))):
-        hashes = _mix(hashes) + words[skipped : skipped + count]
+        hashes = mix(hashes) + words[skipped : skipped + count]
     hashes = np.sort(hashes)
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
@@ -47,7 +49,7 @@ def similarity_sketch(elements: np.ndarray, size: int) -> np.ndarray:
     at_once = math.ceil(size * (math.log(size) + 1) / len(elements))
     for first in range(0, 2 * size, at_once):
         rounds = np.arange(first, min(first + at_once, 2 * size), dtype=np.uint64)[:, None]
-        hashes = _mix(elements + rounds * _INCREMENT)
+        hashes = mix(elements + rounds * _INCREMENT)
         bins = np.where(rounds < size, (hashes & 0xFFFF) * size >> 16, rounds - size)
         np.minimum.at(sketch, bins.view(np.int64).ravel(), (rounds << 48 | hashes >> 16).ravel())
         if sketch.max() != _EMPTY_BIN:
@@ -60,11 +62,33 @@ def band_keys(elements: np.ndarray, bands: int, band_size: int) -> np.ndarray:
     if not len(elements):
         return np.empty(0, np.int64)
     sketch = similarity_sketch(elements, bands * band_size)
-    placed = _mix(sketch + np.arange(len(sketch), dtype=np.uint64) * _INCREMENT)
+    placed = mix(sketch + np.arange(len(sketch), dtype=np.uint64) * _INCREMENT)
     return placed.reshape(bands, band_size).sum(axis=1).view(np.int64)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def common_counts(sets: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many elements each set in the mask ``rows`` shares with each other set in the mask ``columns``.
+
+    That is the product of their incidence matrices, from which the elements of a single set are left out.
+    """
+    elements = sets.flatten().to_numpy()
+    order = elements.argsort()
+    _, counts = np.unique(elements[order], return_counts=True)
+    holders = sets.value_parent_indices().to_numpy()[order][np.repeat(counts > 1, counts)]
+    shared = np.count_nonzero(counts > 1)
+    numbers = np.repeat(np.arange(shared), counts[counts > 1])
+
+    common = np.zeros((rows.sum(), columns.sum()), np.int64)
+    for first in range(0, shared, _COLUMNS_PER_PRODUCT):
+        some = slice(*numbers.searchsorted([first, first + _COLUMNS_PER_PRODUCT]))
+        incidence = np.zeros((len(sets), min(_COLUMNS_PER_PRODUCT, shared - first)), np.float32)
+        incidence[holders[some], numbers[some] - first] = 1
+        common += (incidence[rows] @ incidence[columns].T).astype(np.int32)
+    return common
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers, one to one."""
     values = (values ^ values >> 30) * _FIRST_MULTIPLIER
     values = (values ^ values >> 27) * _SECOND_MULTIPLIER
     return values ^ values >> 31
