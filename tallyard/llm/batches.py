@@ -16,6 +16,9 @@ ship_with_tasks(__name__)
 
 _SLICE_BYTES = 1 << 20
 
+# Each batch of texts is held outside the heap and again by a Python worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 TextFunction = Callable[[Sequence[bytes]], Sequence[pa.Array]]
 
