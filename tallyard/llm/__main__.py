@@ -7,11 +7,14 @@ COMMANDS = (
     queries.document_quality,
     queries.duplicate_documents,
     queries.near_duplicate_documents,
+    queries.simhash_documents,
+    queries.document_runs,
     queries.document_secrets,
     queries.document_toxicity,
     queries.document_tokens,
     queries.packed_documents,
     queries.document_shards,
+    queries.conversation_faults,
 )
 
 if __name__ == "__main__":

@@ -10,7 +10,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm import bpe, exact_dedup, near_dedup, packing, quality, secrets, sharding, toxicity
+from tallyard.llm import (
+    bpe,
+    exact_dedup,
+    near_dedup,
+    packing,
+    periodic,
+    quality,
+    repair,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+)
 from tallyard.llm.tables import read_table
 
 # The result of duplicate_documents in plain DuckDB SQL, for the tests to compare with.
@@ -103,6 +115,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), near_dedup.Similarity(shingle_words=2))
 
 
+def simhash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint of four-word shingles, with the first that it reaches in steps of four bits."""
+    return simhash.simhash_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, distance=4)
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of periodic runs and the one with the most repeats."""
+    return periodic.summarize_runs(periodic.periodic_runs(read_table(spark, data_dir, "documents")))
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults, and the cheapest edits that make it legal."""
+    return repair.repair_conversations(read_table(spark, data_dir, "conversations")).report
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents packed with the word-level vocabulary, whose id 1 ends each of them."""
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1, wordwise=True)
