@@ -7,11 +7,10 @@ keeps a gap of every size on offer. Each input partition is one stream, so neith
 
 import os
 from array import array
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, islice, pairwise
+from itertools import chain, count, islice, pairwise
 from pathlib import Path
-from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,38 +35,13 @@ _WORDS_PER_CALL = 100
 _SLICE_BYTES = 32 << 20
 
 
-class Piece(NamedTuple):
-    """The tokens of a document from the one at ``start`` on."""
-
-    doc_id: Any
-    doc_tokens: int
-    start: int
-    tokens: bytes
-
-    @property
-    def length(self) -> int:
-        return len(self.tokens) // TOKEN_BYTES
-
-    def part(self, begin: int, end: int) -> "Piece":
-        return self._replace(start=self.start + begin, tokens=self.tokens[begin * TOKEN_BYTES : end * TOKEN_BYTES])
-
-
 class SumOfSquaresPacker:
-    """The partly filled windows of one stream of documents."""
+    """The partly filled windows of one stream. It keeps only their numbers, so any amount of them can be open."""
 
-    def __init__(self, capacity: int, max_padding: int, max_open: int):
+    def __init__(self, capacity: int, first_window: int = 0):
         self.counts = np.zeros(capacity + 1, np.int64)
-        self._windows: dict[int, list[list[Piece]]] = defaultdict(list)
-        self._capacity, self._max_padding, self._max_open = capacity, max_padding, max_open
-
-    def pack(self, documents: Iterable[Piece]) -> Iterator[list[Piece]]:
-        """The windows in the order in which they close. A long document first fills whole windows."""
-        for document in documents:
-            for begin in range(0, document.length, self._capacity):
-                yield from self.place(document.part(begin, begin + self._capacity))
-            if self.counts.sum() >= self._max_open:
-                yield from self._close_all()
-        yield from self._close_all()
+        self._windows: dict[int, list[int]] = defaultdict(list)
+        self._capacity, self._numbers = capacity, count(first_window)
 
     def best_level(self, length: int) -> int:
         """The level whose window should take a piece, 0 for a new one. Ties go to the fullest."""
@@ -78,34 +52,20 @@ class SumOfSquaresPacker:
         change[0] = added[0]
         return len(change) - 1 - int(change[::-1].argmin())
 
-    def place(self, piece: Piece) -> list[list[Piece]]:
-        """Put a piece at its best level, and return its window if that is now full."""
-        level = self.best_level(piece.length)
-        window = self._windows[level].pop() if level else []
+    def smallest_gap(self, least: int) -> int:
+        """The least room of ``least`` or more in an open window, or else that of a new one."""
+        gaps = np.flatnonzero(self.counts[::-1][least:])
+        return least + int(gaps[0]) if len(gaps) else self._capacity
+
+    def place(self, length: int) -> tuple[int, int]:
+        """Put a piece at its best level for good, and return its window and its offset there."""
+        level = self.best_level(length)
+        window = self._windows[level].pop() if level else next(self._numbers)
         self.counts[level] -= bool(level)
-        window.append(piece)
-        if level + piece.length == self._capacity:
-            return [window]
-        self._windows[level + piece.length].append(window)
-        self.counts[level + piece.length] += 1
-        return []
-
-    def _close_all(self) -> Iterator[list[Piece]]:
-        """Close the open windows. Those with too much padding are topped up with tokens cut from the emptiest."""
-        waiting = deque(chain.from_iterable(self._windows.pop(level) for level in sorted(self._windows)))
-        self.counts[:] = 0
-        while waiting:
-            window = waiting.pop()
-            gap = self._capacity - sum(piece.length for piece in window)
-            while waiting and gap > self._max_padding:
-                moved = waiting[0].pop()
-                window.append(moved.part(0, gap))
-                if moved.length > gap:
-                    waiting[0].append(moved.part(gap, moved.length))
-                elif not waiting[0]:
-                    waiting.popleft()
-                gap -= window[-1].length
-            yield window
+        if level + length < self._capacity:
+            self._windows[level + length].append(window)
+            self.counts[level + length] += 1
+        return window, level
 
 
 def pack_documents(
@@ -114,8 +74,7 @@ def pack_documents(
     *,
     end_id: int,
     capacity: int = 2048,
-    max_padding: int = 32,
-    max_open: int = 4096,
+    min_cut: int = 64,
     wordwise: bool = False,
     key: str = "doc_id",
     text: str = "text",
@@ -126,15 +85,15 @@ def pack_documents(
     sequence ``sequence_id``, and its ``tokens``. Each token lies in exactly one piece. Sequence ids are unique but not
     consecutive, and follow the partitioning of the input.
 
-    Open windows are closed when their stream ends or ``max_open`` wait. Only then is a document cut that would fit a
-    window, so that all but one have at most ``max_padding`` free places; set that to ``capacity`` to keep them whole.
+    A document is cut only while its rest exceeds ``capacity``. Such a cut takes as many tokens as an open window has
+    room for, but no fewer than ``min_cut``, or else a whole window. Every piece is then placed by the one rule.
     ``wordwise`` tokenizes each distinct word once, for tokenizers that drop white space.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are packed like any others, other
     columns are ignored, and an empty table gives no pieces.
     """
-    if capacity < 1 or max_padding < 0:
-        raise ValueError("capacity must be positive and max_padding must not be negative")
+    if min(capacity, min_cut) < 1:
+        raise ValueError("capacity and min_cut must be positive")
     definition = Path(tokenizer_file).read_text("utf-8")
     if wordwise:
         _require_wordwise(definition)
@@ -144,17 +103,21 @@ def pack_documents(
     schema = StructType([streams.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)])
     row_type, end = pa.struct(to_arrow_schema(schema)), end_id.to_bytes(TOKEN_BYTES, "little")
 
-    def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+    def pieces(batches: Iterable[pa.RecordBatch], packer: SumOfSquaresPacker) -> Iterator[tuple]:
         tokenize = (_by_word if wordwise else _by_text)(_load(definition))
         for rows in slices(batches, _SLICE_BYTES):
-            for doc_id, tokens in zip(rows["doc_id"].to_pylist(), tokenize(rows["text"]), strict=True):
-                yield Piece(doc_id, len(tokens) // TOKEN_BYTES + 1, 0, tokens + end)
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), tokenize(rows["text"]), strict=True):
+                tokens, start, total = ids + end, 0, len(ids) // TOKEN_BYTES + 1
+                while start < total:
+                    length = total - start if total - start <= capacity else packer.smallest_gap(min_cut)
+                    own = tokens[start * TOKEN_BYTES : (start + length) * TOKEN_BYTES]
+                    yield doc_id, start, length, total, *packer.place(length), own
+                    start += length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        windows = SumOfSquaresPacker(capacity, max_padding, max_open).pack(tokenized(chain([first], batches)))
-        rows = _piece_rows(windows, first_id=first["stream"][0].as_py() << 32)
+        rows = pieces(chain([first], batches), SumOfSquaresPacker(capacity, first["stream"][0].as_py() << 32))
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
@@ -162,22 +125,17 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, *, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its padded ``tokens``, and its pieces' ``doc_ids`` and ``lengths``."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "tokens")))
+    """One row per ``sequence_id``: its padded ``tokens``, and its pieces' ``doc_ids`` and ``lengths``.
+
+    A repeated piece counts once. Null ids pass through, other columns are ignored, and no pieces give no sequences.
+    """
+    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "tokens"))))
     joined = F.aggregate("pieces.tokens", F.lit(b""), lambda head, tail: F.concat(head, tail))
     padded = F.rpad(joined, capacity * TOKEN_BYTES, F.lit(pad_id.to_bytes(TOKEN_BYTES, "little")))
     columns = {"tokens": padded, "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length")}
     return pieces.groupBy("sequence_id").agg(in_order.alias("pieces")).withColumns(columns).drop("pieces")
 
 
-def _piece_rows(windows: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
-    for sequence_id, window in enumerate(windows, first_id):
-        offset = 0
-        for piece in window:
-            yield piece.doc_id, piece.start, piece.length, piece.doc_tokens, sequence_id, offset, piece.tokens
-            offset += piece.length
-
-
 def _load(definition: str) -> Tokenizer:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallyard.llm.packing import Piece, SumOfSquaresPacker, assemble_sequences, pack_documents
+from tallyard.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from tallyard.llm.queries import packed_documents, packed_pieces, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows, with_clashes
 from tests.support import rows_of
@@ -34,26 +34,27 @@ def sequence_lengths(pieces: list[dict], expected: dict, capacity: int = 2048) -
     return list(filled.values())
 
 
-def blank(doc_id: int, length: int) -> Piece:
-    return Piece(doc_id, length, 0, bytes(4 * length))
-
-
 def test_every_placement_minimises_the_squared_counts():
-    draw, packer, levels = random.Random(0), SumOfSquaresPacker(30, 30, 10**6), Counter()
-    for doc_id in range(2000):
+    draw, packer, levels = random.Random(0), SumOfSquaresPacker(30), Counter()
+    for _ in range(2000):
         length = draw.randint(1, 30)
         options = [levels + Counter([at + length]) - Counter([at, 30]) for at in {0, *levels} if at + length <= 30]
-        packer.place(blank(doc_id, length))
+        packer.place(length)
         levels = +Counter(dict(enumerate(packer.counts.tolist())))
         assert levels in options
         assert (packer.counts**2).sum() == min(sum(n * n for n in option.values()) for option in options)
 
 
-@pytest.mark.parametrize(("max_padding", "windows", "is_cut"), [(100, 300, False), (0, 180, True)])
-def test_documents_are_cut_only_to_limit_padding(max_padding, windows, is_cut):
-    packed = list(SumOfSquaresPacker(100, max_padding, max_open=50).pack(blank(i, 60) for i in range(300)))
-    pieces = [piece for window in packed for piece in window]
-    assert (len(packed), len(pieces) > 300, sum(piece.length for piece in pieces)) == (windows, is_cut, 18_000)
+def test_the_rule_holds_however_many_windows_are_open():
+    draw, packer, filled = random.Random(1), SumOfSquaresPacker(64), Counter()
+    levels, one = np.zeros(65, int), np.eye(65, dtype=int)
+    for length in [*draw.choices(range(25, 51), k=14_000), *draw.choices(range(1, 30), k=3000)]:
+        options = {at: levels + one[at + length] - one[at] for at in range(65 - length)}
+        squares = {at: (after[1:-1] ** 2).sum() for at, after in options.items() if at == 0 or levels[at] > 0}
+        window, offset = packer.place(length)
+        assert offset == filled[window] and squares[offset] == min(squares.values())
+        filled[window], levels = offset + length, options[offset]
+    assert packer.counts.sum() > 5000
 
 
 def test_odd_and_long_texts_are_packed_whole(spark):
@@ -73,7 +74,7 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
 def test_null_ids_repeated_rows_and_clashing_columns_reach_the_padded_sequence(spark):
     docs = frame(spark, [(None, "a"), (1, "b c"), (1, "b c"), (2, None)], "doc_id bigint, text string", partitions=1)
     pieces = packed_pieces(with_clashes(docs, "tokens", "stream", "offset"))
-    (sequence,) = assemble_sequences(pieces, pad_id=7).collect()
+    (sequence,) = assemble_sequences(pieces.union(pieces), pad_id=7).collect()
     ids = expected_ids({None: "a", 1: "b c", 2: None})
     assert (sequence.doc_ids, sequence.lengths) == ([None, 1, 1, 2], [2, 3, 3, 1])
     assert np.frombuffer(sequence.tokens, "<u4").tolist() == ids[None] + 2 * ids[1] + ids[2] + [7] * 2039
@@ -81,12 +82,13 @@ def test_null_ids_repeated_rows_and_clashing_columns_reach_the_padded_sequence(s
 
 def test_empty_table(spark):
     assert packed_pieces(documents(spark, [])).isEmpty()
+    assert assemble_sequences(packed_pieces(documents(spark, []))).isEmpty()
 
 
-def test_sample_corpus_is_packed_with_little_padding_and_few_cuts(spark, sample_dir):
+def test_sample_corpus_is_packed_with_little_padding_and_no_needless_cut(spark, sample_dir):
     expected = expected_ids({doc["doc_id"]: doc["text"] for doc in table_rows(sample_dir, "documents")})
     pieces = rows_of(packed_documents(spark, sample_dir))
     lengths = sequence_lengths(pieces, expected)
     assert sum(lengths) >= 0.99 * 2048 * len(lengths)
     parts = Counter(piece["doc_id"] for piece in pieces)
-    assert sum(parts[key] > 1 for key, ids in expected.items() if len(ids) <= 2048) < 0.05 * len(expected)
+    assert all(parts[key] == 1 for key, ids in expected.items() if len(ids) <= 2048)
