@@ -32,7 +32,6 @@ _STRETCHED = re.compile(r"(.)\1\1+")
 _OUTER_MARKS = string.punctuation + "¡¿«»“”„‘’…"
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-_LONGEST_TERM = 40
 
 # One text adds at most this much to a term's count, so that no single text can put a term on a list.
 _MOST_PER_TEXT = 3
@@ -67,11 +66,11 @@ def stems(word: str) -> list[str]:
     return [word[:length] + "*" for length in _STEM_LENGTHS if length < len(word)]
 
 
-def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexicon]:
+def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
     """For each fold a lexicon that has not seen it, and last the lexicon of all rows.
 
-    ``examples`` has ``fold``, a ``label`` of 0 or 1 and ``text`` as bytes. Only the ``max_terms`` terms with the most
-    evidence over all rows are considered, which bounds the size of the model.
+    ``examples`` has ``fold``, a ``label`` of 0 or 1 and ``text`` as bytes. Every term with enough evidence is
+    listed, so only the size of that sample bounds the lexicons.
     """
     counts = examples.mapInArrow(_count_terms, "term string, fold bigint, label bigint, uses bigint")
 
@@ -97,10 +96,9 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
         return is_typical & (evidence(uses) >= least_evidence)
 
     listed = terms.where(F.exists("uses", lambda uses: reaches(uses, *_LIKELY)))
-    strongest = listed.orderBy(evidence(overall).desc(), "term").limit(max_terms)
     likely = F.transform("uses", lambda uses: reaches(uses, *_LIKELY)).alias("likely")
     sure = F.transform("uses", lambda uses: reaches(uses, *_SURE)).alias("sure")
-    found = strongest.select("term", likely, sure).collect()
+    found = listed.select("term", likely, sure).collect()
     return [
         Lexicon(*[frozenset(row.term for row in found if row[level][fold]) for level in Lexicon._fields])
         for fold in range(folds + 1)
@@ -109,7 +107,7 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
 
 def _terms_of(written: bytes) -> tuple[str, ...]:
     word = unmasked(bare(written.decode(errors="replace")))
-    return (word, *stems(word)) if 0 < len(word) <= _LONGEST_TERM else ()
+    return (word, *stems(word)) if word else ()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

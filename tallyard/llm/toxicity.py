@@ -70,13 +70,13 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     max_rows: int = 10_000,
-    max_terms: int = 20_000,
     trees: int = 20,
 ) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     A fifth of their texts is kept from the trees for the calibration. Labels that are null or have no id are ignored.
-    Equal texts count once, and as toxic if any of their labels is 1. The lexicon has at most ``max_terms`` terms.
+    Equal texts count once, and as toxic if any of their labels is 1. A null text is the empty one, and texts and
+    words of any length are read whole. Other columns of either table are ignored. If either is empty, every score is 0.
     """
     known = labels.select(key, (F.col(label).cast("int") == 1).cast("int")).toDF("doc_id", "label").dropna()
     chosen = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
@@ -89,7 +89,7 @@ def fit_toxicity(
     if share_for_trees in (None, 0, 1):
         return ToxicityModel(toxic_share or 0.0)
 
-    *unseen_by_fold, lexicon = learn_lexicons(examples, _FOLDS, max_terms)
+    *unseen_by_fold, lexicon = learn_lexicons(examples, _FOLDS)
     folds = [_with_features(examples.where(F.col("fold") == fold), each) for fold, each in enumerate(unseen_by_fold)]
     # The sample is bounded and boosting makes many passes over it, so it is kept in few partitions.
     described = materialize(reduce(DataFrame.union, folds).repartition(2).sortWithinPartitions("features"))

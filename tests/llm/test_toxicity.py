@@ -1,15 +1,20 @@
 """The insults in this file are made up for the test."""
 
 import random
+import re
+import string
 import zlib
+from itertools import islice, permutations
 
+import numpy as np
 import pytest
+from pyspark.ml.regression import IsotonicRegression
 
-from tallyard.llm.lexicon import Lexicon
+from tallyard.llm.lexicon import INSULTS, SECOND_PERSON, Lexicon, learn_lexicons
 from tallyard.llm.queries import document_toxicity
 from tallyard.llm.tables import SCHEMAS
 from tallyard.llm.toxicity import FEATURES, fit_toxicity, text_features, word_traits
-from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows, with_clashes, write_documents
+from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows, with_clashes, words_of, write_documents
 from tests.support import keyed
 
 LABELS = "doc_id bigint, toxic int"
@@ -39,6 +44,64 @@ def test_features_of_a_text():
     assert features == pytest.approx(rates | shares | {"listed_words": 3, "words": 10})
 
 
+def plain_features(text: str, lexicon: Lexicon) -> list[float]:
+    written = words_of(text)
+    bare = [word.strip(string.punctuation + "¡¿«»“”„‘’…").lower() for word in written]
+    lookalikes = dict(zip("013457@$!", "oieastasi", strict=True)) | dict.fromkeys(".-_", "")
+    spelled = ["".join(lookalikes.get(c, c) for c in word) if any(map(str.isalpha, word)) else word for word in bare]
+    words = [re.sub(r"(.)\1{2,}", r"\1", word) for word in spelled]
+
+    def has_stem(word: str, terms: frozenset) -> bool:
+        return any(term[-1] == "*" and word.startswith(term[:-1]) and word != term[:-1] for term in terms)
+
+    traits = [
+        [word in INSULTS for word in words],
+        [word in lexicon.sure for word in words],
+        [has_stem(word, lexicon.sure) for word in words],
+        [word in lexicon.likely or has_stem(word, lexicon.likely) for word in words],
+        [word in SECOND_PERSON for word in words],
+        [word.isupper() and len(plain) > 1 for word, plain in zip(written, bare, strict=True)],
+        [word[-1] in "!?" for word in written],
+        [word != plain or "*" in plain for word, plain in zip(words, bare, strict=True)],
+    ]
+    listed = [place for place in range(len(words)) if any(trait[place] for trait in traits[:3])]
+    addressed = sum(any(traits[4][max(place - 3, 0) : place + 4]) for place in listed)
+    shares = [count / max(len(listed), 1) for count in (addressed, sum(traits[7][place] for place in listed))]
+    return [*[count / max(len(words), 1) for count in (*map(sum, traits), len(listed))], len(listed), *shares, len(words)]
+
+
+def test_features_equal_a_plain_count_on_random_texts():
+    draw, lexicon = random.Random(1), Lexicon(frozenset({"twit", "grub*", "meh", "nax*"}), frozenset({"twit", "grub*"}))
+    parts = ["you", "TÚ", "1d10t", "jerk", "grub", "nax", "twit", "meh", "ooo", "!", "?", "*", ".", "7", "É", *" " * 12]
+    for text in [*ODD_TEXTS[1:], *["".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(500)]]:
+        found = text_features(bytes(word_traits(word, lexicon) for word in text.encode().split()))
+        assert found.tolist() == pytest.approx(plain_features(text, lexicon)), text
+
+
+def test_any_number_of_terms_of_any_length_is_learned(spark):
+    slurs = [*islice(map("".join, permutations("bcdfghjlqxz", 5)), 21_000), "grubnax" * 9]
+    texts = [(1, " ".join(slurs * 3))] * 5 + [(0, " ".join(f"ok{i}{'aeiou'[i % 5]}y" for i in range(30_000)))] * 16
+    rows = [(i % 5, label, text.encode()) for i, (label, text) in enumerate(texts)]
+    *_, lexicon = learn_lexicons(frame(spark, rows, "fold int, label int, text binary"), folds=5)
+    assert lexicon.likely >= set(slurs)
+
+
+def test_calibration_is_the_isotonic_fit_of_rows_that_the_trees_never_saw(large_spark, monkeypatch):
+    seen, fit = [], IsotonicRegression.fit
+    monkeypatch.setattr(IsotonicRegression, "fit", lambda self, rows: seen.extend(rows.collect()) or fit(self, rows))
+    texts = [abusive(i, 30 + i % 70) if i % 3 == 0 else prose(i, 30 + i % 70) for i in range(400)]
+    labels = frame(large_spark, [(i, int(i % 3 == 0) ^ (i % 7 == 0)) for i in range(400)], LABELS)
+    calibration = fit_toxicity(documents(large_spark, texts), labels, trees=4).calibration
+    assert 50 < len(seen) < 120
+
+    raw, label = np.array(seen).T
+    points = np.unique(raw)
+    for point in points:
+        lows, highs = points[points <= point], points[points >= point]
+        expected = max(min(label[(low <= raw) & (raw <= high)].mean() for high in highs) for low in lows)
+        assert calibration.predict(float(point)) == pytest.approx(expected)
+
+
 def test_unseen_and_disguised_forms_are_caught(large_spark, model):
     toxic = [*map(abusive, range(1000, 1020)), abusive(1).replace("grubnax", "GRUBN4XXX"), abusive(2, 200_000)]
     clean = [*[prose(i, 100) for i in range(1000, 1020)], prose(3, 200_000), *ODD_TEXTS]
@@ -69,6 +132,11 @@ def test_empty_table(large_spark, model):
     assert model.score(documents(large_spark, [])).isEmpty()
 
 
+def test_empty_corpus(spark, tmp_path):
+    frame(spark, [(1, 1, 1)], SCHEMAS["labels"]).write.parquet(str(tmp_path / "labels.parquet"))
+    assert document_toxicity(spark, write_documents(spark, tmp_path, [])).collect() == []
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     is_held_out = [zlib.crc32(str(i).encode()) % 5 == 0 for i in range(100)]
     texts = [abusive(i) if out else prose(i, 100) for i, out in enumerate(is_held_out)]
