@@ -18,7 +18,7 @@ from tallyard.llm.expressions import let, or_empty, running_totals, sha256
 from tallyard.operators.joins import enrich
 from tallyard.session import materialize
 
-LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
+LIVE, EXAMPLE, PLACEHOLDER, LOOKALIKE = "live", "example", "placeholder", "lookalike"
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,9 @@ class Detector:
 
     Matches are leftmost and do not overlap; those with a value under ``min_chars`` are dropped afterwards. The
     pattern is tried only on texts that hold one of the ``hints``, if there are any.
+
+    A match only looks like a credential if ``harmless`` is found in it and its next character, or if ``context`` is
+    not found shortly before it.
     """
 
     kind: str
@@ -34,7 +37,16 @@ class Detector:
     hints: tuple[str, ...] = ()
     value_group: int = 0
     min_chars: int = 1
+    harmless: str | None = None
+    context: str | None = None
+
+
+# An unquoted name that is called or indexed, or a dotted one that ends in the word for a credential.
+_CODE = r"""(?i)^[^:=]*[:=]\x20*[a-z_][\w.]*([(\[]|\.\w*(password|passwd|secret|token|key)\W?)\z"""
 
+# A word for a credential, shortly before a value on the same line.
+_NAMED = r"(?i)(key|secret|token|passw(or)?d|pwd|credentials?|auth|authorization|bearer)(?![a-z]).{0,24}\z"
+_CONTEXT_CHARS = 64
 
 BASE_DETECTORS = (
     Detector(
@@ -43,9 +55,10 @@ BASE_DETECTORS = (
         hints=(":", "="),
         value_group=2,
         min_chars=12,
+        harmless=_CODE,
     ),
     Detector("access", "AKIA[A-Z0-9]+", hints=("AKIA",), min_chars=18),
-    Detector("hex", "[0-9a-f]{16,}"),
+    Detector("hex", "[0-9a-f]{16,}", harmless=r"^\d+[^a-f]?\z", context=_NAMED),
 )
 
 # The published shapes of common service tokens, and of credentials in headers, addresses and key files.
@@ -62,8 +75,12 @@ SERVICE_DETECTORS = (
 
 DETECTORS = BASE_DETECTORS + SERVICE_DETECTORS
 
-# Values that say themselves that they stand in for a secret.
-_PLACEHOLDER = r"(?i)example|changeme|placeholder|^your[_-]|x{8}|^0+$"
+# A value that consists of nothing but these words and marks stands in for a secret.
+_FILLER = (
+    "access api auth change dummy example goes here insert key me my password placeholder please replace sample secret "
+    "this token value with x your 0"
+)
+_PLACEHOLDER = rf"(?i)^(?:{'|'.join(_FILLER.split())}|[\W_])++\z"
 
 
 def scan_secrets(
@@ -80,7 +97,8 @@ def scan_secrets(
 
     A finding has its ``kind``; the ``start``, ``value_start`` and ``end`` of the match, in code points from 0 with the
     end excluded; the ``repositories`` and ``owners`` that hold its value; and a ``verdict``. That is ``example`` if
-    both counts reach their limits, ``placeholder`` for a value such as ``changeme``, and otherwise ``live``.
+    both counts reach their limits. A value of few owners is ``live``, unless all of it is a ``placeholder`` such as
+    ``your_key_here``, or it is a ``lookalike``: code, a number, or hex digits that nothing calls a credential.
 
     Every row comes back once, repeated ones too, though they add to no count. A null or empty text has no findings.
     Null is one owner or repository, so that unknown origins never make a secret look like an example. A column
@@ -98,7 +116,7 @@ def scan_secrets(
     )
     candidates = suspects.select("suspect", "owner", "repository", F.inline("found"))
     is_example = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
-    verdict = F.when(is_example, EXAMPLE).when(F.col("is_placeholder"), PLACEHOLDER).otherwise(LIVE)
+    verdict = F.when(is_example, EXAMPLE).otherwise(F.col("looks"))
     finding = F.struct("kind", "start", "value_start", "end", "repositories", "owners", verdict.alias("verdict"))
     findings = (
         enrich(candidates, materialize(ownership(candidates)), ["fingerprint"], "inner")
@@ -147,7 +165,15 @@ def _candidates(text: Column, detector: Detector, rank: int) -> Column:
         F.regexp_extract_all(text, pattern, detector.value_group).alias("value"),
     )
 
-    def candidate(match: Column, end: Column) -> Column:
+    def looks(match: Column, following: Column) -> Column:
+        is_lookalike = F.lit(False)
+        if detector.harmless:
+            is_lookalike |= F.concat(match["whole"], F.left(following["gap"], F.lit(1))).rlike(detector.harmless)
+        if detector.context:
+            is_lookalike |= ~F.right(match["gap"], F.lit(_CONTEXT_CHARS)).rlike(detector.context)
+        return F.when(match["value"].rlike(_PLACEHOLDER), PLACEHOLDER).when(is_lookalike, LOOKALIKE).otherwise(LIVE)
+
+    def candidate(match: Column, following: Column, end: Column) -> Column:
         return record(
             kind=F.lit(detector.kind),
             rank=F.lit(rank),
@@ -155,12 +181,12 @@ def _candidates(text: Column, detector: Detector, rank: int) -> Column:
             value_start=end - F.length(match["value"]),
             end=end,
             fingerprint=sha256(match["value"]),
-            is_placeholder=match["value"].rlike(_PLACEHOLDER),
+            looks=looks(match, following),
         )
 
     def located(found: Column) -> Column:
         ends = running_totals(F.transform(found, lambda match: F.length(match["gap"]) + F.length(match["whole"])))
-        return F.zip_with(found, ends, candidate)
+        return F.transform(ends, lambda end, i: candidate(found[i], F.get(found, i + 1), end))
 
     # The gap after the last match has no value, and goes with the values that are too short.
     long_enough = F.filter(let(matches, located), lambda each: each["end"] - each["value_start"] >= detector.min_chars)

@@ -12,7 +12,7 @@ from tests.llm.test_packing import expected_ids, sequence_lengths
 from tests.support import assert_same_rows, rows_of
 from tests.test_recovery import lose_all_shuffle_output
 
-# The credential is made up for the test.
+# The credentials are made up for the test.
 LEAK = f"{prose(3, 60)} password=Zq7Zq7Zq7Zq7Zq7 {prose(4, 60)}"
 TEXTS = {
     1: prose(1, 200),
@@ -20,7 +20,7 @@ TEXTS = {
     3: prose(1, 200) + " and more",
     4: prose(2, 100).upper(),
     5: LEAK,
-    6: prose(5, 100_000, vocabulary=50_000),
+    6: f"{prose(5, 100_000, vocabulary=50_000)} token=Zq7Zq7Zq7Zq7Zq7",
     None: prose(6, 50),
     **dict(enumerate(ODD_TEXTS, 10)),
 }

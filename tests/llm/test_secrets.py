@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -93,7 +94,7 @@ def test_service_credentials_are_found_and_overlaps_share_a_mark(spark):
         "bearer": ("Bearer " + "Zq7" * 8, "Bearer [SECRET]"),
         "url": ("db://admin:Zq7Zq7Zq@host.invalid", "db://admin:[SECRET]@host.invalid"),
         "private_key": ("PRIVATE KEY-----\n" + "Zq7Zq7Zq7\n" * 9 + "-----END", "PRIVATE KEY-----\n[SECRET]-----END"),
-        "hex": (f"é token='Z{'0a' * 8}Z' é {'0a' * 8}AKIA{'Z7' * 8}!", "é token='[SECRET]' é [SECRET]!"),
+        "hex": (f"é token='Z{'0a' * 8}Z' key {'0a' * 8}AKIA{'Z7' * 8}!", "é token='[SECRET]' key [SECRET]!"),
     }
     docs = frame(spark, [(0, text, kind, "org") for kind, (text, _) in cases.items()], FILES)
     assert all(row.repo in {each.kind for each in row.secrets} for row in scan_secrets(docs, **ORIGIN).collect())
@@ -101,6 +102,42 @@ def test_service_credentials_are_found_and_overlaps_share_a_mark(spark):
     assert redacted == {kind: expected for kind, (_, expected) in cases.items()}
 
 
+def test_ownership_equals_a_plain_count(large_spark):
+    draw, rows, holders = random.Random(4), [], defaultdict(set)
+    for doc_id in range(400):
+        values = [f"Zq7Zq7Zq7Zq7{int(draw.paretovariate(0.6))}" for _ in range(draw.randrange(3))]
+        origin = draw.choice([None, *"pqrs"]), draw.choice([None, *"tuvwxyz"])
+        rows.append((doc_id, " ".join(f"token={value}" for value in values), *origin))
+        for value in values:
+            holders[value].add(origin)
+    for row in scan_secrets(frame(large_spark, rows, FILES), **ORIGIN).collect():
+        counts = [(len(holders[value]), len({org for _, org in holders[value]})) for value in re.findall(r"Z\w+", row.text)]
+        expected = [(repos, orgs, "example" if repos >= 10 and orgs >= 5 else "live") for repos, orgs in counts]
+        assert [(each.repositories, each.owners, each.verdict) for each in row.secrets] == expected
+
+
+def test_credentials_go_and_numbers_hashes_and_code_stay(spark):
+    digest = "9fceb02d0ae598e95dc970b74767f19372d61af8"
+    harmless = ["pi=3.14159265358979323846", f"Fixed in commit {digest}.", "token = tokenizer.next_token()"]
+    harmless += ["secret = request.headers['x']", "api_key=settings.api_key,", "token: YOUR_TOKEN_HERE"]
+    harmless += ["the key is\n" + digest[::-1], "primary key 1234567890123456789", f"keyboard {digest[1:]}"]
+    cases = {text: text for text in harmless} | {
+        "password=Example2024Zq7Zq7x": "password=[SECRET]",
+        "password=changeme_Zq7Zq7 (old)": "password=[SECRET] (old)",
+        "password=correct.horse.battery": "password=[SECRET]",
+        "token='settings.api_token'": "token='[SECRET]'",
+        f"The signing key is {digest[2:]}.": "The signing key is [SECRET].",
+    }
+    docs = frame(spark, [(0, text, text, "org") for text in cases], FILES)
+    assert {row.repo: row.text for row in redact_secrets(docs, **ORIGIN).collect()} == cases
+
+
+def test_a_very_long_text_loses_only_its_live_values(spark):
+    text = "".join(f"{prose(i, 100)} é password=Zq7Zq7Zq7Zq7{i}\n" for i in range(2000))
+    (row,) = redact_secrets(frame(spark, [(0, text, "repo", "org")], FILES), **ORIGIN).collect()
+    assert row.text == re.sub(r"Zq7\w+", "[SECRET]", text)
+
+
 def test_a_widely_copied_service_token_is_not_reported(spark, tmp_path):
     texts = ["ghp_" + "Zq7" * 12] * 20 + ["ghp_" + "Yp6" * 12]
     found = keyed(document_secrets(spark, write_documents(spark, tmp_path, texts)), "doc_id")
