@@ -3,17 +3,24 @@
 # Reserving all rights grants none, and often stands above the licence that does.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The conditions of the Creative Commons licences, and their versions.
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
 # The names under which each licence is cited.
 NAMES = {
     "MIT": ("MIT License",),
     "ISC": ("ISC License",),
-    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
-    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "BSD-4-Clause": ("BSD 4-Clause License", "4-Clause BSD License", "Original BSD License"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
     "Artistic-1.0": ("The Artistic License",),
     "Artistic-2.0": ("The Artistic License 2.0",),
     "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
+    "EPL-1.0": ("Eclipse Public License, Version 1.0",),
     "EPL-2.0": ("Eclipse Public License, Version 2.0",),
     "GPL-1.0": ("GNU General Public License, Version 1",),
     "GPL-2.0": ("GNU General Public License, Version 2", "GNU GPL v2"),
@@ -26,12 +33,13 @@ NAMES = {
     "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
     "Unlicense": ("Unlicense",),
     "CC0-1.0": ("Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal"),
-    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License",),
-    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
-    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License",),
-    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License",),
-    "CC-BY-NC-SA-4.0": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",),
-    "CC-BY-NC-ND-4.0": ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",),
+    **{
+        f"CC-{kind}-{version}": (
+            f"Creative Commons {'-'.join(map(_CC_CONDITIONS.get, kind.split('-')))} {version} {reach} License",
+        )
+        for kind in _CC_KINDS
+        for version, reach in _CC_VERSIONS.items()
+    },
 }
 
 # The usual ways to cite a licence in one line.
@@ -47,6 +55,9 @@ this list of conditions and the following disclaimer. Redistributions in binary
 notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution."""
 
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder."""
+
 _BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
 
@@ -65,6 +76,7 @@ copyright notice and this permission notice shall be included in all copies or s
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "BSD-2-Clause": f"{_BSD_CONDITIONS}\n\n{_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_CONDITIONS}\n{_BSD_ENDORSEMENT}\n\n{_BSD_DISCLAIMER}",
+    "BSD-4-Clause": f"{_BSD_CONDITIONS}\n{_BSD_ADVERTISING}\n{_BSD_ENDORSEMENT}\n\n{_BSD_DISCLAIMER}",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the

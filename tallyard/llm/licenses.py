@@ -1,94 +1,23 @@
-"""Licence scans: notices are matched to templates, and files without one inherit from the nearest licence file.
+"""Licence scans: notices are matched to templates, and files without one inherit from the nearest licence file."""
 
-A match is the cosine of sparse TF-IDF vectors over words and word pairs. Terms are weighted by how few licences use
-them, so the wording that all licences share counts for little.
-"""
+from collections.abc import Sequence
 
-import math
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
-
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import named, record
-from tallyard.llm.batches import Memo, TextFunction, map_texts, utf8
+from tallyard.llm.batches import TextFunction, map_texts, utf8
 from tallyard.llm.expressions import or_empty
-from tallyard.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from tallyard.llm.license_templates import TEMPLATES
+from tallyard.llm.notices import CUES, UNKNOWN, TemplateIndex
 from tallyard.operators.joins import enrich
-from tallyard.session import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
+from tallyard.session import materialize
 
 # The names of files that state the licence of their directory, such as LICENSE, COPYING.txt or LICENSE-MIT.
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|apache|bsd|mit))?$"
 
-# Words that mark a line as part of a notice.
-_CUES = (
-    "(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant"
-    "|public domain|free software|creative commons|cc0 1|cc[ -]by"
-)
-
-# A notice runs on across this many lines without a cue.
-_NOTICE_GAP = 4
-
-_CUE = re.compile(_CUES)
-_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[A-Z])")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
-
-
-class TemplateIndex:
-    """An inverted index of the templates' unit TF-IDF vectors."""
-
-    def __init__(self, templates: Sequence[tuple[str, str]], min_similarity: float):
-        self._licenses = [name for name, _ in templates]
-        self._min_similarity = min_similarity
-        users = Counter(term for _, term in {(name, term) for name, text in templates for term in terms_of(text)})
-        total = len(set(self._licenses))
-        self._idf = {term: math.log(1 + total / count) for term, count in users.items()}
-        self._unseen_idf = math.log(1 + total) / 2
-        postings = defaultdict(list)
-        for place, (_, text) in enumerate(templates):
-            for term, weight in self.vector(text).items():
-                postings[term].append((place, weight))
-        self._postings = {term: tuple(map(np.array, zip(*found, strict=True))) for term, found in postings.items()}
-        # The same few notices make up most of any corpus.
-        self._best_match = Memo(self._match, capacity=10_000, longest=2000).__getitem__
-
-    def vector(self, text: str) -> dict[str, float]:
-        """A text's unit vector. Terms of no template, mostly holders' names, weigh half as much as the rarest."""
-        counts = Counter(terms_of(text))
-        weights = {term: (1 + math.log(n)) * self._idf.get(term, self._unseen_idf) for term, n in counts.items()}
-        norm = math.hypot(*weights.values())
-        return {term: weight / norm for term, weight in weights.items()}
-
-    def cosines(self, passage: str) -> np.ndarray:
-        """The similarity of a passage to each template."""
-        sums = np.zeros(len(self._licenses))
-        for term, weight in self.vector(passage).items():
-            if term in self._postings:
-                places, weights = self._postings[term]
-                sums[places] += weight * weights
-        return sums
-
-    def identify(self, text: str) -> tuple[str | None, float | None]:
-        """The licence that any passage of a text is most like, and that similarity; None if none is like enough."""
-        matches = [match for match in map(self._best_match, passages(text)) if match[1] >= self._min_similarity]
-        _, similarity, name = max(matches, default=(False, None, None))
-        return name, similarity
-
-    def _match(self, passage: str) -> tuple[bool, float, str]:
-        """Whether the most similar template grants any rights, its similarity and its licence."""
-        cosines = self.cosines(passage)
-        name = self._licenses[cosines.argmax()]
-        return name != RIGHTS_RESERVED, round(float(cosines.max()), 6), name
-
 
 def scan_licenses(
     files: DataFrame,
@@ -104,9 +33,9 @@ def scan_licenses(
 
     The ``basis`` is ``notice`` if the file's own text states a licence anywhere, ``license_file`` for such a file
     itself, ``inherited`` from the nearest directory at or above it that has a licence file, or ``none``. ``stated_in``
-    is the path of the file that decided, and ``similarity`` its cosine. A licence file that matches no template gives
-    a null ``license`` and still hides those above it. Of several in one directory, the most similar decides, and then
-    the first by path.
+    is the path of the file that decided, and ``similarity`` its cosine. The first statement in a text decides. A notice
+    or a licence file that matches no template gives the licence ``unknown``, and still hides those above it. Of several
+    licence files in one directory, the most similar decides, and then the first by path.
 
     Paths are split at ``/``; a null path lies in the root, and null is one repository. A null text is empty. Null ids
     and repeated rows pass through, other columns are ignored, and an empty table gives an empty result. Texts are
@@ -117,7 +46,7 @@ def scan_licenses(
         index = TemplateIndex(templates, min_similarity)
 
         def compute(texts: Sequence[bytes]) -> list[pa.Array]:
-            has_cue = pc.match_substring_regex(pa.array(texts, pa.binary()), _CUES).to_pylist()
+            has_cue = pc.match_substring_regex(pa.array(texts, pa.binary()), CUES).to_pylist()
             readable = [each.decode(errors="replace") if cue else "" for each, cue in zip(texts, has_cue, strict=True)]
             names, similarities = zip(*map(index.identify, readable), strict=True)
             return [pa.array(names, pa.string()), pa.array(similarities, pa.float64())]
@@ -130,7 +59,7 @@ def scan_licenses(
     identified = map_texts(texts, prepare, "license string, similarity double")
     matched = materialize(identified.withColumn("directory", directory))
 
-    own = F.struct("license", "similarity", F.col("path").alias("stated_in"))
+    own = record(license=F.coalesce("license", F.lit(UNKNOWN)), similarity="similarity", stated_in="path")
     basis = (
         F.when(_is_license_file(), "license_file")
         .when(F.col("license").isNotNull(), "notice")
@@ -144,26 +73,6 @@ def scan_licenses(
     )
 
 
-def terms_of(text: str) -> list[str]:
-    """The words and version numbers of a text, and their adjacent pairs."""
-    words = [_SPELLINGS.get(token, token.removesuffix(".0")) for token in _TOKEN.findall(text.lower())]
-    return words + [f"{first} {second}" for first, second in pairwise(words)]
-
-
-def passages(text: str) -> Iterator[str]:
-    """What may state a licence in a text: each run of notice lines whole, and by paragraph, line and sentence."""
-    lines = text.splitlines()
-    cued = [place for place, line in enumerate(lines) if _CUE.search(line)]
-    for run in np.split(cued, np.flatnonzero(np.diff(cued) > _NOTICE_GAP + 1) + 1) if cued else ():
-        yield " ".join(lines[run[0] : run[-1] + 1])
-        notice = lines[run[0] : run[-1] + 1 + _NOTICE_GAP]
-        yield " ".join(notice)
-        paragraphs = [" ".join(some) for _, some in groupby(notice, lambda line: bool(_TOKEN.search(line)))]
-        for part in filter(_CUE.search, [*paragraphs, *notice]):
-            yield part
-            yield from filter(_CUE.search, _SENTENCE_END.split(part))
-
-
 def _is_license_file() -> Column:
     return or_empty("path").rlike(LICENSE_FILE)
 

@@ -1,16 +1,19 @@
 """The repositories and copyright holders in this file are made up for the test."""
 
+import re
 import textwrap
+from collections import Counter
+from functools import cache
+from pathlib import PurePosixPath
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyard.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, WORDING
-from tallyard.llm.licenses import TemplateIndex, scan_licenses
-from tallyard.llm.tables import read_table
+from tallyard.llm.licenses import scan_licenses
+from tallyard.llm.notices import UNKNOWN, TemplateIndex
 from tests.llm.corpora import ODD_TEXTS, frame, prose, table_rows, with_clashes
-from tests.support import keyed
+from tests.support import assert_same_rows
 
 FILES = "doc_id bigint, repository string, path string, text string"
 
@@ -27,7 +30,18 @@ NOTICES = {
     "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007": "AGPL-3.0",
     "Copyright 2020 Example Widgets Ltd. All rights reserved.": RIGHTS_RESERVED,
     "Bring your driving license and ask for permission.": None,
-    "Released under the Frobnicate Community License.": None,
+    "Released under the Frobnicate Community License.": UNKNOWN,
+    "This file is not licensed under the MIT License.": UNKNOWN,
+    "This file is not licensed\nunder the MIT License.": UNKNOWN,
+    "This is no longer under the MIT License. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "SPDX-License-Identifier: BSD-4-Clause": "BSD-4-Clause",
+    "SPDX-License-Identifier: BSD-3-Clause-Clear": UNKNOWN,
+    "SPDX-License-Identifier: EPL-1.0": "EPL-1.0",
+    "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+    "Licensed under CC BY-NC 3.0": "CC-BY-NC-3.0",
+    "Licensed under CC BY-NC 2.5": UNKNOWN,
+    "Licensed under the Apache License, Version 1.1": UNKNOWN,
+    "Licensed under the MIT-0 License": UNKNOWN,
     "## License": None,
 }
 
@@ -49,13 +63,64 @@ def test_a_rewrapped_comment_header_is_recognised(index, name):
     assert index.identify(source)[0] == name
 
 
+@pytest.mark.parametrize(
+    ("opening", "name"),
+    [
+        ("Apache License\nVersion 2.0, January 2004\n\nTERMS AND CONDITIONS", "Apache-2.0"),
+        (WORDING["GPL-3.0"], "GPL-3.0"),
+        ("Licensed under the Frobnicate Community License.", UNKNOWN),
+    ],
+)
+def test_a_note_on_bundled_code_does_not_outrank_the_first_statement(index, opening, name):
+    clauses = "\n\n".join(f"{i}. This License {prose(i, 30)}." for i in range(10))
+    assert index.identify(f"{opening}\n\n{clauses}\n\nThis product bundles a parser:\n\nMIT License\n")[0] == name
+
+
+def test_a_late_clause_of_a_spaced_out_licence_counts(index):
+    clauses = re.split(r"(?<=[.:])\s", WORDING["BSD-3-Clause"])
+    assert index.identify("\n\n".join(textwrap.fill(clause, 45) for clause in clauses))[0] == "BSD-3-Clause"
+
+
+def plain_terms(text: str) -> Counter:
+    words = [re.sub(r"\.0$", "", word) for word in re.findall(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*", text.lower())]
+    words = [{"licence": "license", "licenced": "licensed", "v": "version"}.get(word, word) for word in words]
+    return Counter(tuple(words[i : i + n]) for n in (1, 2) for i in range(len(words) - n + 1))
+
+
+@cache
+def dense_cosines(passage: str) -> np.ndarray:
+    counted, names = [*[plain_terms(text) for _, text in TEMPLATES], plain_terms(passage)], [n for n, _ in TEMPLATES]
+    terms = list(set().union(*counted))
+    counts = np.array([[each[term] for term in terms] for each in counted])
+    users = sum(counts[:-1][np.array(names) == name].any(axis=0) for name in set(names))
+    idf = np.log(1 + len(set(names)) / np.maximum(users, 1)) / np.where(users, 1, 2)
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors[:-1] @ vectors[-1]
+
+
+def plain_scan(files: list[tuple]) -> list[dict]:
+    """For repositories whose notices are single lines, and whose licence files are all named LICENSE."""
+
+    def matched(passage: str) -> tuple[str, float]:
+        return TEMPLATES[dense_cosines(passage).argmax()][0], round(float(dense_cosines(passage).max()), 6)
+
+    stated = {(repository, path): matched(text) for _, repository, path, text in files if path.endswith("LICENSE")}
+    scanned = []
+    for doc_id, repository, path, text in files:
+        lines = [matched(line) for line in text.split("\n") if re.search("(?i)licensed? |license\\.|rights res", line)]
+        above = [str(folder / "LICENSE") for folder in PurePosixPath(path).parents]
+        options = [(*stated[repository, path], "license_file", path)] if (repository, path) in stated else []
+        options += [(*line, "notice", path) for line in sorted(lines, key=lambda line: line[0] == RIGHTS_RESERVED)]
+        options += [(*stated[repository, each], "inherited", each) for each in above if (repository, each) in stated]
+        row = doc_id, repository, path, *[*options, (None, None, "none", None)][0]
+        scanned.append(dict(zip("doc_id repository path license similarity basis stated_in".split(), row, strict=True)))
+    return scanned
+
+
 def test_sparse_cosines_equal_dense_ones(index):
     passage = WORDING["BSD-2-Clause"] + " Or the MIT License, version 3, of Example Widgets."
-    vectors = [index.vector(text) for text in (passage, *[text for _, text in TEMPLATES])]
-    terms = sorted(set().union(*vectors))
-    dense = np.array([[vector.get(term, 0) for term in terms] for vector in vectors])
-    assert np.linalg.norm(dense, axis=1) == pytest.approx(1)
-    assert index.cosines(passage) == pytest.approx(dense[1:] @ dense[0])
+    assert index.cosines(passage) == pytest.approx(dense_cosines(passage))
 
 
 def test_files_inherit_from_their_nearest_licence_file(large_spark):
@@ -68,8 +133,9 @@ def test_files_inherit_from_their_nearest_licence_file(large_spark):
         ("a", "/lib//x/y.c", ""): ("GPL-2.0", "inherited", "lib/COPYING"),
         ("a", "library/y.c", ""): ("MIT", "inherited", "LICENSE"),
         ("a", "lib/own.c", f"{prose(4, 200_000)}\n{WORDING['ISC']}"): ("ISC", "notice", "lib/own.c"),
-        ("a", "lib/odd/LICENSE.txt", "Ask us first."): (None, "license_file", "lib/odd/LICENSE.txt"),
-        ("a", "lib/odd/z.c", ""): (None, "inherited", "lib/odd/LICENSE.txt"),
+        ("a", "lib/odd/LICENSE.txt", "Ask us first."): (UNKNOWN, "license_file", "lib/odd/LICENSE.txt"),
+        ("a", "lib/odd/z.c", ""): (UNKNOWN, "inherited", "lib/odd/LICENSE.txt"),
+        ("a", "art/logo.txt", "Licensed under CC BY-NC 2.5"): (UNKNOWN, "notice", "art/logo.txt"),
         ("b", "lib/y.c", ""): (None, "none", None),
         (None, "LICENSE-B", WORDING["ISC"]): ("ISC", "license_file", "LICENSE-B"),
         (None, "LICENSE-A", WORDING["MPL-2.0"]): ("MPL-2.0", "license_file", "LICENSE-A"),
@@ -86,10 +152,13 @@ def test_empty_table(spark):
     assert scan_licenses(frame(spark, [], FILES)).isEmpty()
 
 
-def test_sample_corpus_has_a_licence_exactly_where_it_has_a_notice(spark, sample_dir):
-    files = read_table(spark, sample_dir, "documents").withColumn("path", F.col("doc_id").cast("string"))
-    found = keyed(scan_licenses(files, repository="source"), "doc_id")
-    for doc in table_rows(sample_dir, "documents"):
-        stated = {name for notice, name in NOTICES.items() if notice in doc["text"]}
-        if stated or not any(word in doc["text"].lower() for word in ("licen", "rights")):
-            assert found[doc["doc_id"]]["license"] in (stated or {None})
+def test_sample_corpus_equals_dense_matching_and_a_walk_up_the_paths(spark, sample_dir):
+    docs = table_rows(sample_dir, "documents")
+    files = [(doc["doc_id"], doc["source"], "/".join(f"{doc['doc_id']:03}"), doc["text"]) for doc in docs]
+    folders = sorted({(source, str(folder)) for _, source, path, _ in files for folder in PurePosixPath(path).parents})
+    wordings = list(WORDING.values())
+    for place, (source, folder) in enumerate(folders[::4]):
+        files.append((None, source, str(PurePosixPath(folder, "LICENSE")), wordings[place % len(wordings)]))
+    expected = plain_scan(files)
+    assert {row["basis"] for row in expected} == {"license_file", "notice", "inherited", "none"}
+    assert_same_rows(scan_licenses(frame(spark, files, FILES)), expected)
