@@ -7,9 +7,9 @@ without listing their pairs:
    component, which for most groups of near copies they now do.
 2. The other buckets hold texts that are alike but perhaps not enough, such as pages of one template. Two of their
    nodes can only be linked if they have one of their rarest shingles in common (Xiao et al., "Efficient Similarity
-   Joins for Near Duplicate Detection", 2008), so these nodes are put into new buckets by those shingles.
-3. Members of a new bucket are compared with its most typical one and with ever more pivots, across components only,
-   until every bucket is done.
+   Joins for Near Duplicate Detection", 2008), so these buckets are split into the families that such shingles join.
+3. What is left is compared on the hashes of all shingles, block against block and across components only. Texts are
+   fetched just to confirm the links that join components.
 
 So every two nodes that agree in a band end up connected, compared or provably too different. Nothing is capped.
 """
@@ -20,23 +20,20 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.llm.batches import list_array, map_batches, map_texts, utf8
+from tallyard.llm.batches import SMALL_BATCHES, list_array, map_batches, map_texts, utf8
+from tallyard.llm.blocks import BLOCK_SIZE, connect, merged, tile_links
 from tallyard.llm.expressions import or_empty, sha256
-from tallyard.llm.sketching import band_keys, shingle_hashes, shingle_set
+from tallyard.llm.screening import screen
+from tallyard.llm.sketching import band_keys, common_counts, shingle_hashes, shingle_set
 from tallyard.operators.graph import connected_components
 from tallyard.operators.joins import enrich, has_hot_key, join_null_safe
 from tallyard.session import materialize, session_settings
 
-_FIRST_PIVOTS, _PIVOT_GROWTH = 4, 256
-
-# The bitmap that screens documents by id has this many 64-bit words, whatever the size of the corpus.
-_SCREEN_WORDS = 1 << 20
-
-# Each batch of texts is held outside the heap and again by a Python worker.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# A set takes one place in a block for every so many of its shingles.
+_SHINGLES_PER_PLACE = 256
 
 
 @dataclass(frozen=True)
@@ -78,7 +75,7 @@ def drop_near_duplicates(
     """The rows that :func:`near_duplicates` keeps, with all their columns unchanged."""
     dropped = materialize(_verdicts(docs, similarity, key, text).where(~F.col("kept")).select("doc_id", "digest"))
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc_id"), sha256(or_empty(text)).alias("digest"))
-    screened = _screen(rows, dropped)
+    screened = screen(rows, dropped, "doc_id")
     cleared = join_null_safe(screened.where("maybe"), dropped, ["doc_id", "digest"], "anti")
     return screened.where("NOT maybe").select("row.*").union(cleared.select("row.*"))
 
@@ -101,7 +98,7 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _verdicts(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
     rows = docs.select(F.col(key).alias("doc_id"), sha256(or_empty(text)).alias("digest"), utf8(text))
-    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
         sketched = materialize(_sketch(rows, similarity))
     nodes = materialize(
         sketched.where("n_shingles > 0")
@@ -109,7 +106,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
         .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
         components = _components(rows, nodes, similarity)
     grouped = materialize(
         nodes.join(components, "node", "left")
@@ -131,21 +128,23 @@ def _components(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
     lowest = members.where("node != pivot").groupBy("node").agg(F.min("pivot").alias("pivot"))
     stars = lowest.withColumns({"a": F.col("pivot"), "b": F.col("node")})
-    labels = _merged(texts.select("node", F.col("node").alias("component")), _links(stars, texts, similarity))
+    labels = merged(texts.select("node", F.col("node").alias("component")), _links(stars, texts, similarity))
 
-    waiting = _unsettled(members.drop("pivot").withColumn("unlike", F.lit(0)), labels)
-    if waiting is None:
+    waiting = materialize(_of_mixed_buckets(members.drop("pivot").join(labels, "node")))
+    if waiting.isEmpty():
         return labels
     texts = materialize(texts.join(waiting.select("node", "component").distinct(), "node"))
-    members, pivots = _rare_shingles(texts, similarity), _FIRST_PIVOTS
-    while (waiting := _unsettled(members, labels)) is not None:
-        # Pairs with a bucket's largest component are all covered once everyone else has been a pivot.
-        is_drawn = F.pmod(F.xxhash64("node", F.lit(pivots)), 1 << 32) / (1 << 32) * F.col("others") < pivots
-        is_pivot = (F.col("node") == F.col("typical")) | (is_drawn & (F.col("component") != F.col("largest")))
-        drawn = materialize(waiting.select(*members.columns, "component", is_pivot.alias("is_pivot")))
-        labels = _merged(labels, _links(_pivot_pairs(drawn, similarity), texts.drop("component"), similarity))
-        members, pivots = drawn.where("NOT is_pivot").select(*members.columns), pivots * _PIVOT_GROWTH
-    return labels
+    sets, percent = materialize(_shingle_sets(texts, similarity.shingle_words)), similarity.percent
+
+    def is_similar(tile: pa.Table, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        sizes, common = tile["size"].to_numpy(), common_counts(tile["shingles"].combine_chunks(), asks, answers)
+        return (100 + percent) * common >= percent * (sizes[asks, None] + sizes[answers])
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        proposed = tile_links(tiles.join(sets.drop("component"), "node"), is_similar)
+        return _links(proposed, texts.drop("component"), similarity)
+
+    return connect(_groups(waiting, _families(sets, percent)), labels, links_in, BLOCK_SIZE)
 
 
 def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -158,19 +157,9 @@ def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(rows, lambda: compute, "n_shingles bigint, buckets array<bigint>")
 
 
-def _screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``maybe``, true for every row with a wanted ``doc_id`` and for few others, without shuffling the rows."""
-    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6), _SCREEN_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64("doc_id"), 64).cast("int"))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    maybe = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
-    looked_up = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    return looked_up.select(*rows.columns, maybe.alias("maybe"))
-
-
 def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``text`` of each ``node``. Equal texts are combined before their one shuffle, however many there are."""
-    distinct = _screen(rows, nodes).where("maybe").select("digest", "text").dropDuplicates(["digest"])
+    distinct = screen(rows, nodes, "doc_id").where("maybe").select("digest", "text").dropDuplicates(["digest"])
     return materialize(distinct.join(nodes, "digest").select("node", "text"))
 
 
@@ -194,66 +183,52 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     return materialize(map_batches(with_pivot.join(texts, "node"), verify, "a bigint, b bigint").distinct())
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The labels of nodes after their components have been linked."""
-    if links.isEmpty():
-        return labels
-    renamed = enrich(labels, connected_components(links).toDF("component", "merged"), ["component"])
-    return materialize(renamed.select("node", F.coalesce("merged", "component").alias("component")))
+def _of_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of each ``bucket`` that has several of ``component``, with its lowest ``node`` as ``pivot``."""
+    members, is_mixed = materialize(members), F.min("component") != F.max("component")
+    mixed = members.groupBy("bucket").agg(F.when(is_mixed, F.min("node")).alias("pivot")).dropna()
+    return enrich(members, materialize(mixed), ["bucket"], "inner")
 
 
-def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame | None:
-    """The members of buckets with several components, or None if there are none.
+def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    def compute(some: Sequence[bytes]) -> list[pa.Array]:
+        sets = [shingle_hashes(text, width).view(np.int64) for text in some]
+        return [pa.array(map(len, sets), pa.int64()), list_array(sets)]
 
-    Each has its ``component``, and its bucket's ``largest`` component, number of ``others`` and ``typical`` node.
-    """
-    labelled = materialize(members.join(labels, "node"))
-    parts = labelled.groupBy("bucket", "component").agg(
-        F.count("*").alias("count"), F.min(F.struct("unlike", "node")).alias("typical")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        (F.sum("count") - F.max("count")).alias("others"),
-        F.min("typical")["node"].alias("typical"),
-    )
-    mixed = materialize(buckets.where("others > 0"))
-    return None if mixed.isEmpty() else enrich(labelled, mixed, ["bucket"], "inner")
+    return map_texts(texts, lambda: compute, "size bigint, shingles array<bigint>")
 
 
-def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node under every shingle (``bucket``) that can be the rarest it has in common with a node it is linked to.
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``size`` and ``family`` of every ``node`` that may be linked to another component. Links stay in a family.
 
-    In that case, ``unlike`` of its ``size`` shingles are not in the other: those that no other component has, and
-    those that are rarer still.
+    A shingle can be the rarest that two linked nodes have in common only if each has enough that are no rarer, and that
+    some other component has too.
     """
-    width = similarity.shingle_words
-
-    def compute(some: Sequence[bytes]) -> list[pa.Array]:
-        return [list_array([shingle_hashes(text, width).view(np.int64) for text in some])]
-
-    sets = materialize(map_texts(texts, lambda: compute, "shingles array<bigint>"))
-    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
-    held = sized.select("node", "component", "size", F.explode("shingles").alias("bucket"))
+    held = sets.select("node", "component", "size", F.explode("shingles").alias("bucket"))
     spread = held.groupBy("bucket").agg(
         F.when(F.min("component") != F.max("component"), F.count("*")).alias("holders"), F.min("size").alias("smallest")
     )
-    shared = enrich(held, materialize(spread.dropna()), ["bucket"], "inner")
-    from_here = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("bucket")))
-    ranked = shared.withColumn("unlike", F.col("size") - from_here)
-    most_common = F.col("size") - F.col("unlike")
-    may_link = _is_enough(most_common, F.col("size"), F.greatest("smallest", most_common), similarity)
-    return ranked.where(may_link).select("bucket", "node", "size", "unlike")
-
-
-def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each pivot with the members of its bucket in other components, unless their counts alone rule a link out."""
-    pivots = members.where("is_pivot").select("bucket", F.struct("node", "component", "size", "unlike").alias("p"))
-    most_common = F.least(F.col("size") - F.col("unlike"), F.col("p.size") - F.col("p.unlike"))
-    may_link = _is_enough(most_common, F.col("size"), F.col("p.size"), similarity)
-    is_new = (F.col("component") != F.col("p.component")) & (~F.col("is_pivot") | (F.col("p.node") < F.col("node")))
-    pairs = enrich(members, pivots, ["bucket"], "inner").where(is_new & may_link)
-    return pairs.select("p.node", "node", "p.component", "component").toDF("pivot", "node", "a", "b").distinct()
-
-
-def _is_enough(common: Column, size: Column, other_size: Column, similarity: Similarity) -> Column:
-    return 100 * common >= similarity.percent * (size + other_size - common)
+    no_rarer = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("bucket")))
+    shared = enrich(held, materialize(spread.dropna()), ["bucket"], "inner").withColumn("most", no_rarer.cast("bigint"))
+    least_union = F.col("size") + F.greatest("smallest", "most") - F.col("most")
+    rare = shared.where(100 * F.col("most") >= percent * least_union).select("bucket", "node", "component")
+    kin = _of_mixed_buckets(rare).where("pivot != node").select("pivot", "node").toDF("a", "b").distinct()
+    return connected_components(materialize(kin)).toDF("node", "family").join(sets.select("node", "size"), "node")
+
+
+def _groups(waiting: DataFrame, families: DataFrame) -> DataFrame:
+    """The buckets divided by family. Where a family's overlap so much that they would cost more, they become one."""
+    nodes = materialize(families.select("node", "family", F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("weight")))
+    by_band = waiting.select("bucket", "node").join(nodes, "node").withColumn("is_whole", F.lit(False))
+    both = materialize(by_band.unionByName(nodes.withColumn("is_whole", F.lit(True)), allowMissingColumns=True))
+    rows_dealt = F.sum("weight") * F.ceil(F.sum("weight") / BLOCK_SIZE)
+    costs = both.groupBy("family", "is_whole", "bucket").agg(rows_dealt.alias("cost"))
+    saving = F.sum(F.when(F.col("is_whole"), -F.col("cost")).otherwise(F.col("cost")))
+    cheaper = materialize(costs.groupBy("family").agg((saving >= 0).alias("is_whole")))
+    return enrich(both, cheaper, ["family", "is_whole"], "semi").select(
+        F.xxhash64("family", "bucket").alias("bucket"),
+        "node",
+        "weight",
+        F.lit(True).alias("asks"),
+        F.lit(True).alias("answers"),
+    )

@@ -4,12 +4,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyard.llm import near_dedup
+from tallyard.llm import blocks, near_dedup
 from tallyard.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates, shared_buckets
 from tallyard.llm.queries import near_duplicate_documents
-from tallyard.llm.sketching import similarity_sketch
+from tallyard.llm.sketching import common_counts, similarity_sketch
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows, with_clashes, words_of
 from tests.support import assert_same_rows
 from tests.test_skew import largest_partition_share
@@ -105,6 +106,38 @@ def test_a_family_on_both_sides_of_the_threshold_is_exact_and_far_from_quadratic
     assert sum(comparisons) < 0.1 * 1000 * 999 / 2
 
 
+def form_letters(count: int, blanks: int = 30) -> list[str]:
+    """A template in which every fourth word takes one of two values, so that no shingle is rare."""
+    draw = random.Random(count)
+    return [" ".join(f"a{i} b{i} c{i}{draw.choice('xy')} d{i}" for i in range(blanks)) for _ in range(count)]
+
+
+def test_common_counts_equal_the_sizes_of_intersections():
+    draw = random.Random(5)
+    sets = [set(draw.sample(range(-3000, 3000), draw.randint(1, 900))) for _ in range(30)]
+    common = common_counts(pa.array(map(list, sets)), np.arange(30) < 10, np.arange(30) >= 10)
+    assert common.tolist() == [[len(one & other) for other in sets[10:]] for one in sets[:10]]
+
+
+@pytest.mark.parametrize("count", [500, 1000])
+def test_form_letters_are_exact_with_fewer_than_two_text_comparisons_each(spark, comparisons, count):
+    texts = form_letters(count)
+    found = near_duplicates(documents(spark, texts), Similarity(shingle_words=2))
+    assert_same_rows(found, brute_force(dict(enumerate(texts)), width=2))
+    assert sum(comparisons) < 2 * count
+
+
+def test_a_family_of_many_blocks_is_exact_without_all_blocks_meeting(large_spark, monkeypatch):
+    dealt, deal = [], blocks._dealt
+    monkeypatch.setattr(blocks, "_dealt", lambda *arguments: dealt.append(deal(*arguments)) or dealt[-1])
+    monkeypatch.setattr(near_dedup, "BLOCK_SIZE", 16)
+    texts = [*form_letters(940, blanks=14), *[edited(text, 1, 2) for text in form_letters(20, blanks=14)]]
+    found = near_duplicates(documents(large_spark, texts), Similarity(shingle_words=2))
+    assert_same_rows(found, brute_force(dict(enumerate(texts)), width=2))
+    assert len(dealt) > 1
+    assert sum(tiles.select("bucket", "asking", "answering").distinct().count() for tiles in dealt) < 60**2 / 4
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     one, other = prose(7, 100), prose(8, 100)
     rows = [(3, one), (3, one), (None, edited(one, 1, 1)), (4, edited(one, 2, 1))]
