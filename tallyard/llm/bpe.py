@@ -148,7 +148,8 @@ def encode_texts(
 def decode_ids(encoded: DataFrame, tokenizer_file: str, *, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """One row per input row: ``doc_id`` and the ``text`` of its ids, special tokens included.
 
-    A null list, a null id and an unknown id spell nothing. Bytes that are no UTF-8 become U+FFFD.
+    A null list, a null id and an unknown id spell nothing. Bytes that are no UTF-8 become U+FFFD. Repeated rows pass
+    through, other columns are ignored, and an empty table gives an empty result.
     """
     definition = _read_definition(tokenizer_file)
 

@@ -62,6 +62,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     ``n_turns`` and ``turns_sha256`` describe the turns in the longest example, each as role, line break, text, line
     break. ``loss_chars`` and ``loss_sha256`` describe all masked text in order. ``formatted_chars`` is the length of
     all ``n_examples`` examples together.
+
+    The examples with a null id are one conversation. A repeated example counts as often as it occurs, so that the audit
+    shows it. Empty and very long replies are read whole, other columns are ignored, and no examples give no rows.
     """
     parts = examples.select("conv_id", "n_turns", "text", masked_text().alias("masked"))
     gathered = parts.groupBy("conv_id").agg(

@@ -63,7 +63,11 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, path: str, *, key: str = "doc_id", text: str = "text") -> None:
-    """Write ``slot``, ``doc_id`` and ``text`` to a new folder, with a subfolder of files in slot order per shard."""
+    """Write ``slot``, ``doc_id`` and ``text`` to a new folder, with a subfolder of files in slot order per shard.
+
+    Every row of the manifest is written once, so a repeated document fills each of its slots. A null text is written
+    empty and a null id as it is. Other columns are ignored, and an empty table gives a folder without shards.
+    """
     texts = docs.select(F.col(key).alias("id"), or_empty(text).alias("text")).distinct()
     listed = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_crc32") == F.crc32(F.col("text").cast("binary")))
     records = materialize(manifest.join(texts, listed).select("shard", "slot", "doc_id", "text"))

@@ -76,6 +76,12 @@ def test_missing_and_unknown_ids_spell_nothing(spark, vocabulary):
     assert dict(decode_ids(lists, vocabulary).collect()) == {1: "", 2: "ab"}
 
 
+def test_decoding_repeated_rows_clashing_columns_and_no_rows(spark, vocabulary, library):
+    encoded = frame(spark, [(None, library_ids(library, "twice"))] * 2, "doc_id bigint, ids array<int>")
+    assert decode_ids(with_clashes(encoded, "text"), vocabulary).collect() == [(None, "twice")] * 2
+    assert decode_ids(encoded.limit(0), vocabulary).collect() == []
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="not plain byte-level"):
         encode_texts(documents(spark, []), tokenizer_file("word_bpe_49k.json"))

@@ -71,6 +71,12 @@ def test_odd_conversations_are_read_back_exactly(large_spark):
     assert_same_rows(audited(turns), expected_audit(CHAT + ODD))
 
 
+def test_the_audit_shows_a_repeated_example(spark):
+    examples = prefix_examples(frame(spark, [(None, 0, "assistant", "Yes.")], SCHEMAS["conversations"]))
+    (row,) = audit_examples(with_clashes(examples.union(examples), "masked", "longest", "loss")).collect()
+    assert (row.conv_id, row.n_turns, row.n_examples, row.loss_sha256) == (None, 1, 2, sha256("Yes.Yes."))
+
+
 def test_empty_table(spark):
     assert audited(frame(spark, [], SCHEMAS["conversations"])).isEmpty()
 

@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -38,13 +39,25 @@ def base_figures(text: str | None) -> dict:
     }
 
 
+def passes_all_rules(text: str, figures: dict) -> bool:
+    words, lines = figures["n_words"], sum(bool(words_of(line)) for line in text.split("\n"))
+    return (
+        not figures["base_failed"]
+        and 5 * figures["n_symbols"] <= words
+        and 2 * figures["n_dup_lines"] <= lines
+        and 2 * words <= figures["word_chars"] <= 14 * words
+        and 2 * sum(unicodedata.category(character) == "Lu" for character in text) <= len(text)
+        and 5 * sum(character in "0123456789" for character in text) <= 2 * len(text)
+    )
+
+
 def checked_verdicts(spark, data_dir: str) -> dict:
     found, docs = keyed(document_quality(spark, data_dir), "doc_id"), table_rows(data_dir, "documents")
     assert len(found) == len(docs)
     for doc in docs:
         row, expected = found[doc["doc_id"]], base_figures(doc["text"])
         assert {name: row[name] for name in expected} == expected
-        assert not (row["kept"] and row["base_failed"])
+        assert row["kept"] == passes_all_rules(doc["text"] or "", expected)
     return found
 
 

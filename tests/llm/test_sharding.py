@@ -78,6 +78,11 @@ def test_empty_table(spark):
     assert assign_shards(documents(spark, []), 24).isEmpty()
 
 
+def test_an_empty_table_is_written_as_no_shards(spark, tmp_path):
+    write_shards(documents(spark, []), assign_shards(documents(spark, []), 3), str(tmp_path / "shards"))
+    assert [path.name for path in (tmp_path / "shards").glob("[!.]*")] == ["_SUCCESS"]
+
+
 def test_sample_corpus_fills_all_shards_evenly(spark, sample_dir):
     texts = [row["text"] for row in sorted(table_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])]
     manifest = rows_of(document_shards(spark, sample_dir))
