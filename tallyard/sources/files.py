@@ -1,6 +1,8 @@
 """Files on any storage that Spark reaches, read with declared schemas."""
 
+import json
 import re
+from contextlib import closing, suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 MALFORMED_LINE = "malformed_line"
+FILE_COLUMNS = "path string, uri string, bytes bigint, modified timestamp"
 
 
 class SchemaError(ValueError):
@@ -36,10 +39,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def literal_path(path: str) -> str:
+    """The pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``path``, ``uri``, ``bytes`` and ``modified`` time of every data file at or below a pattern. None is opened."""
+    filesystem, location = hadoop_path(spark, pattern)
+    if not filesystem.globStatus(location):
+        return empty_frame(spark, FILE_COLUMNS)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+    listed = files.select("path", "_metadata.file_path", "length", "modificationTime")
+    # Spark would otherwise plan as many tasks as reading the files takes.
+    return listed.toDF("path", "uri", "bytes", "modified").coalesce(spark.sparkContext.defaultParallelism)
+
+
+def write_note(spark: SparkSession, path: str, note: Any) -> None:
+    """Store a small value as a file of one line of JSON, without a Spark job."""
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that :func:`write_note` stored; None if the file is missing or its write was cut off."""
+    filesystem, location = hadoop_path(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream, suppress(json.JSONDecodeError):
+        return json.loads(stream.readAllBytes())
+    return None
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     """The values, as text, for which a table has a ``column=value`` folder. Lists no data files."""
-    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-    filesystem, pattern = hadoop_path(spark, f"{literal}/{column}=*")
+    filesystem, pattern = hadoop_path(spark, f"{literal_path(path)}/{column}=*")
     return {status.getPath().getName().removeprefix(f"{column}=") for status in filesystem.globStatus(pattern) or ()}
 
 

@@ -23,6 +23,7 @@ class Target:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str) -> None:
+        self.spark, self.job = spark, job
         self.folder = folder.rstrip("/") if folder else new_folder(spark, job)
         _log.info("%s writes to %s", job, self.folder)
 

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with plain SQL."""
 
 import math
+import os
 import re
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -98,6 +99,14 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*.parquet"))
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Fill files with made-up content that would fail any job that opened them. Their sizes and times stay."""
+    for path in files:
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def side_by_side(tasks: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
     """Run independent checks at once, since a small Spark job keeps little more than one core busy."""
     with ThreadPoolExecutor(max_workers=6) as pool:
