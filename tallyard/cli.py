@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.jobs import all_jobs
 from tallyard.session import build_session, discarding_intermediates
+from tallyard.streaming.lateness import await_end
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] |
     with discarding_intermediates(spark):
         result = options.job(spark, **{each.name: getattr(options, each.name) for each in _parameters(options.job)})
         if isinstance(result, StreamingQuery):
-            result.awaitTermination()
+            await_end(result)
         elif options.save:
             result.write.parquet(options.save)
         else:

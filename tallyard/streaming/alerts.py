@@ -19,8 +19,9 @@ from tallyard.session import materialize
 from tallyard.sources.files import empty_frame, partition_values
 from tallyard.sources.outbox import queue_messages
 from tallyard.sources.sinks import Target
-from tallyard.streaming.running import for_each_batch, read_arrivals, start
-from tallyard.streaming.windows import LATENESS, closed_buckets, on_time
+from tallyard.streaming.lateness import LATENESS, on_time, start_recorded
+from tallyard.streaming.running import for_each_batch, read_arrivals
+from tallyard.streaming.windows import closed_buckets
 
 
 def score_closed_hours(
@@ -64,7 +65,7 @@ def stream_alerts(
     messages = on_time(arrivals, lateness).where(period.contains("ts"))
     closed = closed_buckets(messages, MESSENGER_COUNTS, HOUR, lateness, mark_newest=True)
     score = partial(score_closed_hours, since=period.start, chat=chat, dashboard_url=dashboard_url, output=output)
-    return start(for_each_batch(closed, score), output, every)
+    return start_recorded(for_each_batch(closed, score), output, every)
 
 
 def _recent_history(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:

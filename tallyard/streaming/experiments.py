@@ -7,44 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.functions.columns import named
+from tallyard.functions.columns import named, record, rows
 from tallyard.functions.metrics import IS_PAID
 from tallyard.functions.numbers import money_sum, or_zero, ratio
-from tallyard.functions.time import period_start, within
+from tallyard.functions.time import within
 from tallyard.operators.joins import enrich
 from tallyard.operators.reshape import union_all
 from tallyard.plans.experiments.study import Study
 from tallyard.session import materialize
 from tallyard.sources.sinks import Target
-from tallyard.streaming.ledger import Ledger, Snapshots, hour_number
-from tallyard.streaming.running import for_each_batch, read_arrivals, start
+from tallyard.streaming.ledger import Snapshots
+from tallyard.streaming.repeats import first_arrivals, start_keyed
+from tallyard.streaming.running import for_each_batch, latest_arrivals, read_arrivals
 
 _TOTALS = (
     "experiment string, arm string, users bigint, buyers bigint, orders bigint, revenue decimal(38,2), "
     "conversion double"
 )
-_BUYER_BUCKETS = 32
 
 
-def add_purchases(batch: DataFrame, batch_id: int, members: DataFrame, arm_sizes: DataFrame, output: Target) -> None:
-    """Write the ``totals`` after this batch: those after the one before, plus its unseen orders and buyers."""
-    matched = enrich(batch.where(IS_PAID), members, ["user_id"], "inner")
-    arm, one = ["experiment", "arm"], F.lit(1)
-    counted = matched.where(within("ts", "first_assigned_at", "ends_at")).withColumn("week", period_start("ts", "week"))
-    orders = materialize(counted.select(*arm, "order_id", "user_id", "revenue", "ts", "week"))
-    seen_orders = Ledger(output.path("seen_orders"), ["experiment", "order_id"], "week", hour_number("ts"))
-    new_orders = seen_orders.first_seen(orders, batch_id)
-    buyers = new_orders.select(*arm, "user_id", F.pmod(F.xxhash64("user_id"), _BUYER_BUCKETS).alias("bucket"))
-    seen_buyers = Ledger(output.path("seen_buyers"), ["experiment", "user_id"], "bucket", F.col("user_id"))
-    new_buyers = seen_buyers.first_seen(buyers, batch_id)
+def unseen_purchases(purchases: DataFrame, members: DataFrame, recent: DataFrame) -> DataFrame:
+    """A stream of each experiment's new orders, and of its new buyers as rows without an ``order_id``.
+
+    Very busy buyers are found in the stored ``recent`` purchases, and spread over the tasks of the join.
+    """
+    matched = enrich(purchases.where(IS_PAID), members, ["user_id"], "inner", raw_facts=recent)
+    order, buyer = F.struct("order_id", "revenue"), record(order_id=F.lit(None), revenue=F.lit(None))
+    counted = matched.where(within("ts", "first_assigned_at", "ends_at"))
+    return first_arrivals(counted.select("experiment", "arm", "user_id", rows(order, buyer)))
 
-    snapshots = Snapshots(batch.sparkSession, output.path("totals"), _TOTALS)
-    parts = [
-        snapshots.of_batch(batch_id - 1).drop("users"),
-        arm_sizes,
-        new_orders.withColumn("orders", one),
-        new_buyers.withColumn("buyers", one),
-    ]
+
+def add_purchases(unseen: DataFrame, batch_id: int, arm_sizes: DataFrame, output: Target) -> None:
+    """Write the ``totals`` after this batch: those after the one before, plus its unseen orders and buyers."""
+    snapshots, arm = Snapshots(unseen.sparkSession, output.path("totals"), _TOTALS), ["experiment", "arm"]
+    is_buyer = F.col("order_id").isNull()
+    added = unseen.withColumns({"buyers": is_buyer.cast("bigint"), "orders": (~is_buyer).cast("bigint")})
+    parts = [added, snapshots.of_batch(batch_id - 1).drop("users"), arm_sizes]
     counts = {name: or_zero(F.sum(name)) for name in ("users", "buyers", "orders")}
     totals = union_all(parts).groupBy(*arm).agg(*named(counts), money_sum("revenue").alias("revenue"))
     snapshots.write(totals.withColumn("conversion", ratio("buyers", "users")), batch_id)
@@ -67,5 +65,7 @@ def stream_experiment_monitor(
     output = Target(spark, target, "stream_experiment_monitor")
     members = Study.of_surface(spark, data_dir, "shop").members
     arm_sizes = materialize(members.groupBy("experiment", "arm").agg(F.count("*").alias("users")))
-    add = partial(add_purchases, members=members, arm_sizes=arm_sizes, output=output)
-    return start(for_each_batch(read_arrivals(spark, source, "purchases", max_files), add), output, every)
+    purchases = read_arrivals(spark, source, "purchases", max_files)
+    unseen = unseen_purchases(purchases, members, latest_arrivals(spark, source, "purchases"))
+    add = partial(add_purchases, arm_sizes=arm_sizes, output=output)
+    return start_keyed(for_each_batch(unseen, add), output, every)

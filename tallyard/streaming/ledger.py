@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.time import EPOCH, HOUR, interval, time_literal
-from tallyard.session import materialize
 from tallyard.sources.files import empty_frame, exists, partition_values, read_if_present
 from tallyard.sources.schemas import SPAN
 from tallyard.sources.sinks import by_day
@@ -40,15 +39,6 @@ class Ledger:
         spans = self._spans(rows)
         self._append(rows.distinct().join(self._near(rows, spans), list(self.key), "anti").select(*rows.columns), spans)
 
-    def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Record the rows, and return those that this batch was the first to bring; a replay gets the same answer."""
-        stamped, spans = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self._spans(rows)
-        known = self._near(stamped, spans).select(*self.key, F.col("batch_id").alias("brought_by"))
-        matched = stamped.distinct().join(known, list(self.key), "left")
-        own = materialize(matched.where("brought_by IS NULL OR brought_by = batch_id"))
-        self._append(own.where("brought_by IS NULL").drop("brought_by"), spans)
-        return own.select(*rows.columns)
-
     def _spans(self, rows: DataFrame) -> dict[str, tuple[int, int]]:
         """The least and greatest position per shelf. The calendar, or the number of buckets, bounds the shelves."""
         extremes = rows.groupBy(F.col(self.shelf).cast("string")).agg(F.min(self.position), F.max(self.position))

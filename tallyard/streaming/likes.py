@@ -11,9 +11,9 @@ from tallyard.functions.metrics import IS_LIKE, IS_VIEW
 from tallyard.functions.time import bucket_start, interval, time_literal
 from tallyard.session import materialize
 from tallyard.sources.sinks import Target
+from tallyard.streaming.lateness import LATENESS, on_time, start_recorded
 from tallyard.streaming.ledger import Snapshots
-from tallyard.streaming.running import for_each_batch, read_arrivals, start
-from tallyard.streaming.windows import LATENESS, on_time
+from tallyard.streaming.running import for_each_batch, read_arrivals
 
 _ACTIONS = "event_id bigint, user_id bigint, post_id bigint, action_type string, ts timestamp_ntz"
 
@@ -67,4 +67,4 @@ def stream_liked_views(
     feed = on_time(read_arrivals(spark, source, "feed_actions", max_files), lateness)
     actions = feed.dropna(subset=["user_id", "post_id"]).where(f"{IS_VIEW} OR {IS_LIKE}")
     close = partial(close_views, reach=reach, lateness=lateness, output=output)
-    return start(for_each_batch(actions, close), output, every)
+    return start_recorded(for_each_batch(actions, close), output, every)

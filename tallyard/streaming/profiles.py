@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.metrics import HAS_USER
-from tallyard.functions.time import period_start
 from tallyard.operators.reshape import union_all
 from tallyard.sources.sinks import Target
-from tallyard.streaming.ledger import Ledger, Snapshots, hour_number
-from tallyard.streaming.running import for_each_batch, read_arrivals, start
+from tallyard.streaming.ledger import Snapshots
+from tallyard.streaming.repeats import first_arrivals, start_keyed
+from tallyard.streaming.running import for_each_batch, read_arrivals
 
 # The changes of this many batches are merged on every read, before they are folded into the base table.
 BATCHES_PER_BASE = 32
@@ -34,14 +34,14 @@ def merge_profiles(parts: DataFrame) -> DataFrame:
     return merged.select("*", "first.*").select(*parts.columns)
 
 
-def upsert_visits(batch: DataFrame, batch_id: int, output: Target) -> None:
+def upsert_visits(unseen: DataFrame, batch_id: int, output: Target) -> None:
     """Store what a batch's unseen visits add to the profiles, and now and then fold such changes into a new base.
 
     A batch replaces only its own changes, and a base is built beside the one before it. So no visit counts twice in a
     replay, and a crash at any point loses nothing.
     """
-    bases, changes = _profile_tables(batch.sparkSession, output.folder)
-    changes.write(merge_profiles(_unseen_visits(batch, batch_id, output)), batch_id)
+    bases, changes = _profile_tables(unseen.sparkSession, output.folder)
+    changes.write(merge_profiles(_as_profiles(unseen)), batch_id)
     generation, since_base = divmod(batch_id + 1, BATCHES_PER_BASE)
     if not since_base:
         bases.write(_with_changes(bases, generation - 1, changes), generation)
@@ -62,11 +62,12 @@ def stream_user_profiles(
 ) -> StreamingQuery:
     """Keep ``profiles`` up to date. No visit is too late, and repeats count once across all batches.
 
-    A batch writes only its own users. Read the table with :func:`stored_profiles`.
+    A batch looks up only its own visits and writes only its own users. Read the table with :func:`stored_profiles`.
     """
     output = Target(spark, target, "stream_user_profiles")
-    stream = read_arrivals(spark, source, "visits", max_files)
-    return start(for_each_batch(stream, partial(upsert_visits, output=output)), output, every)
+    visits = read_arrivals(spark, source, "visits", max_files).where(HAS_USER)
+    unseen = first_arrivals(visits.select("visit_id", "user_id", "ts", "channel", "device"))
+    return start_keyed(for_each_batch(unseen, partial(upsert_visits, output=output)), output, every)
 
 
 def _profile_tables(spark: SparkSession, target: str) -> tuple[Snapshots, Snapshots]:
@@ -79,12 +80,9 @@ def _with_changes(bases: Snapshots, generation: int, changes: Snapshots) -> Data
     return merge_profiles(union_all([bases.of_batch(generation), *later]))
 
 
-def _unseen_visits(batch: DataFrame, batch_id: int, output: Target) -> DataFrame:
-    """Each visit that no earlier batch brought, as a profile of its own."""
-    week = period_start("ts", "week").alias("week")
-    visits = batch.where(HAS_USER).select("visit_id", "user_id", "ts", "channel", "device", week)
-    seen = Ledger(output.path("seen_visits"), ["visit_id"], "week", hour_number("ts"))
-    return seen.first_seen(visits, batch_id).select(
+def _as_profiles(visits: DataFrame) -> DataFrame:
+    """Each visit as a profile of its own."""
+    return visits.select(
         "user_id",
         F.col("visit_id").alias("first_visit_id"),
         F.col("ts").alias("first_ts"),

@@ -1,6 +1,7 @@
 """The streaming jobs, fed one delivery at a time. Every delivery is followed by a stop and a restart."""
 
 import os
+import random
 import time
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -14,8 +15,9 @@ from tallyard.functions.time import Period
 from tallyard.plans.product.engagement import top_posts_daily
 from tallyard.sources.files import read_if_present
 from tallyard.streaming import alerts, experiments, ingest, likes, profiles, silence, windows
+from tallyard.streaming.lateness import await_end, late_rows
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, at, data_files, stored, write_rows, write_tables
+from tests.support import assert_same_rows, at, data_files, spoil, stated, stored, write_rows, write_tables
 
 HOUR, SECOND = timedelta(hours=1), timedelta(seconds=1)
 
@@ -270,6 +272,83 @@ def test_experiment_totals_follow_every_batch(spark, tmp_path, with_replay):
     assert totals() == [("A", 2, 1, 2, Decimal("11.50"), 0.5), idle]
 
 
+def reads_of(query) -> tuple[int, int, int]:
+    """The rows that a run took from files, its lookups in the state store, and the bytes that it scanned there."""
+    (batch,) = [progress for progress in query.recentProgress if progress.numInputRows]
+    (store,) = [operator.customMetrics for operator in batch.stateOperators]
+    return batch.numInputRows, store["rocksdbGetCount"], store["rocksdbTotalBytesReadThroughIterator"]
+
+
+@pytest.mark.parametrize("table", ["visits", "purchases"])
+def test_ten_times_the_history_costs_a_shuffled_batch_no_more_reads(large_spark, tmp_path, table):
+    def row(number: int) -> tuple:
+        rest = (Decimal(1),) if table == "purchases" else ()
+        return number, number % 3 and number, at("01-01") + number * 7919 % 1400 * HOUR, *rest
+
+    tables = write_tables(
+        tmp_path / "tables",
+        experiments=[("trial", "shop", at("01-01"), at("03-01"), "A", [("A", 1)])],
+        assignments=[(user, "trial", "A", at("01-01")) for user in range(20_100)],
+    )
+    rows, reads = random.Random(0).sample([row(number) for number in range(20_100)], 20_100), []
+    for history in (2000, 20_000):
+        target = tmp_path / str(history)
+        inbox = Inbox(target, table)
+        for delivery in (rows[100 : 100 + history], [*rows[:150], *rows[:1] * 5000]):
+            spoil(inbox.folder.iterdir())
+            inbox.deliver(*delivery)
+            if table == "visits":
+                query = profiles.stream_user_profiles(large_spark, inbox.path, str(target))
+            else:
+                query = experiments.stream_experiment_monitor(large_spark, inbox.path, tables, str(target))
+            query.awaitTermination()
+        reads.append(reads_of(query))
+        expected = len({user for _, user, *_ in rows[: 100 + history]}), 100 + history
+        if table == "visits":
+            totals = profiles.stored_profiles(large_spark, str(target)).selectExpr("count(*)", "sum(visit_count)")
+        else:
+            totals = experiments.current_totals(large_spark, str(target)).select("buyers", "orders")
+        assert totals.collect() == [expected]
+    (rows_read, lookups, scanned), with_more_history = reads
+    assert (rows_read, scanned) == (5150, 0) and 150 <= lookups < 1000
+    assert with_more_history == reads[0]
+
+
+def test_experiment_totals_of_awkward_purchases_in_any_order(large_spark, awkward_dir, tmp_path):
+    inbox, purchases = Inbox(tmp_path, "purchases"), awkward_tables(seed=1, users=60)["purchases"]
+    for seed in range(2):
+        inbox.deliver(*random.Random(seed).sample(purchases, len(purchases) // 2))
+    inbox.deliver(*purchases)
+    await_end(experiments.stream_experiment_monitor(large_spark, inbox.path, awkward_dir, str(tmp_path), max_files=1))
+    units = stated("experiment_unit_metrics", awkward_dir)
+    totals = experiments.current_totals(large_spark, str(tmp_path)).collect()
+    assert sum(arm.orders for arm in totals) > sum(arm.buyers for arm in totals) > 0
+    for arm in totals:
+        own = [(1, u["orders"] > 0, u["orders"], u["revenue"]) for u in units if (u["experiment"], u["arm"]) == arm[:2]]
+        assert arm[2:6] == tuple(map(sum, zip(*own, strict=True)))
+
+
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        (windows.stream_metric_series, "feed_actions"),
+        (windows.stream_sessions, "feed_actions"),
+        (likes.stream_liked_views, "feed_actions"),
+        (alerts.stream_alerts, "message_actions"),
+    ],
+)
+def test_rows_that_are_not_on_time_are_counted_for_each_batch(large_spark, tmp_path, job, log):
+    inbox = Inbox(tmp_path, log)
+    assert late_rows(large_spark, str(tmp_path)).isEmpty()
+    for times in ([("10:00", "11:00"), ("10:00", "11:00:01"), ("11:00:01", "11:00")], [("09:00", "13:00")] * 2):
+        rows = [action(1, 1, *pair) for pair in times]
+        inbox.deliver(*[row if log == "feed_actions" else row[:3] + row[4:] for row in rows])
+        await_end(job(large_spark, inbox.path, str(tmp_path)))
+    counts = [row[1:] for row in sorted(late_rows(large_spark, str(tmp_path)).collect())]
+    assert counts == [(3, 1, 1, 3601.0), (2, 0, 2, 14_400.0)]
+    assert not len(large_spark.streams._jsqm.listListeners())
+
+
 def silences(spark, target: Path) -> list:
     outbox = read_if_present(spark, str(target / "outbox"), "log_name string, silent_since timestamp_ntz")
     return sorted(outbox.collect())
