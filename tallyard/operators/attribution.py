@@ -8,8 +8,8 @@ from tallyard.functions.metrics import HAS_USER, IS_PAID
 from tallyard.functions.numbers import or_zero, ratio
 from tallyard.functions.text import UNKNOWN
 from tallyard.operators.cohorts import VISIT_ORDER
+from tallyard.operators.elimination import solve_with_diagonal
 from tallyard.operators.joins import enrich, scalar
-from tallyard.operators.matrices import invert
 from tallyard.operators.ordering import SortedBlocks
 from tallyard.session import materialize
 
@@ -38,7 +38,8 @@ def removal_effects(moves: DataFrame) -> DataFrame:
     """Per channel: the chance of converting with and without it, and the buyers credited to it.
 
     Removing a channel loses the chance of ever entering it times that of converting from it. Both follow for all
-    channels from one inverse, that of the visits on the diagonal less the moves of :func:`journey_moves`.
+    channels from one matrix, the visits on the diagonal less the moves of :func:`journey_moves`: the first from the
+    diagonal of its inverse, and the second from solving it for the purchases.
     """
     moves = materialize(moves)
     channels = _numbered_channels(moves)
@@ -46,17 +47,13 @@ def removal_effects(moves: DataFrame) -> DataFrame:
     entering = enrich(moves, numbers.toDF("channel", "col"), ["channel"], "inner")
     between = enrich(entering, numbers.toDF("previous", "row"), ["previous"], "inner", raw_facts=moves)
     flows = between.select("row", "col", -F.col("moves")).union(channels.select("number", "number", "visits"))
-    inverse = invert(flows.toDF("row", "col", "value"), channels.count())
+    purchases = channels.select("number", "purchases").toDF("row", "value")
+    solved = solve_with_diagonal(flows.toDF("row", "col", "value"), purchases)
 
     openings = moves.where(F.col("previous").isNull())
     journeys, buyers = openings.agg(or_zero(F.sum("moves")), or_zero(F.sum("converting_moves"))).first()
-    converts_from = F.sum(F.col("value") * F.col("purchases"))
-    ever_entering = 1 / F.max(F.when(F.col("row") == F.col("col"), F.col("value")))
-    losses = materialize(
-        inverse.join(channels.select(F.col("number").alias("col"), "purchases"), "col")
-        .groupBy(F.col("row").alias("number"))
-        .agg(F.least(F.greatest(ever_entering * converts_from, F.lit(0)), F.lit(buyers)).alias("lost"))
-    )
+    lost = F.least(F.greatest(F.col("solution") / F.col("diagonal"), F.lit(0)), F.lit(buyers))
+    losses = materialize(solved.select(F.col("state").alias("number"), lost.alias("lost")))
     return numbers.join(losses, "number").select(
         "channel",
         ratio(F.lit(buyers), F.lit(journeys)).alias("base_probability"),
