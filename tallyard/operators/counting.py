@@ -6,20 +6,17 @@ number. Scattered ids cost what ``count_distinct`` costs. Counting a log's ids a
 with no shuffle to remove them first.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import chain
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tallyard.functions.columns import named, record
+from tallyard.functions.columns import named
 from tallyard.functions.metrics import Distinct
 from tallyard.functions.numbers import or_zero
-from tallyard.operators.joins import has_hot_key
-from tallyard.session import shuffle_partitions
-
-_PIECES_PER_PARTITION = 4
 
 
 def count_ids(df: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -> DataFrame:
@@ -44,59 +41,60 @@ def bits_set(mask: str) -> Column:
     return or_zero(F.sum(F.bit_count(mask)))
 
 
-def user_pieces(
-    log: DataFrame, identity: str, by: Sequence[str], counts: Mapping[str, Distinct], *figures: Column
-) -> DataFrame:
-    """Reduce a log to one row per user and group, in its only shuffle. A very busy user gets several, by ``piece``.
+@dataclass(frozen=True)
+class Tally:
+    """Counts over a log without repeats, in a form that can be merged into those of coarser groups.
 
-    Copies of an event fall into the same piece, so a count of ``identity`` is a number that adds up over pieces.
-    Every other count is the array of its ids, which other pieces may share. ``figures`` are further aggregates.
+    A count of the log's ``identity`` is a plain sum. Any other is a bitmap, with one row per ``id_word``.
     """
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(log.sparkSession)
-    piece = F.when(has_hot_key(log, ["user_id"]), F.pmod(F.xxhash64(identity), pieces))
-
-    def reduced(count: Distinct) -> Column:
-        if count.column == "user_id":
-            return F.array_compact(F.array(F.max(F.when(F.expr(count.where), F.col("user_id")))))
-        ids = F.collect_set(F.when(F.expr(count.where), F.col(count.column)))
-        return F.size(ids) if count.column == identity else ids
-
-    aggregates = named({name: reduced(count) for name, count in counts.items()})
-    return log.groupBy("user_id", *by, piece.alias("piece")).agg(*aggregates, *figures)
 
-
-def tally_pieces(pieces: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -> DataFrame:
-    """Merge :func:`user_pieces` into one row per group and ``id_word``, for :func:`sum_tallies`.
-
-    Each count has a number that adds up under its own name, and a mask of further ids as ``<name>_bits``. A group
-    must not hold a user in two of the groups that the pieces were made for.
-    """
-    numbers, shared = {}, [F.array().cast("array<struct<count: int, id: bigint>>")]
-
-    def tagged(ids: Column, place: int) -> Column:
-        return F.transform(ids, lambda each: record(count=F.lit(place), id=each.cast("bigint")))
-
-    for place, (name, count) in enumerate(counts.items()):
-        numbers[name] = F.col(name)
-        if isinstance(pieces.schema[name].dataType, ArrayType):
-            is_alone = F.col("piece").isNull() & (count.column == "user_id")
-            numbers[name] = F.when(is_alone, F.size(name))
-            shared.append(F.when(is_alone, shared[0]).otherwise(tagged(F.col(name), place)))
-    ids = pieces.select(*by, *named(numbers), F.concat(*shared).alias("_ids"))
-    ids = ids.select(*by, *counts, F.posexplode_outer("_ids").alias("_place", "_id"))
-    bit, figures = F.expr("shiftleft(1L, int(_id.id & 63))"), {}
-    for place, name in enumerate(counts):
-        figures[name] = F.sum(F.when(or_zero("_place") == 0, F.col(name)))
-        figures[f"{name}_bits"] = F.bit_or(F.when(F.col("_id.count") == place, bit))
-    return ids.groupBy(*by, F.shiftright("_id.id", 6).alias("id_word")).agg(*named(figures))
-
-
-def merge_tallies(tallies: DataFrame, by: Sequence[str], counts: Iterable[str]) -> DataFrame:
-    """The tallies of coarser groups, whose parts have no user in common."""
-    merged = [[F.sum(name).alias(name), F.bit_or(f"{name}_bits").alias(f"{name}_bits")] for name in counts]
-    return tallies.groupBy(*by, "id_word").agg(*chain.from_iterable(merged))
-
-
-def sum_tallies(tallies: DataFrame, by: Sequence[str], counts: Iterable[str]) -> DataFrame:
-    """One row per group of the tallies, with each of the counts under its name."""
-    return tallies.groupBy(*by).agg(*named({name: or_zero(F.sum(name)) + bits_set(f"{name}_bits") for name in counts}))
+    counts: Mapping[str, Distinct]
+    identity: str
+
+    @property
+    def bitmap_columns(self) -> list[str]:
+        """The counted columns other than the identity, in the order of their ``id_column``."""
+        return list(dict.fromkeys(count.column for count in self.counts.values() if count.column != self.identity))
+
+    def of(self, events: DataFrame, by: Sequence[str]) -> DataFrame:
+        """One row per group, ``id_column`` and ``id_word``."""
+        words = F.array(*[F.shiftright(column, 6) for column in self.bitmap_columns] or [F.lit(0)])
+        ids = events.select("*", F.posexplode(words).alias("id_column", "id_word"))
+        figures = {name: self.figure(count, self.is_its_row(count)) for name, count in self.counts.items()}
+        return ids.groupBy(*by, "id_column", "id_word").agg(*named(figures))
+
+    def figure(self, count: Distinct, among: Column) -> Column:
+        """Aggregate over events whose ids share a word: a count's sum or mask."""
+        is_counted = among & F.expr(count.where)
+        if count.column == self.identity:
+            return F.count_if(is_counted)
+        return F.bit_or(F.when(is_counted, F.expr(f"shiftleft(1L, int({count.column} & 63))")))
+
+    def is_its_row(self, count: Distinct) -> Column:
+        """Whether a row's ``id_column`` is the one under which a count is kept."""
+        return F.col("id_column") == (0 if count.column == self.identity else self.bitmap_columns.index(count.column))
+
+    def merged(self, tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The tallies of coarser groups."""
+        figures = {name: F.sum(name) if self._is_sum(name) else F.bit_or(name) for name in self.counts}
+        return tallies.groupBy(*by, "id_column", "id_word").agg(*named(figures))
+
+    def totals(self, tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+        """One row per group of the tallies, with each of the counts under its name."""
+        figures = {name: or_zero(F.sum(name)) if self._is_sum(name) else bits_set(name) for name in self.counts}
+        return tallies.groupBy(*by).agg(*named(figures))
+
+    def count(self, events: DataFrame, by: Sequence[str]) -> DataFrame:
+        """One row per group of the events, with each of the counts under its name."""
+        return self.totals(self.of(events, by), by)
+
+    def settled(self, tallies: DataFrame, column: str) -> tuple[Tally, DataFrame]:
+        """Turn the bitmaps of a column into sums, because no id of it lies in two groups that are still to be merged."""
+        names = [name for name, count in self.counts.items() if count.column == column]
+        is_other = F.col("id_column") != self.bitmap_columns.index(column)
+        sums = {name: F.bit_count(name) for name in names} | {"id_word": F.when(is_other, F.col("id_word"))}
+        counts = {**self.counts, **dict.fromkeys(names, Distinct(self.identity))}
+        return Tally(counts, self.identity), tallies.withColumns(sums)
+
+    def _is_sum(self, name: str) -> bool:
+        return self.counts[name].column == self.identity

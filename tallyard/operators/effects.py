@@ -19,7 +19,7 @@ from tallyard.functions.time import DAY, MICROSECOND, day_of, interval, within
 from tallyard.operators.counting import count_ids
 from tallyard.operators.enrolment import UNIT
 from tallyard.operators.grids import fill_gaps
-from tallyard.operators.joins import attach, enrich
+from tallyard.operators.joins import PIECE, attach, enrich
 from tallyard.operators.reshape import union_all
 from tallyard.operators.significance import (
     against_control,
@@ -38,7 +38,7 @@ from tallyard.session import materialize
 
 def exposed_events(members: DataFrame, events: DataFrame) -> DataFrame:
     """Each event once per ``experiment`` in which it counts: from the user's first assignment to its end."""
-    return _observed(members, events, "first_assigned_at").select("experiment", *events.columns)
+    return _observed(members, events, "first_assigned_at").select("experiment", *events.drop(PIECE).columns)
 
 
 def unit_metrics(members: DataFrame, events: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
@@ -57,7 +57,7 @@ def unit_counts(
 
     ``since`` can let in earlier events. It and the counts' conditions may use the members' times.
     """
-    totals = count_ids(_observed(members, events, since), UNIT, counts)
+    totals = _count_in_place(_observed(members, events, since), UNIT, counts)
     return members.join(totals, UNIT, "left").withColumns({name: or_zero(name) for name in counts})
 
 
@@ -65,7 +65,14 @@ def daily_unit_counts(members: DataFrame, events: DataFrame, counts: Mapping[str
     """The members with their counts on each ``exposure_day`` with events: whole days since their first assignment."""
     day = F.call_function("div", F.col("ts") - F.col("first_assigned_at"), interval(DAY)).cast("int")
     dated = _observed(members, events, "first_assigned_at").withColumn("exposure_day", day)
-    return members.join(count_ids(dated, [*UNIT, "exposure_day"], counts), UNIT)
+    return members.join(_count_in_place(dated, [*UNIT, "exposure_day"], counts), UNIT)
+
+
+def _count_in_place(events: DataFrame, by: Sequence[str], counts: Mapping[str, Distinct]) -> DataFrame:
+    """Counts by user. In a split log no event lies in two pieces, so only the pieces' numbers need to be shuffled."""
+    if PIECE not in events.columns or any(count.column != "event_id" for count in counts.values()):
+        return count_ids(events, by, counts)
+    return count_ids(events, [*by, PIECE], counts).groupBy(*by).agg(*named({name: F.sum(name) for name in counts}))
 
 
 def _observed(members: DataFrame, events: DataFrame, since: ColumnOrName) -> DataFrame:
@@ -234,13 +241,14 @@ def covariate_adjusted_test(
     )
 
 
-def activity_by_arm(members: DataFrame, events: DataFrame, kind: str) -> DataFrame:
+def activity_by_arm(members: DataFrame, exposed: DataFrame, kind: str) -> DataFrame:
     """Per experiment, arm and kind of event seen in any arm: ``n`` members, the ``hits`` among them who did
     it, their ``events``, and the ``mean`` and ``var`` of events per member, zeros included.
 
-    Events that are equal in every column count once. The zeros are accounted for, never generated.
+    ``exposed`` is as from :func:`exposed_events`, and its equal rows count once. The zeros are accounted for, never
+    generated.
     """
-    per_user = exposed_events(members, events).distinct().groupBy(*UNIT, kind).count()
+    per_user = exposed.distinct().groupBy(*UNIT, kind).count()
     active = (
         per_user.join(members.select(*UNIT, "arm"), UNIT)
         .groupBy("experiment", "arm", kind)

@@ -9,8 +9,8 @@ from tallyard.functions.columns import record, rows
 from tallyard.functions.metrics import FEED_COUNTS, HAS_USER, IS_LIKE, IS_VIEW, LIKES, USERS, VIEWS, Distinct
 from tallyard.functions.numbers import or_zero, ratio
 from tallyard.functions.time import Grain, day_of, period_start
-from tallyard.operators.counting import count_ids, merge_tallies, sum_tallies, tally_pieces, user_pieces
-from tallyard.operators.joins import attach, enrich
+from tallyard.operators.counting import Tally, count_ids
+from tallyard.operators.joins import attach, enrich, in_pieces
 from tallyard.operators.reshape import filter_cube, top_k, union_all
 from tallyard.session import materialize
 
@@ -30,17 +30,12 @@ def with_user_attributes(log: DataFrame, users: DataFrame, attributes: Sequence[
     return enrich(log, users.select("user_id", *attributes), ["user_id"])
 
 
-def described_pieces(
-    log: DataFrame,
-    identity: str,
-    period: str,
-    counts: Mapping[str, Distinct],
-    users: DataFrame,
-    attributes: Sequence[str],
-) -> DataFrame:
-    """A log reduced to its users in each ``period``, and only then joined with their attributes."""
-    pieces = user_pieces(log, identity, [period], counts)
-    return enrich(pieces, users.select("user_id", *attributes), ["user_id"], raw_facts=log)
+def described_events(log: DataFrame, identity: str, users: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Each event of a log once, with attributes of its user. Pass only the columns that are needed.
+
+    The log is partitioned by user once, with very busy users in pieces. That serves both steps.
+    """
+    return with_user_attributes(in_pieces(log, "user_id", identity).distinct(), users, attributes)
 
 
 def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -56,11 +51,9 @@ def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def feed_metrics(feed: DataFrame, users: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
     """Per period and user attributes: actions, views, likes, their ``ctr``, posts seen, users and actions per user."""
     counts = {**FEED_COUNTS, "actions": Distinct("event_id"), "posts_seen": _POSTS_SEEN}
-    dated, cell = feed.withColumn("period_start", period_start("ts", grain)), ["period_start", *by]
-    pieces = described_pieces(dated, "event_id", "period_start", counts, users, by)
-    pieces = pieces.withColumn("user_actions", F.when(F.expr(HAS_USER), F.col("actions")))
     counts["user_actions"] = Distinct("event_id", HAS_USER)
-    return sum_tallies(tally_pieces(pieces, cell, counts), cell, counts).select(
+    dated, cell = _dated(feed, "period_start", grain), ["period_start", *by]
+    return Tally(counts, "event_id").count(described_events(dated, "event_id", users, by), cell).select(
         *cell,
         "actions",
         "views",
@@ -74,18 +67,14 @@ def feed_metrics(feed: DataFrame, users: DataFrame, grain: Grain, by: Sequence[s
 
 def messenger_metrics(messages: DataFrame, users: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
     """Per period and sender attributes: messages, senders, receivers, conversations and messages per sender."""
-    dated = messages.withColumn("period_start", period_start("ts", grain))
-    counts = {"messages": Distinct("message_id"), "receivers": Distinct("receiver_id")}
-    pieces = described_pieces(dated, "message_id", "period_start", counts, users, by)
-    contacts = pieces.select("*", F.posexplode_outer("receivers").alias("place", "receiver_id"))
-    sent = F.when(or_zero("place") == 0, F.col("messages"))
+    sent = described_events(_dated(messages, "period_start", grain), "message_id", users, by)
     pair = F.struct(F.least("user_id", "receiver_id"), F.greatest("user_id", "receiver_id"))
-    return contacts.groupBy("period_start", *by).agg(
-        F.sum(sent).alias("messages"),
+    return sent.groupBy("period_start", *by).agg(
+        F.count("*").alias("messages"),
         F.count_distinct("user_id").alias("senders"),
         F.count_distinct("receiver_id").alias("receivers"),
         F.count_distinct(F.when(F.col("user_id") != F.col("receiver_id"), pair)).alias("conversations"),
-        ratio(F.sum(F.when(F.expr(HAS_USER), sent)), F.count_distinct("user_id")).alias("messages_per_sender"),
+        ratio(F.count("user_id"), F.count_distinct("user_id")).alias("messages_per_sender"),
     )
 
 
@@ -148,17 +137,22 @@ def dashboard_table(feed: DataFrame, messages: DataFrame, users: DataFrame, filt
     """The daily metrics of both products for every combination of user filters, all distinct counts exact.
 
     A user and their events belong to one finest cell, so their counts add up to the coarser levels and the
-    cube is taken over cells, not events. Only posts are seen from many cells, and are merged at each level.
+    cube is taken over cells, not events. Only posts are seen from many cells, and their bitmaps are merged.
     """
-    events = both_logs(feed, messages).withColumn("event_date", day_of("ts"))
+    events = _dated(both_logs(feed, messages), "event_date", "day")
     audiences = {
         "active_users": USERS,
         "feed_users": Distinct("user_id", "NOT is_message"),
         "messenger_users": Distinct("user_id", "is_message"),
     }
     counts = audiences | JOINT_LOG_COUNTS | {"posts": _POSTS_SEEN}
-    pieces = described_pieces(events, "row_id", "event_date", counts, users, filters)
-    cells, level = tally_pieces(pieces, ["event_date", *filters], counts), ["event_date", "rolled_up", *filters]
-    totals = sum_tallies(merge_tallies(filter_cube(cells, filters), level, counts), level, counts)
+    tally, level = Tally(counts, "row_id"), ["event_date", "rolled_up", *filters]
+    cells = tally.of(described_events(events, "row_id", users, filters), ["event_date", *filters])
+    tally, cells = tally.settled(cells, "user_id")
+    totals = tally.totals(tally.merged(filter_cube(cells, filters), level), level)
     ctr = ratio("likes", "views").alias("ctr")
     return totals.select(*level, *audiences, "views", "likes", ctr, "posts", "messages")
+
+
+def _dated(log: DataFrame, name: str, grain: Grain) -> DataFrame:
+    return log.withColumn(name, period_start("ts", grain)).drop("ts", "received_at")

@@ -1,14 +1,25 @@
 """Joins that stay balanced when one key, such as a shared guest account, holds much of the data."""
 
+from __future__ import annotations
+
+import json
 import math
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallyard.functions.columns import ColumnOrName
 from tallyard.session import estimated_bytes, fits_broadcast, materialize, shuffle_partitions
 
+# The column that, with the key, says where a row of a split table lies.
+PIECE = "key_piece"
+
+# A piece of a hot key holds about this share of a mean partition.
+_PIECE_SHARE = 1 / 8
+
 # Hot keys are looked for in this share of the rows, or in keys of this size if that is more. The sample steers the
 # layout, never the result.
 _SAMPLED_SHARE, _SAMPLED_BYTES = 0.01, 1 << 18
@@ -66,6 +77,53 @@ def has_hot_key(facts: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*on).isin(list(hot_keys(facts, on)))
 
 
+@dataclass(frozen=True)
+class Split:
+    """A layout by ``key`` in which the hot keys, given by their ``hashes``, are each divided into so many ``pieces``.
+
+    All rows of another key lie in piece 0, and copies of a row always share a piece. A table carries its split in the
+    metadata of its column ``PIECE``. As long as it keeps that column and its key, joins and aggregations by the key can
+    run where its rows lie.
+    """
+
+    key: str
+    hashes: list[int]
+    pieces: list[int]
+
+    @classmethod
+    def planned(cls, df: DataFrame, key: str, partitions: int) -> Split:
+        """The split that spreads a table evenly over so many partitions."""
+        shares = hot_keys(df, [key])
+        return cls(key, list(shares), [math.ceil(share * partitions / _PIECE_SHARE) for share in shares.values()])
+
+    @classmethod
+    def of(cls, df: DataFrame) -> Split | None:
+        """The split that a table carries, if any."""
+        described = df.schema[PIECE].metadata.get("split") if PIECE in df.columns else None
+        return cls(**json.loads(described)) if described else None
+
+    @property
+    def piece_count(self) -> Column:
+        """The number of pieces of a row's key."""
+        return _for_hot_keys(F.xxhash64(self.key), self.hashes, self.pieces)
+
+    def marked(self, piece: Column) -> Column:
+        """The numbers of pieces as the column that carries this split."""
+        return piece.alias(PIECE, metadata={"split": json.dumps(asdict(self))})
+
+    def applied(self, df: DataFrame, *spread: ColumnOrName) -> DataFrame:
+        """A table with its pieces, which follow from the values of ``spread``."""
+        return df.select("*", self.marked(F.pmod(F.hash(*spread), self.piece_count)))
+
+
+def in_pieces(df: DataFrame, key: str, *spread: ColumnOrName) -> DataFrame:
+    """A table partitioned by a :class:`Split` of its key. That takes one shuffle, or none if it is stored so."""
+    if (split := Split.of(df)) and split.key == key:
+        return df
+    planned = Split.planned(df, key, shuffle_partitions(df.sparkSession))
+    return planned.applied(df.drop(PIECE), *spread).repartition(key, PIECE)
+
+
 def enrich(
     facts: DataFrame,
     dimension: DataFrame,
@@ -81,19 +139,23 @@ def enrich(
     The dimension has one or a few rows per key. If it is small enough, Spark broadcasts it. Otherwise both sides are
     shuffled, with each hot key salted in proportion to its share, and the join reads the facts once. When ``facts``
     comes out of a shuffle, pass the stored table behind it as ``raw_facts``; hot keys are then found there. A stored
-    count per key serves as well, with its column as ``weight``.
+    count per key serves as well, with its column as ``weight``. Facts that carry a :class:`Split` of the key stay where
+    they are, and only the dimension is shuffled to them.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be 'inner', 'left', 'semi' or 'anti', not {how!r}")
     if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in on):
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
-    shares = {} if fits_broadcast(dimension) else hot_keys(facts if raw_facts is None else raw_facts, on, weight)
+    is_small, split = fits_broadcast(dimension), Split.of(facts)
+    if split and [split.key] == list(on) and not is_small:
+        repeated = dimension.withColumn(PIECE, F.explode(F.sequence(F.lit(0), split.piece_count - 1)))
+        return _join(facts, repeated, on, how, null_safe, PIECE)
+    shares = {} if is_small else hot_keys(facts if raw_facts is None else raw_facts, on, weight)
     if not shares:
         return _join(facts, dimension, on, how, null_safe)
 
     key, tasks = F.xxhash64(*on), max(shuffle_partitions(facts.sparkSession), _FEWEST_SALTED_TASKS)
-    spans = [math.ceil(tasks * min(4 * share, 1)) for share in shares.values()]
-    salts = F.when(key.isin(list(shares)), F.map_from_arrays(F.lit(list(shares)), F.lit(spans))[key]).otherwise(1)
+    salts = _for_hot_keys(key, list(shares), [math.ceil(tasks * min(4 * share, 1)) for share in shares.values()])
 
     def dealt(df: DataFrame, salt: Column) -> DataFrame:
         task = ((F.pmod(key, tasks) + F.col("_task")) % tasks).cast("int")
@@ -124,5 +186,12 @@ def scalar(summary: DataFrame, value: Column) -> Column:
     return summary.select(value).scalar()
 
 
+def _for_hot_keys(key: Column, hashes: list[int], numbers: list[int]) -> Column:
+    """The number that belongs to a key's hash, or 1."""
+    if not hashes:
+        return F.lit(1)
+    return F.when(key.isin(hashes), F.map_from_arrays(F.lit(hashes), F.lit(numbers))[key]).otherwise(1)
+
+
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool, *also: str) -> DataFrame:
     return join_null_safe(left, right, on, how, also) if null_safe else left.join(right, [*on, *also], how)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import ColumnOrName, as_column, first_reason, named
@@ -14,6 +14,7 @@ from tallyard.functions.text import tidy
 from tallyard.operators.joins import attach
 from tallyard.operators.quantiles import quantiles
 from tallyard.operators.reshape import union_all
+from tallyard.session import materialize
 
 
 def normalize_columns(
@@ -71,6 +72,17 @@ def count_faults(df: DataFrame, identity: Sequence[str], faults: Mapping[str, Co
     )
 
 
+def sift(df: DataFrame, reasons: Mapping[str, Column], *columns: ColumnOrName) -> tuple[DataFrame, dict[str, int]]:
+    """Store some columns of the rows for which no reason holds, and count the others by their first reason.
+
+    The counts are observed in the pass that writes the rows. Spark takes the metrics of a job's last stage once per
+    partition, so they stay exact when tasks are retried.
+    """
+    observation, judged = Observation(), df.select(*columns, first_reason(reasons).alias("_reason"))
+    counted = judged.observe(observation, *[F.count_if(F.col("_reason") == name).alias(name) for name in reasons])
+    return materialize(counted.where("_reason IS NULL").drop("_reason")), observation.get
+
+
 def deduplicate(df: DataFrame, keys: Sequence[ColumnOrName], order_by: Sequence[str]) -> DataFrame:
     """Keep the first row per key, whole and unchanged, with the number of ``copies`` that it stands for.
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyard.functions.metrics import FEED_COUNTS, MESSENGER_COUNTS, Distinct
 from tallyard.functions.numbers import ratio, relative_change
 from tallyard.functions.time import Period, bucket_start, day_of, interval, time_literal
-from tallyard.operators.counting import count_ids, sum_tallies, tally_pieces
-from tallyard.operators.engagement import described_pieces
+from tallyard.operators.counting import Tally, count_ids
+from tallyard.operators.engagement import described_events
 from tallyard.operators.grids import bucket_grid, fill_gaps, onto_grid, whole_buckets
 from tallyard.operators.reshape import stack_metrics
 from tallyard.session import shuffle_partitions
@@ -33,8 +33,8 @@ def segment_series(
 ) -> DataFrame:
     """The :func:`metric_series` of the feed for every value of a user attribute that has events."""
     whole, cell = whole_buckets(period, width), [segment, "bucket_start"]
-    pieces = described_pieces(_in_buckets(feed, whole, width), "event_id", "bucket_start", counts, users, [segment])
-    counted = sum_tallies(tally_pieces(pieces, cell, counts), cell, counts)
+    events = described_events(_in_buckets(feed, whole, width).drop("ts", "received_at"), "event_id", users, [segment])
+    counted = Tally(counts, "event_id").count(events, cell)
     # Sparse series grow many times over when filled, so their partitions must not be merged by present size.
     spread = counted.repartition(shuffle_partitions(feed.sparkSession), segment)
     first, last = time_literal(whole.start), time_literal(whole.end - width)

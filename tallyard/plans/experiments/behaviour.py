@@ -1,19 +1,19 @@
 """Experiments that are judged by what users do on the shop's screens."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import first_reason
 from tallyard.functions.numbers import or_zero
 from tallyard.functions.time import DAY, within
 from tallyard.operators import effects, enrolment
 from tallyard.operators.funnels import funnel_progress
 from tallyard.operators.joins import enrich, scalar
 from tallyard.operators.multiplicity import adjust_p_values, is_significant
-from tallyard.operators.reshape import union_all
+from tallyard.operators.prepare import sift
+from tallyard.operators.reshape import stack
 from tallyard.operators.significance import proportion_test
 from tallyard.plans.defaults import ALPHA
 from tallyard.plans.experiments.study import BY_EXPERIMENT, Study, control_arm
@@ -45,7 +45,7 @@ def payment_funnel_ab_test(
     members = enrolment.members(enrolled.where(~F.col("in_other")))
     output.write("split_check", enrolment.sample_ratio_check(members, study.experiments))
 
-    shop_events = study.log("shop_events").select("user_id", "event_name", "ts")
+    shop_events = study.by_user("shop_events", "user_id", "event_name", "ts")
     # Events of no step only show that a user was active, which one row per user does as well.
     of_steps = [F.when(F.col("event_name").isin(list(steps)), F.col(name)).alias(name) for name in ("event_name", "ts")]
     events = materialize(effects.exposed_events(members, shop_events).select("user_id", *of_steps).distinct())
@@ -83,35 +83,27 @@ def font_change_test(
     study = Study.of_experiment(spark, data_dir, experiment)
     output = Target(spark, target, "font_change_test")
     # Client retries get a new event_id, so an event is identified by what happened and when.
-    events = study.log("shop_events").select("user_id", "event_name", "ts")
-    activity = materialize(effects.activity_by_arm(study.members, events.dropna(subset="event_name"), "event_name"))
-    output.write("left_out", _left_out(study, events, activity))
+    event = ["user_id", "event_name", "ts"]
+    reasons = {
+        "no_user": F.col("user_id").isNull(),
+        "not_a_member": F.col("first_assigned_at").isNull(),
+        "before_assignment": ~within("ts", "first_assigned_at", "ends_at"),
+        "no_event_name": F.col("event_name").isNull(),
+    }
+    matched = enrich(study.by_user("shop_events", *event), study.members, ["user_id"])
+    exposed, unused = sift(matched, reasons, "experiment", *event)
+    activity = materialize(effects.activity_by_arm(study.members, exposed, "event_name"))
+    output.write("left_out", _left_out(study, unused, exposed, activity))
     tests = adjust_p_values(effects.activity_effect(activity, "event_name"), {"p_holm": "holm"}, BY_EXPERIMENT)
     return output.write("result", tests.drop("experiment").withColumn("significant", is_significant("p_holm", alpha)))
 
 
-def _left_out(study: Study, events: DataFrame, activity: DataFrame) -> DataFrame:
+def _left_out(study: Study, unused: Mapping[str, int], exposed: DataFrame, activity: DataFrame) -> DataFrame:
     """The ``count`` of ``users`` and ``events`` (the ``unit``) that one experiment's test did not use, by reason."""
     users = study.enrolments.groupBy(F.lit("users").alias("unit"), enrolment.exclusion_reason()).count().dropna()
-    reason = first_reason(
-        {
-            "no_user": F.col("user_id").isNull(),
-            "not_a_member": F.col("first_assigned_at").isNull(),
-            "before_assignment": ~within("ts", "first_assigned_at", "ends_at"),
-            "no_event_name": F.col("event_name").isNull(),
-        }
-    )
-    # The named events' hot keys are known from the test itself.
-    matched = enrich(events, study.members, ["user_id"], raw_facts=events.dropna(subset="event_name"))
-    stored = materialize(matched.groupBy(reason.alias("reason")).count())
-    counted = F.when(F.col("reason").isNull(), scalar(activity, F.sum("events")))
-    unused = stored.select(
-        F.lit("events").alias("unit"),
-        F.coalesce("reason", F.lit("repeat")).alias("reason"),
-        (F.col("count") - or_zero(counted)).alias("count"),
-    )
     # Counting a whole Parquet table reads none of its columns.
-    other_times = (F.col("count") - scalar(stored, or_zero(F.sum("count")))).alias("count")
-    everything = study.warehouse.table("shop_events").groupBy().count()
-    outside = everything.select(F.lit("events").alias("unit"), F.lit("outside_period").alias("reason"), other_times)
-    return union_all([users, unused, outside.where(F.col("count") > 0)])
+    kept, stored = scalar(exposed, F.count("*")), scalar(study.warehouse.table("shop_events"), F.count("*"))
+    counts = {reason: F.lit(count) for reason, count in unused.items()}
+    counts |= {"repeat": kept - F.col("counted"), "outside_period": stored - kept - sum(unused.values())}
+    counted = activity.agg(F.lit("events").alias("unit"), or_zero(F.sum("events")).alias("counted"))
+    return users.unionByName(stack(counted, ["unit"], counts, "reason", "count").where("count > 0"))

@@ -132,7 +132,7 @@ def experiment_segment_effects(
 def experiment_effect_by_exposure_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test viewers' likes per view on each day since their assignment, to reveal an effect that fades with novelty."""
     study = Study.of_surface(spark, data_dir, "feed")
-    actions = study.log("feed_actions").select("event_id", "user_id", "ts", "action_type")
+    actions = study.by_user("feed_actions", "event_id", "user_id", "ts", "action_type")
     days = effects.daily_unit_counts(study.members, actions, {"views": VIEWS, "likes": LIKES})
     tests = t_test(days, ratio("likes", "views"), control_arm(), ["experiment", "exposure_day"])
     figures = ["n_control", "n_arm", "mean_control", "mean_arm", "difference", "std_error"]
@@ -150,11 +150,12 @@ def pre_period_adjusted_test(spark: SparkSession, data_dir: str, pre_period_days
     """Compare likes per member after removing what their likes before the experiment already explain."""
     study = Study.of_surface(spark, data_dir, "feed")
     lead_in = pre_period_days * DAY
-    likes = study.warehouse.table("feed_actions", study.period.with_history(lead_in)).where(IS_LIKE)
+    period = study.period.with_history(lead_in)
+    actions = study.warehouse.by_user("feed_actions", "event_id", "user_id", "ts", "action_type", period=period)
     counts = {
         "likes": Distinct("event_id", "ts >= first_assigned_at"),
         "earlier_likes": Distinct("event_id", "ts < starts_at"),
     }
     since = F.col("starts_at") - interval(lead_in)
-    units = effects.unit_counts(study.members, likes.select("event_id", "user_id", "ts"), counts, since)
+    units = effects.unit_counts(study.members, actions.where(IS_LIKE).drop("action_type"), counts, since)
     return effects.covariate_adjusted_test(materialize(units), "likes", "earlier_likes", control_arm(), BY_EXPERIMENT)

@@ -75,13 +75,17 @@ class Study:
         """A log as stored, for the time in which the experiments ran."""
         return self.warehouse.table(name, self.period)
 
+    def by_user(self, name: str, *columns: str) -> DataFrame:
+        """Columns of such a log, to be joined with the members. If it is stored in buckets, it is not shuffled."""
+        return self.warehouse.by_user(name, *columns, period=self.period)
+
     def orders(self) -> DataFrame:
         """The purchases with positive revenue, as stored."""
         return self.log("purchases").where(IS_PAID)
 
     def feed_totals(self) -> DataFrame:
         """The members with their ``views`` and ``likes``."""
-        actions = self.log("feed_actions").select("event_id", "user_id", "ts", "action_type")
+        actions = self.by_user("feed_actions", "event_id", "user_id", "ts", "action_type")
         return unit_counts(self.members, actions, {"views": VIEWS, "likes": LIKES})
 
     def viewers(self) -> DataFrame:

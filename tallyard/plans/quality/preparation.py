@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import url_parameter_pattern
-from tallyard.operators.joins import enrich
+from tallyard.operators.engagement import described_events
 from tallyard.operators.prepare import deduplicate, extract_patterns
 from tallyard.sources.warehouse import Warehouse
 
@@ -33,8 +33,7 @@ def enrich_feed_actions(
     warehouse = Warehouse(spark, data_dir)
     kept = ["event_id", "user_id", "post_id", "action_type", "ts"]
     users = warehouse.table("app_users").select("user_id", *attributes, F.lit("known").alias("user_status"))
-    actions = warehouse.distinct("feed_actions", *kept)
-    joined = enrich(actions, users, ["user_id"], raw_facts=warehouse.table("feed_actions"))
+    joined = described_events(warehouse.by_user("feed_actions", *kept), "event_id", users, [*attributes, "user_status"])
     unmatched = F.when(F.col("user_id").isNull(), "anonymous").otherwise("unknown")
     return joined.select(*kept, *attributes, F.coalesce("user_status", unmatched).alias("user_status"))
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyard.functions.columns import ColumnOrName
 from tallyard.functions.time import Period
+from tallyard.operators.joins import PIECE
+from tallyard.sources.buckets import read_buckets
 from tallyard.sources.files import partition_values, read_parquet, verify_schema
 from tallyard.sources.schemas import SPAN, TABLES
 
@@ -40,9 +42,13 @@ class Warehouse:
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _verified: set[str] = field(default_factory=set, init=False, repr=False)
 
+    def path(self, name: str) -> str:
+        """Where a table lives."""
+        return f"{self.folder.rstrip('/')}/{name}.parquet"
+
     def table(self, name: str, period: Period | None = None, clock: str = "ts") -> DataFrame:
         """A table as stored, repeats included; with ``period``, only the rows whose ``clock`` is in it."""
-        path = f"{self.folder.rstrip('/')}/{name}.parquet"
+        path = self.path(name)
         if self.verify:
             for part in self._parts(path, period, clock):
                 self._verify(name, part)
@@ -51,6 +57,15 @@ class Warehouse:
         stored = self._opened[name]
         return (in_period(stored, period, clock) if period else stored).drop(*_DAY_PARTITIONS.values(), SPAN)
 
+    def by_user(self, name: str, *columns: str, period: Period | None = None) -> DataFrame:
+        """Columns of a log for work by user. From a table in buckets they carry its split, and are not shuffled for it."""
+        bucketed = read_buckets(self.spark, self.path(name), TABLES[name].schema)
+        if bucketed is None:
+            return self.table(name, period).select(*columns)
+        if self.verify:
+            self._verify(name, self.path(name))
+        return (in_period(bucketed, period) if period else bucketed).select(*columns, PIECE)
+
     def logs(self, period: Period | None = None, clock: str = "ts") -> tuple[DataFrame, DataFrame]:
         """The logs of the feed and of the messenger, as :meth:`table` gives them."""
         return self.table("feed_actions", period, clock), self.table("message_actions", period, clock)

@@ -10,12 +10,18 @@ import numpy as np
 import pytest
 
 from tallyard.functions.metrics import Distinct
+from tallyard.operators import sessions
 from tallyard.operators.funnels import funnel_progress
 from tallyard.operators.graph import connected_components
 from tallyard.operators.matrices import invert
 from tallyard.operators.sessions import sessionize
 from tallyard.plans.marketing.acquisition import channel_removal_attribution
-from tallyard.plans.product.engagement import funnel_step_durations, messenger_reply_times, top_posts_daily
+from tallyard.plans.product.engagement import (
+    feed_sessions,
+    funnel_step_durations,
+    messenger_reply_times,
+    top_posts_daily,
+)
 from tallyard.plans.quality.payments import payment_reconciliation
 from tallyard.session import materialize
 from tests.support import assert_same_rows, at, run_sql, stated, stored, write_tables
@@ -28,9 +34,23 @@ def test_busy_and_ordinary_users_get_the_same_sessions(large_spark):
     once = list(enumerate(times))
     rows = [(1, *event) for event in once * 2] + [(2, *event) for event in once * 2000] + [(None, 9, times[0])]
     events = materialize(large_spark.createDataFrame(rows, "user_id bigint, event_id bigint, ts timestamp_ntz"))
-    sessions = sessionize(events, {"actions": Distinct("event_id")}).drop("first_ts", "last_ts")
+    found = sessionize(events, {"actions": Distinct("event_id")}).drop("first_ts", "last_ts")
     each = [(1, 1800.0, 3), (2, 0.0, 1), (3, 0.0, 1)]
-    assert sorted(sessions.collect()) == [(user, *session) for user in (1, 2) for session in each]
+    assert sorted(found.collect()) == [(user, *session) for user in (1, 2) for session in each]
+
+
+def test_a_busy_account_is_stitched_exactly_and_no_copy_of_the_events_is_stored(large_spark, tmp_path, monkeypatch):
+    draw, moment, actions, tables = np.random.default_rng(2), at("01-01"), [], []
+    for event_id in range(30_000):
+        moment += MINUTE * float(draw.choice([0, 0.1, 30, 30.5], p=[0.5, 0.498, 0.001, 0.001]))
+        user, post = int(draw.choice([1, 1, event_id // 200])), int(draw.integers(-70, 130)) or None
+        actions += [(event_id, user, post, "like" if event_id % 5 else "view", moment, moment)] * (1 + (event_id % 9 == 0))
+    folder = write_tables(tmp_path, feed_actions=actions)
+    monkeypatch.setattr(sessions, "materialize", lambda df: tables.append(materialize(df)) or tables[-1])
+    assert_same_rows(feed_sessions(large_spark, folder), stated("feed_sessions", folder))
+    (parts,) = tables
+    assert parts.count() < len(actions) / 20
+    assert parts.agg({"actions": "max"}).first()[0] < 1000
 
 
 def test_funnel_rules(spark):

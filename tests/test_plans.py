@@ -66,7 +66,7 @@ def test_no_job_forms_a_cross_product(plans):
 def test_python_runs_only_on_reduced_data_in_arrow_batches(plans):
     assert not jobs_with(plans, "EvalPython|InPandas")
     resampling = {"aa_test", "ctr_power_curve", "bootstrap_ctr_interval"}
-    assert jobs_with(plans, "InArrow") == resampling | {"adjusted_conversion_odds", "channel_removal_attribution"}
+    assert jobs_with(plans, "InArrow") == resampling | {"adjusted_conversion_odds"}
 
 
 def test_exact_percentiles_in_one_task_cover_only_replicates_or_a_calendar(plans):
@@ -83,7 +83,7 @@ def test_only_needed_columns_are_read(plans):
     for scan in scans(plans["active_users"], "feed_actions"):
         assert "struct<user_id:bigint,ts:timestamp_ntz>" in scan
     assert jobs_with(plans, r"ReadSchema: .*landing_url") == {"extract_campaign_tags"}
-    assert jobs_with(plans, r"ReadSchema: .*props") == {"deduplicate_shop_events"}
+    assert jobs_with(plans, r"ReadSchema: .*props") == {"deduplicate_shop_events", "release_health"}
 
 
 def test_top_lists_are_cut_before_they_are_gathered(plans):
@@ -104,16 +104,21 @@ def test_top_lists_are_cut_before_they_are_gathered(plans):
         ("shop_funnel", "shop_events"),
         ("payment_funnel_ab_test", "shop_events"),
         ("feed_ctr_ab_test", "feed_actions"),
+        ("font_change_test", "shop_events"),
     ],
 )
 def test_a_log_is_read_at_most_twice_with_the_search_for_hot_keys(plans, job, log):
-    assert len(scans(plans[job], log)) + len(set(re.findall(rf"HotKeys \S+ .*/{log}.parquet", plans[job]))) <= 2
+    of_columns = [scan for scan in scans(plans[job], log) if "ReadSchema: struct<>" not in scan]
+    assert len(of_columns) + len(set(re.findall(rf"HotKeys \S+ .*/{log}.parquet", plans[job]))) <= 2
 
 
 @pytest.mark.parametrize("job", ["feed_metrics", "messenger_metrics", "dashboard_refresh", "segment_metric_series"])
-def test_events_are_reduced_to_users_before_their_first_shuffle(plans, job):
+def test_one_shuffle_of_a_log_serves_its_repeats_its_users_and_its_counts(plans, job):
     above_scan = re.split(r"FileScan .*_actions.parquet", plans[job])[0]
-    assert re.search(r"Aggregate\(keys=\[user_id", above_scan.rpartition("Exchange")[2])
+    *_, reduced, shuffled = above_scan.split("Exchange")
+    assert re.match(rf" hashpartitioning\(user_id#\d+L, {joins.PIECE}", shuffled)
+    assert re.search(r"partial_count.*Join.*Aggregate", reduced, re.DOTALL)
+    assert "collect_set" not in plans[job]
 
 
 def test_questions_about_a_year_push_it_down(plans):

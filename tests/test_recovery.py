@@ -2,6 +2,9 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from tallyard.operators.prepare import sift
 from tallyard.jobs import all_jobs
 from tests.support import assert_same_rows, rows_of
 
@@ -19,3 +22,13 @@ def test_jobs_with_sampled_cuts_or_random_draws_repeat_their_result(large_spark,
     lose_all_shuffle_output(large_spark)
     assert before
     assert_same_rows(result, before)
+
+
+def test_sifted_counts_stay_exact_when_the_stages_before_them_run_again(large_spark):
+    numbers = large_spark.range(1000).repartition(5).rdd.toDF()
+    numbers.count()
+    lose_all_shuffle_output(large_spark)
+    reasons = {"even": F.col("id") % 2 == 0, "small": F.col("id") < 100, "never": F.lit(None).cast("boolean")}
+    kept, unused = sift(numbers, reasons, "id")
+    assert (kept.count(), kept.count(), unused) == (450, 450, {"even": 500, "small": 50, "never": 0})
+    assert sift(numbers.limit(0), {"small": F.col("id") < 100}, "id")[1] == {"small": 0}

@@ -57,6 +57,11 @@ def test_split_join_leaves_even_exact_copies_spread_out(facts, dimension):
     assert largest_partition_share(enrich(facts, dimension, ["key"], "inner")) < 0.1
 
 
+def test_split_join_spreads_a_key_that_lies_in_one_partition(large_spark, dimension):
+    facts = large_spark.range(0, 400, numPartitions=1).withColumn("key", F.least("id", F.lit(50)))
+    assert largest_partition_share(enrich(facts, dimension, ["key"], "inner")) < 0.1
+
+
 def test_only_frequent_keys_are_hot(facts, large_spark):
     assert facts.where(has_hot_key(facts, ["key"])).distinct().collect() == [(7,)]
     even = large_spark.range(20_000)
