@@ -12,12 +12,14 @@ from tallyard.functions.metrics import Distinct
 from tallyard.functions.time import DAY, Period, day_of
 from tallyard.operators.counting import count_ids
 from tallyard.operators.engagement import JOINT_LOG_COUNTS, both_logs
+from tallyard.sources.arrivals import ArrivalIndex
 from tallyard.sources.files import read_if_present
 from tallyard.sources.sinks import Target, distinct_days, read_days, replace_days
 from tallyard.sources.warehouse import Warehouse
 
 MAX_DELAY_DAYS = 3
 
+_LOGS = ("feed_actions", "message_actions")
 _COUNTERS = ("views", "likes", "messages", "late_rows")
 _TOTALS = (
     "event_date date, os string, active_users bigint, views bigint, likes bigint, messages bigint, late_rows bigint"
@@ -31,19 +33,20 @@ class ArrivalLoader:
     with unbelievable times. ``daily_totals`` is recomputed from ``user_activity`` for just the event dates
     that a load touches, which keeps distinct users exact. Every step replaces whole days and
     ``finished_loads`` is written last, so a load can be repeated, or cut off anywhere, without harm.
+    ``known_files`` remembers the dates in each file of the logs, so that no file of finished dates is opened again.
     """
 
     def __init__(self, warehouse: Warehouse, output: Target, max_delay_days: int = MAX_DELAY_DAYS) -> None:
         self.spark = warehouse.spark
-        self.warehouse = warehouse
+        self.arrivals = ArrivalIndex(warehouse, _LOGS, output.path("known_files"))
         self.users = warehouse.table("app_users")
         self.output = output
         self.max_delay_days = max_delay_days
 
     def pending_dates(self, arrivals: Period | None = None) -> list[date]:
         """The arrival dates with rows that no finished load covers, oldest first."""
-        finished = self._finished_dates()
-        return [day for day in distinct_days(self._arrived(arrivals), "received_date") if day not in finished]
+        unfinished = sorted(set(self.arrivals.dates()) - self._finished_dates())
+        return [day for day in unfinished if arrivals is None or arrivals.first_day <= day <= arrivals.last_day]
 
     def load(self, received_dates: Sequence[date], as_of: date | None = None) -> None:
         """Merge everything that arrived on these dates into the stored tables, and finish those before ``as_of``.
@@ -52,7 +55,7 @@ class ArrivalLoader:
         """
         delay = F.datediff("received_date", "event_date")
         reason = first_reason({"clock_ahead": delay < 0, "too_late": delay > self.max_delay_days})
-        arrived = self._arrived(Period(min(received_dates), max(received_dates) + DAY)).withColumn("reason", reason)
+        arrived = self._arrived(received_dates).withColumn("reason", reason)
 
         rejected = arrived.where(F.col("reason").isNotNull()).distinct()
         replace_days(rejected, self.output.path("quarantine"), received_dates, "received_date")
@@ -65,8 +68,8 @@ class ArrivalLoader:
         """The stored totals per ``event_date`` and ``os``."""
         return read_if_present(self.spark, self.output.path("daily_totals"), _TOTALS)
 
-    def _arrived(self, period: Period | None) -> DataFrame:
-        logs = self.warehouse.logs(period, clock="received_at")
+    def _arrived(self, received_dates: Sequence[date]) -> DataFrame:
+        logs = [self.arrivals.read(log, received_dates) for log in _LOGS]
         return both_logs(*logs).withColumns({"event_date": day_of("ts"), "received_date": day_of("received_at")})
 
     def _finished_dates(self) -> set[date]:

@@ -45,8 +45,7 @@ def daily_report(
 
     report, outbox = summary_message(summary, report_date, chat), outbox or output.path("outbox")
     queue_messages(report, outbox)
-    stored = read_outbox(report, outbox)
-    own = stored.where((F.col("kind") == "summary") & (F.col("chat") == chat) & (F.col("report_date") == report_date))
+    own = read_outbox(report, outbox, [report_date]).where((F.col("kind") == "summary") & (F.col("chat") == chat))
     return summary.select(F.lit(report_date).alias("report_date"), "*", scalar(own, F.col("message")).alias("message"))
 
 

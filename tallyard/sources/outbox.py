@@ -1,5 +1,8 @@
 """A table of chat messages that wait for an outside sender. Nothing is sent from here."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tallyard.session import materialize
@@ -21,11 +24,12 @@ def queue_messages(messages: DataFrame, path: str) -> None:
         raise ValueError(f"outbox messages need the columns {', '.join(missing)}")
     messages = materialize(messages.dropDuplicates(["message_id"]))
     if days := distinct_days(messages, "about_date"):
-        stored = read_days(messages.sparkSession, path, messages.schema, days, "about_date")
-        fresh = messages.join(stored, "message_id", "anti")
+        fresh = messages.join(read_outbox(messages, path, days), "message_id", "anti")
         by_day(fresh, "about_date").write.mode("append").partitionBy("about_date").parquet(path)
 
 
-def read_outbox(like: DataFrame, path: str) -> DataFrame:
-    """All queued messages, with the columns that the given ones have."""
+def read_outbox(like: DataFrame, path: str, about: Sequence[date] | None = None) -> DataFrame:
+    """The queued messages, with the columns that the given ones have. With ``about``, no other date is opened."""
+    if about is not None:
+        return read_days(like.sparkSession, path, like.schema, about, "about_date")
     return read_if_present(like.sparkSession, path, like.schema)

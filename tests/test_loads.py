@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyard.functions.time import Period
 from tallyard.plans.reporting.catch_up import ArrivalLoader, catch_up
 from tallyard.plans.reporting.loads import daily_etl, dashboard_refresh
+from tallyard.plans.reporting.reports import daily_report
 from tallyard.sources.files import SchemaError
 from tallyard.sources.sinks import Target
 from tallyard.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, data_files, rows_of, stored, write_tables
+from tests.support import assert_same_rows, at, data_files, rows_of, spoil, stored, write_rows, write_tables
 
 
 def days_in(rows) -> set[int]:
@@ -31,15 +32,15 @@ def test_daily_etl_replaces_its_own_day_alone(spark, small_sample_dir, empty_dir
 
 
 @pytest.mark.parametrize(
-    ("spoil", "complaint"),
+    ("change", "complaint"),
     [
         (lambda df: df.drop("receiver_id"), "receiver_id is missing"),
         (lambda df: df.withColumn("ts", F.col("ts").cast("string")), "ts is string"),
     ],
 )
-def test_daily_etl_fails_before_writing_on_a_wrong_schema(spark, small_sample_dir, tmp_path, spoil, complaint):
+def test_daily_etl_fails_before_writing_on_a_wrong_schema(spark, small_sample_dir, tmp_path, change, complaint):
     folder = write_tables(tmp_path / "tables")
-    spoiled = spoil(Warehouse(spark, small_sample_dir).table("message_actions"))
+    spoiled = change(Warehouse(spark, small_sample_dir).table("message_actions"))
     spoiled.write.mode("overwrite").parquet(f"{folder}/message_actions.parquet")
     with pytest.raises(SchemaError, match=complaint):
         daily_etl(spark, folder, target=str(tmp_path / "target"))
@@ -115,3 +116,29 @@ def test_rows_that_arrive_later_on_an_open_date_are_loaded(spark, tmp_path):
     for arrived in (1, 2):
         tables = write_tables(tmp_path / str(arrived), feed_actions=views[:arrived])
         assert catch_up(spark, tables, target=str(tmp_path / "loaded")).first()["views"] == arrived
+
+
+@pytest.mark.parametrize("layout", ["received_date=2024-01-0{day}/part-0", "event_date=2024-01-01/part-{day}", "part-[{day}] a"])
+def test_a_rerun_opens_no_file_of_a_finished_date(spark, tmp_path, layout):
+    def deliver(day: int):
+        for log, middle in (("feed_actions", (1, "view")), ("message_actions", (2,))):
+            path = tmp_path / f"{log}.parquet/{layout.format(day=day)}.parquet"
+            write_rows(path, log, [(day, 1, *middle, at("01-01"), at(f"01-0{day}"))])
+
+    def totals(as_of: int):
+        return catch_up(spark, str(tmp_path), target=str(tmp_path / "loaded"), as_of=date(2024, 1, as_of)).collect()
+
+    write_rows(tmp_path / "app_users.parquet", "app_users", [])
+    deliver(1)
+    deliver(2)
+    assert totals(as_of=3) == [(date(2024, 1, 1), None, 1, 2, 0, 2, 2)]
+    spoil(tmp_path.glob("*_actions.parquet/**/part-*"))
+    deliver(3)
+    assert totals(as_of=4) == totals(as_of=4) == [(date(2024, 1, 1), None, 1, 3, 0, 3, 4)]
+    assert len(stored(spark, tmp_path / "loaded", "known_files")) == 6
+
+
+def test_a_daily_report_opens_only_its_own_date_of_the_outbox(spark, small_sample_dir, tmp_path):
+    daily_report(spark, small_sample_dir, date(2024, 2, 10), outbox=str(tmp_path))
+    spoil(data_files(tmp_path))
+    assert "2024-02-10" in daily_report(spark, small_sample_dir, date(2024, 2, 11), outbox=str(tmp_path)).first().message
