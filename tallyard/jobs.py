@@ -4,27 +4,27 @@ import inspect
 from collections.abc import Callable
 
 from tallyard.plans.adhoc import analyses, extract
-from tallyard.plans.alerts import drill_down, forecast, monitoring
-from tallyard.plans.callcentre import durations, efficiency
+from tallyard.plans.alerts import drill_down, forecast, monitoring, outages
+from tallyard.plans.callcentre import causes, durations, efficiency
 from tallyard.plans.catalogue import cleaning, prediction, sales, success
 from tallyard.plans.experiments import behaviour, design, feed, messenger, outcomes, shop, validity
-from tallyard.plans.marketing import acquisition, early_value, payback
-from tallyard.plans.product import audience, churn, engagement, retention
-from tallyard.plans.quality import audits, payments, preparation
-from tallyard.plans.reporting import catch_up, loads, reports
-from tallyard.streaming import alerts, experiments, ingest, likes, profiles, silence, windows
+from tallyard.plans.marketing import acquisition, buyers, early_value, payback
+from tallyard.plans.product import adoption, audience, churn, engagement, releases, retention
+from tallyard.plans.quality import audits, erasure, payments, preparation
+from tallyard.plans.reporting import catch_up, loads, reports, snapshots
+from tallyard.streaming import alerts, experiments, ingest, lateness, likes, profiles, silence, windows
 
 AREAS = {
     "Experiments": (design, validity, outcomes, feed, shop, behaviour, messenger),
-    "Product metrics": (audience, engagement, retention, churn),
-    "Marketing": (acquisition, payback, early_value),
+    "Product metrics": (audience, engagement, retention, adoption, churn, releases),
+    "Marketing": (acquisition, payback, early_value, buyers),
     "Games catalogue": (cleaning, sales, success, prediction),
-    "Call centres": (efficiency, durations),
-    "Data quality": (audits, preparation, payments),
-    "Loads and reports": (loads, catch_up, reports),
-    "Alerts": (monitoring, drill_down, forecast),
+    "Call centres": (efficiency, causes, durations),
+    "Data quality": (audits, preparation, payments, erasure),
+    "Loads and reports": (loads, catch_up, reports, snapshots),
+    "Alerts": (monitoring, drill_down, outages, forecast),
     "Ad hoc SQL": (analyses, extract),
-    "Streaming": (ingest, windows, likes, alerts, silence, profiles, experiments),
+    "Streaming": (ingest, windows, likes, alerts, lateness, silence, profiles, experiments),
 }
 
 
