@@ -5,23 +5,20 @@ smallest sum of the squared counts (Csirik et al., "On the Sum-of-Squares Algori
 keeps a gap of every size on offer. Each input partition is one stream, so neither texts nor tokens are shuffled.
 """
 
-import os
-from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count, islice, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from tallyard.llm.batches import map_batches, slices, utf8
+from tallyard.llm.tokenizing import text_tokenizer
 from tallyard.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,7 +28,6 @@ TOKEN_BYTES = 4
 
 _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
 _PIECES_PER_BATCH = 512
-_WORDS_PER_CALL = 100
 _SLICE_BYTES = 32 << 20
 
 
@@ -94,9 +90,7 @@ def pack_documents(
     """
     if min(capacity, min_cut) < 1:
         raise ValueError("capacity and min_cut must be positive")
-    definition = Path(tokenizer_file).read_text("utf-8")
-    if wordwise:
-        _require_wordwise(definition)
+    load_tokenizer = text_tokenizer(Path(tokenizer_file).read_text("utf-8"), wordwise)
     # The order within a stream is fixed, so that a retried task packs it the same way.
     streams = docs.select(F.col(key).alias("doc_id"), utf8(text), F.spark_partition_id().alias("stream"))
     streams = streams.sortWithinPartitions("doc_id", "text")
@@ -104,7 +98,7 @@ def pack_documents(
     row_type, end = pa.struct(to_arrow_schema(schema)), end_id.to_bytes(TOKEN_BYTES, "little")
 
     def pieces(batches: Iterable[pa.RecordBatch], packer: SumOfSquaresPacker) -> Iterator[tuple]:
-        tokenize = (_by_word if wordwise else _by_text)(_load(definition))
+        tokenize = load_tokenizer()
         for rows in slices(batches, _SLICE_BYTES):
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), tokenize(rows["text"]), strict=True):
                 tokens, start, total = ids + end, 0, len(ids) // TOKEN_BYTES + 1
@@ -134,49 +128,3 @@ def assemble_sequences(pieces: DataFrame, *, capacity: int = 2048, pad_id: int =
     padded = F.rpad(joined, capacity * TOKEN_BYTES, F.lit(pad_id.to_bytes(TOKEN_BYTES, "little")))
     columns = {"tokens": padded, "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length")}
     return pieces.groupBy("sequence_id").agg(in_order.alias("pieces")).withColumns(columns).drop("pieces")
-
-
-def _load(definition: str) -> Tokenizer:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, text: bytes) -> bytes:
-    (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-    return array("I", encoding.ids).tobytes()
-
-
-def _by_text(tokenizer: Tokenizer) -> Callable[[pa.BinaryArray], Iterator[bytes]]:
-    return lambda texts: (_ids(tokenizer, text.as_py()) for text in texts)
-
-
-def _by_word(tokenizer: Tokenizer) -> Callable[[pa.BinaryArray], Iterator[bytes]]:
-    """Tokenize only the distinct words of some texts, many to a call, with a token for line breaks between them."""
-    tokenizer.add_special_tokens(["\n"])
-    separator = tokenizer.token_to_id("\n")
-
-    def ids_of(words: pa.BinaryArray) -> pa.ListArray:
-        calls = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
-        lines = pc.binary_join(calls, b"\n")
-        ids = np.frombuffer(b"".join(_ids(tokenizer, each.as_py() + b"\n") for each in lines), "<u4")
-        ends = np.flatnonzero(ids == separator)
-        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != separator])
-
-    def tokenize(texts: pa.BinaryArray) -> Iterator[bytes]:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
-        borders, words = words.offsets.to_pylist(), words.values.dictionary_encode()
-        ids = ids_of(words.dictionary.cast(pa.binary()))
-        for begin, end in pairwise(borders):
-            yield ids.take(words.indices[begin:end]).flatten().to_numpy().tobytes()
-
-    return tokenize
-
-
-def _require_wordwise(definition: str) -> None:
-    probe = pa.array([b" Two words,\n\tthen  more. "])
-    if list(_by_word(_load(definition))(probe)) != list(_by_text(_load(definition))(probe)):
-        raise ValueError("wordwise needs a tokenizer that drops white space")

@@ -1,13 +1,16 @@
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallyard.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from tallyard.llm.queries import packed_documents, packed_pieces, tokenizer_file
+from tallyard.llm.tokenizing import text_tokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows, with_clashes
 from tests.support import rows_of
 
@@ -63,6 +66,15 @@ def test_odd_and_long_texts_are_packed_whole(spark):
     sequence_lengths(rows_of(packed_pieces(documents(spark, texts))), expected_ids(dict(enumerate(texts))))
 
 
+def test_words_of_any_shape_get_the_ids_of_their_whole_text():
+    draw, definition = random.Random(2), Path(tokenizer_file("word_bpe_49k.json")).read_text("utf-8")
+    parts = [*"aBsßÉéÿİΣ×.,!?'7 \n\xa0", "\u0301", "the", "<|endoftext|>", " ", " "]
+    texts = pa.array(["".join(draw.choices(parts, k=draw.randrange(30))).encode() for _ in range(3000)] + [b"a\xffb."])
+    by_word, by_text = (text_tokenizer(definition, wordwise)() for wordwise in (True, False))
+    for some in (texts, texts[-1:], pa.array([b""])):
+        assert list(by_word(some)) == list(by_text(some))
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     texts, vocabulary = [*ODD_TEXTS, *[prose(i, i) for i in range(40)]], tokenizer_file("byte_bpe_50k.json")
     pieces = pack_documents(documents(spark, texts), vocabulary, end_id=1, capacity=64).coalesce(1)
