@@ -8,8 +8,8 @@ be inserted (I). A row has the first of these faults that applies:
 - ``duplicate``: an earlier row has its role and text, and it must go.
 - ``truncated``: its last visible character is none of ``.!?``, and it costs extra if it stays.
 
-Texts are shuffled once, in blocks of turn numbers, so those of a very long conversation are spread over many tasks.
-Only its shape comes together, which like its audit has one letter per row.
+Texts are gathered in blocks of bounded size, so those of a very long conversation are spread over many tasks. Only its
+shape comes together, which like its audit has one letter per row.
 """
 
 import hashlib
@@ -31,7 +31,8 @@ from tallyard.functions.numbers import or_zero
 from tallyard.llm.batches import map_batches, map_texts, slices
 from tallyard.llm.edit_grammar import BORDER, DELETE, INSERT, KEEP, ROLES, SYMBOLS, Costs, cheapest_edits
 from tallyard.llm.expressions import or_empty, sha256
-from tallyard.operators.joins import enrich, join_null_safe
+from tallyard.operators.joins import enrich
+from tallyard.operators.ordering import SortedBlocks
 from tallyard.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -39,6 +40,9 @@ ship_with_tasks(__name__)
 DEFAULT_COSTS = Costs()
 COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 
+# A block may hold this many rows per turn number.
+_OVERFULL = 4
+
 # The edits that belong to one row: the insertions before it, its own, and any insertions that end the conversation.
 _ROW_EDITS = "I*[DKR](?:I+$)?"
 _PLAN = "cost bigint, audit string, parts array<struct<edits: string, first_turn: bigint>>"
@@ -77,10 +81,8 @@ def repair_conversations(
     """
     if min(costs) < 0 or min(costs.insert, block_turns) < 1:
         raise ValueError("costs must not be negative, and that of an insertion and block_turns must be positive")
-    number = F.col(turn).cast("bigint")
-    # As a struct, a block is an ordinary join key even where its fields are null.
-    block = record(conv_id=key, number=F.call_function("div", number, F.lit(block_turns)))
-    rows = turns.select(*named({"block": block, "turn": number, "role": or_empty(role), "text": or_empty(text)}))
+    columns = {"conv_id": key, "turn": F.col(turn).cast("bigint"), "role": or_empty(role), "text": or_empty(text)}
+    rows = _with_blocks(turns.select(*named(columns)), block_turns)
     blocks = rows.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("rows"))
     plans = materialize(_planned(_shapes(blocks.join(_later_copies(rows), "block", "left")), costs))
     return Repair(plans.select("conv_id", *COUNTS, "audit"), _edited(blocks, plans))
@@ -116,14 +118,29 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     return map_batches(lines.repartition("conv_id").sortWithinPartitions("conv_id", "turn"), run, schema)
 
 
+def _with_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """Replace ``conv_id`` by a ``block`` of so many turn numbers. One that repeated numbers overfill is cut by rank."""
+    # As a struct, a block is an ordinary join key even where its fields are null.
+    block = record(conv_id="conv_id", number=F.call_function("div", F.col("turn"), F.lit(size)), part=F.lit(0))
+    rows = rows.withColumn("block", block).drop("conv_id")
+    overfull = materialize(rows.groupBy("block").count().where(F.col("count") > _OVERFULL * size).select("block"))
+    if overfull.isEmpty():
+        return rows
+    crowded = materialize(enrich(rows, overfull, ["block"], "semi").withColumn("copy", F.monotonically_increasing_id()))
+    ranked = SortedBlocks.of(crowded, ["block"], ["turn", "role", "text", "copy"]).with_sums(F.lit(1), "rank", "all")
+    cut = ranked.frame.withColumn("block", F.col("block").withField("part", (F.col("rank") / size).cast("int")))
+    return enrich(rows, overfull, ["block"], "anti").unionByName(materialize(cut.select(*rows.columns)))
+
+
 def _later_copies(rows: DataFrame) -> DataFrame:
-    """For each block, as ``copies``, its rows whose role and text have an earlier turn in the conversation."""
+    """For each block, as ``copies``, its rows whose role and text occur at an earlier turn or in an earlier block."""
     content = record(conv_id="block.conv_id", role="role", digest=sha256(F.col("text")))
     digests = materialize(rows.select("block", "turn", content.alias("content")))
     # In a struct, a null turn is the least instead of being skipped.
-    place = F.struct("turn")
+    place = F.struct("turn", "block.part")
     spans = digests.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    later = enrich(digests, materialize(spans.where("first != last")), ["content"], "inner").where(place != F.col("first"))
+    repeated = materialize(spans.where("first != last"))
+    later = enrich(digests, repeated, ["content"], "inner").where(place != F.col("first"))
     return later.groupBy("block").agg(F.collect_set(F.struct("turn", "content.role", "content.digest")).alias("copies"))
 
 
@@ -144,19 +161,20 @@ def _symbol(row: Column, place: Column) -> Column:
 def _shapes(blocks: DataFrame) -> DataFrame:
     """Each conversation's counts and ``blocks``, and as ``text`` its shape."""
     numbers = F.array_distinct(F.array_compact("rows.turn"))
-    described = record(block="block", shape=F.array_join(F.transform("rows", _symbol), ""))
-    reach = F.try_subtract(F.max(F.array_max(numbers)), F.min(F.array_min(numbers)))
+    low, high = F.array_min(numbers), F.array_max(numbers)
+    described = record(block="block", shape=F.array_join(F.transform("rows", _symbol), ""), low=low, high=high)
     conversations = blocks.groupBy(F.col("block.conv_id").alias("conv_id")).agg(
         F.sort_array(F.collect_list(described)).alias("described"),
-        or_zero(reach - (F.sum(F.size(numbers)) - 1)).alias("gaps"),
+        (F.try_subtract(F.max(high), F.min(low)) - (F.sum(F.size(numbers)) - 1)).alias("skipped"),
     )
+    counted_twice = F.filter("described", lambda block, i: block["low"] == F.get("described", i - 1)["high"])
     shape = F.array_join("described.shape", BORDER)
     roles = F.translate(shape, "".join(SYMBOLS.values()) + BORDER, ROLES * len(SYMBOLS))
     counts = {fault: F.length(F.regexp_replace(shape, f"[^{each}]+", "")) for fault, each in SYMBOLS.items() if fault}
     counts["illegal"] = F.length(F.regexp_replace(roles, "[sa](?=u)|u(?=a)", "")) - 1
     return conversations.select(
         "conv_id",
-        "gaps",
+        or_zero(F.col("skipped") + F.size(counted_twice)).alias("gaps"),
         *[count.cast("bigint").alias(name) for name, count in counts.items()],
         F.col("described.block").alias("blocks"),
         shape.alias("text"),

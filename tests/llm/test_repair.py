@@ -141,7 +141,8 @@ def test_messy_conversations_equal_the_plain_repair(large_spark, costs, block_tu
 
 def test_repaired_turns_say_where_they_came_from(spark):
     said = [("system", "Be brief."), ("user", "Hi."), ("user", "Hello!"), ("user", " "), ("user", "Why")]
-    turns = frame(spark, [("c", 10 * n, *row) for n, row in enumerate(said)], "id string, n int, who string, body string")
+    rows = [("c", 10 * n, *row) for n, row in enumerate(said)]
+    turns = frame(spark, rows, "id string, n int, who string, body string")
     turns = with_clashes(turns, "conv_id", "turn", "role", "text", "block", "rows", "copies")
     repair = repair_conversations(turns, key="id", turn="n", role="who", text="body")
     assert repair.report.collect() == [("c", 36, 1, 0, 1, 3, 8, "KKIKDR")]
@@ -166,6 +167,13 @@ def test_the_texts_of_one_huge_conversation_are_spread(large_spark):
     assert largest_partition_share(repair.turns) < 0.5
 
 
+def test_rows_that_share_one_turn_number_are_spread_too(large_spark):
+    turns = [(1, None, SPEAKERS[i % 2], f"Line {i % 200}.") for i in range(300)] + [(1, 0, "user", "Again.")] * 300
+    repair = repair_conversations(frame(large_spark, turns, SCHEMAS["conversations"]), block_turns=4)
+    assert_same_rows(reports_of(repair), expected_reports(turns))
+    assert largest_partition_share(repair.turns) < 0.5
+
+
 def test_empty_table(spark):
     repair = repair_conversations(frame(spark, [], SCHEMAS["conversations"]))
     assert reports_of(repair) == [] and repair.turns.isEmpty()
