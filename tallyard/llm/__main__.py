@@ -10,11 +10,13 @@ COMMANDS = (
     queries.simhash_documents,
     queries.document_runs,
     queries.document_secrets,
+    queries.document_notices,
     queries.document_toxicity,
     queries.document_tokens,
     queries.packed_documents,
     queries.document_shards,
     queries.conversation_faults,
+    queries.conversation_examples,
 )
 
 if __name__ == "__main__":

@@ -57,7 +57,7 @@ def connect(
 
 
 def tile_links(tiles: DataFrame, is_link: LinkTest) -> DataFrame:
-    """Links between a ``pivot`` and a ``node``, at most one for two components ``(a, b)``, that span all in the tiles."""
+    """Links between a ``pivot`` and a ``node``, one per two components ``(a, b)``, that span all in the tiles."""
 
     def compare(tile: pa.Table) -> pa.Table:
         nodes, components, asks, answers = (tile[name].to_numpy() for name in ("node", "component", "asks", "answers"))

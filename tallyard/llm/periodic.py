@@ -58,7 +58,7 @@ def periodic_runs(
     every word that any run holds after its first period, and has one space between the others.
 
     A null or empty text has no runs and collapses to the empty text. Periods of every length are found. Null ids and
-    repeated rows pass through, other columns are ignored, and an empty table gives an empty result. Nothing is shuffled.
+    repeated rows pass through, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     texts = docs.select(F.col(key).alias("doc_id"), utf8(text))
     return map_texts(texts, lambda: partial(_scan_texts, rule=rule), _COLUMNS)

@@ -40,7 +40,7 @@ Partitions = Sequence[Sequence[int]]
 def close_components(
     fingerprints: DataFrame, distance: int, partitions: int | None = None, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """A ``component`` for every ``node``, a fingerprint, that has another within ``distance`` bits, and for some others.
+    """The ``component`` of each fingerprint (``node``) that has another within ``distance`` bits, and of some others.
 
     ``fingerprints`` is stored, with the distinct values as ``fingerprint``. The number of ``partitions`` changes the
     work but not the result, and is by default the cheapest for so many fingerprints.
@@ -95,7 +95,7 @@ def bit_correlations(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def group_bits(correlations: np.ndarray, partitions: int) -> list[list[int]]:
-    """Partitions of equal width. Each starts at the most correlated free bit, and takes those most correlated with it."""
+    """Partitions of equal width. Each starts at the most correlated free bit, and takes those most like its own."""
     free, groups = list(range(BITS)), []
     for width in _widths(partitions):
         group = [free.pop(correlations[np.ix_(free, free)].sum(axis=1).argmax())]
@@ -146,7 +146,8 @@ def _histograms(fingerprints: DataFrame, layout: Partitions) -> list[list[np.nda
         for values in _steps(batches):
             yield np.concatenate([np.bincount(_project(values, bits), minlength=1 << len(bits)) for bits in slices])
 
-    shares = (each / max(each.sum(), 1) for each in np.split(_totals(fingerprints, tally, sum(sizes)), np.cumsum(sizes)))
+    counts = np.split(_totals(fingerprints, tally, sum(sizes)), np.cumsum(sizes))
+    shares = (each / max(each.sum(), 1) for each in counts)
     return [[next(shares) for _ in _slices(group)] for group in layout]
 
 

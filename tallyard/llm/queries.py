@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyard.llm import (
     bpe,
+    chat,
     exact_dedup,
+    licenses,
     near_dedup,
     packing,
     periodic,
@@ -125,6 +127,17 @@ def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return periodic.summarize_runs(periodic.periodic_runs(read_table(spark, data_dir, "documents")))
 
 
+def document_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence by its own text. Documents lie in no directories, so none is inherited."""
+    files = read_table(spark, data_dir, "documents").withColumn("path", F.col("doc_id").cast("string"))
+    return licenses.scan_licenses(files, repository="source").select("doc_id", "license", "similarity")
+
+
+def conversation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's counts and digests, as read back from its training examples."""
+    return chat.audit_examples(chat.prefix_examples(read_table(spark, data_dir, "conversations"), keep_unanswered=True))
+
+
 def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation's faults, and the cheapest edits that make it legal."""
     return repair.repair_conversations(read_table(spark, data_dir, "conversations")).report

@@ -1,7 +1,8 @@
 from collections import defaultdict
 
 from tallyard.llm.chat import audit_examples, prefix_examples
-from tallyard.llm.tables import SCHEMAS, read_table
+from tallyard.llm.queries import conversation_examples
+from tallyard.llm.tables import SCHEMAS
 from tests.llm.corpora import ODD_TEXTS, frame, prose, sha256, table_rows, with_clashes
 from tests.support import assert_same_rows
 
@@ -83,4 +84,4 @@ def test_empty_table(spark):
 
 def test_sample_conversations_are_read_back_exactly(spark, sample_dir):
     rows = [tuple(row.values()) for row in table_rows(sample_dir, "conversations")]
-    assert_same_rows(audited(read_table(spark, sample_dir, "conversations")), expected_audit(rows))
+    assert_same_rows(conversation_examples(spark, sample_dir), expected_audit(rows))

@@ -12,6 +12,7 @@ import pytest
 from tallyard.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, WORDING
 from tallyard.llm.licenses import scan_licenses
 from tallyard.llm.notices import UNKNOWN, TemplateIndex
+from tallyard.llm.queries import document_notices
 from tests.llm.corpora import ODD_TEXTS, frame, prose, table_rows, with_clashes
 from tests.support import assert_same_rows
 
@@ -162,3 +163,5 @@ def test_sample_corpus_equals_dense_matching_and_a_walk_up_the_paths(spark, samp
     expected = plain_scan(files)
     assert {row["basis"] for row in expected} == {"license_file", "notice", "inherited", "none"}
     assert_same_rows(scan_licenses(frame(spark, files, FILES)), expected)
+    stated = {row["doc_id"]: row["license"] for row in expected if row["basis"] == "notice"}
+    assert dict(document_notices(spark, sample_dir).drop("similarity").dropna().collect()) == stated

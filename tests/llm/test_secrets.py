@@ -111,7 +111,8 @@ def test_ownership_equals_a_plain_count(large_spark):
         for value in values:
             holders[value].add(origin)
     for row in scan_secrets(frame(large_spark, rows, FILES), **ORIGIN).collect():
-        counts = [(len(holders[value]), len({org for _, org in holders[value]})) for value in re.findall(r"Z\w+", row.text)]
+        origins = [holders[value] for value in re.findall(r"Z\w+", row.text)]
+        counts = [(len(each), len({org for _, org in each})) for each in origins]
         expected = [(repos, orgs, "example" if repos >= 10 and orgs >= 5 else "live") for repos, orgs in counts]
         assert [(each.repositories, each.owners, each.verdict) for each in row.secrets] == expected
 

@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -46,7 +46,7 @@ def smallest_reached(nodes, links) -> dict:
 
 
 def close_pairs(values: dict, distance: int) -> set[tuple]:
-    return {(a, b) for a in values for b in values if a < b and ((values[a] ^ values[b]) % 2**64).bit_count() <= distance}
+    return {(a, b) for a, b in combinations(values, 2) if ((values[a] ^ values[b]) % 2**64).bit_count() <= distance}
 
 
 def brute_force(texts: dict[int, str | None]) -> list[dict]:

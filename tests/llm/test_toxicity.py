@@ -67,7 +67,8 @@ def plain_features(text: str, lexicon: Lexicon) -> list[float]:
     listed = [place for place in range(len(words)) if any(trait[place] for trait in traits[:3])]
     addressed = sum(any(traits[4][max(place - 3, 0) : place + 4]) for place in listed)
     shares = [count / max(len(listed), 1) for count in (addressed, sum(traits[7][place] for place in listed))]
-    return [*[count / max(len(words), 1) for count in (*map(sum, traits), len(listed))], len(listed), *shares, len(words)]
+    rates = [count / max(len(words), 1) for count in (*map(sum, traits), len(listed))]
+    return [*rates, len(listed), *shares, len(words)]
 
 
 def test_features_equal_a_plain_count_on_random_texts():
