@@ -49,7 +49,8 @@ def nearest_matches(units: DataFrame, treated: str, score: str, outcome: str, st
     """
     is_control = ~F.col(treated)
     levels = units.groupBy(*strata, score).agg(
-        F.count_if(is_control).alias("units"), F.sum(F.when(is_control, F.col(outcome).cast("double"))).alias("outcomes")
+        F.count_if(is_control).alias("units"),
+        F.sum(F.when(is_control, F.col(outcome).cast("double"))).alias("outcomes"),
     )
     level = F.when(F.col("units") > 0, F.struct(F.col(score).alias("score"), "units", "outcomes"))
     sides = [F.last(level, True).over(Window.partitionBy(*strata).orderBy(order(score))) for order in (F.asc, F.desc)]

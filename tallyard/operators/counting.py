@@ -89,7 +89,7 @@ class Tally:
         return self.totals(self.of(events, by), by)
 
     def settled(self, tallies: DataFrame, column: str) -> tuple[Tally, DataFrame]:
-        """Turn the bitmaps of a column into sums, because no id of it lies in two groups that are still to be merged."""
+        """Turn the bitmaps of a column into sums. No id of it may lie in two groups that are still to be merged."""
         names = [name for name, count in self.counts.items() if count.column == column]
         is_other = F.col("id_column") != self.bitmap_columns.index(column)
         sums = {name: F.bit_count(name) for name in names} | {"id_word": F.when(is_other, F.col("id_word"))}

@@ -2,9 +2,9 @@
 
 States with few neighbours are eliminated, many at a time, which links their neighbours to each other. On the way back,
 the inverse is computed only opposite the entries that the elimination has met, and those need no others (Erisman and
-Tinney, "On Computing Certain Elements of the Inverse of a Sparse Matrix", 1975). Hubs go last, when they have lost their
-neighbours, so the stored rows stay in proportion to the entries. Only a core whose states all have many neighbours is
-inverted in full, by tiles.
+Tinney, "On Computing Certain Elements of the Inverse of a Sparse Matrix", 1975). Hubs go last, when they have lost
+their neighbours, so the stored rows stay in proportion to the entries. Only a core whose states all have many
+neighbours is inverted in full, by tiles.
 """
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ def solve_with_diagonal(entries: DataFrame, right_side: DataFrame, most_fill: in
     border = F.lit(_BORDER).cast("bigint")
     # The zeros in the border's row make the way back compute the entries opposite them.
     column, zeros = record(row="row", col=border, value="value"), record(row=border, col="row", value=F.lit(0.0))
-    corner = entries.sparkSession.range(1, numPartitions=1).select(rows(record(row=border, col=border, value=F.lit(1.0))))
+    corner = entries.sparkSession.range(1, numPartitions=1).select(border, border, F.lit(1)).toDF("row", "col", "value")
     matrix, steps = materialize(_summed(union_all([entries, right_side.select(rows(column, zeros)), corner]))), []
     while not (cheap := materialize(_cheap_states(matrix, most_fill, seed=len(steps)))).isEmpty():
         steps.append(materialize(_independent(cheap)))
@@ -60,7 +60,7 @@ def _summed(entries: DataFrame) -> DataFrame:
 
 
 def _cheap_states(matrix: DataFrame, most_fill: int, seed: int) -> DataFrame:
-    """The states with few neighbours: their ``pivot``, the other entries ``down`` and ``across``, and a ``priority``."""
+    """The states with few neighbours: their ``pivot``, other entries ``down`` and ``across``, and a ``priority``."""
     sides = [record(state=state, other=other, is_across=F.lit(state == "row")) for state, other in _BOTH_WAYS]
     ends, is_off = matrix.select("value", rows(*sides)), F.col("state") != F.col("other")
     is_down, is_across = is_off & ~F.col("is_across"), is_off & F.col("is_across")
@@ -112,9 +112,10 @@ def _core_inverse(core: DataFrame) -> DataFrame:
     size = states.count()
     if size == 1:
         return core
-    numbers = materialize(SortedBlocks.of(states, (), ["state"]).with_sums(F.lit(1), "number", "all").frame)
+    in_order = SortedBlocks.of(states, (), ["state"]).with_sums(F.lit(1), "number", "all")
+    numbers = materialize(in_order.frame.drop("all"))
     for side, _ in _BOTH_WAYS:
-        core = materialize(enrich(core, numbers.select("state", "number").toDF(side, f"{side}_number"), [side], "inner"))
+        core = materialize(enrich(core, numbers.toDF(side, f"{side}_number"), [side], "inner"))
     numbered = core.select("row_number", "col_number", "value").toDF("row", "col", "value")
     inverse = invert(numbered, size, min(TILE, -(-size // _FEWEST_TILES))).toDF("col_number", "row_number", "opposite")
     matched = core.join(inverse, ["row_number", "col_number"], "left")

@@ -62,10 +62,11 @@ def hot_keys(facts: DataFrame, on: Sequence[str], weight: str | None = None) ->
     found = _remembered.get(table)
     if found is None:
         sampled = 1.0 if weight else max(_SAMPLED_SHARE, _SAMPLED_BYTES / max(size, _SAMPLED_BYTES))
-        counts = keys if weight else keys.sample(sampled, seed=0).groupBy("key").agg(F.sum("rows").alias("rows"))
-        share = (F.col("rows") / scalar(counts, F.sum("rows"))).alias("share")
-        shares = counts.where(F.col("rows") >= max(_FEWEST_HOT_ROWS * sampled, _FEWEST_DRAWN)).select("key", share)
-        found = dict(shares.where(F.col("share") * most >= 1).collect())
+        # The row of all keys together has the most rows and no key, so it comes first.
+        counts = keys.sample(sampled, seed=0).rollup("key").agg(F.sum("rows").alias("rows"))
+        (_, total), *largest = counts.orderBy(F.desc("rows"), "key").take(most + 1) or [(None, 0)]
+        least = max(total / most, _FEWEST_HOT_ROWS * sampled, _FEWEST_DRAWN)
+        found = {key: rows / total for key, rows in largest if rows >= least}
         if len(_remembered) >= _REMEMBERED_TABLES:
             _remembered.clear()
         _remembered[table] = found
@@ -144,7 +145,7 @@ def enrich(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"how must be 'inner', 'left', 'semi' or 'anti', not {how!r}")
-    if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in on):
+    if any(dict(facts.dtypes)[key] != dict(dimension.dtypes)[key] for key in on):
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
     is_small, split = fits_broadcast(dimension), Split.of(facts)
     if split and [split.key] == list(on) and not is_small:
@@ -161,10 +162,10 @@ def enrich(
         task = ((F.pmod(key, tasks) + F.col("_task")) % tasks).cast("int")
         return df.withColumn("_task", salt).withColumn("_task", task).repartitionById(tasks, "_task")
 
-    # A row's values spread a key that lies in one partition, and its partition spreads exact copies. Unlike a random
-    # number, both are the same in a retried task.
-    values = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
-    draw = F.hash(F.spark_partition_id(), *[f"`{name.replace('`', '``')}`" for name in values])
+    # A row's numbers spread a key that lies in one partition, and its partition spreads exact copies. Unlike a random
+    # draw, both are the same in a retried task.
+    numbers = [field.name.replace("`", "``") for field in facts.schema if isinstance(field.dataType, NumericType)]
+    draw = F.hash(key, *[f"`{name}`" for name in numbers]).cast("bigint") + F.spark_partition_id()
     salted = dealt(facts, F.when(key.isin(list(shares)), F.pmod(draw, salts)).otherwise(0))
     repeated = dealt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, repeated, on, how, null_safe, "_task").drop("_task")

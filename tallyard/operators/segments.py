@@ -47,8 +47,8 @@ def with_grades(df: DataFrame, measures: Mapping[str, Column], grades: int, by:
     ranked = SortedBlocks.of(values, [*by, "measure"], ["value"]).with_sums(F.col("count"), "below", "all").frame
 
     def bars(name: str) -> Column:
-        reaches = [(F.col("measure") == name) & (grades * F.col("below") >= step * F.col("all")) for step in range(grades)]
-        return F.array(*[F.min(F.when(reached, F.col("value"))) for reached in reaches])
+        reaches = [grades * F.col("below") >= step * F.col("all") for step in range(grades)]
+        return F.array(*[F.min(F.when(reached & (F.col("measure") == name), F.col("value"))) for reached in reaches])
 
     def grade(name: str) -> Column:
         return F.size(F.filter(name, lambda bar: bar <= measures[name]))

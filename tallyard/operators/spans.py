@@ -41,7 +41,7 @@ def with_open_counts(moments: DataFrame, by: Sequence[str], at: str, changes: Ma
 
 
 def _swept(changes: DataFrame, by: Sequence[str], names: Sequence[str], *also: str) -> DataFrame:
-    """One row per group and moment with the net changes, and the running total of each of ``names`` as ``<name>_sum``."""
+    """One row per group and moment with the net changes, and the running totals of ``names`` as ``<name>_sum``."""
     net = changes.groupBy(*by, "at").agg(*named({name: or_zero(F.sum(name)) for name in (*names, *also)}))
     blocks = SortedBlocks.of(net, by, ["at"])
     for name in names:

@@ -15,9 +15,11 @@ hit AS (
     SELECT city FROM daily WHERE metric = 'users' GROUP BY city
     HAVING avg(actual) FILTER (is_base) >= 1 AND sum(actual) FILTER (event_date = '2024-02-14') = 0),
 controls AS (
-    SELECT metric, event_date, coalesce(sum(actual) FILTER (city NOT IN (FROM hit)), 0) AS total FROM daily GROUP BY ALL),
+    SELECT metric, event_date, coalesce(sum(actual) FILTER (city NOT IN (FROM hit)), 0) AS total
+    FROM daily GROUP BY ALL),
 scaled AS (
-    SELECT *, total * sum(actual) FILTER (is_base) OVER own / nullif(sum(total) FILTER (is_base) OVER own, 0) AS expected
+    SELECT *, total * sum(actual) FILTER (is_base) OVER own
+        / nullif(sum(total) FILTER (is_base) OVER own, 0) AS expected
     FROM daily JOIN hit USING (city) JOIN controls USING (metric, event_date)
     WINDOW own AS (PARTITION BY city, metric))
 SELECT city, metric, event_date, actual, expected, expected - actual AS lost,

@@ -32,9 +32,9 @@ def messenger_adoption_effect(
 ) -> DataFrame:
     """Estimate whether new users who write a message in their first week stay longer in the feed than similar ones.
 
-    Keen users do more of everything, so the ``raw_difference`` overstates it. For the ``effect``, each adopter is matched
-    with the others of their sign-up week and attributes who viewed most nearly as much in that week. What these do not
-    capture can still bias it. Writes ``result``, each adopter's ``matches``, and the ``balance`` of early views.
+    Keen users do more of everything, so the ``raw_difference`` overstates it. For the ``effect``, each adopter is
+    matched with the others of their sign-up week and attributes who viewed most nearly as much in that week. What these
+    miss can still bias it. Writes ``result``, each adopter's ``matches``, and the ``balance`` of early views.
     """
     warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "messenger_adoption_effect")
     units = materialize(_new_viewers(warehouse, sign_ups, list(dict.fromkeys([by, *match_on]))))
@@ -65,7 +65,7 @@ def messenger_adoption_effect(
 
 
 def _new_viewers(warehouse: Warehouse, sign_ups: Period, attributes: Sequence[str]) -> DataFrame:
-    """The users who signed up in a period and have ``early_views``, with whether they ``adopted`` and were ``retained``."""
+    """A period's new users who have ``early_views``, with whether they ``adopted`` and were ``retained``."""
     users = materialize(warehouse.table("app_users").where(sign_ups.contains("signed_up_at")))
     observed = Period(sign_ups.first_day, sign_ups.last_day + (RETAINED_AGES[1] + 1) * DAY)
     events = both_logs(*warehouse.logs(observed)).select("row_id", "user_id", "is_message", "action_type", "ts")
@@ -81,5 +81,6 @@ def _new_viewers(warehouse: Warehouse, sign_ups: Period, attributes: Sequence[st
     relevant = aged.withColumn("kind", kind).dropna(subset="kind").withColumn("id", counted_id)
     counts = {name: Distinct("id", f"kind = '{name}'") for name in ("early_views", "adopted", "retained")}
     viewers = users.join(count_ids(relevant, ["user_id"], counts).where("early_views > 0"), "user_id")
-    derived = {"week": period_start("signed_up_at", "week")} | {name: F.col(name) > 0 for name in ("adopted", "retained")}
-    return viewers.select("user_id", *attributes, "early_views", *named(derived))
+    week = period_start("signed_up_at", "week").alias("week")
+    flags = named({name: F.col(name) > 0 for name in ("adopted", "retained")})
+    return viewers.select("user_id", week, *attributes, "early_views", *flags)

@@ -1,7 +1,8 @@
 WITH users AS (
     SELECT user_id, os, traffic_source, date_trunc('week', signed_up_at) AS week,
         (SELECT count(DISTINCT event_id) FROM feed_actions AS f
-            WHERE f.user_id = u.user_id AND action_type = 'view' AND ts::DATE - signed_up_at::DATE BETWEEN 0 AND 6) AS seen,
+            WHERE f.user_id = u.user_id AND action_type = 'view'
+                AND ts::DATE - signed_up_at::DATE BETWEEN 0 AND 6) AS seen,
         EXISTS (FROM message_actions AS m
             WHERE m.user_id = u.user_id AND ts::DATE - signed_up_at::DATE BETWEEN 0 AND 6) AS adopted,
         EXISTS (FROM feed_actions AS f

@@ -8,8 +8,8 @@ builds AS (
         count(DISTINCT user_id) FILTER (event_name = 'crash') AS crashed_users
     FROM events GROUP BY ALL),
 paired AS (
-    SELECT *, lag(build) OVER rollout AS previous_build, lag(users) OVER rollout AS n, lag(crashed_users) OVER rollout AS hits,
-        (crashed_users + hits) / (users + n) AS pooled
+    SELECT *, lag(build) OVER rollout AS previous_build, lag(users) OVER rollout AS n,
+        lag(crashed_users) OVER rollout AS hits, (crashed_users + hits) / (users + n) AS pooled
     FROM builds
     WINDOW rollout AS (PARTITION BY event_date, build IS NULL ORDER BY string_split(build, '.')::INT[], build))
 SELECT event_date, build, users, crashed_users, crashed_users / users AS crash_rate, users / everyone AS adoption,

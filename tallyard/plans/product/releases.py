@@ -47,9 +47,8 @@ def release_health(
         in_order = Window.partitionBy("event_date", F.col("build").isNull())
         return F.lag(name).over(in_order.orderBy(F.split("build", r"\.").cast("array<int>"), "build"))
 
-    builds = audience("event_date", "build").withColumns(
-        {f"{name}_previous": of_previous(f"{name}_build") for name in ("n", "hits")} | {"previous": of_previous("build")}
-    )
+    lagged = {"previous": "build", "n_previous": "n_build", "hits_previous": "hits_build"}
+    builds = audience("event_date", "build").withColumns({name: of_previous(own) for name, own in lagged.items()})
     everyone = audience("event_date").select("event_date", F.col("n_build").alias("everyone"))
     table = with_z_test(builds.join(everyone, "event_date"), "previous", "build").select(
         "event_date",

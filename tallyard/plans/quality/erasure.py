@@ -41,7 +41,7 @@ def erase_accounts(
 
     An account's own rows go, and messages to it stay without their receiver. Nothing else changes, and only the days
     that name such an account are rewritten; the logs must be divided by ``event_date``. A run that ends after
-    ``max_steps``, or is cut off anywhere, is completed by the next. The audit lies in ``erasures`` and names no account.
+    ``max_steps``, or is cut off anywhere, is completed by the next. The audit, in ``erasures``, names no account.
     """
     if days_per_step < 1:
         raise ValueError("days_per_step must be positive")
@@ -65,10 +65,12 @@ def _mentions(rows: DataFrame, log: str, *keep: str) -> DataFrame:
 
 
 def _touched_days(table: Rewriter, log: str, accounts: DataFrame) -> list[date]:
-    if stray := list_files(table.spark, literal_path(table.path)).where(~F.col("path").contains("/event_date=")).first():
+    files = list_files(table.spark, literal_path(table.path))
+    if stray := files.where(~F.col("path").contains("/event_date=")).first():
         raise ErasureError(f"{stray.path} lies in no folder of an event_date")
     stored = read_parquet(table.spark, table.path, f"{TABLES[log].schema}, event_date date")
-    return distinct_days(_mentions(stored, log, "event_date").distinct().join(accounts, "user_id", "semi"), "event_date")
+    # An inner join, since Spark would move a semi join below the step that reduces a busy account to its days.
+    return distinct_days(_mentions(stored, log, "event_date").distinct().join(accounts, "user_id"), "event_date")
 
 
 def _stage(table: Rewriter, log: str, days: Sequence[date], accounts: DataFrame) -> None:

@@ -45,7 +45,7 @@ def literal_path(path: str) -> str:
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path``, ``uri``, ``bytes`` and ``modified`` time of every data file at or below a pattern. None is opened."""
+    """The ``path``, ``uri``, ``bytes`` and ``modified`` time of the data files at or below a pattern. None is opened."""
     filesystem, location = hadoop_path(spark, pattern)
     if not filesystem.globStatus(location):
         return empty_frame(spark, FILE_COLUMNS)
@@ -65,7 +65,7 @@ def write_note(spark: SparkSession, path: str, note: Any) -> None:
 def read_note(spark: SparkSession, path: str) -> Any:
     """The value that :func:`write_note` stored; None if the file is missing or its write was cut off."""
     filesystem, location = hadoop_path(spark, path)
-    if not filesystem.exists(location):
+    if not (filesystem.isDirectory(location.getParent()) and filesystem.exists(location)):
         return None
     with closing(filesystem.open(location)) as stream, suppress(json.JSONDecodeError):
         return json.loads(stream.readAllBytes())

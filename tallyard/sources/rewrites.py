@@ -37,7 +37,7 @@ class Rewriter:
         return self.spark.read.options(basePath=self.path, mergeSchema="true").parquet(*folders)
 
     def stage(self, old: DataFrame, new: DataFrame, report: Callable[[DataFrame], DataFrame]) -> None:
-        """Prepare to replace whole days, ``old``, by ``new``. ``report`` sees the staged rows, and may raise to refuse."""
+        """Prepare to replace whole days, ``old``, by ``new``. ``report`` sees the staged rows, and may refuse them."""
         self.finish()
         new.write.mode("overwrite").parquet(self._staged)
         staged, step = read_parquet(self.spark, self._staged, new.schema), uuid.uuid4().hex

@@ -58,7 +58,7 @@ class Warehouse:
         return (in_period(stored, period, clock) if period else stored).drop(*_DAY_PARTITIONS.values(), SPAN)
 
     def by_user(self, name: str, *columns: str, period: Period | None = None) -> DataFrame:
-        """Columns of a log for work by user. From a table in buckets they carry its split, and are not shuffled for it."""
+        """Columns of a log for work by user. From a table in buckets they carry its split, which spares a shuffle."""
         bucketed = read_buckets(self.spark, self.path(name), TABLES[name].schema)
         if bucketed is None:
             return self.table(name, period).select(*columns)

@@ -14,6 +14,10 @@ _SMALL_JOBS = {
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
+    # Without Hadoop's native library, the default manager starts several processes for every local file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # Takes the paths that large tables take: nothing is broadcast by its size, and groups span partitions.

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import record, rows
 from tallyard.operators import elimination, matrices
 from tallyard.operators.attribution import removal_effects
 from tallyard.operators.elimination import solve_with_diagonal
@@ -48,12 +49,10 @@ def test_a_dense_core_with_a_sparse_fringe(spark):
 @pytest.mark.parametrize("spokes", [2000, 20_000])
 def test_channels_around_a_hub_are_exact_with_rows_in_proportion_to_the_moves(spark, stored_tables, spokes):
     # Every journey goes from the hub to its own channel and back. Those through an odd channel end in a purchase.
-    own, hub, converts = F.col("id").cast("string"), F.lit("hub"), F.col("id") % 2
-    steps = [(F.lit(None), hub), (hub, own), (own, hub)]
-    moves = spark.range(spokes).select(
-        F.inline(F.array(*[F.struct(a.alias("previous"), b.alias("channel")) for a, b in steps])), converts.alias("buys")
-    )
-    moves = moves.groupBy("previous", "channel").agg(F.count("*").alias("moves"), F.sum("buys").alias("converting_moves"))
+    own, hub = F.col("id").cast("string"), F.lit("hub")
+    steps = [record(previous=a, channel=b) for a, b in ((F.lit(None), hub), (hub, own), (own, hub))]
+    journeys = spark.range(spokes).select("id", rows(*steps)).groupBy("previous", "channel")
+    moves = journeys.agg(F.count("*").alias("moves"), F.sum(F.col("id") % 2).alias("converting_moves"))
     found = dict(removal_effects(moves).select("channel", "removed_probability").collect())
 
     # From the hub, a quarter buy, and half go to a channel, all but one of which lead back.

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrameWriter
 from tallyard.plans.quality.erasure import ErasureError, erase_accounts
 from tallyard.sources.rewrites import Rewriter
 from tallyard.sources.warehouse import Warehouse
-from tests.support import at, data_files, write_rows
+from tests.support import data_files, write_rows
 
 GONE, ALSO_GONE = 666, 777
 FEED = {1: [(1, 1), (1, 1), (2, GONE), (3, None)], 2: [(4, GONE), (5, ALSO_GONE)], 3: [(6, 1)]}
 MESSAGES = {1: [(7, 1, GONE), (7, 1, GONE), (8, GONE, ALSO_GONE), (9, None, ALSO_GONE), (10, 1, None), (11, 1, 2)]}
-LEFT = Counter([(1, 1), (1, 1), (3, None), (6, 1), (7, 1, None), (7, 1, None), (9, None, None), (10, 1, None), (11, 1, 2)])
+LEFT = Counter([(1, 1), (1, 1), (3, None), (6, 1)])
+LEFT += Counter([(7, 1, None), (7, 1, None), (9, None, None), (10, 1, None), (11, 1, 2)])
 AUDIT = [
     ("feed_actions", date(2024, 1, 1), 4, 1, 0),
     ("feed_actions", date(2024, 1, 2), 2, 2, 0),

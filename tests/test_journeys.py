@@ -44,7 +44,7 @@ def test_a_busy_account_is_stitched_exactly_and_no_copy_of_the_events_is_stored(
     for event_id in range(30_000):
         moment += MINUTE * float(draw.choice([0, 0.1, 30, 30.5], p=[0.5, 0.498, 0.001, 0.001]))
         user, post = int(draw.choice([1, 1, event_id // 200])), int(draw.integers(-70, 130)) or None
-        actions += [(event_id, user, post, "like" if event_id % 5 else "view", moment, moment)] * (1 + (event_id % 9 == 0))
+        actions += [(event_id, user, post, "like" if event_id % 5 else "view", moment)] * (1 + (event_id % 9 == 0))
     folder = write_tables(tmp_path, feed_actions=actions)
     monkeypatch.setattr(sessions, "materialize", lambda df: tables.append(materialize(df)) or tables[-1])
     assert_same_rows(feed_sessions(large_spark, folder), stated("feed_sessions", folder))

@@ -27,7 +27,8 @@ def events(large_spark):
     """A third of the rows belong to one user and a sixth to none. Every row has a copy."""
     number = F.col("id") % 12_000
     user = F.when(number % 3 == 0, 7).when(number % 6 != 1, number % 500)
-    return large_spark.range(24_000).select(number, user, number * 31 % 1000 - 200).toDF("event_id", "user_id", "post_id")
+    post = number * 31 % 1000 - 200
+    return large_spark.range(24_000).select(number, user, post).toDF("event_id", "user_id", "post_id")
 
 
 @pytest.fixture(scope="module")
@@ -90,8 +91,12 @@ def test_jobs_reduce_a_snapshot_where_it_lies(large_spark, sample_dir, snapshot_
         assert not any(re.search("_(actions|events).parquet", path) for path in facts.inputFiles())
         return search(facts, *arguments)
 
+    def recording_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
     monkeypatch.setattr(joins, "hot_keys", searching_no_log)
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(physical_plan(to._df)) or write(to, path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
     result = all_jobs()[job](large_spark, snapshot_dir)
     (plan,) = [plan for plan in (*plans, physical_plan(result)) if "Bucketed: true" in plan]
     assert re.search(reaches, plan.partition("Bucketed: true")[0].rpartition("Exchange")[2])
@@ -99,7 +104,7 @@ def test_jobs_reduce_a_snapshot_where_it_lies(large_spark, sample_dir, snapshot_
 
 
 def test_a_snapshot_keeps_to_its_period_and_replaces_nothing(spark, small_sample_dir, tmp_path):
-    options = {"period": Period(at("02-01"), at("02-02")), "logs": ["feed_actions"], "tables": [], "target": str(tmp_path)}
+    options = dict(period=Period(at("02-01"), at("02-02")), logs=["feed_actions"], tables=[], target=str(tmp_path))
     snapshot_by_user(spark, small_sample_dir, **options)
     assert {row.event_date.day for row in all_jobs()["top_posts_daily"](spark, str(tmp_path)).collect()} == {1}
     files = data_files(tmp_path)

@@ -118,7 +118,9 @@ def test_rows_that_arrive_later_on_an_open_date_are_loaded(spark, tmp_path):
         assert catch_up(spark, tables, target=str(tmp_path / "loaded")).first()["views"] == arrived
 
 
-@pytest.mark.parametrize("layout", ["received_date=2024-01-0{day}/part-0", "event_date=2024-01-01/part-{day}", "part-[{day}] a"])
+@pytest.mark.parametrize(
+    "layout", ["received_date=2024-01-0{day}/part-0", "event_date=2024-01-01/part-{day}", "part-[{day}] a"]
+)
 def test_a_rerun_opens_no_file_of_a_finished_date(spark, tmp_path, layout):
     def deliver(day: int):
         for log, middle in (("feed_actions", (1, "view")), ("message_actions", (2,))):
@@ -141,4 +143,5 @@ def test_a_rerun_opens_no_file_of_a_finished_date(spark, tmp_path, layout):
 def test_a_daily_report_opens_only_its_own_date_of_the_outbox(spark, small_sample_dir, tmp_path):
     daily_report(spark, small_sample_dir, date(2024, 2, 10), outbox=str(tmp_path))
     spoil(data_files(tmp_path))
-    assert "2024-02-10" in daily_report(spark, small_sample_dir, date(2024, 2, 11), outbox=str(tmp_path)).first().message
+    report = daily_report(spark, small_sample_dir, date(2024, 2, 11), outbox=str(tmp_path))
+    assert "2024-02-10" in report.first().message

@@ -30,7 +30,7 @@ def test_an_outage_is_measured_against_the_other_cities(spark, tmp_path):
     )
     found = keyed(outage_impact(spark, folder, date(2024, 2, 3), 2, 2, str(tmp_path)), "city", "metric", "event_date")
     assert len(found) == 8
-    views_after, revenue = (list(found["dark", metric, date(2024, 2, 4)].values())[3:] for metric in ("views", "revenue"))
+    views_after, revenue = ([*found["dark", name, date(2024, 2, 4)].values()][3:] for name in ("views", "revenue"))
     assert views_after == pytest.approx([1, 8 / 9, -1 / 9, 23 / 9, 11 / 9])
     assert revenue == [0, None, None, None, None]
     left_out = {row["table_name"]: row["rows"] for row in stored(spark, tmp_path, "left_out")}
@@ -67,7 +67,7 @@ def test_open_spans_equal_a_count_over_all_spans(large_spark):
     changes = span_changes(table, ["name", "owner"], "start", "end")
     wanted = {"spans": changes, "owners": presence_changes(changes, ["name", "owner"])}
     found = with_open_counts(large_spark.createDataFrame(moments, "name string, ts int"), ["name"], "ts", wanted)
-    owners = [[owner for name, owner, start, end in spans if name == group and start <= ts < end] for group, ts in moments]
+    owners = [[who for name, who, start, end in spans if name == group and start <= ts < end] for group, ts in moments]
     expected = [(*moment, len(each), len(set(each))) for moment, each in zip(moments, owners, strict=True)]
     assert sorted(found.collect()) == sorted(expected)
 
@@ -87,20 +87,23 @@ def test_every_cause_of_a_missed_call(spark, tmp_path):
     calls = [(i, centre, agent, start + s * SECOND, "in", True, 1, 99) for i, (centre, agent, s) in enumerate(missed)]
     folder = write_tables(tmp_path / "in", call_log=[*calls, (99, 1, 7, start, "in", False, 10, 60)] * 2)
     assert [row[3:] for row in sorted(missed_call_causes(spark, folder, str(tmp_path)).collect())] == [*missed.values()]
-    assert {row["cause"]: row["calls"] for row in stored(spark, tmp_path, "by_agent")} == {"agent_busy": 1, "agent_free": 1}
+    by_agent = {row["cause"]: row["calls"] for row in stored(spark, tmp_path, "by_agent")}
+    assert by_agent == {"agent_busy": 1, "agent_free": 1}
     assert sum(row["calls"] for row in stored(spark, tmp_path, "by_centre")) == len(missed)
 
 
 def test_a_build_is_read_only_from_a_whole_object(spark):
     # Made-up properties, most of them broken on purpose.
+    bad_endings = "", ', "a": "cut', ', "a": [1', "} x", "},{}", "}]"
+    bad_values = "1.2", '"1.2.3\\n"', '"1.2.1234567890"', '["1.2.3"]'
     cases = {
         ' {"trace": {"a": [1, "}"]}, "build": "4.10.1"}\n': "4.10.1",
         '{"build": "\\u0034.02.0"}': "4.02.0",
         None: "no_props",
         **dict.fromkeys(["", "null", '"1.2.3"', '[{"build": "1.2.3"}]', "{'build': '1.2.3'}"], "not_an_object"),
-        **{'{"build": "1.2.3"' + rest: "not_an_object" for rest in ("", ', "a": "cut', ', "a": [1', "} x", "},{}", "}]")},
+        **{'{"build": "1.2.3"' + rest: "not_an_object" for rest in bad_endings},
         **dict.fromkeys(["{}", '{"Build": "1.2.3"}', '{"app": {"build": "1.2.3"}}', '{"build": null}'], "no_build"),
-        **{f'{{"build": {value}}}': "not_a_version" for value in ("1.2", '"1.2.3\\n"', '"1.2.1234567890"', '["1.2.3"]')},
+        **{f'{{"build": {value}}}': "not_a_version" for value in bad_values},
     }
     events = spark.createDataFrame([(props, props) for props in cases], "given string, props string")
     assert {row.given: row.build or row.fault for row in with_build(events).collect()} == cases
@@ -113,8 +116,8 @@ def test_a_build_is_compared_with_the_next_lower_by_its_numbers(spark, tmp_path)
         for place, (props, crashed) in enumerate(crashes.items())
         for user in range(100)
     ]
-    found = keyed(release_health(spark, write_tables(tmp_path / "in", shop_events=events * 2), None, str(tmp_path)), "build")
-    verdicts = {build: (row["users"], row["adoption"], row["previous_build"], row["worse"]) for build, row in found.items()}
+    found = release_health(spark, write_tables(tmp_path / "in", shop_events=events * 2), target=str(tmp_path))
+    verdicts = {row.build: (row.users, row.adoption, row.previous_build, row.worse) for row in found.collect()}
     assert verdicts == {"4.10.1": (100, 1, "4.2.0", True), "4.2.0": (100, 1, None, False), None: (100, 1, None, False)}
     unreadable = {row["reason"]: row["events"] for row in stored(spark, tmp_path, "unreadable")}
     assert unreadable == {"not_an_object": 100, "no_props": 100}
