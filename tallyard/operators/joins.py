@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyard.functions.columns import ColumnOrName
-from tallyard.session import estimated_bytes, fits_broadcast, materialize, shuffle_partitions
+from tallyard.session import estimated_bytes, fits_broadcast, materialize, plan_hash, shuffle_partitions
 
 # The column that, with the key, says where a row of a split table lies.
 PIECE = "key_piece"
@@ -58,7 +58,7 @@ def hot_keys(facts: DataFrame, on: Sequence[str], weight: str | None = None) ->
     keys = facts.select(F.xxhash64(*on).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
     most = 4 * shuffle_partitions(facts.sparkSession)
     size = estimated_bytes(keys)
-    table = keys.semanticHash(), size, most
+    table = plan_hash(keys), size, most
     found = _remembered.get(table)
     if found is None:
         sampled = 1.0 if weight else max(_SAMPLED_SHARE, _SAMPLED_BYTES / max(size, _SAMPLED_BYTES))

@@ -62,6 +62,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def plan_hash(df: DataFrame) -> int:
+    """A hash that tables share if their optimized plans are equal, by whatever steps they were written."""
+    return df._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
