@@ -7,8 +7,9 @@ without listing their pairs:
    component, which for most groups of near copies they now do.
 2. The other buckets hold texts that are alike but perhaps not enough, such as pages of one template. Two of their
    nodes can only be linked if they have one of their rarest shingles in common (Xiao et al., "Efficient Similarity
-   Joins for Near Duplicate Detection", 2008), so these buckets are split into the families that such shingles join.
-3. What is left is compared on the hashes of all shingles, block against block and across components only. Texts are
+   Joins for Near Duplicate Detection", 2008). The few holders of a truly rare shingle are compared directly.
+3. Where even the rarest shingles have many holders, nodes form families that both these and the bands connect.
+   Those are compared on the hashes of all shingles, block against block and across components only, and texts are
    fetched just to confirm the links that join components.
 
 So every two nodes that agree in a band end up connected, compared or provably too different. Nothing is capped.
@@ -17,12 +18,14 @@ So every two nodes that agree in a band end up connected, compared or provably t
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import named
 from tallyard.llm.batches import SMALL_BATCHES, list_array, map_batches, map_texts, utf8
 from tallyard.llm.blocks import BLOCK_SIZE, connect, merged, tile_links
 from tallyard.llm.expressions import or_empty, sha256
@@ -32,9 +35,14 @@ from tallyard.operators.graph import connected_components
 from tallyard.operators.joins import enrich, has_hot_key, join_null_safe
 from tallyard.session import materialize, session_settings
 
+# A shingle with at most this many holders pairs them, which bounds the pairs by the length of the texts.
+_FEW_HOLDERS = 8
+
 # A set takes one place in a block for every so many of its shingles.
 _SHINGLES_PER_PLACE = 256
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -130,21 +138,22 @@ def _components(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     stars = lowest.withColumns({"a": F.col("pivot"), "b": F.col("node")})
     labels = merged(texts.select("node", F.col("node").alias("component")), _links(stars, texts, similarity))
 
-    waiting = materialize(_of_mixed_buckets(members.drop("pivot").join(labels, "node")))
+    waiting = materialize(_of_mixed_buckets(materialize(members.drop("pivot").join(labels, "node"))))
     if waiting.isEmpty():
         return labels
     texts = materialize(texts.join(waiting.select("node", "component").distinct(), "node"))
     sets, percent = materialize(_shingle_sets(texts, similarity.shingle_words)), similarity.percent
+    rare, texts = materialize(_rare_shingles(sets, percent)), texts.drop("component")
+    labels = merged(labels, _links(_few_holders(rare, percent), texts, similarity))
 
     def is_similar(tile: pa.Table, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:
         sizes, common = tile["size"].to_numpy(), common_counts(tile["shingles"].combine_chunks(), asks, answers)
-        return (100 + percent) * common >= percent * (sizes[asks, None] + sizes[answers])
+        return _is_enough(common, sizes[asks, None] + sizes[answers], percent)
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        proposed = tile_links(tiles.join(sets.drop("component"), "node"), is_similar)
-        return _links(proposed, texts.drop("component"), similarity)
+        return _links(tile_links(tiles.join(sets.drop("component"), "node"), is_similar), texts, similarity)
 
-    return connect(_groups(waiting, _families(sets, percent)), labels, links_in, BLOCK_SIZE)
+    return connect(_groups(waiting, _families(rare, waiting)), labels, links_in, BLOCK_SIZE)
 
 
 def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -184,8 +193,8 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _of_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of each ``bucket`` that has several of ``component``, with its lowest ``node`` as ``pivot``."""
-    members, is_mixed = materialize(members), F.min("component") != F.max("component")
+    """The stored members of each bucket that has several components, with its lowest node as ``pivot``."""
+    is_mixed = F.min("component") != F.max("component")
     mixed = members.groupBy("bucket").agg(F.when(is_mixed, F.min("node")).alias("pivot")).dropna()
     return enrich(members, materialize(mixed), ["bucket"], "inner")
 
@@ -198,11 +207,10 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return map_texts(texts, lambda: compute, "size bigint, shingles array<bigint>")
 
 
-def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``size`` and ``family`` of every ``node`` that may be linked to another component. Links stay in a family.
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each node under every shingle (``bucket``) that can be the rarest it has in common with a node it is linked to.
 
-    A shingle can be the rarest that two linked nodes have in common only if each has enough that are no rarer, and that
-    some other component has too.
+    The two then share at ``most`` the shingles that are no rarer, and that some other component has too.
     """
     held = sets.select("node", "component", "size", F.explode("shingles").alias("bucket"))
     spread = held.groupBy("bucket").agg(
@@ -210,10 +218,38 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     )
     no_rarer = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("bucket")))
     shared = enrich(held, materialize(spread.dropna()), ["bucket"], "inner").withColumn("most", no_rarer.cast("bigint"))
-    least_union = F.col("size") + F.greatest("smallest", "most") - F.col("most")
-    rare = shared.where(100 * F.col("most") >= percent * least_union).select("bucket", "node", "component")
-    kin = _of_mixed_buckets(rare).where("pivot != node").select("pivot", "node").toDF("a", "b").distinct()
-    return connected_components(materialize(kin)).toDF("node", "family").join(sets.select("node", "size"), "node")
+    return shared.where(_is_enough(F.col("most"), F.col("size") + F.greatest("smallest", "most"), percent))
+
+
+def _few_holders(rare: DataFrame, percent: int) -> DataFrame:
+    """Each node with the other components' few holders of its rare shingles, unless their counts rule a link out."""
+    holder = F.struct("node", "component", "size", "most")
+    holders = rare.where(F.col("holders") <= _FEW_HOLDERS).select("bucket", holder)
+    may_link = _is_enough(F.least("x.most", "y.most"), F.col("x.size") + F.col("y.size"), percent)
+    pairs = holders.toDF("bucket", "x").join(holders.toDF("bucket", "y"), "bucket").where("x.component < y.component")
+    ends = {"pivot": "x.node", "node": "y.node", "a": "x.component", "b": "y.component"}
+    return pairs.where(may_link).select(*named(ends)).distinct()
+
+
+def _families(rare: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The ``size`` and ``family`` of every ``node`` that a shingle of many holders may link to another component.
+
+    A family is connected both by such shingles and by bands. The two graphs are solved at once, on even and odd ids.
+    """
+
+    def stars(members: DataFrame, graph: int) -> DataFrame:
+        return members.where("pivot != node").select(*[2 * F.col(end) + graph for end in ("pivot", "node")])
+
+    by_shingle = _of_mixed_buckets(rare.where(F.col("holders") > _FEW_HOLDERS))
+    sizes = materialize(by_shingle.select("node", "size").distinct())
+    by_band = _of_mixed_buckets(materialize(waiting.drop("pivot").join(sizes, "node", "semi")))
+    reached = connected_components(materialize(stars(by_shingle, 0).union(stars(by_band, 1)).toDF("a", "b").distinct()))
+    family = F.when(F.count("*") == 2, F.xxhash64(F.min("component"), F.max("component"))).alias("family")
+    return reached.groupBy(F.shiftright("node", 1).alias("node")).agg(family).dropna().join(sizes, "node")
+
+
+def _is_enough(common: Numbers, both_sizes: Numbers, percent: int) -> Numbers:
+    return 100 * common >= percent * (both_sizes - common)
 
 
 def _groups(waiting: DataFrame, families: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyard.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
-_COLUMNS_PER_PRODUCT = 1024
+_FEW_SETS, _COLUMNS_PER_PRODUCT = 32, 1024
 
 # The increment and the multipliers of the SplitMix64 generator.
 _INCREMENT, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -69,20 +69,27 @@ def band_keys(elements: np.ndarray, bands: int, band_size: int) -> np.ndarray:
 def common_counts(sets: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """How many elements each set in the mask ``rows`` shares with each other set in the mask ``columns``.
 
-    That is the product of their incidence matrices, from which the elements of a single set are left out.
+    Elements of many sets go through a product of incidence matrices. Those of few are cheaper to count one by one.
     """
     elements = sets.flatten().to_numpy()
     order = elements.argsort()
-    _, counts = np.unique(elements[order], return_counts=True)
-    holders = sets.value_parent_indices().to_numpy()[order][np.repeat(counts > 1, counts)]
-    shared = np.count_nonzero(counts > 1)
-    numbers = np.repeat(np.arange(shared), counts[counts > 1])
+    holders, (_, counts) = sets.value_parent_indices().to_numpy()[order], np.unique(elements[order], return_counts=True)
 
-    common = np.zeros((rows.sum(), columns.sum()), np.int64)
-    for first in range(0, shared, _COLUMNS_PER_PRODUCT):
+    def entries(is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return holders[np.repeat(is_wanted, counts)], np.repeat(np.arange(is_wanted.sum()), counts[is_wanted])
+
+    (few, numbers), pairs = entries((counts > 1) & (counts <= _FEW_SETS)), np.zeros(len(sets) ** 2, np.int32)
+    for distance in range(1, _FEW_SETS):
+        firsts = np.flatnonzero(numbers[:-distance] == numbers[distance:])
+        np.add.at(pairs, few[firsts] * len(sets) + few[firsts + distance], np.int32(1))
+    pairs = pairs.reshape(len(sets), -1)
+    common = pairs[rows][:, columns].astype(np.int64) + pairs[columns][:, rows].T
+
+    (many, numbers), total = entries(counts > _FEW_SETS), np.count_nonzero(counts > _FEW_SETS)
+    for first in range(0, total, _COLUMNS_PER_PRODUCT):
         some = slice(*numbers.searchsorted([first, first + _COLUMNS_PER_PRODUCT]))
-        incidence = np.zeros((len(sets), min(_COLUMNS_PER_PRODUCT, shared - first)), np.float32)
-        incidence[holders[some], numbers[some] - first] = 1
+        incidence = np.zeros((len(sets), min(_COLUMNS_PER_PRODUCT, total - first)), np.float32)
+        incidence[many[some], numbers[some] - first] = 1
         common += (incidence[rows] @ incidence[columns].T).astype(np.int32)
     return common
 

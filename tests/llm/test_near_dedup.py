@@ -114,8 +114,8 @@ def form_letters(count: int, blanks: int = 30) -> list[str]:
 
 def test_common_counts_equal_the_sizes_of_intersections():
     draw = random.Random(5)
-    sets = [set(draw.sample(range(-3000, 3000), draw.randint(1, 900))) for _ in range(30)]
-    common = common_counts(pa.array(map(list, sets)), np.arange(30) < 10, np.arange(30) >= 10)
+    sets = [{int(draw.gauss(0, 900)) for _ in range(draw.randint(1, 4000))} for _ in range(90)]
+    common = common_counts(pa.array(map(list, sets)), np.arange(90) < 10, np.arange(90) >= 10)
     assert common.tolist() == [[len(one & other) for other in sets[10:]] for one in sets[:10]]
 
 
