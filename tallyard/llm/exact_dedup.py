@@ -10,7 +10,10 @@ the empty one. The smallest id of a group stays; a null id stays only if its gro
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import ColumnOrName
 from tallyard.llm.expressions import or_empty, sha256
+from tallyard.llm.screening import screen
+from tallyard.operators.joins import enrich
 from tallyard.session import materialize
 
 COUNTERS = 1024
@@ -49,12 +52,23 @@ def exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", counters: int = COUNTERS
 ) -> DataFrame:
-    """Exactly one row of each group of equal texts, even if that row is repeated, with all its columns unchanged."""
-    winners = heavy_winners(_stored_digests(docs, key, text), counters)
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc_id"), _digest(text))
-    contenders = rows.join(F.broadcast(winners), "digest", "left").where("keep_id IS NULL OR keep_id = doc_id")
+    """Exactly one row of each group of equal texts, even if that row is repeated, with all its columns unchanged.
+
+    Digests are shuffled first. Only the rows that may belong to a repeated one are then digested again and moved.
+    """
+    spelling = F.xxhash64(or_empty(text)).alias("spelling")
+    digests = _stored_digests(docs, key, text, spelling)
+    winners = F.broadcast(heavy_winners(digests, counters))
+    spellings = materialize(digests.groupBy("digest", "spelling").count())
+    repeated = materialize(spellings.groupBy("digest").agg(F.sum("count").alias("rows")).where("rows > 1"))
+
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc_id"), spelling)
+    screened = screen(rows, enrich(spellings, repeated, ["digest"], "semi"), "spelling")
+    suspects = screened.where("maybe").select("row", "doc_id", _digest(F.col("row")[text]))
+    contenders = suspects.join(winners, "digest", "left").where("keep_id IS NULL OR keep_id = doc_id")
     place = F.row_number().over(Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id")))
-    return contenders.withColumn("place", place).where("place = 1").select("row.*")
+    firsts = contenders.withColumn("place", place).where("place = 1")
+    return screened.where("NOT maybe").select("row.*").union(firsts.select("row.*"))
 
 
 def heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
@@ -90,12 +104,12 @@ def _decrement(weights: DataFrame, counters: int, *summary: str) -> DataFrame:
     return weights.withColumn("weight", F.col("weight") - surplus).where("weight > 0")
 
 
-def _digest(text: str) -> Column:
+def _digest(text: ColumnOrName) -> Column:
     return sha256(F.regexp_replace(or_empty(text), _UNTIDY_SPACE, " ")).alias("digest")
 
 
-def _stored_digests(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return materialize(docs.select(F.col(key).alias("doc_id"), _digest(text)))
+def _stored_digests(docs: DataFrame, key: str, text: str, *more: Column) -> DataFrame:
+    return materialize(docs.select(F.col(key).alias("doc_id"), _digest(text), *more))
 
 
 def _groups(digests: DataFrame) -> DataFrame:
