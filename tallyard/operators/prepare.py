@@ -14,7 +14,7 @@ from tallyard.functions.text import tidy
 from tallyard.operators.joins import attach
 from tallyard.operators.quantiles import quantiles
 from tallyard.operators.reshape import union_all
-from tallyard.session import materialize
+from tallyard.session import materialize, moved, twin_session
 
 
 def normalize_columns(
@@ -78,9 +78,12 @@ def sift(df: DataFrame, reasons: Mapping[str, Column], *columns: ColumnOrName) -
     The counts are observed in the pass that writes the rows. Spark takes the metrics of a job's last stage once per
     partition, so they stay exact when tasks are retried.
     """
-    observation, judged = Observation(), df.select(*columns, first_reason(reasons).alias("_reason"))
+    # In Spark 4.1, a session that has had an Observation can no longer send some fitted models to its executors.
+    judged = moved(df.select(*columns, first_reason(reasons).alias("_reason")), twin_session(df.sparkSession))
+    observation = Observation()
     counted = judged.observe(observation, *[F.count_if(F.col("_reason") == name).alias(name) for name in reasons])
-    return materialize(counted.where("_reason IS NULL").drop("_reason")), observation.get
+    kept = materialize(counted.where("_reason IS NULL").drop("_reason"))
+    return moved(kept, df.sparkSession), observation.get
 
 
 def deduplicate(df: DataFrame, keys: Sequence[ColumnOrName], order_by: Sequence[str]) -> DataFrame:

@@ -52,6 +52,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def twin_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same cluster, with the runtime settings that this one has now."""
+    twin = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            twin.conf.set(key, value)
+    return twin
+
+
+def moved(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan in another session on the same cluster."""
+    name = f"tallyard_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

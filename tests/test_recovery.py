@@ -1,7 +1,8 @@
 """Results do not change when finished stages are lost and have to run again."""
 
 import pytest
-
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallyard.operators.prepare import sift
@@ -32,3 +33,9 @@ def test_sifted_counts_stay_exact_when_the_stages_before_them_run_again(large_sp
     kept, unused = sift(numbers, reasons, "id")
     assert (kept.count(), kept.count(), unused) == (450, 450, {"even": 500, "small": 50, "never": 0})
     assert sift(numbers.limit(0), {"small": F.col("id") < 100}, "id")[1] == {"small": 0}
+
+
+def test_fitted_models_still_reach_the_executors_after_sifting(spark):
+    kept, _ = sift(spark.range(9), {"last": F.col("id") == 8}, "id")
+    examples = kept.select((F.col("id") % 2).alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 8
