@@ -145,6 +145,9 @@ def _components(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     sets, percent = materialize(_shingle_sets(texts, similarity.shingle_words)), similarity.percent
     rare, texts = materialize(_rare_shingles(sets, percent)), texts.drop("component")
     labels = merged(labels, _links(_few_holders(rare, percent), texts, similarity))
+    crowds = rare.where(F.col("holders") > _FEW_HOLDERS)
+    if crowds.isEmpty():
+        return labels
 
     def is_similar(tile: pa.Table, asks: np.ndarray, answers: np.ndarray) -> np.ndarray:
         sizes, common = tile["size"].to_numpy(), common_counts(tile["shingles"].combine_chunks(), asks, answers)
@@ -153,7 +156,7 @@ def _components(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     def links_in(tiles: DataFrame) -> DataFrame:
         return _links(tile_links(tiles.join(sets.drop("component"), "node"), is_similar), texts, similarity)
 
-    return connect(_groups(waiting, _families(rare, waiting)), labels, links_in, BLOCK_SIZE)
+    return connect(_groups(waiting, _families(crowds, waiting)), labels, links_in, BLOCK_SIZE)
 
 
 def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -231,7 +234,7 @@ def _few_holders(rare: DataFrame, percent: int) -> DataFrame:
     return pairs.where(may_link).select(*named(ends)).distinct()
 
 
-def _families(rare: DataFrame, waiting: DataFrame) -> DataFrame:
+def _families(crowds: DataFrame, waiting: DataFrame) -> DataFrame:
     """The ``size`` and ``family`` of every ``node`` that a shingle of many holders may link to another component.
 
     A family is connected both by such shingles and by bands. The two graphs are solved at once, on even and odd ids.
@@ -240,7 +243,7 @@ def _families(rare: DataFrame, waiting: DataFrame) -> DataFrame:
     def stars(members: DataFrame, graph: int) -> DataFrame:
         return members.where("pivot != node").select(*[2 * F.col(end) + graph for end in ("pivot", "node")])
 
-    by_shingle = _of_mixed_buckets(rare.where(F.col("holders") > _FEW_HOLDERS))
+    by_shingle = _of_mixed_buckets(crowds)
     sizes = materialize(by_shingle.select("node", "size").distinct())
     by_band = _of_mixed_buckets(materialize(waiting.drop("pivot").join(sizes, "node", "semi")))
     reached = connected_components(materialize(stars(by_shingle, 0).union(stars(by_band, 1)).toDF("a", "b").distinct()))

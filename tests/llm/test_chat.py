@@ -84,4 +84,5 @@ def test_empty_table(spark):
 
 def test_sample_conversations_are_read_back_exactly(spark, sample_dir):
     rows = [tuple(row.values()) for row in table_rows(sample_dir, "conversations")]
-    assert_same_rows(conversation_examples(spark, sample_dir), expected_audit(rows))
+    found = conversation_examples(spark, sample_dir).drop("formatted_chars", "n_examples")
+    assert_same_rows(found, expected_audit(rows))

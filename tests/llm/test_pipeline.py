@@ -51,7 +51,14 @@ def test_empty_corpus(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.duplicate_documents, queries.near_duplicate_documents, queries.document_secrets]
+    "query",
+    [
+        queries.duplicate_documents,
+        queries.near_duplicate_documents,
+        queries.document_secrets,
+        queries.simhash_documents,
+        queries.conversation_faults,
+    ],
 )
 def test_results_are_repeated_after_the_loss_of_all_shuffles(large_spark, small_sample_dir, query):
     result = query(large_spark, small_sample_dir)

@@ -6,15 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyard.llm import queries
-from tallyard.llm.chat import audit_examples, prefix_examples
-from tallyard.llm.tables import read_table
 from tests.test_plans import physical_plan
 
 
-def chat_audit(spark, data_dir):
-    return audit_examples(prefix_examples(read_table(spark, data_dir, "conversations")))
-
-
 @pytest.fixture
 def plans_of(large_spark, small_sample_dir, monkeypatch):
     """The physical plans of everything that a query stores and returns."""
@@ -35,14 +29,22 @@ def plans_of(large_spark, small_sample_dir, monkeypatch):
 BY_DIGEST = [queries.duplicate_documents, queries.document_shards]
 
 
-@pytest.mark.parametrize("query", [*BY_DIGEST, queries.document_secrets, queries.document_quality, chat_audit])
+@pytest.mark.parametrize(
+    "query", [*BY_DIGEST, queries.document_secrets, queries.document_quality, queries.conversation_examples]
+)
 def test_no_python_runs_on_the_executors(plans_of, query):
     assert not re.search("Python|Pandas|Arrow|RDD|CartesianProduct|NestedLoop", plans_of(query))
 
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
-    [(queries.document_quality, 0), (queries.document_tokens, 0), (queries.packed_documents, 0), (chat_audit, 1)],
+    [
+        (queries.document_quality, 0),
+        (queries.document_tokens, 0),
+        (queries.packed_documents, 0),
+        (queries.document_runs, 0),
+        (queries.conversation_examples, 1),
+    ],
 )
 def test_work_on_single_texts_is_not_shuffled(plans_of, query, shuffles):
     assert plans_of(query).count("Exchange") == shuffles
@@ -53,6 +55,6 @@ def test_equal_texts_are_combined_before_they_are_shuffled_for_comparison(plans_
     assert re.search(r"Aggregate\(keys?=\[digest#\d+\], functions=\[partial_first\(text", plans)
 
 
-@pytest.mark.parametrize("query", BY_DIGEST)
+@pytest.mark.parametrize("query", [*BY_DIGEST, queries.simhash_documents])
 def test_texts_are_read_once_and_then_replaced_by_digests(plans_of, query):
     assert len(re.findall("ReadSchema: .*text:string", plans_of(query))) == 1

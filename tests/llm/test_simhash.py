@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations, product
 
 import numpy as np
@@ -21,7 +22,7 @@ from tallyard.llm.queries import simhash_documents
 from tallyard.llm.simhash import simhash_duplicates
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows, with_clashes, words_of
 from tests.llm.test_near_dedup import edited
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, chosen_cases, side_by_side
 
 
 def plain_fingerprint(text: str | None, width: int = 4) -> int:
@@ -92,8 +93,7 @@ def test_a_forest_connects_what_its_links_do():
     assert smallest_reached(nodes, forest) == expected and len(forest) == len(nodes) - len(set(expected.values()))
 
 
-@pytest.mark.parametrize(("distance", "partitions"), [(4, None), (4, 3), (4, 2), (1, 1), (7, 6), (0, None)])
-def test_no_link_is_missed_in_any_layout(large_spark, distance, partitions):
+def check_layout(large_spark, distance: int, partitions: int | None) -> None:
     draw, values = random.Random(distance), {0, -1, -(2**63)}
     for _ in range(200):
         origin = flipped(draw.getrandbits(draw.choice([64, 64, 40])), [])
@@ -104,6 +104,17 @@ def test_no_link_is_missed_in_any_layout(large_spark, distance, partitions):
     assert smallest_reached(values, labels) == smallest_reached(values, expected)
 
 
+@pytest.fixture(scope="module")
+def searches(request, large_spark):
+    cases = chosen_cases(request, "searches")
+    return side_by_side({tuple(case.values()): partial(check_layout, large_spark, **case) for case in cases})
+
+
+@pytest.mark.parametrize(("distance", "partitions"), [(4, None), (4, 3), (4, 2), (1, 1), (7, 6), (0, None)])
+def test_no_link_is_missed_in_any_layout(searches, distance, partitions):
+    searches[distance, partitions].result()
+
+
 def test_a_partition_that_everyone_shares_is_not_probed(spark):
     draw = random.Random(4)
     placed = placements(fingerprints(spark, {draw.getrandbits(52) for _ in range(5000)}), 4).collect()
