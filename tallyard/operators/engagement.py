@@ -12,7 +12,7 @@ from tallyard.functions.time import Grain, day_of, period_start
 from tallyard.operators.counting import Tally, count_ids
 from tallyard.operators.joins import attach, enrich, in_pieces
 from tallyard.operators.reshape import filter_cube, top_k, union_all
-from tallyard.session import materialize
+from tallyard.session import fits_broadcast, materialize
 
 USER_DAY_COUNTERS = ("views", "likes", "messages_sent", "messages_received", "users_sent", "users_received")
 
@@ -38,6 +38,15 @@ def described_events(log: DataFrame, identity: str, users: DataFrame, attributes
     return with_user_attributes(in_pieces(log, "user_id", identity).distinct(), users, attributes)
 
 
+def count_by_attributes(
+    log: DataFrame, tally: Tally, period: str, users: DataFrame, attributes: Sequence[str]
+) -> DataFrame:
+    """The counts of a log per ``period`` and user attributes. If those can be broadcast, no event is shuffled."""
+    if fits_broadcast(users.select("user_id", *attributes)):
+        return count_ids(with_user_attributes(log, users, attributes), [period, *attributes], tally.counts)
+    return tally.count(described_events(log, tally.identity, users, attributes), [period, *attributes])
+
+
 def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The two logs as one. Rows that are equal in ``is_message`` and ``row_id`` are repeats."""
     return union_all(
@@ -52,9 +61,10 @@ def feed_metrics(feed: DataFrame, users: DataFrame, grain: Grain, by: Sequence[s
     """Per period and user attributes: actions, views, likes, their ``ctr``, posts seen, users and actions per user."""
     counts = {**FEED_COUNTS, "actions": Distinct("event_id"), "posts_seen": _POSTS_SEEN}
     counts["user_actions"] = Distinct("event_id", HAS_USER)
-    dated, cell = _dated(feed, "period_start", grain), ["period_start", *by]
-    return Tally(counts, "event_id").count(described_events(dated, "event_id", users, by), cell).select(
-        *cell,
+    dated = _dated(feed, "period_start", grain)
+    return count_by_attributes(dated, Tally(counts, "event_id"), "period_start", users, by).select(
+        "period_start",
+        *by,
         "actions",
         "views",
         "likes",

@@ -10,7 +10,7 @@ from tallyard.functions.metrics import FEED_COUNTS, MESSENGER_COUNTS, Distinct
 from tallyard.functions.numbers import ratio, relative_change
 from tallyard.functions.time import Period, bucket_start, day_of, interval, time_literal
 from tallyard.operators.counting import Tally, count_ids
-from tallyard.operators.engagement import described_events
+from tallyard.operators.engagement import count_by_attributes
 from tallyard.operators.grids import bucket_grid, fill_gaps, onto_grid, whole_buckets
 from tallyard.operators.reshape import stack_metrics
 from tallyard.session import shuffle_partitions
@@ -32,9 +32,9 @@ def segment_series(
     feed: DataFrame, users: DataFrame, segment: str, counts: Mapping[str, Distinct], period: Period, width: timedelta
 ) -> DataFrame:
     """The :func:`metric_series` of the feed for every value of a user attribute that has events."""
-    whole, cell = whole_buckets(period, width), [segment, "bucket_start"]
-    events = described_events(_in_buckets(feed, whole, width).drop("ts", "received_at"), "event_id", users, [segment])
-    counted = Tally(counts, "event_id").count(events, cell)
+    whole = whole_buckets(period, width)
+    events = _in_buckets(feed, whole, width).drop("ts", "received_at")
+    counted = count_by_attributes(events, Tally(counts, "event_id"), "bucket_start", users, [segment])
     # Sparse series grow many times over when filled, so their partitions must not be merged by present size.
     spread = counted.repartition(shuffle_partitions(feed.sparkSession), segment)
     first, last = time_literal(whole.start), time_literal(whole.end - width)
