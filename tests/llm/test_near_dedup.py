@@ -1,18 +1,23 @@
 import random
 import re
 from collections import Counter
+from contextvars import ContextVar
+from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyard.llm import blocks, near_dedup
+from tallyard.llm import near_dedup
+from tallyard.llm.blocks import BLOCK_SIZE, connect, tile_links
 from tallyard.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates, shared_buckets
 from tallyard.llm.queries import near_duplicate_documents
 from tallyard.llm.sketching import common_counts, similarity_sketch
+from tallyard.session import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, table_rows, with_clashes, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, chosen_cases, rows_of, side_by_side
 from tests.test_skew import largest_partition_share
 
 
@@ -40,17 +45,84 @@ def numbered(start: int, count: int) -> str:
     return " ".join(f"w{i}" for i in range(start, start + count))
 
 
-@pytest.fixture
-def comparisons(monkeypatch):
-    """The number of pairs of texts that each round compares."""
-    counts, links = [], near_dedup._links
+def form_letters(count: int, blanks: int = 30) -> list[str]:
+    """A template in which every fourth word takes one of two values, so that no shingle is rare."""
+    draw = random.Random(count)
+    return [" ".join(f"a{i} b{i} c{i}{draw.choice('xy')} d{i}" for i in range(blanks)) for _ in range(count)]
+
+
+def edge_cases(width: int) -> list[str | None]:
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "Two\twords", "two WORDS ", "É", "é"]
+    texts += [prose(1, 100_000), edited(prose(1, 100_000), 0, 500)]
+    texts += [numbered(1000, 79 + width), numbered(1000, 99 + width)]
+    texts += [numbered(2000, 78 + width), numbered(2000, 99 + width)]
+    texts += [numbered(10 * step, 100) for step in random.Random(2).sample(range(12), 12)]
+    return texts + [edited(prose(3, 50 * width), seed, seed % 7) for seed in range(120)]
+
+
+def huge_groups() -> list[str]:
+    near_copies = [edited(prose(4, 200), seed, 1) for seed in range(1500)]
+    templated = [f"{prose(5, 70)} {prose(100 + seed, 30)}" for seed in range(1500)]
+    return [*near_copies, *[prose(6, 50)] * 1500, *templated]
+
+
+def around_the_threshold() -> list[str]:
+    draw, original, texts = random.Random(9), prose(9, 150).split(), []
+    for _ in range(1000):
+        rate = draw.uniform(0, 0.12)
+        texts.append(" ".join(draw.choice("abcdefgh") if draw.random() < rate else word for word in original))
+    return texts
+
+
+def many_blocks() -> list[str]:
+    return [*form_letters(940, blanks=14), *[edited(text, 1, 2) for text in form_letters(20, blanks=14)]]
+
+
+# Each corpus with the settings of its run: whether it is planned as a large table, its similarity and its block size.
+CORPORA = {
+    "usual": (partial(edge_cases, 2), True, Similarity(2), BLOCK_SIZE),
+    "crowded": (partial(edge_cases, 5), True, Similarity(5, bands=12, band_size=1), BLOCK_SIZE),
+    "many blocks": (many_blocks, True, Similarity(2), 16),
+    "threshold": (around_the_threshold, False, Similarity(2), BLOCK_SIZE),
+    "500 letters": (partial(form_letters, 500), False, Similarity(2), BLOCK_SIZE),
+    "1000 letters": (partial(form_letters, 1000), False, Similarity(2), BLOCK_SIZE),
+    "huge groups": (huge_groups, False, Similarity(), BLOCK_SIZE),
+}
+
 
-    def counting(pairs, *arguments):
-        counts.append(pairs.distinct().count())
+class Run(NamedTuple):
+    """A result, with the pairs of texts and the pairs of blocks that each of its steps compared."""
+
+    rows: list[dict]
+    comparisons: list[int]
+    tiles: list[int]
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, large_spark):
+    current, block_size, links = ContextVar("current"), ContextVar("block_size"), near_dedup._links
+
+    def counting_links(pairs, *arguments):
+        pairs = materialize(pairs)
+        current.get().comparisons.append(pairs.distinct().count())
         return links(pairs, *arguments)
 
-    monkeypatch.setattr(near_dedup, "_links", counting)
-    return counts
+    def counting_tiles(tiles, is_link):
+        current.get().tiles.append(tiles.select("bucket", "asking", "answering").distinct().count())
+        return tile_links(tiles, is_link)
+
+    def run(texts, is_large: bool, similarity: Similarity, size: int) -> Run:
+        current.set(Run([], [], []))
+        block_size.set(size)
+        found = near_duplicates(documents(large_spark if is_large else spark, texts()), similarity)
+        return current.get()._replace(rows=rows_of(found))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(near_dedup, "_links", counting_links)
+        patch.setattr(near_dedup, "tile_links", counting_tiles)
+        patch.setattr(near_dedup, "connect", lambda *arguments: connect(*arguments[:-1], block_size.get()))
+        chosen = [case["corpus"] for case in chosen_cases(request, "runs")]
+        return side_by_side({corpus: partial(run, *CORPORA[corpus]) for corpus in chosen})
 
 
 @pytest.mark.parametrize("size", [3, 30, 3000])
@@ -66,17 +138,10 @@ def test_sketches_are_full_and_agree_as_often_as_their_sets(size):
     assert np.std(agreement) < 1.3 * np.sqrt(2 / 9 / 252)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(2), Similarity(5, bands=12, band_size=1)], ids=["usual", "crowded"])
-def test_components_equal_brute_force(large_spark, similarity):
-    width = similarity.shingle_words
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "Two\twords", "two WORDS ", "É", "é"]
-    texts += [prose(1, 100_000), edited(prose(1, 100_000), 0, 500)]
-    texts += [numbered(1000, 79 + width), numbered(1000, 99 + width)]
-    texts += [numbered(2000, 78 + width), numbered(2000, 99 + width)]
-    texts += [numbered(10 * step, 100) for step in random.Random(2).sample(range(12), 12)]
-    texts += [edited(prose(3, 50 * width), seed, seed % 7) for seed in range(120)]
-    expected = brute_force(dict(enumerate(texts)), width)
-    assert_same_rows(near_duplicates(documents(large_spark, texts), similarity), expected)
+@pytest.mark.parametrize("corpus", [corpus for corpus in CORPORA if corpus != "huge groups"])
+def test_components_equal_brute_force(runs, corpus):
+    texts, _, similarity, _ = CORPORA[corpus]
+    assert_same_rows(runs[corpus].result().rows, brute_force(dict(enumerate(texts())), similarity.shingle_words))
 
 
 def test_a_crowded_bucket_gets_its_pivot_without_being_gathered(large_spark):
@@ -87,29 +152,24 @@ def test_a_crowded_bucket_gets_its_pivot_without_being_gathered(large_spark):
     assert largest_partition_share(members) < 0.1
 
 
-def test_huge_groups_and_shared_templates_cost_few_comparisons(spark, comparisons):
-    near_copies = [edited(prose(4, 200), seed, 1) for seed in range(1500)]
-    templated = [f"{prose(5, 70)} {prose(100 + seed, 30)}" for seed in range(1500)]
-    found = near_duplicates(documents(spark, [*near_copies, *[prose(6, 50)] * 1500, *templated]))
-    sizes = Counter(row.component_id for row in found.collect())
+@pytest.mark.parametrize("corpus", ["huge groups"])
+def test_huge_groups_are_joined_and_a_shared_template_joins_nothing(runs, corpus):
+    sizes = Counter(row["component_id"] for row in runs[corpus].result().rows)
     assert (sizes[0], sizes[1500], len(sizes)) == (1500, 1500, 1502)
-    assert sum(comparisons) < 3 * 4500
 
 
-def test_a_family_on_both_sides_of_the_threshold_is_exact_and_far_from_quadratic(spark, comparisons):
-    draw, original, texts = random.Random(9), prose(9, 150).split(), []
-    for _ in range(1000):
-        rate = draw.uniform(0, 0.12)
-        texts.append(" ".join(draw.choice("abcdefgh") if draw.random() < rate else word for word in original))
-    found = near_duplicates(documents(spark, texts), Similarity(shingle_words=2))
-    assert_same_rows(found, brute_force(dict(enumerate(texts)), width=2))
-    assert sum(comparisons) < 0.1 * 1000 * 999 / 2
+@pytest.mark.parametrize(
+    ("corpus", "limit"),
+    [("huge groups", 3 * 4500), ("threshold", 0.1 * 1000 * 999 / 2), ("500 letters", 1000), ("1000 letters", 2000)],
+)
+def test_comparisons_of_texts_are_far_from_quadratic(runs, corpus, limit):
+    assert sum(runs[corpus].result().comparisons) < limit
 
 
-def form_letters(count: int, blanks: int = 30) -> list[str]:
-    """A template in which every fourth word takes one of two values, so that no shingle is rare."""
-    draw = random.Random(count)
-    return [" ".join(f"a{i} b{i} c{i}{draw.choice('xy')} d{i}" for i in range(blanks)) for _ in range(count)]
+@pytest.mark.parametrize("corpus", ["many blocks"])
+def test_most_blocks_of_a_large_family_never_meet(runs, corpus):
+    tiles = runs[corpus].result().tiles
+    assert len(tiles) > 1 and sum(tiles) < 60**2 / 4
 
 
 def test_common_counts_equal_the_sizes_of_intersections():
@@ -119,25 +179,6 @@ def test_common_counts_equal_the_sizes_of_intersections():
     assert common.tolist() == [[len(one & other) for other in sets[10:]] for one in sets[:10]]
 
 
-@pytest.mark.parametrize("count", [500, 1000])
-def test_form_letters_are_exact_with_fewer_than_two_text_comparisons_each(spark, comparisons, count):
-    texts = form_letters(count)
-    found = near_duplicates(documents(spark, texts), Similarity(shingle_words=2))
-    assert_same_rows(found, brute_force(dict(enumerate(texts)), width=2))
-    assert sum(comparisons) < 2 * count
-
-
-def test_a_family_of_many_blocks_is_exact_without_all_blocks_meeting(large_spark, monkeypatch):
-    dealt, deal = [], blocks._dealt
-    monkeypatch.setattr(blocks, "_dealt", lambda *arguments: dealt.append(deal(*arguments)) or dealt[-1])
-    monkeypatch.setattr(near_dedup, "BLOCK_SIZE", 16)
-    texts = [*form_letters(940, blanks=14), *[edited(text, 1, 2) for text in form_letters(20, blanks=14)]]
-    found = near_duplicates(documents(large_spark, texts), Similarity(shingle_words=2))
-    assert_same_rows(found, brute_force(dict(enumerate(texts)), width=2))
-    assert len(dealt) > 1
-    assert sum(tiles.select("bucket", "asking", "answering").distinct().count() for tiles in dealt) < 60**2 / 4
-
-
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     one, other = prose(7, 100), prose(8, 100)
     rows = [(3, one), (3, one), (None, edited(one, 1, 1)), (4, edited(one, 2, 1))]
