@@ -51,7 +51,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, repeated ones too. A null or empty text is the end token alone, and a long one is cut.
     """
-    return packed_pieces(docs)
+    # The earlier stages have grown the executors' heaps, which leaves less room for the Python workers.
+    return packed_pieces(docs, slice_bytes=4 << 20)
 
 
 STAGES = [

@@ -28,7 +28,7 @@ TOKEN_BYTES = 4
 
 _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
 _PIECES_PER_BATCH = 512
-_SLICE_BYTES = 32 << 20
+SLICE_BYTES = 32 << 20
 
 
 class SumOfSquaresPacker:
@@ -72,6 +72,7 @@ def pack_documents(
     capacity: int = 2048,
     min_cut: int = 64,
     wordwise: bool = False,
+    slice_bytes: int = SLICE_BYTES,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -83,7 +84,8 @@ def pack_documents(
 
     A document is cut only while its rest exceeds ``capacity``. Such a cut takes as many tokens as an open window has
     room for, but no fewer than ``min_cut``, or else a whole window. Every piece is then placed by the one rule.
-    ``wordwise`` tokenizes each distinct word once, for tokenizers that drop white space.
+    ``wordwise``, for tokenizers that drop white space, tokenizes a word once per ``slice_bytes`` of text. Smaller
+    slices take less memory and more time, and change no result.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are packed like any others, other
     columns are ignored, and an empty table gives no pieces.
@@ -99,7 +101,7 @@ def pack_documents(
 
     def pieces(batches: Iterable[pa.RecordBatch], packer: SumOfSquaresPacker) -> Iterator[tuple]:
         tokenize = load_tokenizer()
-        for rows in slices(batches, _SLICE_BYTES):
+        for rows in slices(batches, slice_bytes):
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), tokenize(rows["text"]), strict=True):
                 tokens, start, total = ids + end, 0, len(ids) // TOKEN_BYTES + 1
                 while start < total:

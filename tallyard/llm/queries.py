@@ -143,9 +143,10 @@ def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_conversations(read_table(spark, data_dir, "conversations")).report
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, **options) -> DataFrame:
     """Documents packed with the word-level vocabulary, whose id 1 ends each of them."""
-    pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1, wordwise=True)
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    pieces = packing.pack_documents(docs, vocabulary, end_id=1, wordwise=True, **options)
     checksum = F.crc32("tokens").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tokens")
 

@@ -68,12 +68,13 @@ def _by_text(definition: str) -> Tokenize:
     return lambda texts: (_ids(tokenizer, text.as_py()) for text in texts)
 
 
-def _by_word(definition: str, word_ids: Callable[[str], WordIds]) -> Tokenize:
-    ids_of = word_ids(definition)
+def _by_word(definition: str, word_ids: Callable[[Tokenizer], WordIds]) -> Tokenize:
+    ids_of = word_ids(_load(definition))
 
     def tokenize(texts: pa.BinaryArray) -> Iterator[bytes]:
         words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
         borders, words = words.offsets.to_pylist(), words.values.dictionary_encode()
+        pa.default_memory_pool().release_unused()
         lists, numbers = ids_of(words.dictionary), words.indices.to_numpy()
         ids, starts = lists.values.to_numpy(), lists.offsets.to_numpy()
         for begin, end in pairwise(borders):
@@ -85,9 +86,8 @@ def _by_word(definition: str, word_ids: Callable[[str], WordIds]) -> Tokenize:
     return tokenize
 
 
-def _word_ids(definition: str) -> WordIds:
+def _word_ids(tokenizer: Tokenizer) -> WordIds:
     """For any words. A token for line breaks shows where each ends."""
-    tokenizer = _load(definition)
     tokenizer.add_special_tokens(["\n"])
     separator = tokenizer.token_to_id("\n")
 
@@ -99,14 +99,14 @@ def _word_ids(definition: str) -> WordIds:
     return ids_of
 
 
-def _plain_word_ids(definition: str) -> WordIds:
+def _plain_word_ids(tokenizer: Tokenizer) -> WordIds:
     """For tokenizers that ignore case and mark the ends of words: plain words skip the normalizer and the splitting."""
-    general, bare = _word_ids(definition), _load(definition)
+    general, bare = _word_ids(tokenizer), Tokenizer(tokenizer.model)
     if not (suffix := getattr(bare.model, "end_of_word_suffix", None)):
         return general
     as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    bare.normalizer, bare.pre_tokenizer = None, pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
-    last_ids = [number for token, number in bare.get_vocab().items() if token.endswith(suffix)]
+    bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+    last_ids = np.array([number for token, number in bare.get_vocab().items() if token.endswith(suffix)])
 
     def ids_of(words: pa.StringArray) -> pa.ListArray:
         letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
