@@ -45,7 +45,7 @@ def literal_path(path: str) -> str:
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path``, ``uri``, ``bytes`` and ``modified`` time of the data files at or below a pattern. None is opened."""
+    """The ``path``, ``uri``, ``bytes`` and ``modified`` time of the data files under a pattern. None is opened."""
     filesystem, location = hadoop_path(spark, pattern)
     if not filesystem.globStatus(location):
         return empty_frame(spark, FILE_COLUMNS)
