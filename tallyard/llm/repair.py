@@ -120,8 +120,10 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
 def _with_blocks(rows: DataFrame, size: int) -> DataFrame:
     """Replace ``conv_id`` by a ``block`` of so many turn numbers. One that repeated numbers overfill is cut by rank."""
-    # As a struct, a block is an ordinary join key even where its fields are null.
-    block = record(conv_id="conv_id", number=F.call_function("div", F.col("turn"), F.lit(size)), part=F.lit(0))
+    # As a struct, a block is an ordinary join key even where its fields are null. All of them can be, as in a stored
+    # copy, or Spark would cast the key and shuffle the texts again.
+    number = F.call_function("div", F.col("turn"), F.lit(size))
+    block = record(conv_id="conv_id", number=number, part=F.lit(None).cast("int"))
     rows = rows.withColumn("block", block).drop("conv_id")
     overfull = materialize(rows.groupBy("block").count().where(F.col("count") > _OVERFULL * size).select("block"))
     if overfull.isEmpty():
