@@ -62,20 +62,31 @@ def write_note(spark: SparkSession, path: str, note: Any) -> None:
         stream.write(json.dumps(note).encode())
 
 
-def read_note(spark: SparkSession, path: str) -> Any:
-    """The value that :func:`write_note` stored; None if the file is missing or its write was cut off."""
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a file, without a Spark job. A missing file is empty."""
     filesystem, location = hadoop_path(spark, path)
     if not (filesystem.isDirectory(location.getParent()) and filesystem.exists(location)):
-        return None
-    with closing(filesystem.open(location)) as stream, suppress(json.JSONDecodeError):
-        return json.loads(stream.readAllBytes())
+        return b""
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that :func:`write_note` stored; None if the file is missing or its write was cut off."""
+    with suppress(json.JSONDecodeError):
+        return json.loads(read_small_file(spark, path))
     return None
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The names directly in a folder that match a pattern; none if the folder is missing."""
+    filesystem, location = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
+    return {status.getPath().getName() for status in filesystem.globStatus(location) or ()}
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     """The values, as text, for which a table has a ``column=value`` folder. Lists no data files."""
-    filesystem, pattern = hadoop_path(spark, f"{literal_path(path)}/{column}=*")
-    return {status.getPath().getName().removeprefix(f"{column}=") for status in filesystem.globStatus(pattern) or ()}
+    return {name.removeprefix(f"{column}=") for name in matching_names(spark, path, f"{column}=*")}
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

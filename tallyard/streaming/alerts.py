@@ -65,7 +65,7 @@ def stream_alerts(
     messages = on_time(arrivals, lateness).where(period.contains("ts"))
     closed = closed_buckets(messages, MESSENGER_COUNTS, HOUR, lateness, mark_newest=True)
     score = partial(score_closed_hours, since=period.start, chat=chat, dashboard_url=dashboard_url, output=output)
-    return start_recorded(for_each_batch(closed, score), output, every)
+    return start_recorded(for_each_batch(closed, score), output, every, lateness)
 
 
 def _recent_history(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:

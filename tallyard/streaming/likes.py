@@ -67,4 +67,4 @@ def stream_liked_views(
     feed = on_time(read_arrivals(spark, source, "feed_actions", max_files), lateness)
     actions = feed.dropna(subset=["user_id", "post_id"]).where(f"{IS_VIEW} OR {IS_LIKE}")
     close = partial(close_views, reach=reach, lateness=lateness, output=output)
-    return start_recorded(for_each_batch(actions, close), output, every)
+    return start_recorded(for_each_batch(actions, close), output, every, lateness)

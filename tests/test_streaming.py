@@ -13,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 
 from tallyard.functions.time import Period
 from tallyard.plans.product.engagement import top_posts_daily
+from tallyard.session import session_settings
 from tallyard.sources.files import read_if_present
-from tallyard.streaming import alerts, experiments, ingest, likes, profiles, silence, windows
+from tallyard.streaming import alerts, experiments, ingest, lateness, likes, profiles, silence, windows
 from tallyard.streaming.lateness import await_end, late_rows
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, at, data_files, spoil, stated, stored, write_rows, write_tables
@@ -349,6 +350,31 @@ def test_rows_that_are_not_on_time_are_counted_for_each_batch(large_spark, tmp_p
     assert not len(large_spark.streams._jsqm.listListeners())
 
 
+def test_records_that_a_crash_lost_are_restored_by_the_next_start(large_spark, tmp_path, monkeypatch):
+    inbox = Inbox(tmp_path / "100% a+b é", "feed_actions")
+    recorded, gone = inbox.folder / "0.parquet", inbox.folder / "3.parquet"
+
+    def run(*deliveries):
+        for times in deliveries:
+            inbox.deliver(*[action(1, 1, *pair) for pair in times])
+        # Every second batch merges the checkpoint's lists of files into one.
+        with session_settings(large_spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+            await_end(windows.stream_metric_series(large_spark, inbox.path, str(tmp_path), lateness=2 * HOUR))
+        return [row[1:] for row in sorted(late_rows(large_spark, str(tmp_path)).collect())]
+
+    first = run([("10:00", "12:00:01")])
+    with monkeypatch.context() as patch:
+        patch.setattr(lateness, "write_note", lambda *arguments: None)
+        run([("11:00", "13:00"), ("11:00:01", "11:00")], [("09:00", "13:00")] * 2)
+        assert run([("10:00", "10:00")]) == first == [(1, 0, 1, 7201.0)]
+    spoil([recorded])
+    gone.unlink()
+    restored = [*first, (4, 1, 2, 14_400.0), (None, None, None, None)]
+    assert run() == restored
+    spoil(inbox.folder.iterdir())
+    assert run([("11:00", "11:01")]) == [*restored, (1, 0, 0, 60.0)]
+
+
 def silences(spark, target: Path) -> list:
     outbox = read_if_present(spark, str(target / "outbox"), "log_name string, silent_since timestamp_ntz")
     return sorted(outbox.collect())
