@@ -1,5 +1,6 @@
 """The daily load by date of arrival, which merges late rows into days that are already loaded."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -25,6 +26,8 @@ _TOTALS = (
     "event_date date, os string, active_users bigint, views bigint, likes bigint, messages bigint, late_rows bigint"
 )
 
+_log = logging.getLogger(__name__)
+
 
 class ArrivalLoader:
     """Loads both logs by the date of ``received_at`` into the tables of one target folder.
@@ -33,7 +36,8 @@ class ArrivalLoader:
     with unbelievable times. ``daily_totals`` is recomputed from ``user_activity`` for just the event dates
     that a load touches, which keeps distinct users exact. Every step replaces whole days and
     ``finished_loads`` is written last, so a load can be repeated, or cut off anywhere, without harm.
-    ``known_files`` remembers the dates in each file of the logs, so that no file of finished dates is opened again.
+    ``known_files`` remembers the dates in each file of the logs, and ``loaded_files`` those from which each finished
+    date was loaded. Its files are not opened again unless a further one turns up for it.
     """
 
     def __init__(self, warehouse: Warehouse, output: Target, max_delay_days: int = MAX_DELAY_DAYS) -> None:
@@ -45,7 +49,9 @@ class ArrivalLoader:
 
     def pending_dates(self, arrivals: Period | None = None) -> list[date]:
         """The arrival dates with rows that no finished load covers, oldest first."""
-        unfinished = sorted(set(self.arrivals.dates()) - self._finished_dates())
+        if finished := self._finished_dates():
+            finished -= self._reopened_dates()
+        unfinished = sorted(set(self.arrivals.dates()) - finished)
         return [day for day in unfinished if arrivals is None or arrivals.first_day <= day <= arrivals.last_day]
 
     def load(self, received_dates: Sequence[date], as_of: date | None = None) -> None:
@@ -62,7 +68,7 @@ class ArrivalLoader:
         activity = _user_activity(arrived.where(F.col("reason").isNull()))
         replace_days(activity, self.output.path("user_activity"), received_dates, "received_date")
         self._recompute_totals(received_dates, activity.schema)
-        self._mark_finished([day for day in received_dates if day < (as_of or max(received_dates))])
+        self._mark_finished(received_dates, as_of or max(received_dates))
 
     def totals(self) -> DataFrame:
         """The stored totals per ``event_date`` and ``os``."""
@@ -76,9 +82,31 @@ class ArrivalLoader:
         finished = read_if_present(self.spark, self.output.path("finished_loads"), "received_date date")
         return set(distinct_days(finished, "received_date"))
 
-    def _mark_finished(self, received_dates: Sequence[date]) -> None:
-        new = sorted(set(received_dates) - self._finished_dates())
-        if new:
+    def _loaded_files(self) -> DataFrame:
+        return read_if_present(self.spark, self.output.path("loaded_files"), "received_date date, path string")
+
+    def _reopened_dates(self) -> set[date]:
+        """The finished dates that have gained files, as from a collector that was cut off, and have lost none.
+
+        A load replaces its whole date. If earlier files have expired, it would wipe out their rows, so such a date
+        stays as it is until someone passes it to :meth:`load`.
+        """
+        there = self.arrivals.holdings().withColumn("there", F.lit(True))
+        files = there.join(self._loaded_files().withColumn("loaded", F.lit(True)), ["received_date", "path"], "full")
+        counts = {"files": F.count("*"), "loaded": F.count("loaded"), "there": F.count("there")}
+        grown = files.groupBy("received_date").agg(*named(counts)).where("0 < loaded AND loaded < files")
+        is_whole = dict(grown.select("received_date", F.col("there") == F.col("files")).collect())
+        if held_back := sorted(str(day) for day in is_whole if not is_whole[day]):
+            _log.warning("new files of %s are not loaded, since earlier ones are gone", ", ".join(held_back))
+        return {day for day in is_whole if is_whole[day]}
+
+    def _mark_finished(self, received_dates: Sequence[date], as_of: date) -> None:
+        finished = self._finished_dates()
+        complete = {day for day in received_dates if day < as_of or day in finished}
+        if complete:
+            files = self.arrivals.holdings().where(F.col("received_date").isin(complete))
+            files.subtract(self._loaded_files()).write.mode("append").parquet(self.output.path("loaded_files"))
+        if new := sorted(complete - finished):
             marks = self.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(new)).alias("received_date"))
             marks.write.mode("append").parquet(self.output.path("finished_loads"))
 
@@ -110,7 +138,8 @@ def catch_up(
 
     After a stop, the next run resumes at the first unfinished date. Rows dated after their arrival, or more
     than ``max_delay_days`` before it, are quarantined. Only the dates before ``as_of`` are finished, by default
-    those before the newest arrival; later ones are loaded as far as they go, and again by the next run.
+    those before the newest arrival; later ones are loaded as far as they go, and again by the next run. A finished date
+    is loaded again when a further file turns up for it, provided that its earlier files are all still there.
     """
     loader = ArrivalLoader(Warehouse(spark, data_dir, verify=True), Target(spark, target, "catch_up"), max_delay_days)
     pending = loader.pending_dates(arrivals)

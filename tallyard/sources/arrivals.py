@@ -40,7 +40,11 @@ class ArrivalIndex:
 
     def dates(self) -> list[date]:
         """The dates on which anything arrived, oldest first."""
-        return distinct_days(self._files.select(F.explode("dates").alias("day")), "day")
+        return distinct_days(self.holdings(), "received_date")
+
+    def holdings(self) -> DataFrame:
+        """Each ``received_date`` with the ``path`` of every file that holds some of its rows."""
+        return self._files.select(F.explode("dates").alias("received_date"), "path")
 
     def read(self, log: str, dates: Sequence[date]) -> DataFrame:
         """The rows of a log that arrived on these dates."""

@@ -140,6 +140,36 @@ def test_a_rerun_opens_no_file_of_a_finished_date(spark, tmp_path, layout):
     assert len(stored(spark, tmp_path / "loaded", "known_files")) == 6
 
 
+def test_a_straggling_file_reopens_its_own_date_once(spark, tmp_path, monkeypatch, caplog):
+    def deliver(day: int, name: str, *event_ids: int):
+        path = tmp_path / f"feed_actions.parquet/received_date=2024-01-0{day}/part-{name}.parquet"
+        write_rows(path, "feed_actions", [(each, 1, 1, "view", at("01-01"), at(f"01-0{day}")) for each in event_ids])
+        return path
+
+    def views() -> int:
+        return catch_up(spark, str(tmp_path), target=str(tmp_path / "loaded"), as_of=date(2024, 1, 3)).first().views
+
+    def crash(*arguments):
+        raise ConnectionError
+
+    for table in ("app_users", "message_actions"):
+        write_rows(tmp_path / f"{table}.parquet", table, [])
+    first, second = deliver(1, "0", 1), deliver(2, "0", 2, 3)
+    assert views() == 3
+    spoil([second])
+    straggler = deliver(1, "1", 1, 4)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(ArrivalLoader, "_recompute_totals", crash)
+        views()
+    assert views() == 4
+
+    spoil([first, straggler])
+    second.unlink()
+    deliver(2, "1", 5)
+    assert views() == 4
+    assert "new files of 2024-01-02 are not loaded" in caplog.text
+
+
 def test_a_daily_report_opens_only_its_own_date_of_the_outbox(spark, small_sample_dir, tmp_path):
     daily_report(spark, small_sample_dir, date(2024, 2, 10), outbox=str(tmp_path))
     spoil(data_files(tmp_path))
