@@ -1,6 +1,5 @@
 """Profiling and cleaning raw tables before analysis."""
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import add
@@ -8,12 +7,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyard.functions.columns import ColumnOrName, as_column, first_reason, named
+from tallyard.functions.columns import ColumnOrName, as_column, first_reason, named, record, rows
 from tallyard.functions.numbers import or_zero, ratio
 from tallyard.functions.text import tidy
 from tallyard.operators.joins import attach
 from tallyard.operators.quantiles import quantiles
-from tallyard.operators.reshape import union_all
 from tallyard.session import materialize, moved, twin_session
 
 
@@ -33,33 +31,33 @@ def normalize_columns(
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: the table's rows and repeated rows, and the column's nulls and distinct values.
 
-    Columns of one type are counted together in long form, so values are never converted and every shuffled
-    row holds a single value.
+    The table is read once, which matters most for text files and databases. Its distinct rows are taken apart into
+    cells, each with one slot per type of the table, so that all columns are counted together and no value is converted.
     """
-    by_type = defaultdict(list)
-    for name, kind in df.dtypes:
-        by_type[kind].append(name)
-
-    def count_values(names: list[str]) -> DataFrame:
-        long = df.select(F.posexplode(F.array(*names)).alias("position", "value"))
-        values = long.groupBy("position", "value").count()
-        counts = values.groupBy("position").agg(
-            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("nulls"), F.count("value").alias("values")
-        )
-        return counts.withColumn("column_name", F.get(F.lit(names), "position"))
-
-    copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    row_count = or_zero(F.sum("_copies"))
-    totals = copies.agg(row_count.alias("row_count"), (row_count - F.count("*")).alias("repeated_rows"))
-    columns = totals.withColumn("column_name", F.explode(F.lit(df.columns)))
-    return columns.join(union_all(map(count_values, by_type.values())), "column_name", "left").select(
-        "column_name",
-        "row_count",
-        "repeated_rows",
-        or_zero("nulls").alias("null_count"),
-        ratio(or_zero("nulls"), "row_count").alias("null_share"),
-        or_zero("values").alias("distinct_count"),
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(kind for _, kind in df.dtypes))}
+    nulls = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
+    cells = [
+        record(position=F.lit(position), is_null=F.col(name).isNull(), **{**nulls, slots[kind]: name})
+        for position, (name, kind) in enumerate(df.dtypes)
+    ]
+    values = (
+        df.groupBy(*df.columns)
+        .agg(F.count("*").alias("_copies"))
+        .select("_copies", rows(*cells))
+        .groupBy("position", "is_null", *nulls)
+        .agg(F.sum("_copies").alias("stored_rows"), F.count("*").alias("distinct_rows"))
     )
+    counts = {
+        "row_count": F.sum("stored_rows"),
+        "repeated_rows": F.sum(F.col("stored_rows") - F.col("distinct_rows")),
+        "null_count": F.sum(F.when(F.col("is_null"), F.col("stored_rows"))),
+        "distinct_count": F.count_if(~F.col("is_null")),
+    }
+    names = F.posexplode(F.lit(df.columns)).alias("position", "column_name")
+    columns = df.sparkSession.range(1, numPartitions=1).select(names)
+    counted = columns.join(values.groupBy("position").agg(*named(counts)), "position", "left").fillna(0)
+    null_share = ratio("null_count", "row_count").alias("null_share")
+    return counted.select("column_name", "row_count", "repeated_rows", "null_count", null_share, "distinct_count")
 
 
 def count_faults(df: DataFrame, identity: Sequence[str], faults: Mapping[str, Column]) -> DataFrame:

@@ -121,5 +121,10 @@ def test_one_shuffle_of_a_log_serves_its_repeats_its_users_and_its_counts(plans,
     assert "collect_set" not in plans[job]
 
 
+@pytest.mark.parametrize("table", ["feed_actions", "app_users", "game_titles"])
+def test_a_profile_reads_its_table_once(plans, table):
+    assert len(scans(plans["profile_columns"], table)) == 1
+
+
 def test_questions_about_a_year_push_it_down(plans):
     assert sum("GreaterThanOrEqual(l_shipdate" in scan for scan in scans(plans["sql_series"], "lineitem")) == 1
