@@ -44,7 +44,7 @@ def daily_report(
     summary = metric_summary(output.write(f"charts/report_date={report_date}", series), report_date)
 
     report, outbox = summary_message(summary, report_date, chat), outbox or output.path("outbox")
-    queue_messages(report, outbox)
+    queue_messages(report, outbox, report_date)
     own = read_outbox(report, outbox, [report_date]).where((F.col("kind") == "summary") & (F.col("chat") == chat))
     return summary.select(F.lit(report_date).alias("report_date"), "*", scalar(own, F.col("message")).alias("message"))
 
@@ -69,7 +69,7 @@ def segment_report_outbox(
     for report_date in report_dates:
         figures = _segment_figures(warehouse, segment, report_date)
         reports = as_messages(figures, F.col("chat"), render(template), "segment", ["report_date"])
-        queue_messages(reports, outbox)
+        queue_messages(reports, outbox, report_date)
     stored = read_outbox(reports, outbox)
     return stored.where(F.col("kind") == "segment").select("report_date", "chat", "message", "message_id")
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.session import materialize
 from tallyard.sources.files import read_if_present
@@ -12,18 +13,23 @@ from tallyard.sources.sinks import by_day, distinct_days, read_days
 REQUIRED_COLUMNS = ("message_id", "kind", "chat", "queued_at", "message", "about_date")
 
 
-def queue_messages(messages: DataFrame, path: str) -> None:
+def queue_messages(messages: DataFrame, path: str, about: date | None = None) -> None:
     """Append the messages whose ``message_id`` the outbox lacks. If there are none, no file is added.
 
     The outbox is divided by the date that a message is about, and only those dates are looked up. Stored messages
     never change, so reruns and replays are harmless. Further columns are stored with the message. An outbox has one
-    writer at a time.
+    writer at a time. With ``about``, all messages are filed under that date, and need not be stored to find theirs.
     """
     missing = [name for name in REQUIRED_COLUMNS if name not in messages.columns]
     if missing:
         raise ValueError(f"outbox messages need the columns {', '.join(missing)}")
-    messages = materialize(messages.dropDuplicates(["message_id"]))
-    if days := distinct_days(messages, "about_date"):
+    messages = messages.dropDuplicates(["message_id"])
+    if about:
+        messages, days = messages.withColumn("about_date", F.lit(about)), [about]
+    else:
+        messages = materialize(messages)
+        days = distinct_days(messages, "about_date")
+    if days:
         fresh = messages.join(read_outbox(messages, path, days), "message_id", "anti")
         by_day(fresh, "about_date").write.mode("append").partitionBy("about_date").parquet(path)
 
