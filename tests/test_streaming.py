@@ -375,6 +375,14 @@ def test_records_that_a_crash_lost_are_restored_by_the_next_start(large_spark, t
     assert run([("11:00", "11:01")]) == [*restored, (1, 0, 0, 60.0)]
 
 
+def test_a_batch_of_empty_files_is_not_listed_after_a_restart(large_spark, tmp_path):
+    inbox = Inbox(tmp_path, "feed_actions")
+    inbox.deliver()
+    for _ in range(2):
+        await_end(windows.stream_metric_series(large_spark, inbox.path, str(tmp_path)))
+    assert late_rows(large_spark, str(tmp_path)).collect() == []
+
+
 def silences(spark, target: Path) -> list:
     outbox = read_if_present(spark, str(target / "outbox"), "log_name string, silent_since timestamp_ntz")
     return sorted(outbox.collect())
