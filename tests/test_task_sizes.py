@@ -1,15 +1,19 @@
 """A larger log gets more tasks, not larger ones, whatever the session's number of shuffle partitions."""
 
+import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyard.jobs import all_jobs
 from tallyard.operators import joins, sessions
 from tallyard.operators.joins import in_pieces
 from tallyard.plans.product.engagement import feed_sessions
 from tallyard.session import materialize
 from tests.support import assert_same_rows, at, stated, write_tables
+from tests.test_plans import physical_plan
 
 TASK_ROWS = 500
 
@@ -21,13 +25,15 @@ def small_tasks(monkeypatch):
 
 @pytest.fixture(scope="module")
 def log_dir(tmp_path_factory):
-    """Enough actions for twenty tasks. A tenth belong to one user, and some to unknown users or none."""
+    """Logs that fill twenty tasks each. A tenth of the rows belong to one user, and some to unknown users or none."""
     actions = []
     for number in range(9_000):
         user, moment = number % 997 or None, at("02-01") + timedelta(seconds=number * 20)
         action = (number, user if number % 10 else 1, number * 7 % 4_000, "view" if number % 7 else "like", moment)
         actions += [action] * (1 + (number % 9 == 0))
-    return write_tables(tmp_path_factory.mktemp("log"), feed_actions=actions, app_users=[(n,) for n in range(900)])
+    messages = [(number, user, number % 89, moment) for number, user, _, _, moment in actions]
+    tables = {"feed_actions": actions, "message_actions": messages, "app_users": [(user,) for user in range(900)]}
+    return write_tables(tmp_path_factory.mktemp("log"), **tables)
 
 
 def most_rows_in_a_task(df, task=None, rows=None) -> int:
@@ -49,3 +55,19 @@ def test_users_too_large_for_a_task_are_split_however_small_their_share(large_sp
     pieces = in_pieces(log, "user_id", "event_id")
     assert most_rows_in_a_task(pieces) < 3 * TASK_ROWS
     assert pieces.count() == users * each
+
+
+@pytest.mark.parametrize("job", ["dashboard_refresh", "feed_metrics", "messenger_metrics", "segment_metric_series"])
+def test_every_shuffle_of_a_summary_grows_with_its_log(large_spark, log_dir, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    result = all_jobs()[job](large_spark, log_dir)
+    (plan,) = [plan for plan in (*plans, physical_plan(result)) if joins.PIECE in plan]
+    assert min(map(int, re.findall(r"Exchange .*, (\d+)\), [A-Z_]+", plan))) >= 20
+    assert large_spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert_same_rows(result, stated(job, log_dir))
