@@ -71,3 +71,10 @@ def test_every_shuffle_of_a_summary_grows_with_its_log(large_spark, log_dir, mon
     assert min(map(int, re.findall(r"Exchange .*, (\d+)\), [A-Z_]+", plan))) >= 20
     assert large_spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert_same_rows(result, stated(job, log_dir))
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_actions_are_enriched_in_tasks_of_bounded_size(request, log_dir, session):
+    enriched = all_jobs()["enrich_feed_actions"](request.getfixturevalue(session), log_dir)
+    assert most_rows_in_a_task(enriched) < 2 * TASK_ROWS
+    assert_same_rows(enriched, stated("enrich_feed_actions", log_dir))
