@@ -27,7 +27,7 @@ def hourly_views_forecast(
     """
     warehouse = Warehouse(spark, data_dir)
     span = Period(since, cutoff + horizon_days * DAY)
-    views = warehouse.table("feed_actions", span).where(IS_VIEW)
+    views = warehouse.for_shuffle("feed_actions", span).where(IS_VIEW)
     series = segment_series(views, warehouse.table("app_users"), segment, {"actual": Distinct("event_id")}, span, HOUR)
     coming = with_seasonal_forecast(series, "actual", [segment], Period(since, cutoff), coverage)
     return coming.withColumnRenamed("bucket_start", "hour_start")

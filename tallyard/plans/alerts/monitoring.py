@@ -107,5 +107,5 @@ def segment_iqr_anomalies(
 
 def feed_series(warehouse: Warehouse, period: Period, width: timedelta, segment: str) -> DataFrame:
     """The feed's ``users``, ``views`` and ``likes`` for every value of a user attribute and ``bucket_start``."""
-    feed, users = warehouse.table("feed_actions", period), warehouse.table("app_users")
+    feed, users = warehouse.for_shuffle("feed_actions", period), warehouse.table("app_users")
     return segment_series(feed, users, segment, FEED_COUNTS, period, width)

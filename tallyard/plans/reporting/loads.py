@@ -52,7 +52,7 @@ def dashboard_refresh(
     """
     warehouse = Warehouse(spark, data_dir, verify=True)
     period = period.whole_days()
-    feed = warehouse.table("feed_actions", period)
-    messages = warehouse.table("message_actions", period)
+    feed = warehouse.for_shuffle("feed_actions", period)
+    messages = warehouse.for_shuffle("message_actions", period)
     table = dashboard_table(feed, messages, warehouse.table("app_users"), filters)
     return Target(spark, target, "dashboard_refresh").write_days("dashboard", table, period.days())

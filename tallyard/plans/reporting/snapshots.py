@@ -31,7 +31,8 @@ def snapshot_by_user(
     one per shuffle partition. The smaller ``tables`` are copied as they are. Returns each stored log's rows and users.
     """
     warehouse, output = Warehouse(spark, data_dir, verify=True), Target(spark, target, "snapshot_by_user")
-    inputs = {name: warehouse.table(name, period if name in logs else None) for name in (*logs, *tables)}
+    inputs = {name: warehouse.for_shuffle(name, period) for name in logs}
+    inputs |= {name: warehouse.table(name) for name in tables if name not in logs}
     snapshot, summaries = Warehouse(spark, output.folder), []
     for name in tables:
         inputs[name].write.parquet(snapshot.path(name))

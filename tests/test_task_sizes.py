@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallyard.operators import joins, sessions
 from tallyard.operators.joins import in_pieces
 from tallyard.plans.product.engagement import feed_sessions
 from tallyard.session import materialize
+from tallyard.sources import warehouse
 from tests.support import assert_same_rows, at, stated, write_tables
 from tests.test_plans import physical_plan
 
@@ -36,6 +38,16 @@ def log_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("log"), **tables)
 
 
+@pytest.fixture
+def divisible_dir(log_dir, tmp_path, monkeypatch):
+    """The same logs in small row groups. Each is one file that is many times the size of a scan for a shuffle."""
+    monkeypatch.setattr(warehouse, "_SCAN_BYTES", 8_192, raising=False)
+    folder = write_tables(tmp_path)
+    for name in ("feed_actions", "message_actions", "app_users"):
+        pq.write_table(pq.read_table(f"{log_dir}/{name}.parquet"), f"{folder}/{name}.parquet", row_group_size=100)
+    return folder
+
+
 def most_rows_in_a_task(df, task=None, rows=None) -> int:
     tasks = df.groupBy(F.spark_partition_id() if task is None else task)
     return tasks.agg(F.sum(rows or F.lit(1)).alias("rows")).agg(F.max("rows")).first()[0]
@@ -78,3 +90,46 @@ def test_actions_are_enriched_in_tasks_of_bounded_size(request, log_dir, session
     enriched = all_jobs()["enrich_feed_actions"](request.getfixturevalue(session), log_dir)
     assert most_rows_in_a_task(enriched) < 2 * TASK_ROWS
     assert_same_rows(enriched, stated("enrich_feed_actions", log_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "enrich_feed_actions",
+        "feed_sessions",
+        "dashboard_refresh",
+        "feed_metrics",
+        "messenger_metrics",
+        "segment_metric_series",
+    ],
+)
+def test_a_log_enters_its_shuffle_from_tasks_of_bounded_size(large_spark, divisible_dir, monkeypatch, job):
+    logs, applied = [], joins.Split.applied
+
+    def recording_split(split, log, *spread):
+        logs.append(log)
+        return applied(split, log, *spread)
+
+    monkeypatch.setattr(joins.Split, "applied", recording_split)
+    settings = large_spark.conf.getAll
+    assert_same_rows(all_jobs()[job](large_spark, divisible_dir), stated(job, divisible_dir))
+    (log,) = logs
+    assert most_rows_in_a_task(log) < 2 * TASK_ROWS
+    assert large_spark.conf.getAll == settings
+
+
+def test_a_session_with_smaller_scans_keeps_them(spark, divisible_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    tables = warehouse.Warehouse(session, divisible_dir)
+    tasks = tables.table("feed_actions").rdd.getNumPartitions()
+    assert tables.for_shuffle("feed_actions").rdd.getNumPartitions() == tasks
+
+
+def test_small_scans_reach_a_store_that_only_the_session_knows(spark, divisible_dir):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.impl.disable.cache", "true")
+    session.conf.set("fs.viewfs.mounttable.logs.link./raw", f"file://{divisible_dir}")
+    log = warehouse.Warehouse(session, "viewfs://logs/raw").for_shuffle("feed_actions")
+    assert log.count() == 10_000
+    assert most_rows_in_a_task(log) < 2 * TASK_ROWS
