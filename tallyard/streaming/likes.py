@@ -1,14 +1,14 @@
 """Tying likes to the views that led to them, as the feed arrives."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.metrics import IS_LIKE, IS_VIEW
-from tallyard.functions.time import bucket_start, interval, time_literal
+from tallyard.functions.time import bucket_start, day_of, interval, time_literal
 from tallyard.session import materialize
 from tallyard.sources.sinks import Target
 from tallyard.streaming.lateness import LATENESS, on_time, start_recorded
@@ -41,16 +41,19 @@ def close_views(batch: DataFrame, batch_id: int, reach: timedelta, lateness: tim
     state = Snapshots(batch.sparkSession, output.path("open_actions"), _ACTIONS)
     kept = state.of_batch(batch_id - 1)
 
-    def open_among(actions: DataFrame) -> Column:
-        (newest,) = actions.agg(F.max("ts")).first()
+    def open_at(newest: datetime | None) -> Column:
         return F.col("ts") >= time_literal(newest - reach - lateness) if newest else F.lit(True)
 
-    actions = materialize(kept.union(batch.select(*kept.columns).where(open_among(kept))).distinct())
-    is_open = open_among(actions)
-    closed = liked_views(actions, reach).where(~is_open).withColumn("batch_id", F.lit(batch_id))
+    (newest_kept,) = kept.agg(F.max("ts")).first()
+    unique, seen = kept.union(batch.select(*kept.columns).where(open_at(newest_kept))).distinct(), Observation()
+    actions = materialize(unique.observe(seen, F.max("ts").alias("newest")).withColumn("event_date", day_of("ts")))
+    newest = seen.get["newest"]
+    closed = liked_views(actions, reach).where(~open_at(newest)).withColumn("batch_id", F.lit(batch_id))
     writer = closed.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(output.path("views"))
-    state.write(actions.where(is_open), batch_id)
+    # Spark skips no Parquet pages for a filter on ts, but it does for one on the date.
+    is_recent = F.col("event_date") >= day_of(time_literal(newest - reach - lateness)) if newest else F.lit(True)
+    state.write(actions.where(is_recent & open_at(newest)).select(*kept.columns), batch_id)
 
 
 def stream_liked_views(

@@ -2,8 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyard.session import SHARED_FOLDER_SETTING, build_session, discarding_intermediates
+from tallyard.session import SHARED_FOLDER_SETTING, build_session, discarding_intermediates, session_settings
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -55,6 +56,29 @@ def large_spark(spark):
     return session
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The physical plan of every table that is written or collected during a test, with its paths in full."""
+    plans, frame = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame.collect
+
+    def record(df):
+        with session_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+
+    def recording_write(writer, path):
+        record(writer._df)
+        write(writer, path)
+
+    def recording_collect(df):
+        record(df)
+        return collect(df)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    monkeypatch.setattr(frame, "collect", recording_collect)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return sample_folder("sf0.01")

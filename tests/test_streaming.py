@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -161,6 +162,34 @@ def test_a_view_is_published_once_when_no_like_can_reach_it(spark, tmp_path, wit
     assert {row["event_id"] for row in stored(spark, tmp_path, "open_actions") if row["batch_id"] == 2} == {1, 4, 5}
 
 
+def test_a_batch_of_views_is_read_back_in_full_only_once(spark, tmp_path, plans_run):
+    inbox = Inbox(tmp_path, "feed_actions")
+    inbox.deliver(*[(day, 1, 1, "view", at(f"01-0{day} 10:00"), at(f"01-0{day} 10:00")) for day in (1, 2, 3)])
+    await_end(likes.stream_liked_views(spark, inbox.path, str(tmp_path)))
+    for_views, for_state = [plan for plan in plans_run if "/intermediate-" in plan]
+    assert "Window" in for_views and "GreaterThanOrEqual(event_date,2024-01-03)" in for_state
+
+
+def test_odd_actions_and_empty_batches_leave_views_open_across_midnight(large_spark, tmp_path):
+    inbox = Inbox(tmp_path, "feed_actions")
+
+    def after(*rows):
+        inbox.deliver(*[(*row, row[-1]) for row in rows])
+        await_end(likes.stream_liked_views(large_spark, inbox.path, str(tmp_path)))
+        views = read_if_present(large_spark, str(tmp_path / "views"), "event_id bigint, liked_at timestamp_ntz")
+        return Counter(map(tuple, views.collect()))
+
+    view, like = (1, 1, 1, "view", at("01-01 23:55")), (2, 1, 1, "like", at("01-02 00:05"))
+    same_id, no_id = (1, 2, 1, "view", at("01-01 23:55")), (None, 1, 1, "view", at("01-01 23:54"))
+    unused = [(3, None, 1, "view", at("01-05")), (4, 1, None, "like", at("01-05")), (5, 1, 1, None, at("01-05"))]
+    assert not after()
+    assert not after(*unused, (6, 1, 1, "view", None))
+    assert after(view, view, same_id, no_id, no_id, (7, 3, 1, "like", at("01-02 01:05"))) == {(None, None): 1}
+    assert after() == {(None, None): 1}
+    closed = after(view, no_id, like, (8, 3, 1, "like", at("01-02 01:06")))
+    assert closed == {(None, None): 1, (1, at("01-02 00:05")): 1, (1, None): 1}
+
+
 def test_alerts_cover_empty_hours_and_survive_a_replay(large_spark, tmp_path, with_replay):
     inbox = Inbox(tmp_path, "message_actions")
 
