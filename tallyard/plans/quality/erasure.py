@@ -1,17 +1,18 @@
 """Erasing deleted accounts from the stored logs."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import enrich
 from tallyard.operators.reshape import union_all
-from tallyard.session import discarding_intermediates, materialize
+from tallyard.session import discarding_intermediates, fits_broadcast, materialize
 from tallyard.sources.files import list_files, literal_path, read_parquet, verify_schema
-from tallyard.sources.rewrites import Rewriter
+from tallyard.sources.rewrites import Rewriter, partition_columns
 from tallyard.sources.schemas import TABLES
 from tallyard.sources.sinks import distinct_days
 from tallyard.sources.warehouse import Warehouse
@@ -49,13 +50,12 @@ def erase_accounts(
     paths = {log: Warehouse(spark, logs_dir).path(log) for log in ACCOUNT_COLUMNS}
     logs = {log: Rewriter(spark, path, f"{logs_dir}/erasures/{log}") for log, path in paths.items()}
     with discarding_intermediates(spark):
-        doomed, steps = materialize(read_parquet(spark, accounts, _ACCOUNTS).select("user_id").distinct()), []
+        doomed, stored = materialize(read_parquet(spark, accounts, _ACCOUNTS).select("user_id").distinct()), {}
         for log, table in logs.items():
             table.finish()
-            days = _touched_days(table, log, doomed)
-            steps += [(log, days[start : start + days_per_step]) for start in range(0, len(days), days_per_step)]
-        for log, days in islice(steps, max_steps):
-            _stage(logs[log], log, days, doomed)
+            stored[log] = _stored(table, log)
+        for log, days, tally in islice(_steps(stored, doomed, days_per_step), max_steps):
+            _stage(logs[log], log, days, doomed, tally)
             logs[log].finish()
     return union_all(table.reports(_AUDIT) for table in logs.values())
 
@@ -64,42 +64,66 @@ def _mentions(rows: DataFrame, log: str, *keep: str) -> DataFrame:
     return rows.select(*keep, F.explode(F.array(*ACCOUNT_COLUMNS[log])).alias("user_id"))
 
 
-def _touched_days(table: Rewriter, log: str, accounts: DataFrame) -> list[date]:
+def _stored(table: Rewriter, log: str) -> DataFrame:
     files = list_files(table.spark, literal_path(table.path))
     if stray := files.where(~F.col("path").contains("/event_date=")).first():
         raise ErasureError(f"{stray.path} lies in no folder of an event_date")
-    stored = read_parquet(table.spark, table.path, f"{TABLES[log].schema}, event_date date")
-    # An inner join, since Spark would move a semi join below the step that reduces a busy account to its days.
-    return distinct_days(_mentions(stored, log, "event_date").distinct().join(accounts, "user_id"), "event_date")
+    return read_parquet(table.spark, table.path, f"{TABLES[log].schema}, event_date date")
 
 
-def _stage(table: Rewriter, log: str, days: Sequence[date], accounts: DataFrame) -> None:
-    own, *others = ACCOUNT_COLUMNS[log]
+def _steps(
+    stored: Mapping[str, DataFrame], accounts: DataFrame, days_per_step: int
+) -> Iterator[tuple[str, list[date], DataFrame]]:
+    """Each step's log and days, with the :func:`_tally` of those days. A log is not read before its turn has come."""
+    for log, rows in stored.items():
+        tally = materialize(_tally(rows, log, accounts))
+        touched = distinct_days(tally.where("rows_erased + receivers_blanked > 0"), "event_date")
+        for start in range(0, len(touched), days_per_step):
+            days = touched[start : start + days_per_step]
+            yield log, days, tally.where(F.col("event_date").cast("string").isin(list(map(str, days))))
 
-    def flagged(rows: DataFrame) -> DataFrame:
-        for column in (own, *others):
-            deleted = accounts.toDF(column).withColumn(f"_{column}_deleted", F.lit(True))
-            rows = enrich(rows, deleted, [column], raw_facts=old)
-        return rows
 
-    old, is_erased = table.read(days), F.col(f"_{own}_deleted").isNotNull()
-    blanked = {column: F.when(F.col(f"_{column}_deleted").isNull(), F.col(column)) for column in others}
-    new = flagged(old).where(~is_erased).withColumns(blanked).select(*old.columns)
-
-    def checked_audit(staged: DataFrame) -> DataFrame:
-        blanks = sum((F.count_if(~is_erased & F.col(f"_{column}_deleted")) for column in others), F.lit(0))
-        audit = materialize(
-            flagged(old.select("event_date", own, *others))
-            .groupBy(F.lit(log).alias("log_name"), "event_date")
-            .agg(
-                F.count("*").alias("rows_before"),
-                F.count_if(is_erased).alias("rows_erased"),
-                blanks.cast("bigint").alias("receivers_blanked"),
-            )
+def _flagged(rows: DataFrame, log: str, accounts: DataFrame, stored: DataFrame) -> DataFrame:
+    for column in ACCOUNT_COLUMNS[log]:
+        deleted = accounts.toDF(column).withColumn(f"_{column}_deleted", F.lit(True))
+        rows = enrich(rows, deleted, [column], raw_facts=stored)
+    return rows
+
+
+def _tally(stored: DataFrame, log: str, accounts: DataFrame) -> DataFrame:
+    """The counts of the audit for each folder of a log. They also tell which days and folders an erasure touches."""
+    own, *others = ACCOUNT_COLUMNS[log]
+    folder, count, is_erased = partition_columns(stored), F.col("count"), F.col(f"_{own}_deleted").isNotNull()
+    named = stored.select(*folder, own, *others)
+    # If the join needs a shuffle, a busy account's rows are first reduced to counts.
+    counted = named.withColumn("count", F.lit(1)) if fits_broadcast(accounts) else named.groupBy(named.columns).count()
+    blanks = sum((F.when(F.col(f"_{column}_deleted"), count).otherwise(0) for column in others), F.lit(0))
+    return (
+        _flagged(counted, log, accounts, stored)
+        .groupBy(*folder)
+        .agg(
+            F.sum(count).alias("rows_before"),
+            F.sum(F.when(is_erased, count).otherwise(0)).alias("rows_erased"),
+            F.sum(F.when(is_erased, 0).otherwise(blanks)).alias("receivers_blanked"),
         )
-        kept = audit.join(staged.groupBy("event_date").count(), "event_date", "left").fillna(0, "count")
-        if wrong := kept.where("count + rows_erased != rows_before").first():
-            raise ErasureError(f"the rows kept and erased of {log} on {wrong.event_date} do not add up")
-        return audit
+    )
+
 
-    table.stage(old, new, checked_audit)
+def _stage(table: Rewriter, log: str, days: Sequence[date], accounts: DataFrame, tally: DataFrame) -> None:
+    own, *others = ACCOUNT_COLUMNS[log]
+    old, is_erased, folders = table.read(days), F.col(f"_{own}_deleted").isNotNull(), tally.collect()
+    blanked = {column: F.when(F.col(f"_{column}_deleted").isNull(), F.col(column)) for column in others}
+    new = _flagged(old, log, accounts, old).where(~is_erased).withColumns(blanked).select(*old.columns)
+
+    def checked_audit(staged: Sequence[Row]) -> DataFrame:
+        missing = Counter()
+        for folder in folders:
+            missing[str(folder.event_date)] += folder.rows_before - folder.rows_erased
+        for folder in staged:
+            missing[str(folder.event_date)] -= folder["count"]
+        if wrong := [day for day, rows in missing.items() if rows]:
+            raise ErasureError(f"the rows kept and erased of {log} on {min(wrong)} do not add up")
+        totals = [F.sum(name).alias(name) for name in ("rows_before", "rows_erased", "receivers_blanked")]
+        return tally.groupBy(F.lit(log).alias("log_name"), "event_date").agg(*totals)
+
+    table.stage(folders, new, checked_audit)

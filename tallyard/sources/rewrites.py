@@ -9,8 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyard.sources.files import empty_frame, exists, read_if_present, read_note, read_parquet, write_note
@@ -36,23 +35,27 @@ class Rewriter:
         folders = [f"{self.path}/{DAY_COLUMN}={day}" for day in days]
         return self.spark.read.options(basePath=self.path, mergeSchema="true").parquet(*folders)
 
-    def stage(self, old: DataFrame, new: DataFrame, report: Callable[[DataFrame], DataFrame]) -> None:
-        """Prepare to replace whole days, ``old``, by ``new``. ``report`` sees the staged rows, and may refuse them."""
+    def stage(self, old: Sequence[Row], new: DataFrame, report: Callable[[Sequence[Row]], DataFrame]) -> None:
+        """Prepare to replace whole days by ``new``. ``old`` has the :func:`partition_columns` of each of their folders.
+
+        ``report`` sees the ``count`` of staged rows for each folder, as read back, and may refuse them.
+        """
         self.finish()
         new.write.mode("overwrite").parquet(self._staged)
-        staged, step = read_parquet(self.spark, self._staged, new.schema), uuid.uuid4().hex
+        names, step = partition_columns(new), uuid.uuid4().hex
+        staged = read_parquet(self.spark, self._staged, new.schema).groupBy(*names).count().collect()
         report(staged).write.mode("overwrite").parquet(f"{self.journal}/staged_report")
-        emptied = sorted(_folders(old) - _folders(staged))
+        emptied = sorted(_folders(old, names) - _folders(staged, names))
         write_note(self.spark, self._note, {"step": step, "schema": new.schema.jsonValue(), "emptied": emptied})
 
     def finish(self) -> None:
         """Put staged days into place and file their report, if there are any. No copy of their rows stays behind."""
         if pending := read_note(self.spark, self._note):
             rows = read_parquet(self.spark, self._staged, StructType.fromJson(pending["schema"]))
-            writer = by_day(rows, DAY_COLUMN).write.partitionBy(*_partition_columns(rows))
+            writer = by_day(rows, DAY_COLUMN).write.partitionBy(*partition_columns(rows))
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
             for folder in pending["emptied"]:
-                rows.drop(*_partition_columns(rows)).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+                rows.drop(*partition_columns(rows)).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
             report = self.spark.read.parquet(f"{self.journal}/staged_report")
             report.write.mode("overwrite").parquet(f"{self.journal}/reports/step=s{pending['step']}")
             write_note(self.spark, self._note, None)
@@ -72,11 +75,10 @@ class Rewriter:
         return f"{self.journal}/pending.json"
 
 
-def _partition_columns(rows: DataFrame) -> list[str]:
+def partition_columns(rows: DataFrame) -> list[str]:
+    """The columns that name a row's folder."""
     return [name for name in (DAY_COLUMN, SPAN) if name in rows.columns]
 
 
-def _folders(rows: DataFrame) -> set[str]:
-    names = _partition_columns(rows)
-    found = rows.select(*names).distinct().select(*[F.col(name).cast("string") for name in names]).collect()
-    return {"/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in found}
+def _folders(rows: Sequence[Row], names: Sequence[str]) -> set[str]:
+    return {"/".join(f"{name}={row[name]}" for name in names) for row in rows}

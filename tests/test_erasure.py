@@ -59,6 +59,35 @@ def test_only_the_touched_days_change_and_erasing_again_changes_nothing(large_sp
     assert Warehouse(large_spark, logs, verify=True).table("feed_actions").count() == 4
 
 
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_a_day_in_several_folders_gets_one_audit_entry_and_loses_its_emptied_folder(request, tmp_path, session):
+    logs = write_logs(tmp_path, "span=5to7/")
+    emptied = tmp_path / "logs/feed_actions.parquet/event_date=2024-01-01/span=8to9/part-0.parquet"
+    write_rows(emptied, "feed_actions", [(1, GONE), (None, GONE), (None, GONE)])
+    messages = tmp_path / "logs/message_actions.parquet"
+    write_rows(messages / "event_date=0001-01-01/span=5to7/part-0.parquet", "message_actions", [(12, None, GONE)] * 2)
+    write_rows(messages / "event_date=2024-01-02/span=5to7/part-0.parquet", "message_actions", [])
+    audit = erase_accounts(request.getfixturevalue(session), logs, request_for(tmp_path, GONE, ALSO_GONE, None))
+    more = [("feed_actions", date(2024, 1, 1), 7, 4, 0), ("message_actions", date(1, 1, 1), 2, 0, 2)]
+    assert sorted(audit.collect()) == sorted(AUDIT[1:] + more)
+    assert in_any_file(logs) == LEFT + Counter({(12, None, None): 2})
+
+
+def test_an_empty_request_changes_nothing(spark, tmp_path):
+    logs = write_logs(tmp_path)
+    files = data_files(tmp_path / "logs")
+    pq.write_table(pa.table({"user_id": pa.array([], pa.int64())}), tmp_path / "nobody.parquet")
+    assert erase_accounts(spark, logs, str(tmp_path / "nobody.parquet")).collect() == []
+    assert data_files(tmp_path / "logs") == files
+
+
+def test_a_step_reads_its_old_and_its_staged_rows_twice_and_no_other_log(spark, tmp_path, plans_run):
+    erase_accounts(spark, write_logs(tmp_path), request_for(tmp_path, GONE), max_steps=1)
+    scans = [line for plan in plans_run for line in plan.splitlines() if "FileScan parquet" in line]
+    folders = "feed_actions.parquet", "staged_rows", "message_actions.parquet"
+    assert [sum(folder in scan for scan in scans) for folder in folders] == [2, 2, 0]
+
+
 def test_several_requests_give_the_same_logs_and_keep_undeclared_columns(spark, tmp_path):
     logs = write_logs(tmp_path)
     day = tmp_path / "logs/feed_actions.parquet/event_date=2024-01-01"
