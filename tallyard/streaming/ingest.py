stream_feed_ingest: read each batch twice instead of four times

Symptom: The feed table and the quarantine each read the whole batch twice, once to find its days and hours of arrival and once to append its rows.
Evidence: On 4.86 million feed rows in three batches the query read 33,967,374 rows in 16 scans and 38 stages; 9.7 million of them served a quarantine of 33,104 rows.
Fix: One pass now sets the rejected rows aside and observes the days and hours of both tables. The quarantine is filled from that small copy, and only the accepted rows need a second read.
Effect: at 1 GB of input CPU 721 -> 727 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3555 -> 3372 s, shuffle 18.35 -> 18.42 GB, spill 5.62 -> 5.79 GB, read 30.66 -> 20.48 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 919 -> 906 MB; with hot keys, at 1 GB of input CPU 703 -> 694 s, shuffle 2.93 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.functions.columns import first_reason
 from tallyard.functions.time import day_of, interval
+from tallyard.session import materialize
 from tallyard.sources.sinks import Target
 from tallyard.streaming.ledger import Ledger, hour_number
 from tallyard.streaming.running import for_each_batch, read_arrivals, start
@@ -31,10 +32,15 @@ def land_feed_batch(batch: DataFrame, output: Target, max_delay: timedelta = MAX
             "too_late": received_at > ts + interval(max_delay),
         }
     )
-    accepted = batch.where(fault.isNull()).withColumn("event_date", day_of(ts))
-    Ledger(output.path("feed_actions.parquet"), ["event_id"], "event_date", arrival_hour).append_new(accepted)
-    rejected = batch.where(fault.isNotNull()).withColumns({"status": fault, "received_date": day_of(received_at)})
-    Ledger(output.path("quarantine"), ["event_id"], "received_date", arrival_hour).append_new(rejected)
+    feed = Ledger(output.path("feed_actions.parquet"), ["event_id"], "event_date", arrival_hour)
+    quarantine = Ledger(output.path("quarantine"), ["event_id"], "received_date", arrival_hour)
+    judged = batch.withColumns({"event_date": day_of(ts), "status": fault, "received_date": day_of(received_at)})
+    is_good, seen = F.col("status").isNull(), Observation()
+    # The pass that sets the bad rows aside also finds the days and hours that each table must search.
+    observed = judged.observe(seen, feed.places(is_good).alias("good"), quarantine.places(~is_good).alias("bad"))
+    rejected = materialize(observed.where(~is_good).drop("event_date"))
+    feed.append_new(judged.where(is_good).drop("status", "received_date"), seen.get["good"])
+    quarantine.append_new(rejected, seen.get["bad"])
 
 
 def stream_feed_ingest(

@@ -6,7 +6,7 @@ A batch opens only the folders in which copies of its rows can lie, however long
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.time import EPOCH, HOUR, interval, time_literal
@@ -34,15 +34,26 @@ class Ledger:
     shelf: str
     position: Column
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is new. A replayed batch appends only what its first attempt did not get to."""
-        spans = self._spans(rows)
+    def places(self, is_own: Column) -> Column:
+        """An aggregate of the shelves and positions that some rows take. The calendar bounds days and hours."""
+        taken = F.collect_set(F.when(is_own, F.struct(self.shelf, self.position)))
+        return taken.cast("array<struct<shelf: string, position: bigint>>")
+
+    def append_new(self, rows: DataFrame, places: Sequence[Row]) -> None:
+        """Append the rows whose key is new, given their :meth:`places`.
+
+        A replayed batch appends only what its first attempt did not get to.
+        """
+        spans = self._spans(places)
         self._append(rows.distinct().join(self._near(rows, spans), list(self.key), "anti").select(*rows.columns), spans)
 
-    def _spans(self, rows: DataFrame) -> dict[str, tuple[int, int]]:
-        """The least and greatest position per shelf. The calendar, or the number of buckets, bounds the shelves."""
-        extremes = rows.groupBy(F.col(self.shelf).cast("string")).agg(F.min(self.position), F.max(self.position))
-        return {shelf: (low, high) for shelf, low, high in extremes.collect()}
+    def _spans(self, places: Sequence[Row]) -> dict[str, tuple[int, int]]:
+        """The least and greatest position per shelf."""
+        shelves = {shelf: [] for shelf, _ in places}
+        for shelf, position in places:
+            if position is not None:
+                shelves[shelf].append(position)
+        return {shelf: (min(taken, default=None), max(taken, default=None)) for shelf, taken in shelves.items()}
 
     def _near(self, rows: DataFrame, spans: dict[str, tuple[int, int]]) -> DataFrame:
         spark, folders = rows.sparkSession, []

@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyard.functions.time import Period
+from tallyard.functions.time import EPOCH, Period
 from tallyard.plans.product.engagement import top_posts_daily
 from tallyard.session import session_settings
 from tallyard.sources.files import read_if_present
@@ -100,6 +100,34 @@ def test_ingest_opens_only_its_own_hours_of_arrival(spark, tmp_path):
     assert len(data_files(tmp_path)) == 2
 
 
+def test_ingest_reads_a_batch_only_twice(spark, tmp_path):
+    inbox = Inbox(tmp_path, "feed_actions")
+    inbox.deliver(*[action(number, number % 5 or None, "10:00") for number in range(20)])
+    query = ingest.stream_feed_ingest(spark, inbox.path, str(tmp_path))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * 20
+
+
+def test_ingest_files_odd_rows_and_one_sided_batches_by_their_own_hours(large_spark, tmp_path):
+    inbox, hour = Inbox(tmp_path, "feed_actions"), (at("01-01") - EPOCH) // HOUR
+    no_id, no_arrival = action(None, 1, "08:00"), (2, 1, 1, "view", at("01-01 08:00"), None)
+    good = [action(1, 1, "08:00", "10:30"), action(1, 2, "08:00"), no_id, no_id, no_arrival]
+    bad = [action(3, None, "08:00", "12:00")] * 2 + [(4, 1, 1, "view", datetime.max, at("01-01 11:00"))]
+    for rows in ([], good, bad, [no_id, action(1, 3, "09:00"), *bad]):
+        inbox.deliver(*rows)
+        ingest.stream_feed_ingest(large_spark, inbox.path, str(tmp_path)).awaitTermination()
+
+    def filed(table: str, *columns: str) -> Counter:
+        rows = large_spark.read.parquet(str(tmp_path / table))
+        assert rows.columns == ["event_id", "user_id", "post_id", "action_type", "ts", "received_at", *columns, "span"]
+        return Counter(map(tuple, rows.select("event_id", "user_id", "span").collect()))
+
+    first, last, faulty = (f"{hour + low}to{hour + high}" for low, high in ((8, 10), (8, 9), (11, 12)))
+    landed = [(1, 1, first), (1, 2, first), (None, 1, first), (2, 1, first), (None, 1, last)]
+    assert filed("feed_actions.parquet", "event_date") == Counter(landed)
+    assert filed("quarantine", "status", "received_date") == Counter([(3, None, faulty), (4, 1, faulty)])
+
+
 def test_buckets_close_exactly_an_hour_after_their_end(large_spark, tmp_path):
     inbox = Inbox(tmp_path, "feed_actions")
 
